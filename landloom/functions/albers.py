@@ -1,8 +1,8 @@
 """EPSG:3005 metres to and from degrees.
 
 The formulas are those of the ellipsoidal Albers equal-area conic in Snyder, *Map Projections: A
-Working Manual* (1987), chapter 14, with the authalic latitude series of equation 3-18. There is no
-datum shift.
+Working Manual* (1987), chapter 14. The way back needs no iteration: it uses the series of Karney,
+"On auxiliary latitudes" (2023), which is good to a micrometre. There is no datum shift.
 """
 
 import math
@@ -37,10 +37,14 @@ _N = (_m_squared(_SOUTH) - _m_squared(_NORTH)) / (_q(_NORTH) - _q(_SOUTH))
 _C = _m_squared(_SOUTH) + _N * _q(_SOUTH)
 _SCALE = SEMI_MAJOR_AXIS / _N
 _ORIGIN_RADIUS = _SCALE * math.sqrt(_C - _N * _q(ORIGIN_LATITUDE))
+
+# From authalic to geodetic latitude: the weight of sin(k * latitude), in powers of the third flattening.
+_F3 = 1 / (2 * INVERSE_FLATTENING - 1)
 _AUTHALIC_SERIES = {
-    2: _E2 / 3 + 31 * _E2**2 / 180 + 517 * _E2**3 / 5040,
-    4: 23 * _E2**2 / 360 + 251 * _E2**3 / 3780,
-    6: 761 * _E2**3 / 45360,
+    2: 4 / 3 * _F3 + 4 / 45 * _F3**2 - 16 / 35 * _F3**3 - 2582 / 14175 * _F3**4,
+    4: 46 / 45 * _F3**2 + 152 / 945 * _F3**3 - 11966 / 14175 * _F3**4,
+    6: 3044 / 2835 * _F3**3 + 3802 / 14175 * _F3**4,
+    8: 6059 / 4725 * _F3**4,
 }
 
 

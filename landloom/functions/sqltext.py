@@ -10,8 +10,8 @@ def quoted(name: str) -> str:
 
 
 def literal(text: str) -> str:
-    """Quote a string value."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """Quote a string value; a bare dollar sign could start one of Spark's variable substitutions."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
 
 
 def let(body: str, **values: str) -> str:
@@ -33,8 +33,9 @@ def compute(rows: DataFrame, **columns: str) -> DataFrame:
     """Add or replace columns, evaluating each formula exactly once per row.
 
     Catalyst copies a plain projection into every filter and lambda that mentions it, which repeats
-    costly geometry. It never does so with the output of a generator.
+    costly geometry. It never moves one that asks for its partition, so each formula does. Filters
+    that should reach the scan must therefore come first.
     """
     for name, formula in columns.items():
-        rows = rows.withColumn(name, F.expr(f"explode(array({formula}))"))
+        rows = rows.withColumn(name, F.expr(f"IF(spark_partition_id() < 0, NULL, {formula})"))
     return rows

@@ -75,11 +75,12 @@ def _composed_batch(texts: pd.Series) -> pd.Series:
     return texts.map(lambda text: unicodedata.normalize("NFC", text), na_action="ignore")
 
 
-def words(text: str) -> Column:
-    """The runs of letters and digits of a text column, in composed Unicode form and lower case.
-
-    Spark can't compose Unicode, so the texts that aren't plain ASCII go through Python for that.
-    """
+def composed(text: str) -> Column:
+    """A text column in composed Unicode form (NFC). Only texts that aren't plain ASCII go through Python."""
     beyond_ascii = F.expr(f"CASE WHEN octet_length({text}) > length({text}) THEN {text} END")
-    composed = F.coalesce(F.pandas_udf(_composed_batch, StringType())(beyond_ascii), text)
-    return F.regexp_extract_all(F.lower(composed), F.lit(r"[\p{L}\p{Nd}]+"), 0)
+    return F.coalesce(F.pandas_udf(_composed_batch, StringType())(beyond_ascii), text)
+
+
+def words(text: str) -> str:
+    """The runs of Unicode letters and decimal digits, in lower case."""
+    return rf"regexp_extract_all(lower({text}), r'[\p{{L}}\p{{Nd}}]+', 0)"

@@ -7,10 +7,9 @@ such as 'office=North', and a token that training never saw simply carries no we
 from datetime import date
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
-from pyspark.ml.classification import LogisticRegression, NaiveBayes
+from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import CountVectorizer, SQLTransformer
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 
 from landloom.functions import text
@@ -58,9 +57,10 @@ def train_decision_days(permits: DataFrame) -> PipelineModel:
 
 
 def train_rejection(permits: DataFrame) -> PipelineModel:
-    """A model whose ``probability`` vector has the risk of rejection second."""
+    """A logistic model that adds ``risk``, the probability of rejection."""
     decided = permits.where("app_decision_date IS NOT NULL").selectExpr("*", "double(rejected_date IS NOT NULL) AS label")
-    return _fit(decided, list(AT_RECEIPT.items()), _LINEAR_FEATURES, LogisticRegression(family="binomial", regParam=_RIDGE, tol=1e-4))
+    logistic = GeneralizedLinearRegression(family="binomial", regParam=_RIDGE, tol=1e-2, predictionCol="risk")
+    return _fit(decided, list(AT_RECEIPT.items()), _LINEAR_FEATURES, logistic)
 
 
 def _known_region(regions: list[str]) -> tuple[str, str]:
@@ -96,9 +96,8 @@ def predict_rejection(spark: SparkSession, data_dir: str, output_dir: str | None
     permits = read_table(spark, data_dir, "permits")
     model = train_rejection(permits.where(f"received_date < DATE'{cutoff}'"))
     save_model(spark, model, output_dir, "rejection_model")
-    scored = model.transform(permits.where(f"received_date >= DATE'{cutoff}'")).withColumn("odds", vector_to_array("probability"))
-    return scored.selectExpr(
-        "permit_id", "received_date", "IF(app_decision_date IS NULL, NULL, rejected_date IS NOT NULL) AS rejected", "odds[1] AS risk"
+    return model.transform(permits.where(f"received_date >= DATE'{cutoff}'")).selectExpr(
+        "permit_id", "received_date", "IF(app_decision_date IS NULL, NULL, rejected_date IS NOT NULL) AS rejected", "risk"
     )
 
 

@@ -6,9 +6,8 @@ learns how spelling, declared region, project and a name's popularity point back
 """
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,7 +81,10 @@ class PlaceMatcher:
         again = f"IF(pmod(xxhash64(record_ord, 'again'), {_SECOND_SLIP_EVERY}) = 0, {misspelt('text', 'record_ord, 2')}, text)"
         examples = self._candidates(compute(slipped, text=again)).selectExpr("record_ord", *EVIDENCE, "double(place_name = project_location) AS label")
         listed = examples.where(f"label = 0 OR pmod(xxhash64(record_ord, 'unlisted'), {_UNLISTED_EVERY}) != 0")
-        stages = [VectorAssembler(inputCols=list(EVIDENCE), outputCol="features"), LogisticRegression(family="binomial", regParam=1e-3, tol=1e-3)]
+        stages = [
+            VectorAssembler(inputCols=list(EVIDENCE), outputCol="features"),
+            GeneralizedLinearRegression(family="binomial", regParam=1e-3, tol=1e-2),
+        ]
         return Pipeline(stages=stages).fit(materialize(listed))
 
     def match(self, records: DataFrame, model: PipelineModel) -> DataFrame:
@@ -92,7 +94,7 @@ class PlaceMatcher:
         Records without any similar name give no row.
         """
         scored = model.transform(self._candidates(records.selectExpr("*", "project_location AS text")))
-        rated = self._first.join(scored.withColumn("odds", vector_to_array("probability")), {"geographical_name": "place_name"}).selectExpr(
+        rated = self._first.join(scored, {"geographical_name": "place_name"}).selectExpr(
             "record_ord",
             "authorization_id",
             "project_location",
@@ -102,7 +104,7 @@ class PlaceMatcher:
             "coalesce(fitting, first).longitude AS longitude",
             "distance",
             "fitting IS NOT NULL AS in_declared_region",
-            "IF(place_name = project_location, 1D, odds[1]) AS probability",
+            "IF(place_name = project_location, 1D, prediction) AS probability",
         )
         return first_per_key(rated, ["record_ord"], ["-probability", "place_name != project_location", "place_name"])
 

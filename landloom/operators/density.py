@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landloom.functions import shapes
+from landloom.functions.edges import SNAP_M
 from landloom.operators.components import with_component, with_component_totals
 from landloom.operators.lookup import Lookup
 from landloom.workspace import materialize, materialize_with, side_by_side
@@ -70,6 +71,7 @@ def density_clusters(points: DataFrame, key: str, radius: float, min_neighbours:
     that chains of such neighbours join, named for their lowest key. A 'border' point takes the lowest
     cluster among its core neighbours. The rest is 'noise'. Equal points each count.
     """
+    radius += SNAP_M
     side = radius / _CELLS_PER_RADIUS
     same_spot = {"x": "x", "y": "y"}
     points = materialize(points.select(key, "x", "y"))

@@ -66,6 +66,7 @@ def nearest_line(points: DataFrame, lines: DataFrame, order: str, reach_m: float
     ``point``, ``order``, ``distance_m`` and ``line_count``. Lines are cut into short runs, so a
     long one meets only the points beside it. Near ties go to the lowest ``order``.
     """
+    reach_m += edges.SNAP_M
     around = ", ".join(f"'{bound}_{axis}', point.{axis} {sign} {reach_m}D" for bound, sign in (("min", "-"), ("max", "+")) for axis in "xy")
     runs = lines.selectExpr(order, "copies", f"explode({outlines.outline('shape.members', _LINE_RUN_EDGES)}) AS _run")
     layers = side_by_side(

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landloom.functions.text import words
+from landloom.functions.sqltext import compute
+from landloom.functions.text import composed, words
 from landloom.operators.lookup import Lookup
 from landloom.operators.picking import first_per_key
 
 
 def _with_words(rows: DataFrame, text: str) -> DataFrame:
-    return rows.where(f"{text} IS NOT NULL").withColumn("_words", F.explode(F.array(words(text))))
+    return compute(rows.where(f"{text} IS NOT NULL").withColumn("_words", composed(text)), _words=words("_words"))
 
 
 def find_mentions(texts: DataFrame, key: str, text: str, names: DataFrame, name: str, order: str) -> DataFrame:

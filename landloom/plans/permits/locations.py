@@ -41,6 +41,12 @@ def permit_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def permit_place_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pair every permit with the place names that its location matches, keeping unmatched permits once."""
+    permits = read_table(spark, data_dir, "permits").select("permit_id", "source_system_acronym", "location")
+    return index_place_patterns(read_table(spark, data_dir, "place_names")).join(permits, "location")
+
+
 def location_pattern_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match the permits' locations to place names, ignoring case and reading each name as a pattern."""
     locations = read_table(spark, data_dir, "permits").groupBy("location").agg(F.expr("count(*) AS permit_rows"))

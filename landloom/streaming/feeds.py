@@ -17,7 +17,10 @@ def watch_table(spark: SparkSession, folder: str, name: str, **options: str) ->
 
 
 def watch_files(spark: SparkSession, folder: str, **options: str) -> DataFrame:
-    """The text files that arrive in ``folder``, one ``file_id`` and ``body`` each."""
+    """The text files that arrive in ``folder``, one ``file_id`` and ``body`` each.
+
+    Spark's file sources don't list files of zero bytes, so those are neither loaded nor quarantined.
+    """
     return whole_files(spark.readStream.options(**options).text(folder, wholetext=True))
 
 
