@@ -1,6 +1,6 @@
 """Relations between shapes: containment, contact, common area and common length.
 
-They work on *outlines*. An outline lists a shape's edges in short runs, each with its own bounding
+They work on *outlines*. An outline cuts a shape's paths into short runs, each with its own bounding
 box, so that a test skips the runs that are far away instead of pairing every edge with every other.
 Polygon members are read by the even-odd rule.
 """
@@ -19,28 +19,27 @@ _SHORTEST_PROBED_M = 100 * _PROBE_M
 def outline(members: str, run_edges: int | None = None) -> str:
     """Runs of ``run_edges`` edges; by default, of the square root of the path's size.
 
-    A run knows its ``member`` and ``ring``, the ``offset`` of its first edge within the path and
-    the path's ``edge_count``.
+    A run is a path with box fields. It also knows its ``member`` and ``ring``, the ``offset`` of its
+    first edge within that ring, and the ring's ``edge_count``.
     """
-    step = str(run_edges) if run_edges else "greatest(6, int(sqrt(size(_path.x))))"
-    bounds = ", ".join(
-        f"'{bound}_{axis}', array_{bound}(slice(_path.{axis}, _first, {step} + 1))"
-        for bound in ("min", "max")
-        for axis in "xy"
+    run = let(
+        f"""named_struct('member', _member_no, 'ring', _path_no, 'offset', _first - 1, 'edge_count', _edge_count,
+            {shapes.box_fields("_xs", "_ys")}, 'x', _xs, 'y', _ys)""",
+        _xs="slice(_path.x, _first, _step + 1)",
+        _ys="slice(_path.y, _first, _step + 1)",
     )
     runs = let(
-        f"""transform(sequence(1, size(_all), {step}), _first -> named_struct(
-            'member', _member_no, 'ring', _path_no, 'offset', _first - 1, 'edge_count', size(_all),
-            {bounds}, 'edges', slice(_all, _first, {step})))""",
-        _all=shapes.path_edges("_path"),
+        f"transform(sequence(1, greatest(1, _edge_count), _step), _first -> {run})",
+        _edge_count="size(_path.x) - 1",
+        _step=str(run_edges) if run_edges else "greatest(8, int(sqrt(_edge_count)))",
     )
     return f"""flatten(transform({members}, (_member, _member_no) ->
         flatten(transform(_member, (_path, _path_no) -> {runs}))))"""
 
 
-def runs_near(runs: str, box: str) -> str:
-    """The runs whose boxes meet ``box``."""
-    return f"filter({runs}, _tried -> {shapes.boxes_meet('_tried', box)})"
+def _runs_near(runs: str, box: str) -> str:
+    return f"""filter({runs}, _tried -> {shapes.boxes_meet("_tried", box)}
+        AND exists({shapes.path_edges("_tried")}, _close -> {edges.reaches_box("_close", box)}))"""
 
 
 def locate(polygon: str, x: str, y: str) -> str:
@@ -48,28 +47,28 @@ def locate(polygon: str, x: str, y: str) -> str:
 
     Only the runs at the point's height are needed.
     """
-    crossed = edges.passes_east_of("_wall", x, y)
-    enclosed = let(
-        "exists(_odd, _owner -> (size(_odd) - size(array_remove(_odd, _owner))) % 2 = 1)",
-        _odd=f"filter(_east, _fence -> size(filter(_fence.edges, _wall -> {crossed})) % 2 = 1).member",
-    )
+    below, above = f"{y} - {SNAP_M}D", f"{y} + {SNAP_M}D"
+    east = f"filter({polygon}, _fence -> _fence.min_y <= {above} AND {below} <= _fence.max_y AND {x} <= _fence.max_x + {SNAP_M}D)"
+    # How often a ray to the east crosses a run; null if the point is on the run.
+    crossings = f"""aggregate({shapes.path_edges_between("_fence", below, above)}, 0, (_count, _wall) ->
+        CASE WHEN NOT {edges.holds("_wall", x, y)} THEN _count + IF({edges.passes_east_of("_wall", x, y)}, 1, 0) END)"""
     return let(
-        f"""CASE WHEN exists(_east, _fence -> _fence.min_x - {SNAP_M}D <= {x}
-                AND exists(_fence.edges, _wall -> {edges.holds("_wall", x, y)})) THEN {ON_EDGE}
-            WHEN {enclosed} THEN {INSIDE} ELSE {OUTSIDE} END""",
-        _east=f"""filter({polygon}, _fence -> _fence.min_y - {SNAP_M}D <= {y}
-            AND {y} <= _fence.max_y + {SNAP_M}D AND {x} <= _fence.max_x + {SNAP_M}D)""",
+        f"""CASE WHEN exists(_odd, _owner -> _owner IS NULL) THEN {ON_EDGE}
+            WHEN exists(_odd, _owner -> _owner > 0 AND (size(_odd) - size(array_remove(_odd, _owner))) % 2 = 1)
+            THEN {INSIDE} ELSE {OUTSIDE} END""",
+        _odd=f"transform({east}, _fence -> {crossings} % 2 * (_fence.member + 1))",
     )
 
 
-def stretches(runs: str, cutter: str) -> str:
-    """The edges of ``runs``, cut wherever they meet the outline ``cutter``.
+def stretches(some_edges: str, cutter: str) -> str:
+    """An array of edges, cut wherever they meet the outline ``cutter``.
 
     Each stretch lies wholly inside, outside or on ``cutter``, so its middle ``x, y`` speaks for all
     of it. ``dx, dy`` lead from its start to its end.
     """
-    met = f"""filter(flatten(filter({cutter}, _blades -> {edges.reaches_box("_edge", "_blades")}).edges),
-        _blade -> {edges.meet("_edge", "_blade")})"""
+    near = f"filter({cutter}, _blades -> {edges.reaches_box('_edge', '_blades')})"
+    # A needless cut does no harm, so a blade that falls just short of the edge cuts it too.
+    met = f"filter({shapes.edges(near)}, _blade -> abs({edges.meeting_share('_blade', '_edge')} - 0.5D) < 0.51D)"
     shares = f"transform({met}, _blade -> {edges.meeting_share('_edge', '_blade')})"
     pieces = let(
         """transform(slice(_cuts, 2, size(_cuts)), (_cut, _before) -> named_struct(
@@ -79,7 +78,7 @@ def stretches(runs: str, cutter: str) -> str:
             'dy', (_edge.y2 - _edge.y1) * (_cut - _cuts[_before])))""",
         _cuts=f"sort_array(array_union(array(0D, 1D), filter({shares}, _share -> _share > 0D AND _share < 1D)))",
     )
-    return f"flatten(transform(flatten({runs}.edges), _edge -> {pieces}))"
+    return f"flatten(transform({some_edges}, _edge -> {pieces}))"
 
 
 def _holds_first_vertex(border: str, shape: str) -> str:
@@ -88,15 +87,17 @@ def _holds_first_vertex(border: str, shape: str) -> str:
 
 
 def _sides_covered(border: str, polygon: str) -> str:
-    """Which sides of an oriented border, ``INSIDE`` or ``OUTSIDE``, a polygon's interior lies on."""
-    covered = let(
-        f"{locate(polygon, '_probe.x', '_probe.y')} = {INSIDE}",
-        _probe=f"""named_struct(
-            'x', _along.x - _side * _along.dy * {_PROBE_M}D / hypot(_along.dx, _along.dy),
-            'y', _along.y + _side * _along.dx * {_PROBE_M}D / hypot(_along.dx, _along.dy))""",
+    """Which sides of an oriented border, ``INSIDE`` or ``OUTSIDE``, a polygon shape's interior lies on."""
+    step = f"_side * {_PROBE_M}D / hypot(_along.dx, _along.dy)"
+    probed = let(
+        locate("_own", "_probe.x", "_probe.y"),
+        _probe=f"named_struct('x', _along.x - _along.dy * {step}, 'y', _along.y + _along.dx * {step})",
+    )
+    return let(
+        f"""flatten(transform({stretches(shapes.edges(border), "_own")}, _along -> filter(array({INSIDE}, {OUTSIDE}),
+            _side -> hypot(_along.dx, _along.dy) > {_SHORTEST_PROBED_M}D AND {probed} = {INSIDE})))""",
+        _own=outline(f"{polygon}.members"),
     )
-    return f"""flatten(transform({stretches(border, polygon)}, _along -> filter(array({INSIDE}, {OUTSIDE}),
-        _side -> hypot(_along.dx, _along.dy) > {_SHORTEST_PROBED_M}D AND {covered})))"""
 
 
 def contains(border: str, shape: str) -> str:
@@ -105,27 +106,27 @@ def contains(border: str, shape: str) -> str:
     ``border`` is the polygon's oriented outline, or at least the runs at the shape's heights. The
     shape's own edges can all be inside while it covers a hole, so the border is probed as well.
     """
-    near_border = let(
+    pieces = stretches(shapes.edges(shapes.paths(shape)), "_near")
+    exactly = let(
         f"array_contains(_sides, {INSIDE}) AND NOT array_contains(_sides, {OUTSIDE})",
-        _own=outline(f"{shape}.members"),
-        _sides=f"""concat(
-            transform({stretches("_own", "_near")}, _piece -> {locate(border, "_piece.x", "_piece.y")}),
-            IF({shapes.is_polygon(shape)}, {_sides_covered("_near", "_own")}, array()))""",
-    )
-    return let(
-        f"IF(size(_near) = 0, {_holds_first_vertex(border, shape)}, {near_border})",
-        _near=runs_near(border, shape),
+        _sides=f"""concat(transform({pieces}, _piece -> {locate(border, "_piece.x", "_piece.y")}),
+            IF({shapes.is_polygon(shape)}, {_sides_covered("_near", shape)}, array()))""",
     )
+    # Away from the border one vertex decides; beside it, a vertex outside spares the exact test.
+    first = f"{shape}.members[0][0]"
+    tried = f"IF(size(_near) = 0, array(named_struct('x', {first}.x[0], 'y', {first}.y[0])), {shapes.vertices(shape)})"
+    vertices_in = f"forall({tried}, _vertex -> {locate(border, '_vertex.x', '_vertex.y')} != {OUTSIDE})"
+    return let(f"{vertices_in} AND (size(_near) = 0 OR {exactly})", _near=_runs_near(border, shape))
 
 
 def length_within(border: str, line: str) -> str:
     """The length of a line shape that is inside a polygon's outline or on it."""
-    cut = total(f"""transform({stretches(outline(f"{line}.members"), "_near")}, _piece ->
-        IF({locate(border, "_piece.x", "_piece.y")} = {OUTSIDE}, 0D, {shapes.norm("_piece.dx", "_piece.dy")}))""")
+    counted = f"IF({locate(border, '_piece.x', '_piece.y')} = {OUTSIDE}, 0D, {shapes.norm('_piece.dx', '_piece.dy')})"
+    cut = total(f"transform({stretches(shapes.edges(shapes.paths(line)), '_near')}, _piece -> {counted})")
     return let(
         f"""CASE WHEN size(_near) > 0 THEN {cut}
             WHEN {_holds_first_vertex(border, line)} THEN {shapes.length(line)} ELSE 0D END""",
-        _near=runs_near(border, line),
+        _near=_runs_near(border, line),
     )
 
 
@@ -136,23 +137,21 @@ def common_area(a: str, b: str) -> str:
     outline and each crossing of the other, signed by their directions. Integrating those gaps edge
     by edge involves no decision about topology, so shared borders need no special care.
     """
-    low, high = "greatest(least(_a.y1, _a.y2), least(_b.y1, _b.y2))", "least(greatest(_a.y1, _a.y2), greatest(_b.y1, _b.y2))"
-    gaps = ", ".join(
-        f"'{end}', {edges.x_at_height('_a', f'_span.{end}')} - {edges.x_at_height('_b', f'_span.{end}')}"
-        for end in ("low", "high")
-    )
+    low = "greatest(least(_a.y1, _a.y2), least(_b.y1, _b.y2))"
+    high = "least(greatest(_a.y1, _a.y2), greatest(_b.y1, _b.y2))"
     between = let(
-        """(_span.high - _span.low) / 2D * IF(_gap.low * _gap.high >= 0D, abs(_gap.low + _gap.high),
-            (_gap.low * _gap.low + _gap.high * _gap.high) / abs(_gap.low - _gap.high))""",
-        _span=f"named_struct('low', {low}, 'high', {high})",
-        _gap=f"named_struct({gaps})",
+        """(_top - _foot) / 2D * IF(_foot_gap * _top_gap >= 0D, abs(_foot_gap + _top_gap),
+            (_foot_gap * _foot_gap + _top_gap * _top_gap) / abs(_foot_gap - _top_gap))""",
+        _foot=low,
+        _top=high,
+        _foot_gap=f"{edges.x_at_height('_a', '_foot')} - {edges.x_at_height('_b', '_foot')}",
+        _top_gap=f"{edges.x_at_height('_a', '_top')} - {edges.x_at_height('_b', '_top')}",
     )
+    level = f"filter({b}, _other -> _other.min_y < _run.max_y AND _run.min_y < _other.max_y)"
     per_run = let(
-        f"""aggregate(_run.edges, 0D, (_outer, _a) -> aggregate(_facing, _outer, (_inner, _b) ->
+        f"""aggregate({shapes.path_edges("_run")}, 0D, (_outer, _a) -> aggregate(_facing, _outer, (_inner, _b) ->
             IF({low} < {high}, _inner + IF((_a.y1 < _a.y2) = (_b.y1 < _b.y2), -0.5D, 0.5D) * {between}, _inner)))""",
-        _facing=f"""filter(
-            flatten(filter({b}, _other -> _other.min_y < _run.max_y AND _run.min_y < _other.max_y).edges),
-            _b -> (_b.y1 < _run.max_y OR _b.y2 < _run.max_y) AND (_b.y1 > _run.min_y OR _b.y2 > _run.min_y))""",
+        _facing=shapes.edges_between(level, "_run.min_y", "_run.max_y"),
     )
     return total(f"transform({a}, _run -> {per_run})")
 
@@ -160,19 +159,20 @@ def common_area(a: str, b: str) -> str:
 def area_within(border: str, polygon: str, whole_area: str) -> str:
     """The area of a valid polygon shape that lies inside an oriented outline."""
     cut = common_area(outline(shapes.oriented(f"{polygon}.members")), border)
-    return f"""CASE WHEN size({runs_near(border, polygon)}) > 0 THEN least({whole_area}, {cut})
+    return f"""CASE WHEN size({_runs_near(border, polygon)}) > 0 THEN least({whole_area}, {cut})
         WHEN {_holds_first_vertex(border, polygon)} THEN {whole_area} ELSE 0D END"""
 
 
 def _encloses_a_path(polygon: str, other: str) -> str:
-    start = locate(polygon, "_opening.edges[0].x1", "_opening.edges[0].y1")
+    start = locate(polygon, "_opening.x[0]", "_opening.y[0]")
     return f"exists({other}, _opening -> _opening.offset = 0 AND {start} != {OUTSIDE})"
 
 
 def intersects(a: str, a_is_polygon: str, b: str, b_is_polygon: str) -> str:
     """Whether the shapes of two outlines share a point, on their edges or within them."""
-    edges_meet = f"""exists({a}, _run -> exists({b}, _other -> {shapes.boxes_meet("_run", "_other")}
-        AND exists(_run.edges, _a -> {edges.reaches_box("_a", "_other")}
-            AND exists(_other.edges, _b -> {edges.meet("_a", "_b")}))))"""
-    return f"""({edges_meet} OR ({a_is_polygon} AND {_encloses_a_path(a, b)})
-        OR ({b_is_polygon} AND {_encloses_a_path(b, a)}))"""
+    runs_meet = let(
+        f"exists({shapes.path_edges('_other')}, _b -> exists(_reaching, _a -> {edges.meet('_a', '_b')}))",
+        _reaching=f"filter({shapes.path_edges('_run')}, _a -> {edges.reaches_box('_a', '_other')})",
+    )
+    return f"""(({a_is_polygon} AND {_encloses_a_path(a, b)}) OR ({b_is_polygon} AND {_encloses_a_path(b, a)})
+        OR exists({a}, _run -> exists({b}, _other -> {shapes.boxes_meet("_run", "_other")} AND {runs_meet})))"""

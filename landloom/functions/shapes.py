@@ -14,20 +14,22 @@ BOX_FIELDS = ("min_x", "min_y", "max_x", "max_y")
 
 def make_shape(kind: str, members: str, srid: int) -> str:
     """Assemble a shape from its keyword and members, working out the bounding box."""
-    box = ", ".join(
-        f"'{bound}_{axis}', array_{bound}(flatten(flatten(_members).{axis}))"
-        for bound in ("min", "max")
-        for axis in "xy"
+    return let(
+        f"named_struct('kind', {kind}, 'srid', {srid}, {box_fields('_xs', '_ys')}, 'members', _members)",
+        _members=members,
+        _xs="flatten(flatten(_members).x)",
+        _ys="flatten(flatten(_members).y)",
     )
-    return let(f"named_struct('kind', {kind}, 'srid', {srid}, {box}, 'members', _members)", _members=members)
 
 
-def box(shape: str, margin: float = 0.0) -> str:
-    """The bounding box alone, grown by ``margin`` on every side."""
-    return (
-        f"named_struct('min_x', {shape}.min_x - {margin}D, 'min_y', {shape}.min_y - {margin}D, "
-        f"'max_x', {shape}.max_x + {margin}D, 'max_y', {shape}.max_y + {margin}D)"
-    )
+def box_fields(xs: str, ys: str) -> str:
+    """The ``named_struct`` arguments for the box around two arrays of coordinates."""
+    return f"'min_x', array_min({xs}), 'min_y', array_min({ys}), 'max_x', array_max({xs}), 'max_y', array_max({ys})"
+
+
+def box(shape: str) -> str:
+    """The bounding box alone."""
+    return f"struct({', '.join(box_columns(shape))})"
 
 
 def box_columns(shape: str) -> list[str]:
@@ -88,15 +90,14 @@ def end_points(shape: str) -> str:
         named_struct('x', element_at(_ended.x, -1), 'y', element_at(_ended.y, -1)))))"""
 
 
-def _edge_at(path: str, at: str) -> str:
-    return f"""named_struct('x1', {path}.x[{at}], 'y1', {path}.y[{at}],
-        'x2', coalesce(get({path}.x, {at} + 1), {path}.x[{at}]),
-        'y2', coalesce(get({path}.y, {at} + 1), {path}.y[{at}]))"""
+def _edge(path: str, start: str, end: str) -> str:
+    return f"named_struct('x1', {path}.x[{start}], 'y1', {path}.y[{start}], 'x2', {path}.x[{end}], 'y2', {path}.y[{end}])"
 
 
 def path_edges(path: str) -> str:
     """A path as ``struct<x1, y1, x2, y2>`` edges; a lone point is one edge of no length."""
-    return f"transform(sequence(0, greatest(0, size({path}.x) - 2)), _at -> {_edge_at(path, '_at')})"
+    ends = f"sequence(least(1, size({path}.x) - 1), size({path}.x) - 1)"
+    return f"transform({ends}, _at -> {_edge(path, 'IF(_at = 0, 0, _at - 1)', '_at')})"
 
 
 def edges(some_paths: str) -> str:
@@ -104,19 +105,16 @@ def edges(some_paths: str) -> str:
     return f"flatten(transform({some_paths}, _walked -> {path_edges('_walked')}))"
 
 
+def path_edges_between(path: str, low: str, high: str) -> str:
+    """Only those edges of a path that reach a height from ``low`` to ``high``."""
+    reaches = f"(_next_y >= {low} OR {path}.y[_at] >= {low}) AND (_next_y <= {high} OR {path}.y[_at] <= {high})"
+    starts = f"transform(slice({path}.y, 2, size({path}.y)), (_next_y, _at) -> IF({reaches}, _at, -1))"
+    return f"transform(array_remove({starts}, -1), _at -> {_edge(path, '_at', '_at + 1')})"
+
+
 def edges_between(some_paths: str, low: str, high: str) -> str:
-    """Only the edges that reach a height from ``low`` to ``high``."""
-    reaching = let(
-        """filter(transform(slice(_ys, 2, size(_ys)), (_next_y, _at) ->
-            IF((_next_y >= _low OR _ys[_at] >= _low) AND (_next_y <= _high OR _ys[_at] <= _high), _at, -1)),
-            _at -> _at >= 0)""",
-        _ys="_walked.y",
-    )
-    return let(
-        f"flatten(transform({some_paths}, _walked -> transform({reaching}, _at -> {_edge_at('_walked', '_at')})))",
-        _low=low,
-        _high=high,
-    )
+    """The same for an array of paths."""
+    return f"flatten(transform({some_paths}, _walked -> {path_edges_between('_walked', low, high)}))"
 
 
 def norm(dx: str, dy: str) -> str:
@@ -141,7 +139,8 @@ def hole_count(shape: str) -> str:
 
 def _sum_over_edges(path: str, term: str) -> str:
     """Sum ``term`` over a path, whose edge ``_at`` joins items ``_at`` and ``_at + 1`` of ``_xs`` and ``_ys``."""
-    return let(total(f"transform(slice(_xs, 2, size(_xs)), (_next_x, _at) -> {term})"), _xs=f"{path}.x", _ys=f"{path}.y")
+    terms = f"transform(slice(_xs, 2, size(_xs)), (_next_x, _at) -> {term})"
+    return let(total(terms), _xs=f"{path}.x", _ys=f"{path}.y")
 
 
 def length(shape: str) -> str:

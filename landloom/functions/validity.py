@@ -1,10 +1,28 @@
 """The OGC validity rules for polygons and multipolygons, as formulas over their outlines."""
 
 from landloom.functions import edges, outlines, shapes
-from landloom.functions.sqltext import let
+from landloom.functions.sqltext import let, total
 
 
-def contacts(runs: str) -> str:
+def has_only_star_rings(shape: str) -> str:
+    """A quick test that most shapes pass, and that proves that no ring meets itself.
+
+    A ring is a star if it goes once around the mean of its vertices without ever turning back.
+    """
+    is_star = let(
+        """(array_min(_sweeps) > _least OR array_max(_sweeps) < -_least)
+            AND size(filter(_sweeps, (_sweep, _at) -> _ys[_at] <= 0D AND _ys[_at + 1] > 0D)) = 1""",
+        _least=f"{edges.SNAP_M}D * ({shape}.max_x - {shape}.min_x + {shape}.max_y - {shape}.min_y)",
+        _hub_x=f"{total('_ring.x')} / size(_ring.x)",
+        _hub_y=f"{total('_ring.y')} / size(_ring.y)",
+        _xs="transform(_ring.x, _x -> _x - _hub_x)",
+        _ys="transform(_ring.y, _y -> _y - _hub_y)",
+        _sweeps="transform(slice(_xs, 2, size(_xs)), (_next_x, _at) -> _xs[_at] * _ys[_at + 1] - _next_x * _ys[_at])",
+    )
+    return f"forall({shapes.paths(shape)}, _ring -> {is_star})"
+
+
+def contacts(runs: str, only_stars: str) -> str:
     """Every pair of edges that meet, other than neighbours along one ring.
 
     A contact names the ``first`` and ``second`` ring as ``struct<member, ring>`` and lists the
@@ -17,15 +35,25 @@ def contacts(runs: str) -> str:
         'second', named_struct('member', _later.member, 'ring', _later.ring),
         'touches', array_distinct(filter(array({corners}), _corner ->
             forall(array(_a, _b), _either -> {edges.holds("_either", "_corner.x", "_corner.y")}))))"""
-    steps_apart = "_later.offset + _b_no - _run.offset - _a_no"
-    not_neighbours = f"""(_run.member != _later.member OR _run.ring != _later.ring
-        OR ({steps_apart} > 1 AND {steps_apart} < _run.edge_count - 1))"""
-    of_edge = f"""IF({edges.reaches_box("_a", "_later")},
-        transform(filter(_later.edges, (_b, _b_no) -> {not_neighbours} AND {edges.meet("_a", "_b")}), _b -> {contact}),
-        array())"""
-    return f"""flatten(transform({runs}, (_run, _run_no) -> flatten(transform(
-        filter({runs}, (_later, _later_no) -> _later_no >= _run_no AND {shapes.boxes_meet("_run", "_later")}),
-        _later -> flatten(transform(_run.edges, (_a, _a_no) -> {of_edge}))))))"""
+    other_ring = "(_run.member != _later.member OR _run.ring != _later.ring)"
+    # Within one ring, an edge is tried against the later ones up to, but without, its two neighbours.
+    of_edge = let(
+        f"""transform(filter(_theirs, (_b, _b_no) -> _b_no > _next_no AND _b_no < _last_no AND {edges.meet("_a", "_b")}),
+            _b -> {contact})""",
+        _next_no=f"IF({other_ring}, -1, _run.offset + _a_no + 1 - _later.offset)",
+        _last_no=f"IF({other_ring}, size(_theirs), _next_no + _run.edge_count - 2)",
+    )
+    of_runs = let(
+        f"flatten(transform(_mine, (_a, _a_no) -> IF({edges.reaches_box('_a', '_later')}, {of_edge}, array())))",
+        _theirs=shapes.path_edges("_later"),
+    )
+    of_run = let(
+        f"flatten(transform(_beside, _later -> {of_runs}))",
+        _beside=f"""filter({runs}, (_later, _later_no) -> _later_no >= _run_no
+            AND (NOT {only_stars} OR {other_ring}) AND {shapes.boxes_meet("_run", "_later")})""",
+        _mine=f"IF(size(_beside) > 0, {shapes.path_edges('_run')}, NULL)",
+    )
+    return f"flatten(transform({runs}, (_run, _run_no) -> {of_run}))"
 
 
 def _has_flat_ring(shape: str) -> str:
@@ -51,9 +79,9 @@ def _cuts_interior(found: str) -> str:
     )
 
 
-def _has_stretch(runs: str, where: int, polygon: str) -> str:
+def _has_stretch(some_edges: str, where: int, polygon: str) -> str:
     placed = outlines.locate(polygon, "_sample.x", "_sample.y")
-    return f"exists({outlines.stretches(runs, polygon)}, _sample -> {placed} = {where})"
+    return f"exists({outlines.stretches(some_edges, polygon)}, _sample -> {placed} = {where})"
 
 
 def _has_hole(runs: str, where: int, of_rings: str) -> str:
@@ -61,7 +89,7 @@ def _has_hole(runs: str, where: int, of_rings: str) -> str:
 
     Rings that neither cross nor close a loop leave any edge of the hole to speak for all of it.
     """
-    first_edge = "array(named_struct('edges', slice(_hole.edges, 1, 1)))"
+    first_edge = f"slice({shapes.path_edges('_hole')}, 1, 1)"
     placed = let(
         _has_stretch(first_edge, where, "_others"),
         _others=f"filter({runs}, _other -> _other.member = _hole.member AND {of_rings})",
@@ -70,9 +98,9 @@ def _has_hole(runs: str, where: int, of_rings: str) -> str:
 
 
 def _members_overlap(runs: str, found: str) -> str:
-    """Whether one member reaches into another; without contacts, one run speaks for its ring."""
+    """Whether one member reaches into another; without contacts, one edge speaks for its ring."""
     reaches_in = let(
-        _has_stretch("array(_run)", outlines.INSIDE, "_others"),
+        _has_stretch(f"slice({shapes.path_edges('_run')}, 1, IF(size({found}) > 0, size(_run.x), 1))", outlines.INSIDE, "_others"),
         _others=f"filter({runs}, _other -> _other.member != _run.member)",
     )
     return f"exists({runs}, _run -> (_run.offset = 0 OR size({found}) > 0) AND {reaches_in})"

@@ -18,7 +18,7 @@ from landloom.operators.lookup import Lookup
 from landloom.operators.picking import first_per_key
 from landloom.plans.geocoding.geocoder import index_spellings
 from landloom.plans.geocoding.texts import WIDE_DISTANCE, places_in_regions
-from landloom.sources.datasets import read_layer, read_table
+from landloom.sources.datasets import read_table
 from landloom.workspace import materialize, side_by_side
 
 # What speaks for or against a candidate. A record's own exact mention never counts as support.
@@ -111,8 +111,8 @@ class PlaceMatcher:
 
 def learned_place_matcher(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn which gazetteer place a location means, save the model and apply it to every authorization."""
-    records = read_table(spark, data_dir, "authorizations", spread=True)
-    matcher = PlaceMatcher(records, read_table(spark, data_dir, "place_names"), read_layer(spark, data_dir, "boundaries"))
+    records = read_table(spark, data_dir, "authorizations")
+    matcher = PlaceMatcher(records, read_table(spark, data_dir, "place_names"), read_table(spark, data_dir, "boundaries"))
     model = matcher.train(records)
     _, matches = side_by_side(spark, lambda: save_model(spark, model, output_dir, "place_matcher_model"), lambda: matcher.match(records, model))
     return matches

@@ -3,20 +3,22 @@
 from pyspark.sql import DataFrame
 
 from landloom.functions import shapes
-from landloom.operators.lookup import Lookup
+from landloom.operators.lookup import Lookup, row_bytes
 from landloom.workspace import materialize_with
 
 # Cell sides are powers of this, in metres. A box's own level is the finest at which it spans at
-# most two sides, so it covers nine cells or fewer, however large it is.
+# most two sides, so it covers few cells there and fewer at any coarser level, however large it is.
 _LEVEL_STEP = 8.0
+_OWN_CELLS, _COARSER_CELLS = 9, 4
 _OWN_LEVEL = f"int(ceil(log({_LEVEL_STEP}D, greatest(box.max_x - box.min_x, box.max_y - box.min_y, 2D) / 2D)))"
 
 
 class BoxLayer:
-    """Materialized rows with a non-null ``box`` column, and the grid levels that they occupy."""
+    """Materialized rows with a non-null ``box`` column, their size and the grid levels that they occupy."""
 
     def __init__(self, rows: DataFrame):
-        self.rows, seen = materialize_with(rows, levels=f"collect_set({_OWN_LEVEL})")
+        self.rows, seen = materialize_with(rows, levels=f"collect_set({_OWN_LEVEL})", size_bytes=f"sum({row_bytes(rows)})")
+        self.size_bytes = seen["size_bytes"] or 0
         self.levels = sorted(seen["levels"])
 
 
@@ -47,7 +49,8 @@ def box_join(a: BoxLayer, b: BoxLayer, where: str = "true") -> DataFrame:
     """
     once = f"""_column = {_cell("greatest(a.box.min_x, b.box.min_x)")}
         AND _row = {_cell("greatest(a.box.min_y, b.box.min_y)")}"""
-    cells = Lookup.of(_on_grid(b, "b", a, "a", visits=">="))
+    most_copies = _OWN_CELLS * 2 + _COARSER_CELLS * len(a.levels)
+    cells = Lookup(_on_grid(b, "b", a, "a", visits=">="), most_copies * b.size_bytes)
     return cells.join(
         _on_grid(a, "a", b, "b", visits=">"),
         {key: key for key in ("_host", "_level", "_column", "_row")},

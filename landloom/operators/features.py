@@ -1,14 +1,15 @@
-"""Steps that add geometry columns to a feature table. None of them shuffles."""
+"""Steps that add geometry columns to a feature table. They work row by row."""
 
 from pyspark.sql import DataFrame
 
 from landloom.functions import albers, outlines, points, shapes, validity, wkt
 from landloom.functions.sqltext import compute
+from landloom.workspace import spread_if_small
 
 
 def with_shape(features: DataFrame, text: str = "geometry") -> DataFrame:
     """Add ``shape``, read from a WKT column; it is null if the text is null or unreadable."""
-    return compute(features, shape=wkt.parse(text))
+    return compute(spread_if_small(features), shape=wkt.parse(text))
 
 
 def usable(features: DataFrame, text: str = "geometry") -> DataFrame:
@@ -38,12 +39,14 @@ def with_degrees(features: DataFrame) -> DataFrame:
 
 def with_broken_rule(polygon_features: DataFrame) -> DataFrame:
     """Add ``broken_rule``: why the polygon in ``shape`` is invalid, or null if it is valid."""
+    plainly_valid = f"_only_stars AND size({shapes.paths('shape')}) = 1"
     return compute(
         polygon_features,
-        _runs=outlines.outline(shapes.without_repeats("shape.members")),
-        _contacts=validity.contacts("_runs"),
-        broken_rule=validity.broken_rule("shape", "_runs", "_contacts"),
-    ).drop("_runs", "_contacts")
+        _only_stars=validity.has_only_star_rings("shape"),
+        _runs=f"IF({plainly_valid}, NULL, {outlines.outline(shapes.without_repeats('shape.members'))})",
+        _contacts=validity.contacts("_runs", "_only_stars"),
+        broken_rule=f"IF(_runs IS NULL, NULL, {validity.broken_rule('shape', '_runs', '_contacts')})",
+    ).drop("_only_stars", "_runs", "_contacts")
 
 
 def valid_polygons(features: DataFrame, text: str = "geometry") -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from landloom.functions.sqltext import compute, let, quoted
 from landloom.functions.text import jaro_distance
 from landloom.operators.lookup import Lookup
+from landloom.workspace import spread_if_small
 
 # Tokens outside the most common ones are all rare, and their order among themselves doesn't matter.
 _RANKED_TOKENS = 128
@@ -48,51 +49,47 @@ class FuzzyIndex:
         )
         self._longest = max((row.longest for row in common), default=0)
         self._common_tokens = [row.token for row in common if row.token is not None]
-        self._signatures = Lookup.of(self._signed(distinct, "name"))
+        signed = self._signed(distinct, "name").selectExpr("*", "xxhash64(first, second, skipped) AS signature")
+        self._signatures = Lookup.of(signed.drop("first", "second", "skipped"))
 
     def _signed(self, texts: DataFrame, side: str) -> DataFrame:
-        """One row for each pair of a text's front tokens, with the tokens skipped to reach the pair.
+        """One row for each ``first`` and ``second`` of a text's front tokens, and how many they have ``skipped``.
 
         Two closing tokens that all texts share give even the shortest text a pair.
         """
         common = f"CAST(array({', '.join(map(str, self._common_tokens))}) AS array<bigint>)"
         rarity = let(f"IF(_rank > 0, _rank, _token + {_RANKED_TOKENS + 1})", _rank=f"array_position({common}, _token)")
-        ranked = compute(texts, tokens=f"sort_array(transform({_tokens('text')}, _token -> {rarity}), false)")
         return (
-            compute(
-                ranked,
-                summary="aggregate(tokens, 0L, (_bits, _token) -> _bits | shiftleft(1L, int(_token % 64)))",
-                front=f"slice(concat(tokens, array(0L, -1L)), 1, int(size(tokens) * {self._slack}D) + 2)",
-            )
-            .selectExpr("text", "size(tokens) AS size", "summary", "front", "posexplode(front) AS (second_at, second)")
-            .selectExpr("*", "explode(slice(front, 1, second_at)) AS first")
+            compute(texts, tokens=f"sort_array(transform({_tokens('text')}, _token -> {rarity}), false)")
             .selectExpr(
-                "xxhash64(first, second) AS signature",
                 f"text AS {side}",
-                f"greatest(size, 1) AS {side}_size",
-                f"summary AS {side}_summary",
-                f"array_remove(slice(front, 1, second_at), first) AS {side}_skipped",
+                f"greatest(size(tokens), 1) AS {side}_size",
+                f"aggregate(tokens, 0L, (_bits, _token) -> _bits | shiftleft(1L, int(_token % 64))) AS {side}_summary",
+                f"slice(concat(tokens, array(0L, -1L)), 1, int(size(tokens) * {self._slack}D) + 2) AS front",
             )
+            .selectExpr("*", "posexplode(slice(front, 2, size(front))) AS (skipped, second)")
+            .selectExpr("*", "explode(slice(front, 1, skipped + 1)) AS first")
+            .drop("front")
         )
 
     def match(self, rows: DataFrame, text: str) -> DataFrame:
         """One row per distinct value of column ``text`` and close name, with their ``distance``."""
         within_reach = rows.where(f"length(lower({quoted(text)})) * {1 - self._slack}D <= {self._longest}")
-        # A pair that also shares a skipped token has met under an earlier signature.
+        # Skipped tokens are unshared ones, so the more a text has skipped, the fewer a name may have.
+        spare = f"greatest(0D, {self._slack}D - skipped / text_size)"
+        most = f"int(least({self._longest}, {spare} * (text_size - skipped) / (1D - {spare})))"
+        probes = self._signed(_distinct_texts(within_reach, text), "text").selectExpr("*", f"explode(sequence(0, {most})) AS allowed")
         promising = f"""bit_count(text_summary & ~name_summary) / text_size
             + bit_count(name_summary & ~text_summary) / name_size <= {self._slack}D
-            AND least(text_size, name_size) >= {1 - self._slack}D * greatest(text_size, name_size)
-            AND NOT arrays_overlap(text_skipped, name_skipped)"""
+            AND least(text_size, name_size) >= {1 - self._slack}D * greatest(text_size, name_size)"""
+        candidates = self._signatures.join(probes, {"signature": "xxhash64(first, second, allowed)"}, where=promising)
         return (
-            self._signatures.join(self._signed(_distinct_texts(within_reach, text), "text"), "signature", where=promising)
-            .select("text", "name", jaro_distance("text", "name").alias("distance"))
+            spread_if_small(candidates.select("text", "name").distinct())
+            .withColumn("distance", jaro_distance("text", "name"))
             .where(f"distance <= {self._max_distance}D")
             .toDF(text, self._name, "distance")
         )
 
 
 def _distinct_texts(rows: DataFrame, column: str) -> DataFrame:
-    """Distinct texts, spread over all cores: they are few bytes but much work, which adaptive execution can't see."""
-    spark = rows.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, 1)
-    return rows.selectExpr(f"{quoted(column)} AS text").where("text IS NOT NULL").distinct().repartition(tasks, "text")
+    return spread_if_small(rows.selectExpr(f"{quoted(column)} AS text").where("text IS NOT NULL").distinct())

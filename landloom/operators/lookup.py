@@ -35,6 +35,12 @@ def _stored_bytes(value: str, data_type: DataType, depth: int = 0) -> int | str:
     return _SLOT_BYTES
 
 
+def row_bytes(rows: DataFrame) -> str:
+    """A formula for the memory that a row takes when it is broadcast."""
+    sizes = " + ".join(str(_stored_bytes(quoted(field.name), field.dataType)) for field in rows.schema)
+    return f"({_SLOT_BYTES}L + {sizes})"
+
+
 def _salt_counts(facts: DataFrame, key_hash: str) -> dict[int, int]:
     """Into how many pieces each frequent key must be split, by the hash of the key."""
     pieces = _SALTS_PER_PARTITION * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -58,8 +64,7 @@ class Lookup:
     @classmethod
     def of(cls, rows: DataFrame) -> "Lookup":
         """Materialize ``rows`` and measure them in the same pass."""
-        sizes = " + ".join(str(_stored_bytes(quoted(field.name), field.dataType)) for field in rows.schema)
-        stored, measured = materialize_with(rows, size_bytes=f"coalesce(sum({_SLOT_BYTES}L + {sizes}), 0L)")
+        stored, measured = materialize_with(rows, size_bytes=f"coalesce(sum({row_bytes(rows)}), 0L)")
         return cls(stored, measured["size_bytes"])
 
     def narrowed(self, *columns: str, where: str | None = None) -> "Lookup":

@@ -72,7 +72,7 @@ def nearest_line(points: DataFrame, lines: DataFrame, order: str, reach_m: float
     layers = side_by_side(
         points.sparkSession,
         lambda: BoxLayer(points.select("point").distinct().selectExpr("point", f"named_struct({around}) AS box")),
-        lambda: BoxLayer(runs.selectExpr(order, "copies", f"{shapes.box('_run')} AS box", "_run.edges")),
+        lambda: BoxLayer(runs.selectExpr(order, "copies", f"{shapes.box('_run')} AS box", f"{shapes.path_edges('_run')} AS edges")),
     )
     to_run = f"array_min(transform(b.edges, _edge -> {edges.distance_to('_edge', 'a.point.x', 'a.point.y')}))"
     within = materialize(

@@ -3,12 +3,33 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landloom.functions.sqltext import quoted
+from landloom.functions.sqltext import let, quoted
 from landloom.operators.lookup import Lookup
 
 _ANCHOR_LENGTH = 3
 
 
+def _like_pattern(name: str) -> str:
+    """The name as Spark's LIKE takes it, which refuses a backslash before anything but ``%``, ``_`` or another."""
+    return rf"regexp_replace({name}, r'(?s)(\\[%_\\])|\\(.)|(\\)', '$1$2$3$3')"
+
+
+def _anchor(name: str) -> str:
+    """What every matching text has: '=' and its whole, '^' and its start, '$' and its end, or just '*'."""
+
+    def spelt(symbols: str) -> str:
+        return f"""CASE WHEN NOT arrays_overlap({symbols}, array('%', '_'))
+            THEN array_join(transform({symbols}, _symbol -> substr(_symbol, -1)), '') END"""
+
+    start = f"slice(_symbols, 1, {_ANCHOR_LENGTH})"
+    end = f"slice(_symbols, greatest(1, size(_symbols) - {_ANCHOR_LENGTH - 1}), {_ANCHOR_LENGTH})"
+    of_symbols = let(
+        f"coalesce('=' || {spelt('_symbols')}, '^' || {spelt(start)}, '$' || {spelt(end)}, '*')",
+        _symbols=rf"regexp_extract_all({name}, r'(?s)\\?.', 0)",
+    )
+    return rf"IF({name} RLIKE r'[%_\\]', {of_symbols}, '=' || {name})"
+
+
 class PatternIndex:
     """Names read as patterns that a whole text must match, ignoring case.
 
@@ -21,24 +42,9 @@ class PatternIndex:
 
     def __init__(self, names: DataFrame, name: str):
         """Index the distinct values of column ``name``; all columns of ``names`` are attached to matches."""
-        symbols = rf"regexp_extract_all(lower({quoted(name)}), r'(?s)\\?.', 0)"
-
-        def literal(run: str) -> str:
-            return f"""CASE WHEN NOT arrays_overlap({run}, array('%', '_'))
-                THEN array_join(transform({run}, _symbol -> substr(_symbol, -1)), '') END"""
-
-        start, end = (f"slice(_symbols, {first}, {_ANCHOR_LENGTH})" for first in (1, f"greatest(1, size(_symbols) - {_ANCHOR_LENGTH - 1})"))
-        filed = (
-            names.where(f"{quoted(name)} IS NOT NULL")
-            .selectExpr("struct(*) AS entry", f"{symbols} AS _symbols")
-            .selectExpr(
-                "entry",
-                f"coalesce('=' || {literal('_symbols')}, '^' || {literal(start)}, '$' || {literal(end)}, '*') AS anchor",
-                r"""array_join(transform(_symbols, _symbol -> CASE WHEN _symbol IN (r'\%', r'\_') THEN _symbol
-                    WHEN endswith(_symbol, '\\') THEN '\\\\' ELSE substr(_symbol, -1) END), '') AS pattern""",
-            )
-        )
-        self._filed = Lookup.of(filed.groupBy("anchor").agg(F.expr("collect_list(struct(pattern, entry)) AS filed")))
+        filed = names.where(f"{quoted(name)} IS NOT NULL").selectExpr("struct(*) AS entry", f"lower({quoted(name)}) AS _lowered")
+        entries = f"collect_list(struct({_like_pattern('_lowered')} AS pattern, entry)) AS filed"
+        self._filed = Lookup.of(filed.groupBy(F.expr(f"{_anchor('_lowered')} AS anchor")).agg(F.expr(entries)))
 
     def with_matches(self, rows: DataFrame, text: str, matches: str) -> DataFrame:
         """Add the array ``matches``, with one struct for each name that column ``text`` matches."""

@@ -10,7 +10,7 @@ from landloom.operators.ordered import OrderedGroups
 from landloom.operators.picking import first_per_key
 from landloom.plans.geocoding import geocoder
 from landloom.plans.mapping.boundaries import index_boundaries
-from landloom.sources.datasets import read_layer, read_table
+from landloom.sources.datasets import read_table
 from landloom.workspace import side_by_side
 
 
@@ -90,7 +90,7 @@ def authorization_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     An exact match beats a fuzzy one, which beats a parcel; then the first record wins.
     """
     matches, districts = side_by_side(
-        spark, lambda: geocode_cascade(spark, data_dir), lambda: index_boundaries(read_layer(spark, data_dir, "boundaries"), "district")
+        spark, lambda: geocode_cascade(spark, data_dir), lambda: index_boundaries(read_table(spark, data_dir, "boundaries"), "district")
     )
     kept = ["authorization_id", "stage AS match_type", "record_ord", "latitude", "longitude", "struct(point.x, point.y) AS point"]
     by_name = compute(matches.where("stage != 'parcel'"), point=albers.project("latitude", "longitude"))

@@ -10,8 +10,8 @@ from landloom.operators.phrase_join import find_mentions
 from landloom.plans.geocoding import geocoder
 from landloom.plans.geocoding.gazetteer import MAX_DISTANCE
 from landloom.plans.mapping.boundaries import index_boundaries
-from landloom.sources.datasets import read_layer, read_table
-from landloom.workspace import side_by_side
+from landloom.sources.datasets import read_table
+from landloom.workspace import side_by_side, spread_if_small
 
 WIDE_DISTANCE = 0.1
 
@@ -42,7 +42,7 @@ def place_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def places_in_regions(place_names: DataFrame, boundaries: DataFrame) -> DataFrame:
     """The complete gazetteer rows, once for each ``region`` name (trimmed, lower case) that holds them."""
-    projected = compute(place_names.dropna(), point=albers.project("latitude", "longitude"))
+    projected = compute(spread_if_small(place_names.dropna()), point=albers.project("latitude", "longitude"))
     inside = index_boundaries(boundaries, "region").holding(projected, how="inner")
     return inside.selectExpr(*place_names.columns, f"{text.folded('nr_region')} AS region").distinct()
 
@@ -61,7 +61,7 @@ def geocode_by_declared_region(spark: SparkSession, data_dir: str) -> DataFrame:
     by_name, by_region = side_by_side(
         spark,
         lambda: choices(place_names.dropna(), ["geographical_name"], "candidate"),
-        lambda: choices(places_in_regions(place_names, read_layer(spark, data_dir, "boundaries")), ["geographical_name", "region"], "fitting"),
+        lambda: choices(places_in_regions(place_names, read_table(spark, data_dir, "boundaries")), ["geographical_name", "region"], "fitting"),
     )
     named = by_name.join(read_table(spark, data_dir, "authorizations"), {"geographical_name": "project_location"})
     return (

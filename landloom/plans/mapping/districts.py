@@ -8,7 +8,7 @@ from landloom.functions.sqltext import compute
 from landloom.operators import features
 from landloom.operators.boundary_index import BoundaryIndex
 from landloom.plans.mapping.boundaries import index_boundaries
-from landloom.sources.datasets import read_layer, read_layers, read_table
+from landloom.sources.datasets import read_layers, read_table
 
 # Anything up to these is mere touching.
 LEAST_AREA_M2 = 1.0
@@ -16,7 +16,7 @@ LEAST_LENGTH_M = 0.001
 
 
 def _districts(spark: SparkSession, data_dir: str) -> BoundaryIndex:
-    return index_boundaries(read_layer(spark, data_dir, "boundaries"), "district")
+    return index_boundaries(read_table(spark, data_dir, "boundaries"), "district")
 
 
 def shapes_in_districts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def straddling_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def harvest_area_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each valid harvest polygon's area among the districts that it reaches."""
-    polygons = compute(features.valid_polygons(read_layer(spark, data_dir, "harvest_shapes")), whole_m2=shapes.area("shape"))
+    polygons = compute(features.valid_polygons(read_table(spark, data_dir, "harvest_shapes")), whole_m2=shapes.area("shape"))
     return (
         _districts(spark, data_dir)
         .sharing_area(polygons, "whole_m2")

@@ -7,7 +7,7 @@ from landloom.functions.sqltext import compute
 from landloom.operators import features
 from landloom.operators.boundary_index import BoundaryIndex
 from landloom.sources import geojson
-from landloom.sources.datasets import read_layer, read_layers
+from landloom.sources.datasets import read_layers, read_table
 from landloom.sources.json_files import read_records
 from landloom.sources.stored import output_table
 
@@ -42,8 +42,8 @@ def label_points_from_json(
 
 
 def _labelled(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    boundaries = read_layer(spark, data_dir, "boundaries")
-    return label_points(read_layer(spark, data_dir, table), boundaries.where("layer = 'region'"), boundaries.where("layer = 'district'"))
+    boundaries = read_table(spark, data_dir, "boundaries")
+    return label_points(read_table(spark, data_dir, table), boundaries.where("layer = 'region'"), boundaries.where("layer = 'district'"))
 
 
 def feature_points_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +90,7 @@ def representative_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reproject_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert every road vertex from projected metres to longitude and latitude."""
-    roads = features.usable(read_layer(spark, data_dir, "road_shapes"))
+    roads = features.usable(read_table(spark, data_dir, "road_shapes"))
     return roads.selectExpr("src_ord", f"posexplode({shapes.vertices('shape')}) AS (place, point)").selectExpr(
         "src_ord",
         "place + 1 AS position",

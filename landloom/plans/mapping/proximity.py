@@ -9,7 +9,7 @@ from landloom.operators.density import density_clusters
 from landloom.operators.lookup import Lookup
 from landloom.operators.nearest import nearest_line, nearest_on_sphere
 from landloom.operators.overlay import distinct_shapes
-from landloom.sources.datasets import read_layer, read_table
+from landloom.sources.datasets import read_table
 from landloom.workspace import materialize
 
 ROAD_REACH_M = 2000.0
@@ -19,7 +19,7 @@ HOTSPOT_NEIGHBOURS = 3
 
 def harvest_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``src_ord`` and representative ``point`` of every usable harvest shape."""
-    located = features.with_point(features.usable(read_layer(spark, data_dir, "harvest_shapes")))
+    located = features.with_point(features.usable(read_table(spark, data_dir, "harvest_shapes")))
     return located.selectExpr("src_ord", "struct(point.x, point.y) AS point")
 
 
@@ -46,7 +46,7 @@ def nearest_road(spark: SparkSession, data_dir: str, reach_m: float = ROAD_REACH
 def road_networks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group road sections into networks by their shared end points; merely crossing is no link."""
     sections = materialize(
-        features.lines(read_layer(spark, data_dir, "road_shapes")).selectExpr(
+        features.lines(read_table(spark, data_dir, "road_shapes")).selectExpr(
             "src_ord", f"{shapes.length('shape')} AS length_m", f"{shapes.end_points('shape')} AS ends"
         )
     )

@@ -7,7 +7,7 @@ from landloom.functions.simplify import simplified_members
 from landloom.functions.sqltext import compute
 from landloom.operators import features
 from landloom.operators.dissolve import repair
-from landloom.sources.datasets import read_layer, read_layers
+from landloom.sources.datasets import read_layers, read_table
 
 # How far a declared size may differ from the measured one, and how far a drawn line from the true one.
 MEASURE_TOLERANCE = 0.01
@@ -37,7 +37,7 @@ def feature_measure_check(spark: SparkSession, data_dir: str) -> DataFrame:
         return f"""CASE WHEN {declared} IS NULL THEN 'undeclared'
             WHEN abs(double({declared}) - {measured}) <= {MEASURE_TOLERANCE}D * {measured} THEN 'ok' ELSE 'off' END"""
 
-    polygons = features.polygons(read_layer(spark, data_dir, "harvest_shapes"))
+    polygons = features.polygons(read_table(spark, data_dir, "harvest_shapes"))
     return compute(polygons, area_m2=shapes.area("shape"), perimeter_m=shapes.length("shape")).selectExpr(
         "src_ord",
         "hva_skey",

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from landloom.functions import sphere, text
 from landloom.operators.lookup import Lookup
+from landloom.plans.mapping.boundaries import index_boundaries
 from landloom.plans.permits.locations import permit_locations, read_keyed_shapes, read_map_tables
 from landloom.plans.permits.locator import COORDINATES, PermitLocator, ShapeLinks, index_place_patterns, with_coordinates, with_districts
-from landloom.sources.datasets import read_layer, read_table
+from landloom.sources.datasets import read_table
 from landloom.sources.stored import publish
 from landloom.workspace import side_by_side
 
@@ -73,7 +74,8 @@ def location_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def region_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count permits by the region that they declare and the region that their shapes lie in."""
-    links = ShapeLinks(with_districts(read_keyed_shapes(spark, data_dir), read_layer(spark, data_dir, "boundaries")))
+    districts = index_boundaries(read_table(spark, data_dir, "boundaries"), "district")
+    links = ShapeLinks(with_districts(read_keyed_shapes(spark, data_dir), districts))
     return (
         links.attach_with_district(read_table(spark, data_dir, "permits"))
         .selectExpr("permit_id", f"{text.folded('ats_region_name')} AS declared_region", f"{text.folded('district.nr_region')} AS computed_region")

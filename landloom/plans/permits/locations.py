@@ -5,18 +5,18 @@ from pyspark.sql import functions as F
 
 from landloom.functions import text
 from landloom.plans.permits.locator import ShapeLinks, index_place_patterns, keyed_shapes, locate_permits
-from landloom.sources.datasets import read_layer, read_table
+from landloom.sources.datasets import read_table
 
 
 def read_map_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The four tables that permits are located against, by name."""
-    layers = {name: read_layer(spark, data_dir, name) for name in ("harvest_shapes", "road_shapes", "boundaries")}
+    layers = {name: read_table(spark, data_dir, name) for name in ("harvest_shapes", "road_shapes", "boundaries")}
     return layers | {"place_names": read_table(spark, data_dir, "place_names")}
 
 
 def read_keyed_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The harvest and road shapes that a permit can refer to."""
-    return keyed_shapes(read_layer(spark, data_dir, "harvest_shapes"), read_layer(spark, data_dir, "road_shapes"))
+    return keyed_shapes(read_table(spark, data_dir, "harvest_shapes"), read_table(spark, data_dir, "road_shapes"))
 
 
 def permit_locations(spark: SparkSession, data_dir: str) -> DataFrame:

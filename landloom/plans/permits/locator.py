@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from landloom.functions import shapes, text
 from landloom.functions.sqltext import quoted
 from landloom.operators import features
+from landloom.operators.boundary_index import BoundaryIndex
 from landloom.operators.lookup import Lookup
 from landloom.operators.pattern_join import PatternIndex
 from landloom.plans.geocoding.gazetteer import summarize_places
@@ -42,9 +43,9 @@ def with_coordinates(shape_rows: DataFrame) -> DataFrame:
     return features.with_degrees(features.with_point(shape_rows)).drop("point")
 
 
-def with_districts(shape_rows: DataFrame, boundaries: DataFrame) -> DataFrame:
+def with_districts(shape_rows: DataFrame, index: BoundaryIndex) -> DataFrame:
     """Swap ``shape`` for the array of the ``districts`` that contain all of it."""
-    contained = index_boundaries(boundaries, "district").containing(shape_rows)
+    contained = index.containing(shape_rows)
     districts = "collect_list(IF(boundary_ord IS NULL, NULL, struct(boundary_ord, nr_region, nr_district))) AS districts"
     return contained.groupBy(*[column for column in shape_rows.columns if column != "shape"]).agg(F.expr(districts))
 
@@ -76,11 +77,13 @@ class PermitLocator:
     """The shapes, boundaries and gazetteer, prepared once for any number of permit batches."""
 
     def __init__(self, harvest_shapes: DataFrame, road_shapes: DataFrame, boundaries: DataFrame, place_names: DataFrame):
-        self._shapes, self._places = side_by_side(
+        shape_rows, districts, self._places = side_by_side(
             place_names.sparkSession,
-            lambda: ShapeLinks(with_districts(with_coordinates(keyed_shapes(harvest_shapes, road_shapes)), boundaries)),
+            lambda: with_coordinates(keyed_shapes(harvest_shapes, road_shapes)),
+            lambda: index_boundaries(boundaries, "district"),
             lambda: index_place_patterns(place_names),
         )
+        self._shapes = ShapeLinks(with_districts(shape_rows, districts))
 
     def trace(self, permits: DataFrame) -> DataFrame:
         """The rows of :meth:`locate`, with the shapes, district and place name that each came from."""

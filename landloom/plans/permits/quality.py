@@ -9,7 +9,7 @@ from landloom.functions import text
 from landloom.operators.comparison import profile_columns, reconcile
 from landloom.sources.datasets import read_table
 from landloom.sources.stored import publish
-from landloom.workspace import side_by_side
+from landloom.workspace import side_by_side, spread_if_small
 
 # What makes a permit row impossible. A rule whose values are null isn't broken.
 RULES = {
@@ -37,7 +37,7 @@ def permit_validation(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def source_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every column of the permit table, to size its target and spot columns that went empty."""
-    return profile_columns(read_table(spark, data_dir, "permits"))
+    return profile_columns(spread_if_small(read_table(spark, data_dir, "permits")))
 
 
 def reconcile_permits(source: DataFrame, replica: DataFrame) -> DataFrame:

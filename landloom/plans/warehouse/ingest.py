@@ -8,7 +8,7 @@ from landloom.sources import geojson, json_files
 from landloom.sources.datasets import read_layers, read_table
 from landloom.sources.manifests import parse_manifests
 from landloom.sources.stored import publish
-from landloom.workspace import materialize, side_by_side
+from landloom.workspace import materialize, side_by_side, spread_if_small
 
 
 def manifest_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,7 +17,7 @@ def manifest_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _exported(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
-    return read_table(spark, data_dir, "export_files", spread=True).where(f"dataset = '{dataset}'")
+    return spread_if_small(read_table(spark, data_dir, "export_files").where(f"dataset = '{dataset}'"))
 
 
 def _store_with_quarantine(good: DataFrame, bad: DataFrame, output_dir: str | None, name: str) -> list[DataFrame]:

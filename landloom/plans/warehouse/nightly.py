@@ -17,7 +17,7 @@ from landloom.replication.audit import AUDIT_TABLE
 from landloom.replication.control import CONTROL_TABLE, plan_runs
 from landloom.replication.refresh import Outcome, Status, refresh_audited, refresh_geometry
 from landloom.sources.catalogs import Source, TableSet, Target, Warehouse
-from landloom.sources.datasets import SCHEMAS, read_table, spread_if_small
+from landloom.sources.datasets import SCHEMAS, read_table
 from landloom.workspace import new_folder, side_by_side
 
 RUN_DATE = date(2024, 12, 31)
@@ -66,7 +66,7 @@ def replication_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replicate_geometry(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Refresh the spatial table of harvest shapes from its manifest, and describe the stored shapes."""
-    harvest = read_table(spark, data_dir, "harvest_shapes", spread=True)
+    harvest = read_table(spark, data_dir, "harvest_shapes")
     attributes = harvest.drop("geometry").columns
     warehouse = Warehouse(spark, output_dir or new_folder(spark, "warehouse"))
     manifest = read_manifest(spark, data_dir, "harvest_geometry.json")
@@ -120,8 +120,8 @@ def refresh_dashboard(
     if failed:
         _log.error("The dashboard table is held back, because these tables failed: %s", failed)
         return outcomes
-    permits, *map_tables = (target.table(replica_schema, name).read() for name in DASHBOARD_SOURCES)
-    target.table(replica_schema, DASHBOARD_TABLE).replace(locate_permits(permits, *map(spread_if_small, map_tables)))
+    replicas = {name: target.table(replica_schema, name).read() for name in DASHBOARD_SOURCES}
+    target.table(replica_schema, DASHBOARD_TABLE).replace(locate_permits(**replicas))
     return outcomes
 
 

@@ -40,35 +40,14 @@ SCHEMAS = {
         table_name string, application_name string, process string, status string, batch_run_date date""",
 }
 
-# Tables below this many bytes per core are split into too few scan tasks to keep the cores busy.
-_SPREAD_BYTES_PER_CORE = 32 * 1024 * 1024
 
-
-def spread_if_small(table: DataFrame) -> DataFrame:
-    """Deal a small table of files out to all cores, for jobs that work hard on each row.
-
-    A large table has enough splits of its own and is never shuffled for this.
-    """
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    file_bytes = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return table.repartition(cores) if file_bytes < cores * _SPREAD_BYTES_PER_CORE else table
-
-
-def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema."""
-    table = spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
-    return spread_if_small(table) if spread else table
-
-
-def read_layer(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table of shapes for geometry work; its WKT column is always called ``geometry``."""
-    return read_table(spark, data_dir, name, spread=True).withColumnRenamed("shape", "geometry")
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_layers(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
-    """Stack tables of shapes as ``source_table``, ``src_ord`` and ``geometry``."""
-    layers = (
-        read_table(spark, data_dir, name).withColumnRenamed("shape", "geometry").selectExpr(f"'{name}' AS source_table", "src_ord", "geometry")
-        for name in names
-    )
-    return spread_if_small(reduce(DataFrame.unionByName, layers))
+    """Stack tables of shapes as ``source_table``, ``src_ord`` and the WKT in ``geometry``."""
+    layers = {name: read_table(spark, data_dir, name).withColumnRenamed("shape", "geometry") for name in names}
+    labelled = (rows.selectExpr(f"'{name}' AS source_table", "src_ord", "geometry") for name, rows in layers.items())
+    return reduce(DataFrame.unionByName, labelled)

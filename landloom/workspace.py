@@ -1,4 +1,4 @@
-"""Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
+"""Using the cluster well: intermediate results that outlive any executor, and work for all cores."""
 
 import operator
 import tempfile
@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SPREAD_BYTES_PER_CORE = 32 * 1024 * 1024
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the session's checkpoint folder, which every executor can reach."""
@@ -43,6 +45,20 @@ def materialize_with(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dic
     return materialize(observed), observation.get
 
 
+def spread_if_small(rows: DataFrame) -> DataFrame:
+    """Deal rows that come from small files out to all cores, before work that is heavy for so few bytes.
+
+    Spark sizes tasks by bytes. Large files give it enough of them, and are never shuffled for this.
+    """
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName() == "LogicalRelation"]
+    if rows.isStreaming or not scans:
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    file_bytes = sum(int(str(scan.stats().sizeInBytes())) for scan in scans)
+    return rows.repartition(cores) if file_bytes < cores * _SPREAD_BYTES_PER_CORE else rows
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any], at_once: int | None = None) -> list[Any]:
     """Start independent Spark actions in order, so that they share the cluster; return their results."""
     if at_once == 1 or len(steps) < 2:

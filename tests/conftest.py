@@ -14,7 +14,8 @@ from tests.support.tables import Tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
+    # Nested formulas use up the analyzer's 100 passes; a lower limit here keeps them well clear of it.
+    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g", "spark.sql.analyzer.maxIterations": "70"}
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     session._jvm.System.setProperty("derby.stream.error.file", str(tmp_path_factory.mktemp("derby") / "derby.log"))
