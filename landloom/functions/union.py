@@ -6,6 +6,7 @@ shared or doubled edges need no tolerance.
 """
 
 from collections import defaultdict
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 from itertools import pairwise
 
@@ -18,6 +19,7 @@ from landloom.functions.shapes import MEMBERS_TYPE
 
 Point = tuple[int | Fraction, int | Fraction]
 Edge = tuple[Point, Point]
+Member = list[dict[str, list[float]]]
 
 _UNITS_PER_M = 10**8
 
@@ -31,24 +33,30 @@ def _passes_west_of(edge: Edge, point: Point) -> bool:
     return low[1] <= point[1] < high[1] and _cross(low, high, point) < 0
 
 
+def _meeting_boxes(low: np.ndarray, high: np.ndarray) -> Iterator[tuple[int, int]]:
+    """The pairs of boxes, given by their corners, that share a point; found by sweeping from the west."""
+    west_first = np.argsort(low[:, 0])
+    low, high = low[west_first], high[west_first]
+    for at, beyond in enumerate(np.searchsorted(low[:, 0], high[:, 0], side="right")):
+        later = slice(at + 1, beyond)
+        for other in west_first[later][(low[later, 1] <= high[at, 1]) & (high[later, 1] >= low[at, 1])]:
+            yield west_first[at], other
+
+
 def _pieces(edges: list[Edge], owners: list[int]) -> dict[Edge, frozenset]:
     """Cut edges wherever they meet. Each piece maps to the members that crossing it enters or leaves."""
     stops = [set(edge) for edge in edges]
     corners = np.array(edges, dtype=float).reshape(-1, 2, 2)
-    west_first = np.argsort(corners[:, :, 0].min(axis=1))
-    low, high = corners.min(axis=1)[west_first], corners.max(axis=1)[west_first]
-    for at, beyond in enumerate(np.searchsorted(low[:, 0], high[:, 0], side="right")):
-        later, i = slice(at + 1, beyond), west_first[at]
-        for j in west_first[later][(low[later, 1] <= high[at, 1]) & (high[later, 1] >= low[at, 1])]:
-            (a, b), (c, d) = edges[i], edges[j]
-            a_side, b_side, c_side, d_side = _cross(c, d, a), _cross(c, d, b), _cross(a, b, c), _cross(a, b, d)
-            if a_side * b_side < 0 and c_side * d_side < 0:
-                crossing = tuple(start + Fraction((end - start) * a_side, a_side - b_side) for start, end in zip(a, b))
-                stops[i].add(crossing)
-                stops[j].add(crossing)
-            for end, side, other in ((a, a_side, j), (b, b_side, j), (c, c_side, i), (d, d_side, i)):
-                if side == 0 and min(edges[other]) < end < max(edges[other]):
-                    stops[other].add(end)
+    for i, j in _meeting_boxes(corners.min(axis=1), corners.max(axis=1)):
+        (a, b), (c, d) = edges[i], edges[j]
+        a_side, b_side, c_side, d_side = _cross(c, d, a), _cross(c, d, b), _cross(a, b, c), _cross(a, b, d)
+        if a_side * b_side < 0 and c_side * d_side < 0:
+            crossing = tuple(start + Fraction((end - start) * a_side, a_side - b_side) for start, end in zip(a, b))
+            stops[i].add(crossing)
+            stops[j].add(crossing)
+        for end, side, other in ((a, a_side, j), (b, b_side, j), (c, c_side, i), (d, d_side, i)):
+            if side == 0 and min(edges[other]) < end < max(edges[other]):
+                stops[other].add(end)
     toggles = defaultdict(frozenset)
     for along, owner in zip(stops, owners):
         for piece in pairwise(sorted(along)):
@@ -136,7 +144,7 @@ def _nested(rings: list[list[Point]]) -> list[list[list[Point]]]:
     return polygons
 
 
-def ground_of(members: list[list[dict]]) -> list[list[dict]]:
+def ground_of(members: list[Member]) -> list[Member]:
     """Valid members covering what lies, by the even-odd rule, inside any of the given members."""
     edges, owners = [], []
     for owner, member in enumerate(members):
@@ -150,10 +158,29 @@ def ground_of(members: list[list[dict]]) -> list[list[dict]]:
     ]
 
 
-def _ground_batch(shapes: pa.Array) -> pa.Array:
-    return pa.array([members and ground_of(members) for members in shapes.to_pylist()], shapes.type)
+def union_of(polygons: list[list[Member]]) -> list[Member]:
+    """The union of valid multipolygons. Only the members that come near another polygon's are redrawn."""
+    owners = [owner for owner, polygon in enumerate(polygons) for _ in polygon]
+    members = [member for polygon in polygons for member in polygon]
+    low, high = (np.array([[bound(shell[axis]) for axis in "xy"] for shell, *_ in members]) for bound in (min, max))
+    contested = {at for i, j in _meeting_boxes(low, high) if owners[i] != owners[j] for at in (i, j)}
+    untouched = [member for at, member in enumerate(members) if at not in contested]
+    return untouched + ground_of([members[at] for at in sorted(contested)])
+
+
+def _redrawn(draw: Callable[[list], list[Member]], formula: str) -> Column:
+    def draw_batch(values: pa.Array) -> pa.Array:
+        path = pa.struct({axis: pa.list_(pa.float64()) for axis in "xy"})
+        return pa.array([value and draw(value) for value in values.to_pylist()], pa.list_(pa.list_(path)))
+
+    return F.arrow_udf(draw_batch, MEMBERS_TYPE)(F.expr(formula))
 
 
 def ground(members: str) -> Column:
     """:func:`ground_of` for a formula that gives members; null stays null."""
-    return F.arrow_udf(_ground_batch, MEMBERS_TYPE)(F.expr(f"CAST({members} AS {MEMBERS_TYPE})"))
+    return _redrawn(ground_of, members)
+
+
+def union(polygons: str) -> Column:
+    """:func:`union_of` for a formula that gives an array of members per polygon; null stays null."""
+    return _redrawn(union_of, polygons)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from landloom.functions import albers, shapes
 from landloom.functions.sqltext import compute
-from landloom.functions.union import ground
+from landloom.functions.union import ground, union
 from landloom.operators.ordered import OrderedGroups
 from landloom.workspace import materialize
 
@@ -46,7 +46,7 @@ def dissolve(polygons: DataFrame, key: str, order: str, summed: list[str], per_m
         gathered = pieces.groupBy(key, F.expr(f"_slot DIV {per_merge} AS _slot")).agg(
             F.collect_list("members").alias("_gathered"), *[F.sum(column).alias(column) for column in summed]
         )
-        merged = ground("CASE WHEN size(_gathered) > 1 THEN flatten(_gathered) END")
+        merged = union("CASE WHEN size(_gathered) > 1 THEN sort_array(_gathered) END")
         pieces = gathered.withColumn("members", F.coalesce(merged, F.expr("_gathered[0]")))
         largest = math.ceil(largest / per_merge)
         if largest == 1:
