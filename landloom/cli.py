@@ -16,7 +16,9 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", help="run one job")
     run.add_argument("job", choices=JOBS, metavar="JOB")
     run.add_argument("data_dir", help="the folder with the input tables, as <table>.parquet")
-    run.add_argument("--output-dir", help="where to store the job's tables and result; without it the first rows are shown")
+    run.add_argument(
+        "--output-dir", help="where to store the job's tables and result; without it the first rows are shown"
+    )
     run.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     return parser
 

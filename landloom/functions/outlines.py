@@ -48,7 +48,10 @@ def locate(polygon: str, x: str, y: str) -> str:
     Only the runs at the point's height are needed.
     """
     below, above = f"{y} - {SNAP_M}D", f"{y} + {SNAP_M}D"
-    east = f"filter({polygon}, _fence -> _fence.min_y <= {above} AND {below} <= _fence.max_y AND {x} <= _fence.max_x + {SNAP_M}D)"
+    east = (
+        f"filter({polygon}, _fence -> _fence.min_y <= {above} AND {below} <= _fence.max_y "
+        f"AND {x} <= _fence.max_x + {SNAP_M}D)"
+    )
     # How often a ray to the east crosses a run; null if the point is on the run.
     crossings = f"""aggregate({shapes.path_edges_between("_fence", below, above)}, 0, (_count, _wall) ->
         CASE WHEN NOT {edges.holds("_wall", x, y)} THEN _count + IF({edges.passes_east_of("_wall", x, y)}, 1, 0) END)"""

@@ -14,7 +14,9 @@ def _path_mass(path: str, shape: str, edge_weight: str, corners: int) -> str:
     box's corner too. Products of raw coordinates in the millions would lose the centimetres.
     """
     moments = ", ".join(
-        f"'{axis}', " + total(f"transform(_weights, (_w, _at) -> _w * (_{axis}s[_at] + _{axis}s[_at + 1]))") + f" / {corners}D"
+        f"'{axis}', " + total(
+            f"transform(_weights, (_w, _at) -> _w * (_{axis}s[_at] + _{axis}s[_at + 1]))"
+        ) + f" / {corners}D"
         for axis in "xy"
     )
     return let(
@@ -70,18 +72,18 @@ def _nearest(candidates: str, point: str) -> str:
 def _inside_spans(member: str) -> str:
     """The stretches of a polygon member along a level cut near its middle, clear of every vertex."""
     height = let(
-        """(array_max(filter(_heights, _y -> _y <= _middle)) + array_min(filter(_heights, _y -> _y > _middle))) / 2D""",
+        "(array_max(filter(_heights, _y -> _y <= _middle)) + array_min(filter(_heights, _y -> _y > _middle))) / 2D",
         _heights=f"flatten({member}.y)",
         _middle="(array_min(_heights) + array_max(_heights)) / 2D",
     )
+    reaching = shapes.edges_between(member, "_height", "_height")
+    cut = f"filter({reaching}, _edge -> {edges.passes_height('_edge', '_height')})"
     return let(
         """transform(slice(_crossings, 1, int(size(_crossings) / 2)), (_unused, _pair) -> named_struct(
             'x', (_crossings[2 * _pair] + _crossings[2 * _pair + 1]) / 2D, 'y', _height,
             'width', _crossings[2 * _pair + 1] - _crossings[2 * _pair]))""",
         _height=height,
-        _crossings=f"""sort_array(transform(
-            filter({shapes.edges_between(member, "_height", "_height")}, _edge -> {edges.passes_height("_edge", "_height")}),
-            _edge -> {edges.x_at_height("_edge", "_height")}))""",
+        _crossings=f"sort_array(transform({cut}, _edge -> {edges.x_at_height('_edge', '_height')}))",
     )
 
 

@@ -91,7 +91,9 @@ def end_points(shape: str) -> str:
 
 
 def _edge(path: str, start: str, end: str) -> str:
-    return f"named_struct('x1', {path}.x[{start}], 'y1', {path}.y[{start}], 'x2', {path}.x[{end}], 'y2', {path}.y[{end}])"
+    return (
+        f"named_struct('x1', {path}.x[{start}], 'y1', {path}.y[{start}], 'x2', {path}.x[{end}], 'y2', {path}.y[{end}])"
+    )
 
 
 def path_edges(path: str) -> str:

@@ -66,7 +66,9 @@ def simplified_members(shape: str, tolerance_m: float) -> Column:
         fewest = np.repeat(np.where(is_polygon.to_numpy(zero_copy_only=False), _RING_POINTS, 0), paths_per_shape)
         keep = _kept(x, y, offsets, fewest, tolerance_m)
         kept_offsets = np.concatenate([[0], np.cumsum(keep)])[offsets].astype(np.int32)
-        thinned = pa.StructArray.from_arrays([pa.ListArray.from_arrays(kept_offsets, axis[keep]) for axis in (x, y)], ["x", "y"])
+        thinned = pa.StructArray.from_arrays(
+            [pa.ListArray.from_arrays(kept_offsets, axis[keep]) for axis in (x, y)], ["x", "y"]
+        )
         return pa.ListArray.from_arrays(_offsets(members), pa.ListArray.from_arrays(_offsets(rings), thinned))
 
     return F.arrow_udf(thin, shapes.MEMBERS_TYPE)(f"{shape}.members", F.expr(shapes.is_polygon(shape)))

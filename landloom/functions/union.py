@@ -153,7 +153,10 @@ def ground_of(members: list[Member]) -> list[Member]:
             edges += [(a, b) for a, b in pairwise(corners) if a != b]
         owners += [owner] * (len(edges) - len(owners))
     return [
-        [{axis: [float(corner[at] / _UNITS_PER_M) for corner in ring] for at, axis in enumerate("xy")} for ring in polygon]
+        [
+            {axis: [float(corner[at] / _UNITS_PER_M) for corner in ring] for at, axis in enumerate("xy")}
+            for ring in polygon
+        ]
         for polygon in _nested(_rings(_shoreline(_pieces(edges, owners))))
     ]
 

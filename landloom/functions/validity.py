@@ -29,7 +29,9 @@ def contacts(runs: str, only_stars: str) -> str:
     vertices at which the edges touch: none if they cross, and two if they share a stretch. The
     outline must be free of repeated vertices.
     """
-    corners = ", ".join(f"named_struct('x', {edge}.x{end}, 'y', {edge}.y{end})" for edge in ("_a", "_b") for end in "12")
+    corners = ", ".join(
+        f"named_struct('x', {edge}.x{end}, 'y', {edge}.y{end})" for edge in ("_a", "_b") for end in "12"
+    )
     contact = f"""named_struct(
         'first', named_struct('member', _run.member, 'ring', _run.ring),
         'second', named_struct('member', _later.member, 'ring', _later.ring),
@@ -38,8 +40,8 @@ def contacts(runs: str, only_stars: str) -> str:
     other_ring = "(_run.member != _later.member OR _run.ring != _later.ring)"
     # Within one ring, an edge is tried against the later ones up to, but without, its two neighbours.
     of_edge = let(
-        f"""transform(filter(_theirs, (_b, _b_no) -> _b_no > _next_no AND _b_no < _last_no AND {edges.meet("_a", "_b")}),
-            _b -> {contact})""",
+        f"""transform(filter(_theirs, (_b, _b_no) -> _b_no > _next_no AND _b_no < _last_no
+            AND {edges.meet("_a", "_b")}), _b -> {contact})""",
         _next_no=f"IF({other_ring}, -1, _run.offset + _a_no + 1 - _later.offset)",
         _last_no=f"IF({other_ring}, size(_theirs), _next_no + _run.edge_count - 2)",
     )
@@ -100,7 +102,9 @@ def _has_hole(runs: str, where: int, of_rings: str) -> str:
 def _members_overlap(runs: str, found: str) -> str:
     """Whether one member reaches into another; without contacts, one edge speaks for its ring."""
     reaches_in = let(
-        _has_stretch(f"slice({shapes.path_edges('_run')}, 1, IF(size({found}) > 0, size(_run.x), 1))", outlines.INSIDE, "_others"),
+        _has_stretch(
+            f"slice({shapes.path_edges('_run')}, 1, IF(size({found}) > 0, size(_run.x), 1))", outlines.INSIDE, "_others"
+        ),
         _others=f"filter({runs}, _other -> _other.member != _run.member)",
     )
     return f"exists({runs}, _run -> (_run.offset = 0 OR size({found}) > 0) AND {reaches_in})"

@@ -34,7 +34,9 @@ def _kind(text: str) -> str:
 
 
 def _members(text: str, kind: str) -> str:
-    between_members = rf"CASE {kind} WHEN 'MULTIPOINT' THEN ',' WHEN 'MULTILINESTRING' THEN r'\)\s*,' ELSE r'\)\s*\)\s*,' END"
+    between_members = (
+        rf"CASE {kind} WHEN 'MULTIPOINT' THEN ',' WHEN 'MULTILINESTRING' THEN r'\)\s*,' ELSE r'\)\s*\)\s*,' END"
+    )
     path = let(
         """named_struct('x', filter(_numbers, (_number, _at) -> _at % 2 = 0),
                         'y', filter(_numbers, (_number, _at) -> _at % 2 = 1))""",

@@ -36,7 +36,9 @@ _PLACE_FEATURES = 1 << 17
 _RIDGE = 1e-3
 
 
-def _fit(rows: DataFrame, clues: list[tuple[str, str]], most_features: int, *stages: Estimator | Transformer) -> PipelineModel:
+def _fit(
+    rows: DataFrame, clues: list[tuple[str, str]], most_features: int, *stages: Estimator | Transformer
+) -> PipelineModel:
     if rows.isEmpty():
         raise ValueError("There are no applications to learn from")
     tokens = ", ".join(f"concat_ws('=', '{name}', string({value}))" for name, value in clues)
@@ -53,12 +55,16 @@ def train_decision_days(permits: DataFrame) -> PipelineModel:
     """A model that adds ``predicted_days``. It is linear in the logarithm, so it aims at the median."""
     decided = permits.selectExpr("*", f"log1p({DECISION_DAYS}) AS label").where("label IS NOT NULL")
     in_days = SQLTransformer(statement="SELECT *, greatest(0D, expm1(prediction)) AS predicted_days FROM __THIS__")
-    return _fit(decided, list(AT_RECEIPT.items()), _LINEAR_FEATURES, LinearRegression(solver="normal", regParam=_RIDGE), in_days)
+    return _fit(
+        decided, list(AT_RECEIPT.items()), _LINEAR_FEATURES, LinearRegression(solver="normal", regParam=_RIDGE), in_days
+    )
 
 
 def train_rejection(permits: DataFrame) -> PipelineModel:
     """A logistic model that adds ``risk``, the probability of rejection."""
-    decided = permits.where("app_decision_date IS NOT NULL").selectExpr("*", "double(rejected_date IS NOT NULL) AS label")
+    decided = permits.where("app_decision_date IS NOT NULL").selectExpr(
+        "*", "double(rejected_date IS NOT NULL) AS label"
+    )
     logistic = GeneralizedLinearRegression(family="binomial", regParam=_RIDGE, tol=1e-2, predictionCol="risk")
     return _fit(decided, list(AT_RECEIPT.items()), _LINEAR_FEATURES, logistic)
 
@@ -81,7 +87,9 @@ def train_declared_region(permits: DataFrame, regions: list[str]) -> PipelineMod
     return _fit(declared, clues, _PLACE_FEATURES, NaiveBayes(smoothing=0.3), by_name)
 
 
-def predict_decision_days(spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = TRAINED_BEFORE) -> DataFrame:
+def predict_decision_days(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = TRAINED_BEFORE
+) -> DataFrame:
     """Learn how many days a decision takes, save the model and predict for the newer applications."""
     permits = read_table(spark, data_dir, "permits")
     model = train_decision_days(permits.where(f"received_date < DATE'{cutoff}'"))
@@ -91,17 +99,24 @@ def predict_decision_days(spark: SparkSession, data_dir: str, output_dir: str |
     )
 
 
-def predict_rejection(spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = TRAINED_BEFORE) -> DataFrame:
+def predict_rejection(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = TRAINED_BEFORE
+) -> DataFrame:
     """Learn which applications get rejected, save the model and score the newer applications."""
     permits = read_table(spark, data_dir, "permits")
     model = train_rejection(permits.where(f"received_date < DATE'{cutoff}'"))
     save_model(spark, model, output_dir, "rejection_model")
     return model.transform(permits.where(f"received_date >= DATE'{cutoff}'")).selectExpr(
-        "permit_id", "received_date", "IF(app_decision_date IS NULL, NULL, rejected_date IS NOT NULL) AS rejected", "risk"
+        "permit_id",
+        "received_date",
+        "IF(app_decision_date IS NULL, NULL, rejected_date IS NOT NULL) AS rejected",
+        "risk",
     )
 
 
-def impute_declared_region(spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = TRAINED_BEFORE) -> DataFrame:
+def impute_declared_region(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = TRAINED_BEFORE
+) -> DataFrame:
     """Learn the declared region from the older permits that have one, and predict it for all the others."""
     permits = read_table(spark, data_dir, "permits")
     layer = read_table(spark, data_dir, "boundaries").where("layer = 'region'")

@@ -44,7 +44,10 @@ def misspelt(value: str, seed: str) -> str:
     here, after = f"substr({value}, _at, 1)", f"substr({value}, _at + 1, 1)"
     slip = f"""CASE pmod(xxhash64({seed}, 'slip'), 4) WHEN 0 THEN {after} WHEN 1 THEN {here} || {here} || {after}
         WHEN 2 THEN {after} || {here} ELSE char(ascii('a') + pmod(xxhash64({seed}, 'letter'), 26)) || {after} END"""
-    return let(f"left({value}, _at - 1) || {slip} || substr({value}, _at + 2)", _at=f"int(pmod(xxhash64({seed}), greatest(1, length({value})))) + 1")
+    return let(
+        f"left({value}, _at - 1) || {slip} || substr({value}, _at + 2)",
+        _at=f"int(pmod(xxhash64({seed}), greatest(1, length({value})))) + 1",
+    )
 
 
 class PlaceMatcher:
@@ -57,7 +60,11 @@ class PlaceMatcher:
             records.sparkSession,
             lambda: index_spellings(place_names, WIDE_DISTANCE),
             lambda: Lookup.of(place_names.groupBy("geographical_name").agg(F.expr(f"{place} AS first"))),
-            lambda: Lookup.of(places_in_regions(place_names, boundaries).groupBy("geographical_name", "region").agg(F.expr(f"{place} AS fitting"))),
+            lambda: Lookup.of(
+                places_in_regions(place_names, boundaries)
+                .groupBy("geographical_name", "region")
+                .agg(F.expr(f"{place} AS fitting"))
+            ),
             lambda: Lookup.of(named.groupBy("name").agg(F.expr("count(*) AS mentions"))),
             lambda: Lookup.of(named.groupBy("name", "project_id").agg(F.expr("count(*) AS project_mentions"))),
         )
@@ -68,7 +75,9 @@ class PlaceMatcher:
 
     def _candidates(self, records: DataFrame) -> DataFrame:
         """Each record with every name near its ``text``, and the columns of ``EVIDENCE``."""
-        close = self._spellings.match(records, "text").selectExpr("*", "min(distance) OVER (PARTITION BY text) AS least_distance")
+        close = self._spellings.match(records, "text").selectExpr(
+            "*", "min(distance) OVER (PARTITION BY text) AS least_distance"
+        )
         rows = Lookup.of(close).join(records.selectExpr("*", f"{text.folded('ats_region_name')} AS region"), "text")
         rows = self._fitting.join(rows, {"geographical_name": "place_name", "region": "region"}, "left")
         rows = self._mentions.join(rows, {"name": "place_name"}, "left")
@@ -78,8 +87,13 @@ class PlaceMatcher:
     def train(self, records: DataFrame) -> PipelineModel:
         """Learn from the records that name a place exactly."""
         slipped = compute(self.exactly_named(records), text=misspelt("project_location", "record_ord"))
-        again = f"IF(pmod(xxhash64(record_ord, 'again'), {_SECOND_SLIP_EVERY}) = 0, {misspelt('text', 'record_ord, 2')}, text)"
-        examples = self._candidates(compute(slipped, text=again)).selectExpr("record_ord", *EVIDENCE, "double(place_name = project_location) AS label")
+        again = (
+            f"IF(pmod(xxhash64(record_ord, 'again'), {_SECOND_SLIP_EVERY}) = 0, {misspelt('text', 'record_ord, 2')}, "
+            "text)"
+        )
+        examples = self._candidates(compute(slipped, text=again)).selectExpr(
+            "record_ord", *EVIDENCE, "double(place_name = project_location) AS label"
+        )
         listed = examples.where(f"label = 0 OR pmod(xxhash64(record_ord, 'unlisted'), {_UNLISTED_EVERY}) != 0")
         stages = [
             VectorAssembler(inputCols=list(EVIDENCE), outputCol="features"),
@@ -112,7 +126,13 @@ class PlaceMatcher:
 def learned_place_matcher(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn which gazetteer place a location means, save the model and apply it to every authorization."""
     records = read_table(spark, data_dir, "authorizations")
-    matcher = PlaceMatcher(records, read_table(spark, data_dir, "place_names"), read_table(spark, data_dir, "boundaries"))
+    matcher = PlaceMatcher(
+        records, read_table(spark, data_dir, "place_names"), read_table(spark, data_dir, "boundaries")
+    )
     model = matcher.train(records)
-    _, matches = side_by_side(spark, lambda: save_model(spark, model, output_dir, "place_matcher_model"), lambda: matcher.match(records, model))
+    _, matches = side_by_side(
+        spark,
+        lambda: save_model(spark, model, output_dir, "place_matcher_model"),
+        lambda: matcher.match(records, model),
+    )
     return matches

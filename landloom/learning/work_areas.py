@@ -24,7 +24,9 @@ def assign_areas(points: DataFrame, centres: list[Centre]) -> DataFrame:
     squares = ", ".join(f"(x - {x}D) * (x - {x}D) + (y - {y}D) * (y - {y}D)" for x, y in centres)
     return (
         points.selectExpr("*", f"CAST(array({squares}) AS array<double>) AS _squares")
-        .selectExpr("*", "array_min(_squares) AS squared_m2", "int(array_position(_squares, array_min(_squares))) AS area_id")
+        .selectExpr(
+            "*", "array_min(_squares) AS squared_m2", "int(array_position(_squares, array_min(_squares))) AS area_id"
+        )
         .selectExpr("*", f"element_at({xs}, area_id) AS centre_x", f"element_at({ys}, area_id) AS centre_y")
         .drop("_squares")
     )
@@ -40,11 +42,16 @@ def learn_centres(points: DataFrame, count: int) -> list[Centre]:
     if len(few) <= count:
         return sorted(map(tuple, few))
     vectors = VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(points)
-    centres = [tuple(centre.tolist()) for centre in KMeans(k=count, seed=1, maxIter=100, tol=SETTLED_M / 10).fit(vectors).clusterCenters()]
+    centres = [
+        tuple(centre.tolist())
+        for centre in KMeans(k=count, seed=1, maxIter=100, tol=SETTLED_M / 10).fit(vectors).clusterCenters()
+    ]
     while True:
         centres = sorted(set(centres))
         areas = assign_areas(points, centres).groupBy("centre_x", "centre_y")
-        summaries = areas.agg(F.expr("struct(avg(x), avg(y)) AS mean"), F.expr("max(struct(squared_m2, x, y)) AS worst")).collect()
+        summaries = areas.agg(
+            F.expr("struct(avg(x), avg(y)) AS mean"), F.expr("max(struct(squared_m2, x, y)) AS worst")
+        ).collect()
         if len(summaries) == count and all(math.dist(area[:2], area.mean) <= SETTLED_M for area in summaries):
             return centres
         worst_off = sorted((area.worst for area in summaries), reverse=True)[: count - len(summaries)]

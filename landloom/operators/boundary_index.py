@@ -35,7 +35,9 @@ class BoundaryIndex:
             f"{shapes.box('shape')} AS _extent",
             f"explode({outlines.outline(shapes.oriented('shape.members'), _RUN_EDGES)}) AS _run",
         )
-        reached = f"sequence(floor((_run.min_y - {SNAP_M}D) / {step_m}D) - 1, floor((_run.max_y + {SNAP_M}D) / {step_m}D))"
+        reached = (
+            f"sequence(floor((_run.min_y - {SNAP_M}D) / {step_m}D) - 1, floor((_run.max_y + {SNAP_M}D) / {step_m}D))"
+        )
         strips = (
             runs.selectExpr("*", f"explode(array_append({reached}, {_WHOLE_BORDER})) AS _strip")
             .groupBy("_strip", "_extent", *labels)
@@ -52,7 +54,9 @@ class BoundaryIndex:
         x, y = f"{point}.x", f"{point}.y"
         inside = f"""({where}) AND _extent.min_x < {x} AND {x} < _extent.max_x
             AND {outlines.locate("_border", x, y)} = {outlines.INSIDE}"""
-        return self._strips.join(rows, {"_strip": f"floor({y} / {self._step}D)"}, how, inside).drop("_extent", "_border")
+        return (
+            self._strips.join(rows, {"_strip": f"floor({y} / {self._step}D)"}, how, inside).drop("_extent", "_border")
+        )
 
     def containing(self, rows: DataFrame, shape: str = "shape", how: str = "left") -> DataFrame:
         """Pair each row with the boundaries that contain its whole shape."""

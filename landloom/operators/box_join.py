@@ -17,7 +17,9 @@ class BoxLayer:
     """Materialized rows with a non-null ``box`` column, their size and the grid levels that they occupy."""
 
     def __init__(self, rows: DataFrame):
-        self.rows, seen = materialize_with(rows, levels=f"collect_set({_OWN_LEVEL})", size_bytes=f"sum({row_bytes(rows)})")
+        self.rows, seen = materialize_with(
+            rows, levels=f"collect_set({_OWN_LEVEL})", size_bytes=f"sum({row_bytes(rows)})"
+        )
         self.size_bytes = seen["size_bytes"] or 0
         self.levels = sorted(seen["levels"])
 
@@ -30,7 +32,8 @@ def _on_grid(layer: BoxLayer, side: str, other: BoxLayer, other_side: str, visit
     """Each row in its cells: as a host at its own level, and as a visitor at the other side's levels."""
     other_levels = f"CAST(array({', '.join(map(str, other.levels))}) AS array<int>)"
     stays = f"""array_append(
-        transform(filter({other_levels}, _to -> _to {visits} {_OWN_LEVEL}), _to -> named_struct('_host', '{other_side}', '_level', _to)),
+        transform(filter({other_levels}, _to -> _to {visits} {_OWN_LEVEL}),
+            _to -> named_struct('_host', '{other_side}', '_level', _to)),
         named_struct('_host', '{side}', '_level', {_OWN_LEVEL}))"""
     return (
         layer.rows.selectExpr(f"struct(*) AS {side}", f"inline({stays})")
@@ -53,6 +56,6 @@ def box_join(a: BoxLayer, b: BoxLayer, where: str = "true") -> DataFrame:
     cells = Lookup(_on_grid(b, "b", a, "a", visits=">="), most_copies * b.size_bytes)
     return cells.join(
         _on_grid(a, "a", b, "b", visits=">"),
-        {key: key for key in ("_host", "_level", "_column", "_row")},
+        ["_host", "_level", "_column", "_row"],
         where=f"{shapes.boxes_meet('a.box', 'b.box')} AND {once} AND ({where})",
     ).select("a", "b")

@@ -16,7 +16,9 @@ def diff_by_key(old: DataFrame, new: DataFrame, key: str, compared: list[str]) -
     names of the ``changed_columns``. Nulls equal each other.
     """
     sides = old.selectExpr(key, "struct(*) AS old").join(new.selectExpr(key, "struct(*) AS new"), key, "full")
-    differing = ", ".join(f"IF(old.{quoted(column)} <=> new.{quoted(column)}, NULL, {literal(column)})" for column in compared)
+    differing = ", ".join(
+        f"IF(old.{quoted(column)} <=> new.{quoted(column)}, NULL, {literal(column)})" for column in compared
+    )
     return sides.selectExpr(
         key,
         "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'changed' END AS change_kind",
@@ -36,8 +38,12 @@ def reconcile(source: DataFrame, replica: DataFrame, groups: dict[str, str]) ->
     options = f"map('timestampFormat', '{_MICROSECONDS}XXX', 'timestampNTZFormat', '{_MICROSECONDS}')"
     digest = f"unhex(sha2(to_json(struct({', '.join(map(quoted, source.columns))}), {options}), 256)) AS _digest"
     labels = [f"{formula} AS {name}" for name, formula in groups.items()]
-    both = source.selectExpr(*labels, digest, "true AS _original").unionByName(replica.selectExpr(*labels, digest, "false AS _original"))
-    copies = both.groupBy(*groups, "_digest").agg(F.expr("count_if(_original) AS _wanted"), F.expr("count_if(NOT _original) AS _found"))
+    both = source.selectExpr(*labels, digest, "true AS _original").unionByName(
+        replica.selectExpr(*labels, digest, "false AS _original")
+    )
+    copies = both.groupBy(*groups, "_digest").agg(
+        F.expr("count_if(_original) AS _wanted"), F.expr("count_if(NOT _original) AS _found")
+    )
     return copies.groupBy(*groups).agg(
         F.expr("sum(_wanted) AS source_rows"),
         F.expr("sum(_found) AS replica_rows"),
@@ -59,7 +65,9 @@ def _cell(position: int, field: StructField) -> str:
     else:
         # Adding zero makes one value of the two floating-point zeros.
         raw = f"string({value} + 0)" if isinstance(field.dataType, DoubleType | FloatType) else f"string({value})"
-    return f"named_struct('position', {position}, 'number', bigint({number}), 'raw', binary({raw}), 'size', int({size}))"
+    return (
+        f"named_struct('position', {position}, 'number', bigint({number}), 'raw', binary({raw}), 'size', int({size}))"
+    )
 
 
 def profile_columns(table: DataFrame) -> DataFrame:
@@ -71,12 +79,17 @@ def profile_columns(table: DataFrame) -> DataFrame:
     fields = list(enumerate(table.schema, start=1))
     cells = table.selectExpr(f"inline(array({', '.join(_cell(*field) for field in fields)}))")
     values = cells.groupBy("position", "number", "raw", "size").count()
-    every_column = table.sparkSession.range(1, len(fields) + 1, numPartitions=1).selectExpr("int(id) AS position", "0L AS count")
+    every_column = table.sparkSession.range(1, len(fields) + 1, numPartitions=1).selectExpr(
+        "int(id) AS position", "0L AS count"
+    )
     names = ", ".join(literal(field.name) for _, field in fields)
     dates = ", ".join(str(isinstance(field.dataType, DateType)) for _, field in fields)
 
     def written(number: str) -> str:
-        return f"IF(element_at(array({dates}), position), string(date_from_unix_date(try_cast({number} AS int))), string({number}))"
+        return (
+            f"IF(element_at(array({dates}), position), string(date_from_unix_date(try_cast({number} AS int))), "
+            f"string({number}))"
+        )
 
     return (
         values.unionByName(every_column, allowMissingColumns=True)

@@ -1,6 +1,6 @@
 """Connected components of a graph given as a table of links.
 
-The graph is contracted again and again: every node merges into the node of best random priority
+The graph is shrunk again and again: every node merges into the node of best random priority
 that it can see (Bögeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020).
 Each pass removes a fixed share of the nodes in expectation, so even a long chain takes only
 logarithmically many. A task looks through a whole block of links rather than one node's neighbours,
@@ -41,10 +41,12 @@ def _stars(block: pa.Table) -> pa.RecordBatch:
     best_first = np.argsort(priority)
     a, b = np.split(np.argsort(best_first)[numbers], 2)
     hubs = best_first[_lowest_reachable(a, b, len(priority))]
-    return pa.record_batch({"node": ends.dictionary.take(best_first), "hub": ends.dictionary.take(hubs), "priority": priority[hubs]})
+    return pa.record_batch(
+        {"node": ends.dictionary.take(best_first), "hub": ends.dictionary.take(hubs), "priority": priority[hubs]}
+    )
 
 
-def _contract(links: DataFrame, seed: int, block_links: int) -> tuple[Lookup, DataFrame]:
+def _shrink(links: DataFrame, seed: int, block_links: int) -> tuple[Lookup, DataFrame]:
     """One pass: where each ``node`` goes (``parent``), and the links left between the parents."""
 
     def stars_by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -58,9 +60,11 @@ def _contract(links: DataFrame, seed: int, block_links: int) -> tuple[Lookup, Da
             yield _stars(pa.Table.from_batches(block))
 
     node_type = links.schema["a"].dataType.simpleString()
-    # A node has one star row per block at most, however many links it has, so the window is small.
+    # Sorting makes a task that is run again form the same blocks. A node has one star row per block
+    # at most, however many links it has, so the window is small.
     stars = materialize(
-        links.selectExpr("a", "b", f"xxhash64({seed}, a) AS a_priority", f"xxhash64({seed}, b) AS b_priority")
+        links.sortWithinPartitions("a", "b")
+        .selectExpr("a", "b", f"xxhash64({seed}, a) AS a_priority", f"xxhash64({seed}, b) AS b_priority")
         .mapInArrow(stars_by_block, f"node {node_type}, hub {node_type}, priority bigint")
         .selectExpr(
             "node",
@@ -82,7 +86,7 @@ def with_component(rows: DataFrame, node: str, links: DataFrame, block_links: in
     """
     passes = []
     while True:
-        parents, left_over = _contract(links, len(passes), block_links)
+        parents, left_over = _shrink(links, len(passes), block_links)
         passes.append(parents)
         links, left = materialize_with(left_over, links="count(*)")
         if not left["links"]:
@@ -101,10 +105,11 @@ def links_by_shared_key(holdings: DataFrame, node: str, keys: list[str]) -> Data
     """Link the nodes that hold the same key: each to the key's lowest, never each to each."""
     shared = holdings.groupBy(*keys).agg(F.min(node).alias("a"), F.max(node).alias("_highest")).where("a != _highest")
     hubs = Lookup.of(shared.drop("_highest"))
-    return hubs.join(holdings, {key: key for key in keys}, where=f"a != {node}").selectExpr("a", f"{node} AS b")
+    return hubs.join(holdings, keys, where=f"a != {node}").selectExpr("a", f"{node} AS b")
 
 
 def with_component_totals(labelled: DataFrame, *aggregates: str) -> DataFrame:
     """Add SQL ``aggregates`` over each row's component, without gathering a component in one task."""
+    labelled = materialize(labelled)
     totals = labelled.groupBy("component").agg(*map(F.expr, aggregates))
     return Lookup.of(totals).join(labelled, "component")

@@ -6,6 +6,8 @@ two crowded cells need just one close pair to be linked. Only the few points of
 compared with their surroundings.
 """
 
+from itertools import product
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,23 +18,22 @@ from landloom.operators.lookup import Lookup
 from landloom.workspace import materialize, materialize_with, side_by_side
 
 _CELLS_PER_RADIUS = 1.5
-_CELLS_IN_REACH = 2
+_STEPS_IN_REACH = list(product(range(-2, 3), repeat=2))
 _SPLITS_PER_SIDE = 8
 
 
-def _square(side: float) -> str:
-    return f"concat_ws(',', floor(x / {side}D), floor(y / {side}D))"
+def _square(side: float, east: int = 0, north: int = 0) -> str:
+    """The name of the grid square that holds ``x, y``, or of one some steps away from it."""
+    return f"concat_ws(',', try_add(floor(x / {side}D), {east}), try_add(floor(y / {side}D), {north}))"
 
 
-def _cells_around(point: str, side: float) -> str:
-    steps = range(-_CELLS_IN_REACH, _CELLS_IN_REACH + 1)
-    column, row = f"floor({point}.x / {side}D)", f"floor({point}.y / {side}D)"
-    return "explode(array(" + ", ".join(f"concat_ws(',', try_add({column}, {i}), try_add({row}, {j}))" for i in steps for j in steps) + "))"
+def _cells_in_reach(side: float) -> str:
+    return f"explode(array({', '.join(_square(side, *steps) for steps in _STEPS_IN_REACH)}))"
 
 
 def _patches(crowded: DataFrame, side: float, parent_side: float) -> Lookup:
     """The occupied squares of one size, each with its points' box and one of them as a sample."""
-    summary = f"""named_struct('square', square, 'cell', min(cell), 'sample', min(struct(x, y)),
+    summary = """named_struct('square', square, 'cell', min(cell), 'sample', min(struct(x, y)),
         'min_x', min(x), 'min_y', min(y), 'max_x', max(x), 'max_y', max(y)) AS patch"""
     squares = crowded.selectExpr("*", f"{_square(parent_side)} AS parent", f"{_square(side)} AS square")
     return Lookup.of(squares.groupBy("parent", "square").agg(F.expr(summary)).drop("square"))
@@ -44,26 +45,43 @@ def _crowded_links(crowded: DataFrame, side: float, radius: float) -> DataFrame:
     Two patches settle it if their samples are close enough, and drop out if their boxes are too far
     apart. The pairs still in doubt are split into smaller patches, down to single points if need be.
     """
-    gap = shapes.norm(*(f"greatest(0D, a.min_{axis} - b.max_{axis}, b.min_{axis} - a.max_{axis})" for axis in "xy"))
+    gaps = (f"greatest(0D, a.min_{axis} - b.max_{axis}, b.min_{axis} - a.max_{axis})" for axis in "xy")
+    possible = f"{shapes.norm(*gaps)} <= {radius}D"
+    close = f"{shapes.distance('a.sample', 'b.sample')} <= {radius}D"
+
     patches = _patches(crowded, side, side)
-    pairs = patches.narrowed("parent", "patch AS b").join(
-        patches.rows.selectExpr("patch AS a", f"{_cells_around('patch.sample', side)} AS parent"), "parent", where="a.cell < b.cell"
-    )
+    sampled = patches.rows.selectExpr("patch AS a", "patch.sample.*")
+    probes = sampled.selectExpr("a", f"{_cells_in_reach(side)} AS parent")
+    pairs = patches.narrowed("parent", "patch AS b").join(probes, "parent", where="a.cell < b.cell")
     links = None
     while True:
-        judged = pairs.where(f"{gap} <= {radius}D").selectExpr("a", "b", f"{shapes.distance('a.sample', 'b.sample')} <= {radius}D AS close")
-        judged, seen = materialize_with(judged, in_doubt="count_if(NOT close)")
-        settled = judged.where("close").selectExpr("a.cell AS a", "b.cell AS b").distinct()
+        judged, seen = materialize_with(pairs.where(possible).select("a", "b"), in_doubt=f"count_if(NOT {close})")
+        settled = judged.where(close).selectExpr("a.cell AS a", "b.cell AS b").distinct()
         links = settled if links is None else links.unionByName(settled)
         if not seen["in_doubt"]:
             return links
         in_doubt = Lookup.of(settled).join(judged, {"a": "a.cell", "b": "b.cell"}, "anti")
-        patches, side = _patches(crowded, side / _SPLITS_PER_SIDE, side), side / _SPLITS_PER_SIDE
+        patches = _patches(crowded, side / _SPLITS_PER_SIDE, side)
+        side /= _SPLITS_PER_SIDE
         pairs = in_doubt.selectExpr("a.square AS a_parent", "b.square AS b_parent")
         for end in "ab":
             pairs = patches.narrowed("parent", f"patch AS {end}").join(pairs, {"parent": f"{end}_parent"})
 
 
+def _neighbours(sparse: DataFrame, spots: Lookup, side: float, radius: float) -> DataFrame:
+    """Each spot of an uncrowded cell with every ``other`` spot within the radius, itself included."""
+    probes = sparse.selectExpr("*", f"{_cells_in_reach(side)} AS other_cell")
+    others = spots.narrowed("cell AS other_cell", "struct(x, y, weight) AS other")
+    within = f"{shapes.norm('x - other.x', 'y - other.y')} <= {radius}D"
+    return materialize(others.join(probes, "other_cell", where=within))
+
+
+def _clusters_of_cells(cores: DataFrame, links: DataFrame) -> Lookup:
+    core_cells = cores.groupBy("cell").agg(F.expr("min(first_key) AS first_key"))
+    named = with_component_totals(with_component(core_cells, "cell", links), "min(first_key) AS cluster_id")
+    return Lookup.of(named.select("cell", "cluster_id"))
+
+
 def density_clusters(points: DataFrame, key: str, radius: float, min_neighbours: int) -> DataFrame:
     """Give each point (``key``, ``x``, ``y``) a ``role`` and a ``cluster_id``.
 
@@ -73,34 +91,32 @@ def density_clusters(points: DataFrame, key: str, radius: float, min_neighbours:
     """
     radius += SNAP_M
     side = radius / _CELLS_PER_RADIUS
-    same_spot = {"x": "x", "y": "y"}
+    enough = f"crowd > {min_neighbours}"
+
     points = materialize(points.select(key, "x", "y"))
     merged = points.groupBy("x", "y").agg(F.expr("count(*) AS weight"), F.expr(f"min({key}) AS first_key"))
     spots = Lookup.of(merged.selectExpr("*", f"{_square(side)} AS cell"))
-    crowded_cells = Lookup.of(spots.rows.groupBy("cell").agg(F.expr("sum(weight) AS crowd")).where(f"crowd > {min_neighbours}"))
+    crowded_cells = Lookup.of(spots.rows.groupBy("cell").agg(F.expr("sum(weight) AS crowd")).where(enough))
     crowded, sparse = (crowded_cells.join(spots.rows, "cell", how) for how in ("semi", "anti"))
-
-    probes = sparse.selectExpr("*", f"{_cells_around('struct(x, y)', side)} AS other_cell")
-    others = spots.narrowed("cell", "struct(x, y) AS other", "weight AS other_weight")
     near, crowded_links = side_by_side(
         points.sparkSession,
-        lambda: materialize(others.join(probes, {"cell": "other_cell"}, where=f"{shapes.distance('struct(x, y)', 'other')} <= {radius}D")),
+        lambda: _neighbours(sparse, spots, side, radius),
         lambda: _crowded_links(crowded, side, radius),
     )
+
     spot = ["x", "y", "cell", "first_key"]
-    sparse_cores = near.groupBy(*spot).agg(F.expr("sum(other_weight) AS crowd")).where(f"crowd > {min_neighbours}")
+    sparse_cores = near.groupBy(*spot).agg(F.expr("sum(other.weight) AS crowd")).where(enough)
     cores = Lookup.of(crowded.select(*spot).unionByName(sparse_cores.select(*spot)))
-    is_core = cores.narrowed("x", "y")
-    near_core = is_core.join(near, {"x": "other.x", "y": "other.y"}, "semi")
-    links = is_core.join(near_core, same_spot, "semi").selectExpr("cell AS a", "other_cell AS b").where("a != b")
-
-    core_cells = cores.rows.groupBy("cell").agg(F.expr("min(first_key) AS first_key"))
-    grouped = with_component(core_cells, "cell", links.unionByName(crowded_links))
-    clusters = Lookup.of(with_component_totals(grouped, "min(first_key) AS cluster_id").select("cell", "cluster_id"))
-    claims = cores.rows.selectExpr("x", "y", "cell", "true AS is_core").unionByName(
-        near_core.selectExpr("x", "y", "other_cell AS cell", "false AS is_core")
-    )
-    roles = clusters.join(claims, "cell").groupBy("x", "y").agg(F.expr("max(is_core) AS is_core"), F.expr("min(cluster_id) AS cluster_id"))
-    return Lookup.of(roles).join(points, same_spot, "left").selectExpr(
-        key, "CASE WHEN is_core THEN 'core' WHEN NOT is_core THEN 'border' ELSE 'noise' END AS role", "cluster_id"
+    core_spots = cores.narrowed("x", "y")
+    near_core = core_spots.join(near, {"x": "other.x", "y": "other.y"}, "semi")
+    sparse_links = core_spots.join(near_core, ["x", "y"], "semi").selectExpr("cell AS a", "other_cell AS b")
+    clusters = _clusters_of_cells(cores.rows, sparse_links.where("a != b").unionByName(crowded_links))
+
+    own_cell = cores.rows.selectExpr("x", "y", "cell", "'core' AS role")
+    reached_cells = near_core.selectExpr("x", "y", "other_cell AS cell", "'border' AS role")
+    roles = (
+        clusters.join(own_cell.unionByName(reached_cells), "cell")
+        .groupBy("x", "y")
+        .agg(F.expr("max_by(role, role = 'core') AS role"), F.expr("min(cluster_id) AS cluster_id"))
     )
+    return Lookup.of(roles).join(points, ["x", "y"], "left").select(key, "role", "cluster_id").fillna({"role": "noise"})

@@ -25,7 +25,9 @@ def repair(polygons: DataFrame) -> DataFrame:
     return _with_polygon_shape(polygons.withColumn("members", ground("shape.members")))
 
 
-def dissolve(polygons: DataFrame, key: str, order: str, summed: list[str], per_merge: int = SHAPES_PER_MERGE) -> DataFrame:
+def dissolve(
+    polygons: DataFrame, key: str, order: str, summed: list[str], per_merge: int = SHAPES_PER_MERGE
+) -> DataFrame:
     """One row per ``key``, with the union of its valid polygons as ``shape`` and the totals of ``summed``.
 
     A key with many polygons is merged as a tree: neighbours first, ``per_merge`` at a time and in
@@ -33,7 +35,9 @@ def dissolve(polygons: DataFrame, key: str, order: str, summed: list[str], per_m
     apart. A polygon that is alone never leaves the JVM.
     """
     pieces = materialize(
-        polygons.selectExpr(key, order, *summed, "shape.members", f"floor(shape.min_y / {_BAND_M}D) AS _band", "shape.min_x")
+        polygons.selectExpr(
+            key, order, *summed, "shape.members", f"floor(shape.min_y / {_BAND_M}D) AS _band", "shape.min_x"
+        )
     )
     largest = pieces.groupBy(key).count().agg(F.max("count")).first()[0] or 1
     if largest > per_merge:

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from landloom.functions.sqltext import compute, let, quoted
 from landloom.functions.text import jaro_distance
 from landloom.operators.lookup import Lookup
-from landloom.workspace import spread_if_small
 
 # Tokens outside the most common ones are all rare, and their order among themselves doesn't matter.
 _RANKED_TOKENS = 128
@@ -78,13 +77,15 @@ class FuzzyIndex:
         # Skipped tokens are unshared ones, so the more a text has skipped, the fewer a name may have.
         spare = f"greatest(0D, {self._slack}D - skipped / text_size)"
         most = f"int(least({self._longest}, {spare} * (text_size - skipped) / (1D - {spare})))"
-        probes = self._signed(_distinct_texts(within_reach, text), "text").selectExpr("*", f"explode(sequence(0, {most})) AS allowed")
+        probes = self._signed(_distinct_texts(within_reach, text), "text").selectExpr(
+            "*", f"explode(sequence(0, {most})) AS allowed"
+        )
         promising = f"""bit_count(text_summary & ~name_summary) / text_size
             + bit_count(name_summary & ~text_summary) / name_size <= {self._slack}D
             AND least(text_size, name_size) >= {1 - self._slack}D * greatest(text_size, name_size)"""
         candidates = self._signatures.join(probes, {"signature": "xxhash64(first, second, allowed)"}, where=promising)
         return (
-            spread_if_small(candidates.select("text", "name").distinct())
+            _dealt_out(candidates.select("text", "name"))
             .withColumn("distance", jaro_distance("text", "name"))
             .where(f"distance <= {self._max_distance}D")
             .toDF(text, self._name, "distance")
@@ -92,4 +93,9 @@ class FuzzyIndex:
 
 
 def _distinct_texts(rows: DataFrame, column: str) -> DataFrame:
-    return spread_if_small(rows.selectExpr(f"{quoted(column)} AS text").where("text IS NOT NULL").distinct())
+    return _dealt_out(rows.selectExpr(f"{quoted(column)} AS text").where("text IS NOT NULL"))
+
+
+def _dealt_out(rows: DataFrame) -> DataFrame:
+    """Distinct rows on all cores. Short texts are few bytes but much work, and Spark sizes tasks by bytes."""
+    return rows.distinct().repartition(rows.sparkSession.sparkContext.defaultParallelism)

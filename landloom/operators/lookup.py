@@ -30,7 +30,9 @@ def _stored_bytes(value: str, data_type: DataType, depth: int = 0) -> int | str:
     if isinstance(data_type, ArrayType):
         item = _stored_bytes(f"_item{depth}", data_type.elementType, depth + 1)
         fixed = isinstance(item, int)
-        items = f"{item}L * array_size({value})" if fixed else f"aggregate({value}, 0L, (_n, _item{depth}) -> _n + {item})"
+        items = (
+            f"{item}L * array_size({value})" if fixed else f"aggregate({value}, 0L, (_n, _item{depth}) -> _n + {item})"
+        )
         return f"{3 * _SLOT_BYTES}L + coalesce({items}, 0L)"
     return _SLOT_BYTES
 
@@ -67,6 +69,11 @@ class Lookup:
         stored, measured = materialize_with(rows, size_bytes=f"coalesce(sum({row_bytes(rows)}), 0L)")
         return cls(stored, measured["size_bytes"])
 
+    @property
+    def is_broadcast(self) -> bool:
+        """Whether joins to this table leave the other side where it is."""
+        return self.size_bytes <= int(self.rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
     def narrowed(self, *columns: str, where: str | None = None) -> "Lookup":
         """Some of the rows and columns, possibly renamed; the measured size still bounds them."""
         return replace(self, rows=(self.rows.where(where) if where else self.rows).selectExpr(*columns))
@@ -74,7 +81,7 @@ class Lookup:
     def join(
         self,
         facts: DataFrame,
-        on: str | dict[str, str],
+        on: str | list[str] | dict[str, str],
         how: str = "inner",
         where: str | None = None,
         null_safe: bool = False,
@@ -82,19 +89,19 @@ class Lookup:
         """Return ``facts`` with this table's other columns attached.
 
         Args:
-            on: A column of both sides, or a map from this table's key columns to formulas over
+            on: Columns of both sides, or a map from this table's key columns to formulas over
                 ``facts``. This table's key columns are left out of the result.
             how: 'inner', 'left', 'semi' or 'anti'.
             where: A further condition over the columns of both sides.
             null_safe: Whether null keys match each other.
         """
-        keys = {on: quoted(on)} if isinstance(on, str) else on
+        keys = on if isinstance(on, dict) else {key: quoted(key) for key in ([on] if isinstance(on, str) else on)}
         renamed = {column: f"_key{position}" for position, column in enumerate(keys)}
         table = self.rows.toDF(*[renamed.get(column, column) for column in self.rows.columns])
         probes = [f"CAST({sql} AS {self.rows.schema[key].dataType.simpleString()})" for key, sql in keys.items()]
         tests = [f"{probe} {'<=>' if null_safe else '='} {key}" for probe, key in zip(probes, renamed.values())]
 
-        if self.size_bytes <= int(facts.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))):
+        if self.is_broadcast:
             table = F.broadcast(table)
         else:
             facts, table = _salted(facts, probes, table, list(renamed.values()))

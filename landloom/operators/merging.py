@@ -26,7 +26,7 @@ def merge_by_key(
     arrived = Lookup.of(arrivals.select(*keys).distinct())
 
     def by_key(stored: DataFrame, how: str) -> DataFrame:
-        return arrived.join(stored, {key: key for key in keys}, how, null_safe=True)
+        return arrived.join(stored, keys, how, null_safe=True)
 
     table.revise(
         lambda stored: by_key(stored, "semi"),
@@ -35,7 +35,9 @@ def merge_by_key(
     )
 
 
-def upsert_newest(table: StoredTable, changes: DataFrame, keys: list[str], order: list[str], batch: Batch | None = None) -> None:
+def upsert_newest(
+    table: StoredTable, changes: DataFrame, keys: list[str], order: list[str], batch: Batch | None = None
+) -> None:
     """Keep each key's last row by ``order``, so that late or repeated changes never undo newer ones."""
     merge_by_key(table, changes, keys, lambda stored, new: last_per_key(stored.unionByName(new), keys, order), batch)
 

@@ -23,7 +23,9 @@ def _cube(coordinate: str) -> str:
 
 def _in_own_cubes(rows: DataFrame, latitude: str, longitude: str) -> DataFrame:
     placed = rows.selectExpr("*", f"{sphere.in_space(latitude, longitude)} AS _at", f"explode({_ALL_SIDES}) AS _side")
-    return placed.selectExpr(*rows.columns, f"xxhash64(_side, {', '.join(_cube(f'_at.{axis}') for axis in 'xyz')}) AS _cube")
+    return placed.selectExpr(
+        *rows.columns, f"xxhash64(_side, {', '.join(_cube(f'_at.{axis}') for axis in 'xyz')}) AS _cube"
+    )
 
 
 def nearest_on_sphere(points: DataFrame, key: str, places: DataFrame, order: str) -> DataFrame:
@@ -67,12 +69,18 @@ def nearest_line(points: DataFrame, lines: DataFrame, order: str, reach_m: float
     long one meets only the points beside it. Near ties go to the lowest ``order``.
     """
     reach_m += edges.SNAP_M
-    around = ", ".join(f"'{bound}_{axis}', point.{axis} {sign} {reach_m}D" for bound, sign in (("min", "-"), ("max", "+")) for axis in "xy")
+    around = ", ".join(
+        f"'{bound}_{axis}', point.{axis} {sign} {reach_m}D"
+        for bound, sign in (("min", "-"), ("max", "+"))
+        for axis in "xy"
+    )
     runs = lines.selectExpr(order, "copies", f"explode({outlines.outline('shape.members', _LINE_RUN_EDGES)}) AS _run")
     layers = side_by_side(
         points.sparkSession,
         lambda: BoxLayer(points.select("point").distinct().selectExpr("point", f"named_struct({around}) AS box")),
-        lambda: BoxLayer(runs.selectExpr(order, "copies", f"{shapes.box('_run')} AS box", f"{shapes.path_edges('_run')} AS edges")),
+        lambda: BoxLayer(
+            runs.selectExpr(order, "copies", f"{shapes.box('_run')} AS box", f"{shapes.path_edges('_run')} AS edges")
+        ),
     )
     to_run = f"array_min(transform(b.edges, _edge -> {edges.distance_to('_edge', 'a.point.x', 'a.point.y')}))"
     within = materialize(
@@ -83,5 +91,7 @@ def nearest_line(points: DataFrame, lines: DataFrame, order: str, reach_m: float
         .agg(F.expr("min(distance_m) AS distance_m"))
     )
     totals = within.groupBy("x", "y").agg(F.expr("min(distance_m) AS _least"), F.expr("sum(copies) AS line_count"))
-    tied = Lookup.of(totals).join(within, {"x": "x", "y": "y"}, where=f"distance_m <= _least + {TIE_M}D")
-    return first_per_key(tied.selectExpr("struct(x, y) AS point", order, "distance_m", "line_count"), ["point"], [order])
+    tied = Lookup.of(totals).join(within, ["x", "y"], where=f"distance_m <= _least + {TIE_M}D")
+    return first_per_key(
+        tied.selectExpr("struct(x, y) AS point", order, "distance_m", "line_count"), ["point"], [order]
+    )

@@ -46,7 +46,10 @@ class OrderedGroups:
         carried = (
             self.chunked.groupBy(*chunk)
             .agg(F.expr(f"{function}({value}) AS _whole"))
-            .selectExpr(f"struct({', '.join(chunk)}) AS _into", f"{function}(_whole) {window(self.keys, ('_chunk',))} AS _carried")
+            .selectExpr(
+                f"struct({', '.join(chunk)}) AS _into",
+                f"{function}(_whole) {window(self.keys, ('_chunk',))} AS _carried",
+            )
             .where("_carried IS NOT NULL")
         )
         rows = (

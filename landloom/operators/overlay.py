@@ -19,7 +19,9 @@ _INTERSECT = outlines.intersects("a.outline", "a.is_polygon", "b.outline", "b.is
 
 def distinct_shapes(rows: DataFrame, *aggregates: str) -> DataFrame:
     """One row per distinct ``geometry`` text, with its ``shape_id``, ``copies`` and SQL ``aggregates``."""
-    merged = rows.where("geometry IS NOT NULL").groupBy("geometry").agg(*map(F.expr, ("count(*) AS copies", *aggregates)))
+    merged = (
+        rows.where("geometry IS NOT NULL").groupBy("geometry").agg(*map(F.expr, ("count(*) AS copies", *aggregates)))
+    )
     return merged.selectExpr("*", f"{SHAPE_ID} AS shape_id")
 
 
@@ -43,7 +45,9 @@ def meeting_pairs(first: DataFrame, second: DataFrame) -> DataFrame:
 def meeting_pairs_within(rows: DataFrame) -> DataFrame:
     """The same within one layer, each unordered pair once."""
     layer = _layer(rows, ["shape_id"])
-    return box_join(layer, layer, f"a.shape_id < b.shape_id AND {_INTERSECT}").selectExpr("a.shape_id AS a", "b.shape_id AS b")
+    return box_join(layer, layer, f"a.shape_id < b.shape_id AND {_INTERSECT}").selectExpr(
+        "a.shape_id AS a", "b.shape_id AS b"
+    )
 
 
 def overlapping_pairs(polygons: DataFrame, carried: list[str], where: str) -> DataFrame:

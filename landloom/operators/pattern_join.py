@@ -42,7 +42,9 @@ class PatternIndex:
 
     def __init__(self, names: DataFrame, name: str):
         """Index the distinct values of column ``name``; all columns of ``names`` are attached to matches."""
-        filed = names.where(f"{quoted(name)} IS NOT NULL").selectExpr("struct(*) AS entry", f"lower({quoted(name)}) AS _lowered")
+        filed = names.where(f"{quoted(name)} IS NOT NULL").selectExpr(
+            "struct(*) AS entry", f"lower({quoted(name)}) AS _lowered"
+        )
         entries = f"collect_list(struct({_like_pattern('_lowered')} AS pattern, entry)) AS filed"
         self._filed = Lookup.of(filed.groupBy(F.expr(f"{_anchor('_lowered')} AS anchor")).agg(F.expr(entries)))
 

@@ -9,7 +9,9 @@ from landloom.functions.sqltext import quoted
 def _pick(rows: DataFrame, keys: list[str], order: list[str], function: str) -> DataFrame:
     others = ", ".join(quoted(column) for column in rows.columns if column not in keys)
     picked = rows.groupBy(*keys).agg(F.expr(f"{function}(struct({others}), struct({', '.join(order)})) AS _picked"))
-    return picked.select(*[quoted(column) if column in keys else f"_picked.{quoted(column)}" for column in rows.columns])
+    return picked.select(
+        *[quoted(column) if column in keys else f"_picked.{quoted(column)}" for column in rows.columns]
+    )
 
 
 def first_per_key(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:

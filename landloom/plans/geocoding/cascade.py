@@ -11,12 +11,14 @@ from landloom.operators.picking import first_per_key
 from landloom.plans.geocoding import geocoder
 from landloom.plans.mapping.boundaries import index_boundaries
 from landloom.sources.datasets import read_table
-from landloom.workspace import side_by_side
+from landloom.workspace import materialize, side_by_side
 
 
 def geocode_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve locations by exact place name, then try the leftovers by similar name and by parcel number."""
-    places, parcels, records = (read_table(spark, data_dir, name) for name in ("place_names", "parcels", "authorizations"))
+    places, parcels, records = (
+        read_table(spark, data_dir, name) for name in ("place_names", "parcels", "authorizations")
+    )
     return geocoder.Geocoder(places, parcels).geocode(records).stacked()
 
 
@@ -28,7 +30,9 @@ def geocode_exact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def geocode_leftovers(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the records of the authorizations that have no exact match."""
-    return geocoder.without_authorizations(read_table(spark, data_dir, "authorizations"), geocode_exact(spark, data_dir))
+    return geocoder.without_authorizations(
+        read_table(spark, data_dir, "authorizations"), geocode_exact(spark, data_dir)
+    )
 
 
 def _candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +40,7 @@ def _candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return geocoder.fuzzy_candidates(
         *side_by_side(
             spark,
-            lambda: geocode_leftovers(spark, data_dir),
+            lambda: materialize(geocode_leftovers(spark, data_dir)),
             lambda: geocoder.index_spellings(place_names),
             lambda: geocoder.first_places(place_names),
         )
@@ -48,7 +52,11 @@ def geocode_fuzzy(spark: SparkSession, data_dir: str) -> DataFrame:
     candidates = _candidates(spark, data_dir).select(
         "record_ord", "place_name", "authorization_id", "project_location", "latitude", "longitude", "distance"
     )
-    return OrderedGroups.of(candidates, ["authorization_id"], geocoder.CANDIDATE_ORDER).with_row_number("candidate_rank").result()
+    return (
+        OrderedGroups.of(candidates, ["authorization_id"], geocoder.CANDIDATE_ORDER)
+        .with_row_number("candidate_rank")
+        .result()
+    )
 
 
 def best_fuzzy_match(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +72,9 @@ def extract_parcel_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def geocode_parcel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the leftover records that name a parcel its first shape; unknown numbers stay, without one."""
-    return geocoder.match_parcels(geocode_leftovers(spark, data_dir), geocoder.first_parcels(read_table(spark, data_dir, "parcels")))
+    return geocoder.match_parcels(
+        geocode_leftovers(spark, data_dir), geocoder.first_parcels(read_table(spark, data_dir, "parcels"))
+    )
 
 
 def geocode_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,14 +100,27 @@ def authorization_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     An exact match beats a fuzzy one, which beats a parcel; then the first record wins.
     """
     matches, districts = side_by_side(
-        spark, lambda: geocode_cascade(spark, data_dir), lambda: index_boundaries(read_table(spark, data_dir, "boundaries"), "district")
+        spark,
+        lambda: geocode_cascade(spark, data_dir),
+        lambda: index_boundaries(read_table(spark, data_dir, "boundaries"), "district"),
     )
-    kept = ["authorization_id", "stage AS match_type", "record_ord", "latitude", "longitude", "struct(point.x, point.y) AS point"]
+    kept = [
+        "authorization_id",
+        "stage AS match_type",
+        "record_ord",
+        "latitude",
+        "longitude",
+        "struct(point.x, point.y) AS point",
+    ]
     by_name = compute(matches.where("stage != 'parcel'"), point=albers.project("latitude", "longitude"))
     lots = matches.where("stage = 'parcel'").drop("latitude", "longitude").withColumnRenamed("shape", "geometry")
     by_parcel = features.with_degrees(features.with_point(features.usable(lots)))
     unplaced = read_table(spark, data_dir, "authorizations").selectExpr("authorization_id", "'none' AS match_type")
-    candidates = by_name.selectExpr(*kept).where("latitude + longitude IS NOT NULL").unionByName(by_parcel.selectExpr(*kept))
+    candidates = (
+        by_name.selectExpr(*kept).where("latitude + longitude IS NOT NULL").unionByName(by_parcel.selectExpr(*kept))
+    )
     preference = "array_position(array('exact', 'fuzzy', 'parcel', 'none'), match_type)"
     choices = districts.holding(candidates).drop("point").unionByName(unplaced, allowMissingColumns=True)
-    return first_per_key(choices.where("authorization_id IS NOT NULL"), ["authorization_id"], [preference, "record_ord", "boundary_ord"]).drop("boundary_ord")
+    return first_per_key(
+        choices.where("authorization_id IS NOT NULL"), ["authorization_id"], [preference, "record_ord", "boundary_ord"]
+    ).drop("boundary_ord")

@@ -20,7 +20,10 @@ UNITS_M = {r"km|kilomet(?:re|er)s?": 1000.0, r"mi|miles?": 1609.344, r"m|met(?:r
 NEAR_M = 5000.0
 BEARING_SPREAD = 0.4
 
-_OFFSET = rf"(\d{{1,3}}(?:,\d{{3}})+|\d+(?:\.\d+)?)\s*({'|'.join(UNITS_M)})\b\.?\s*([a-z]*(?:[ -][a-z]+){{0,2}}?)\s*\b(?:of|from)\s"
+_OFFSET = (
+    rf"(\d{{1,3}}(?:,\d{{3}})+|\d+(?:\.\d+)?)\s*({'|'.join(UNITS_M)})\b\.?\s*([a-z]*(?:[ "
+    rf"-][a-z]+){{0,2}}?)\s*\b(?:of|from)\s"
+)
 
 
 def _described_offsets(texts: DataFrame) -> DataFrame:
@@ -40,7 +43,11 @@ def _described_offsets(texts: DataFrame) -> DataFrame:
 
 def _region_centres(records: DataFrame, places: DataFrame) -> Lookup:
     """Where each declared region lies, judged by its records that name a place without a namesake."""
-    unique = places.groupBy("geographical_name").agg(F.expr("min(spot) AS spot"), F.expr("count(*) AS namesakes")).where("namesakes = 1")
+    unique = (
+        places.groupBy("geographical_name")
+        .agg(F.expr("min(spot) AS spot"), F.expr("count(*) AS namesakes"))
+        .where("namesakes = 1")
+    )
     placed = Lookup.of(unique).join(records, {"geographical_name": "project_location"})
     centre = "struct(avg(spot.latitude) AS latitude, avg(spot.longitude) AS longitude) AS centre"
     return Lookup.of(placed.groupBy("region").agg(F.expr(centre)))
@@ -59,25 +66,43 @@ def place_descriptions(records: DataFrame, place_names: DataFrame) -> DataFrame:
     namesakes, the one closest to the record's declared region is taken, or else the first.
     """
     places = place_names.dropna().selectExpr("src_ord", "geographical_name", "struct(latitude, longitude) AS spot")
-    records = records.selectExpr("record_ord", "authorization_id", "project_location", f"{text.folded('ats_region_name')} AS region")
-    found = find_mentions(records, "record_ord", "project_location", places.drop("spot"), "geographical_name", "src_ord").drop("src_ord")
-    worded = found.join(records.hint("merge"), "record_ord").where(r"word_count < regexp_count(project_location, r'[\p{L}\p{M}\p{Nd}]+')")
+    records = records.selectExpr(
+        "record_ord", "authorization_id", "project_location", f"{text.folded('ats_region_name')} AS region"
+    )
+    found = find_mentions(
+        records, "record_ord", "project_location", places.drop("spot"), "geographical_name", "src_ord"
+    ).drop("src_ord")
+    worded = found.join(records.hint("merge"), "record_ord").where(
+        r"word_count < regexp_count(project_location, r'[\p{L}\p{M}\p{Nd}]+')"
+    )
     mentions = materialize(_described_offsets(worded))
 
-    asked = _region_centres(records, places).join(mentions.select("geographical_name", "region").distinct(), "region", "left")
+    asked = _region_centres(records, places).join(
+        mentions.select("geographical_name", "region").distinct(), "region", "left"
+    )
     options = Lookup.of(places).join(asked, "geographical_name")
-    chosen = first_per_key(options, ["geographical_name", "region"], [_apart("spot", "centre"), "src_ord"]).drop("centre")
-    anchored = Lookup.of(chosen).join(mentions, {"geographical_name": "geographical_name", "region": "region"}, null_safe=True)
+    chosen = (
+        first_per_key(options, ["geographical_name", "region"], [_apart("spot", "centre"), "src_ord"]).drop("centre")
+    )
+    anchored = Lookup.of(chosen).join(
+        mentions, {"geographical_name": "geographical_name", "region": "region"}, null_safe=True
+    )
 
     in_reading_order = "OVER (PARTITION BY record_ord ORDER BY word_position <= lead_in_words, word_position)"
     described = anchored.selectExpr(
-        "*", f"row_number() {in_reading_order} AS mention", f"lead(struct(geographical_name, spot)) {in_reading_order} AS second"
+        "*",
+        f"row_number() {in_reading_order} AS mention",
+        f"lead(struct(geographical_name, spot)) {in_reading_order} AS second",
     ).where("mention = 1")
     reached = sphere.travel("spot.latitude", "spot.longitude", "bearing", "distance_m")
-    halfway = "struct((spot.latitude + second.spot.latitude) / 2D AS latitude, (spot.longitude + second.spot.longitude) / 2D AS longitude)"
+    halfway = (
+        "struct((spot.latitude + second.spot.latitude) / 2D AS latitude, "
+        "(spot.longitude + second.spot.longitude) / 2D AS longitude)"
+    )
     return compute(
         described,
-        method="""CASE WHEN distance_m IS NOT NULL AND word_position > lead_in_words THEN IF(bearing IS NULL, 'distance', 'offset')
+        method="""CASE WHEN distance_m IS NOT NULL AND word_position > lead_in_words
+            THEN IF(bearing IS NULL, 'distance', 'offset')
             WHEN second IS NOT NULL THEN 'between' ELSE 'near' END""",
         placed=f"CASE method WHEN 'offset' THEN {reached} WHEN 'between' THEN {halfway} ELSE spot END",
     ).selectExpr(

@@ -8,7 +8,6 @@ from landloom.functions.sphere import great_circle
 from landloom.operators.components import with_component, with_component_totals
 from landloom.operators.fuzzy_join import FuzzyIndex
 from landloom.operators.lookup import Lookup
-from landloom.operators.picking import first_per_key
 from landloom.sources.datasets import read_table
 
 # The greatest Jaro distance at which two texts count as the same name.
@@ -34,7 +33,9 @@ def place_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parcel_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce the parcel layer to the first shape per number, and count each number's conflicting shapes."""
-    versions = read_table(spark, data_dir, "parcels").groupBy("pid", "shape").agg(F.expr("min(src_ord) AS first_ord"), F.expr("count(*) AS copies"))
+    versions = read_table(spark, data_dir, "parcels").groupBy("pid", "shape").agg(
+        F.expr("min(src_ord) AS first_ord"), F.expr("count(*) AS copies")
+    )
     return versions.groupBy("pid").agg(
         F.expr("min(first_ord) AS src_ord"),
         F.expr("min_by(shape, first_ord) AS shape"),
@@ -88,11 +89,17 @@ def ambiguous_place_names(spark: SparkSession, data_dir: str) -> DataFrame:
     spots = _with_name_totals(spots, "min(radius) AS mean_to_nearest_m", "max(struct(radius, spot)) AS outermost")
     spots = _with_name_totals(spots, f"max({_apart('outermost.spot', 'spot')}) - {TIE_M}D AS at_least")
     rim = Lookup.of(spots.where("radius + outermost.radius >= at_least"))
-    ends = rim.narrowed("geographical_name", "struct(radius, spot) AS far").join(rim.rows, "geographical_name", where="radius + far.radius >= at_least")
-    spreads = _per_name(ends, f"max({_apart('spot', 'far.spot')}) AS spread_m", "min(mean_to_nearest_m) AS mean_to_nearest_m")
+    ends = rim.narrowed("geographical_name", "struct(radius, spot) AS far").join(
+        rim.rows, "geographical_name", where="radius + far.radius >= at_least"
+    )
+    spreads = _per_name(
+        ends, f"max({_apart('spot', 'far.spot')}) AS spread_m", "min(mean_to_nearest_m) AS mean_to_nearest_m"
+    )
 
     permits = read_table(spark, data_dir, "permits").select("location")
-    naming = names.narrowed("lower(geographical_name) AS spelling", "geographical_name").join(permits, {"spelling": "lower(location)"})
+    naming = names.narrowed("lower(geographical_name) AS spelling", "geographical_name").join(
+        permits, {"spelling": "lower(location)"}
+    )
     return (
         names.join(spreads, "geographical_name")
         .join(naming.groupBy("geographical_name").count(), "geographical_name", "left")

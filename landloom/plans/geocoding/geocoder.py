@@ -10,7 +10,7 @@ from landloom.operators.lookup import Lookup
 from landloom.operators.picking import first_per_key
 from landloom.plans.geocoding.gazetteer import MAX_DISTANCE, summarize_places
 from landloom.sources.json_files import read_records
-from landloom.workspace import side_by_side
+from landloom.workspace import materialize, side_by_side
 
 # The fields of an authorization in an exported JSON record file.
 RECORD_SCHEMA = """RECORD_ORD bigint, AUTHORIZATION_ID bigint, PROJECT_LOCATION string, PROJECT_ID bigint,
@@ -29,7 +29,9 @@ class Geocoded(NamedTuple):
 
     def stacked(self) -> DataFrame:
         """All three in one table, told apart by ``stage``."""
-        rows = self.exact.unionByName(self.fuzzy, allowMissingColumns=True).unionByName(self.parcel, allowMissingColumns=True)
+        rows = self.exact.unionByName(self.fuzzy, allowMissingColumns=True).unionByName(
+            self.parcel, allowMissingColumns=True
+        )
         return rows.selectExpr(
             "match_type AS stage",
             "record_ord",
@@ -47,7 +49,9 @@ class Geocoded(NamedTuple):
 def first_places(place_names: DataFrame) -> Lookup:
     """Each non-null ``place_name`` with the ``latitude`` and ``longitude`` of its first row."""
     summary = summarize_places(place_names.where("geographical_name IS NOT NULL"))
-    return Lookup.of(summary.selectExpr("geographical_name AS place_name", "first_lat AS latitude", "first_lon AS longitude"))
+    return Lookup.of(
+        summary.selectExpr("geographical_name AS place_name", "first_lat AS latitude", "first_lon AS longitude")
+    )
 
 
 def first_parcels(parcels: DataFrame) -> Lookup:
@@ -68,7 +72,9 @@ def match_exactly(records: DataFrame, places: Lookup) -> DataFrame:
 
 def without_authorizations(records: DataFrame, settled: DataFrame) -> DataFrame:
     """The records whose ``authorization_id`` isn't among those of ``settled``; null is one id."""
-    return Lookup.of(settled.select("authorization_id").distinct()).join(records, "authorization_id", "anti", null_safe=True)
+    return Lookup.of(settled.select("authorization_id").distinct()).join(
+        records, "authorization_id", "anti", null_safe=True
+    )
 
 
 def fuzzy_candidates(records: DataFrame, spellings: FuzzyIndex, places: Lookup) -> DataFrame:
@@ -89,7 +95,11 @@ def with_parcel_id(records: DataFrame) -> DataFrame:
         records.where(text.names_parcel("project_location"))
         .selectExpr("*", f"{text.raw_parcel_id('project_location')} AS raw_id")
         .selectExpr("*", "replace(raw_id, '-') AS clean_id")
-        .selectExpr("*", f"length(clean_id) = {text.PARCEL_ID_LENGTH} AS nine_characters", f"{text.parcel_number('clean_id')} AS pid")
+        .selectExpr(
+            "*",
+            f"length(clean_id) = {text.PARCEL_ID_LENGTH} AS nine_characters",
+            f"{text.parcel_number('clean_id')} AS pid",
+        )
     )
 
 
@@ -117,7 +127,7 @@ class Geocoder:
         One exact match settles all records of its authorization.
         """
         exact = match_exactly(records, self._places)
-        leftovers = without_authorizations(records, exact)
+        leftovers = materialize(without_authorizations(records, exact))
         fuzzy = best_candidates(fuzzy_candidates(leftovers, self._spellings, self._places))
         return Geocoded(exact, fuzzy, match_parcels(leftovers, self._parcels))
 

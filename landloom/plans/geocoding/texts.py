@@ -29,15 +29,26 @@ def approx_wide_fuzzy_match(spark: SparkSession, data_dir: str) -> DataFrame:
     Suggestions may tolerate a few misses, but the join's filters are lossless, so there are none.
     """
     place_names = read_table(spark, data_dir, "place_names")
-    places, spellings = side_by_side(spark, lambda: geocoder.first_places(place_names), lambda: geocoder.index_spellings(place_names, WIDE_DISTANCE))
+    places, spellings = side_by_side(
+        spark, lambda: geocoder.first_places(place_names), lambda: geocoder.index_spellings(place_names, WIDE_DISTANCE)
+    )
     unknown = places.join(read_table(spark, data_dir, "authorizations"), {"place_name": "project_location"}, "anti")
     return spellings.match(unknown, "project_location")
 
 
 def place_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find place names inside longer location texts, word by word and ignoring case and punctuation."""
-    names = read_table(spark, data_dir, "place_names").selectExpr("src_ord AS place_ord", "geographical_name AS place_name")
-    return find_mentions(read_table(spark, data_dir, "authorizations"), "record_ord", "project_location", names, "place_name", "place_ord")
+    names = read_table(spark, data_dir, "place_names").selectExpr(
+        "src_ord AS place_ord", "geographical_name AS place_name"
+    )
+    return find_mentions(
+        read_table(spark, data_dir, "authorizations"),
+        "record_ord",
+        "project_location",
+        names,
+        "place_name",
+        "place_ord",
+    )
 
 
 def places_in_regions(place_names: DataFrame, boundaries: DataFrame) -> DataFrame:
@@ -61,11 +72,17 @@ def geocode_by_declared_region(spark: SparkSession, data_dir: str) -> DataFrame:
     by_name, by_region = side_by_side(
         spark,
         lambda: choices(place_names.dropna(), ["geographical_name"], "candidate"),
-        lambda: choices(places_in_regions(place_names, read_table(spark, data_dir, "boundaries")), ["geographical_name", "region"], "fitting"),
+        lambda: choices(
+            places_in_regions(place_names, read_table(spark, data_dir, "boundaries")),
+            ["geographical_name", "region"],
+            "fitting",
+        ),
     )
     named = by_name.join(read_table(spark, data_dir, "authorizations"), {"geographical_name": "project_location"})
     return (
-        by_region.join(named, {"geographical_name": "project_location", "region": text.folded("ats_region_name")}, "left")
+        by_region.join(
+            named, {"geographical_name": "project_location", "region": text.folded("ats_region_name")}, "left"
+        )
         .selectExpr("*", "coalesce(fitting, candidate) AS chosen")
         .selectExpr("record_ord", "chosen.*", "candidate_count", "coalesce(fitting_count, 0L) AS fitting_count")
     )

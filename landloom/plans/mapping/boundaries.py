@@ -9,5 +9,7 @@ def index_boundaries(boundaries: DataFrame, layer: str) -> BoundaryIndex:
     """Index the 'region' or 'district' rows, labelled ``boundary_ord``, ``nr_region`` and ``nr_district``."""
     rows = boundaries.where(f"layer = '{layer}'")
     return BoundaryIndex.of(
-        rows.selectExpr("src_ord AS boundary_ord", "region_name AS nr_region", "district_name AS nr_district", "geometry")
+        rows.selectExpr(
+            "src_ord AS boundary_ord", "region_name AS nr_region", "district_name AS nr_district", "geometry"
+        )
     )

@@ -18,9 +18,13 @@ from landloom.workspace import materialize, side_by_side
 def harvest_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the pairs of valid polygons in which two different harvest authorities claim the same ground."""
     held = read_table(spark, data_dir, "harvest_shapes").where("hva_skey IS NOT NULL")
-    polygons = features.valid_polygons(distinct_shapes(held, "min(hva_skey) AS lowest_key", "max(hva_skey) AS highest_key"))
+    polygons = features.valid_polygons(
+        distinct_shapes(held, "min(hva_skey) AS lowest_key", "max(hva_skey) AS highest_key")
+    )
     contested = overlay.overlapping_pairs(
-        polygons, ["lowest_key", "highest_key"], where="least(a.lowest_key, b.lowest_key) < greatest(a.highest_key, b.highest_key)"
+        polygons,
+        ["lowest_key", "highest_key"],
+        where="least(a.lowest_key, b.lowest_key) < greatest(a.highest_key, b.highest_key)",
     )
     claim_rows = held.selectExpr(f"{SHAPE_ID} AS shape_id", "hva_skey", "src_ord")
     overlaps, claims, holders = side_by_side(
@@ -30,8 +34,15 @@ def harvest_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: Lookup.of(claim_rows.selectExpr("shape_id", "hva_skey AS rival").distinct()),
     )
     # Rival keys are found before their rows, so one authority's copies of a shape are never paired.
-    ones, others = (claims.narrowed("shape_id", *key, f"struct(src_ord, hva_skey) AS {side}") for side, key in (("one", []), ("other", ["hva_skey"])))
-    rivalries = holders.join(ones.join(overlaps, {"shape_id": "a"}), {"shape_id": "b"}, where="IF(a = b, one.hva_skey < rival, one.hva_skey != rival)")
+    ones, others = (
+        claims.narrowed("shape_id", *key, f"struct(src_ord, hva_skey) AS {side}")
+        for side, key in (("one", []), ("other", ["hva_skey"]))
+    )
+    rivalries = holders.join(
+        ones.join(overlaps, {"shape_id": "a"}),
+        {"shape_id": "b"},
+        where="IF(a = b, one.hva_skey < rival, one.hva_skey != rival)",
+    )
     return others.join(rivalries, {"shape_id": "b", "hva_skey": "rival"}).selectExpr(
         "least(one, other).src_ord AS src_ord_a",
         "greatest(one, other).src_ord AS src_ord_b",
@@ -48,7 +59,9 @@ def harvest_parcel_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     parcels = first_per_key(numbered, ["pid"], ["src_ord"])
     meetings, harvest_rows, parcel_rows = side_by_side(
         spark,
-        lambda: materialize(overlay.meeting_pairs(features.usable(distinct_shapes(parcels)), features.usable(distinct_shapes(harvest)))),
+        lambda: materialize(
+            overlay.meeting_pairs(features.usable(distinct_shapes(parcels)), features.usable(distinct_shapes(harvest)))
+        ),
         lambda: Lookup.of(harvest.selectExpr(f"{SHAPE_ID} AS b", "src_ord", "hva_skey")),
         lambda: Lookup.of(parcels.selectExpr(f"{SHAPE_ID} AS a", "pid", "src_ord AS parcel_ord")),
     )
@@ -63,7 +76,9 @@ def dissolve_harvest_authorities(spark: SparkSession, data_dir: str) -> DataFram
         .groupBy("hva_skey", "geometry")
         .agg(F.expr("count(*) AS shape_count"), F.expr("min(src_ord) AS src_ord"))
     )
-    polygons = features.valid_polygons(distinct).selectExpr("*", f"shape_count * {shapes.area('shape')} AS summed_area_m2")
+    polygons = features.valid_polygons(distinct).selectExpr(
+        "*", f"shape_count * {shapes.area('shape')} AS summed_area_m2"
+    )
     return dissolve(polygons, "hva_skey", "src_ord", ["shape_count", "summed_area_m2"]).selectExpr(
         "hva_skey",
         "shape_count",
@@ -77,7 +92,9 @@ def harvest_openings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group harvest polygons that touch or overlap into continuous openings, whoever holds them."""
     harvest = read_table(spark, data_dir, "harvest_shapes")
     polygons = materialize(features.polygons(distinct_shapes(harvest)).select("shape_id", "shape"))
-    openings = Lookup.of(with_component(polygons.select("shape_id"), "shape_id", overlay.meeting_pairs_within(polygons)))
+    openings = Lookup.of(
+        with_component(polygons.select("shape_id"), "shape_id", overlay.meeting_pairs_within(polygons))
+    )
     members = openings.join(harvest.selectExpr(f"{SHAPE_ID} AS shape_id", "src_ord", "hva_skey"), "shape_id")
     return with_component_totals(
         members, "min(src_ord) AS opening_id", "count(*) AS shape_count", "count(DISTINCT hva_skey) AS authority_count"

@@ -46,7 +46,9 @@ def straddling_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def harvest_area_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each valid harvest polygon's area among the districts that it reaches."""
-    polygons = compute(features.valid_polygons(read_table(spark, data_dir, "harvest_shapes")), whole_m2=shapes.area("shape"))
+    polygons = compute(
+        features.valid_polygons(read_table(spark, data_dir, "harvest_shapes")), whole_m2=shapes.area("shape")
+    )
     return (
         _districts(spark, data_dir)
         .sharing_area(polygons, "whole_m2")
@@ -57,7 +59,9 @@ def harvest_area_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def road_length_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the length of road in or on the border of each district, counting repeated sections once."""
-    sections = read_table(spark, data_dir, "road_shapes").selectExpr("lower(road_section_guid) AS guid", "geometry").distinct()
+    sections = (
+        read_table(spark, data_dir, "road_shapes").selectExpr("lower(road_section_guid) AS guid", "geometry").distinct()
+    )
     stretches = _districts(spark, data_dir).sharing_length(features.lines(sections))
     every_district = (
         read_table(spark, data_dir, "boundaries")

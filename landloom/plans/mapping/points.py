@@ -43,7 +43,9 @@ def label_points_from_json(
 
 def _labelled(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     boundaries = read_table(spark, data_dir, "boundaries")
-    return label_points(read_table(spark, data_dir, table), boundaries.where("layer = 'region'"), boundaries.where("layer = 'district'"))
+    return label_points(
+        read_table(spark, data_dir, table), boundaries.where("layer = 'region'"), boundaries.where("layer = 'district'")
+    )
 
 
 def feature_points_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,8 +64,12 @@ def export_point_layers(spark: SparkSession, data_dir: str, output_dir: str | No
     """Export the harvest points as GeoJSON, one folder per region, in place of the previous export."""
     located = feature_points_by_region(spark, data_dir).where("longitude IS NOT NULL")
     export = output_table(spark, output_dir, "point_layers", file_format="text")
-    geojson.write_point_layers(located.select("src_ord", "hva_skey", "nr_region", "nr_district", "longitude", "latitude"), "nr_region", export)
-    return geojson.read_point_layers(export, "src_ord: bigint, hva_skey: bigint, nr_region: string, nr_district: string")
+    geojson.write_point_layers(
+        located.select("src_ord", "hva_skey", "nr_region", "nr_district", "longitude", "latitude"), "nr_region", export
+    )
+    return geojson.read_point_layers(
+        export, "src_ord: bigint, hva_skey: bigint, nr_region: string, nr_district: string"
+    )
 
 
 def _with_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +91,9 @@ def surface_points(spark: SparkSession, data_dir: str) -> DataFrame:
 def representative_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose one point per shape: the centroid if the shape holds it, else a point on its surface."""
     located = features.with_point(features.with_shape(read_layers(spark, data_dir, "harvest_shapes", "road_shapes")))
-    return located.selectExpr("source_table", "src_ord", "coalesce(point.method, 'none') AS method", "point.x", "point.y")
+    return located.selectExpr(
+        "source_table", "src_ord", "coalesce(point.method, 'none') AS method", "point.x", "point.y"
+    )
 
 
 def reproject_points(spark: SparkSession, data_dir: str) -> DataFrame:

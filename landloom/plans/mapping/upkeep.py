@@ -20,13 +20,18 @@ def _judged_polygons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def geometry_validity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test every harvest and parcel polygon against the OGC rules, naming a rule that it breaks."""
-    return _judged_polygons(spark, data_dir).selectExpr("source_table", "src_ord", "broken_rule IS NULL AS is_valid", "broken_rule AS reason")
+    return _judged_polygons(spark, data_dir).selectExpr(
+        "source_table", "src_ord", "broken_rule IS NULL AS is_valid", "broken_rule AS reason"
+    )
 
 
 def repair_invalid_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace each invalid polygon by a valid one that covers the same ground by the even-odd rule."""
     return repair(_judged_polygons(spark, data_dir).where("broken_rule IS NOT NULL")).selectExpr(
-        "source_table", "src_ord", f"{wkt.write('shape.kind', 'shape.members')} AS repaired", f"{shapes.area('shape')} AS area_m2"
+        "source_table",
+        "src_ord",
+        f"{wkt.write('shape.kind', 'shape.members')} AS repaired",
+        f"{shapes.area('shape')} AS area_m2",
     )
 
 

@@ -7,7 +7,14 @@ from landloom.functions import sphere, text
 from landloom.operators.lookup import Lookup
 from landloom.plans.mapping.boundaries import index_boundaries
 from landloom.plans.permits.locations import permit_locations, read_keyed_shapes, read_map_tables
-from landloom.plans.permits.locator import COORDINATES, PermitLocator, ShapeLinks, index_place_patterns, with_coordinates, with_districts
+from landloom.plans.permits.locator import (
+    COORDINATES,
+    PermitLocator,
+    ShapeLinks,
+    index_place_patterns,
+    with_coordinates,
+    with_districts,
+)
 from landloom.sources.datasets import read_table
 from landloom.sources.stored import publish
 from landloom.workspace import side_by_side
@@ -23,14 +30,18 @@ def permit_map_pins(spark: SparkSession, data_dir: str) -> DataFrame:
     permits = read_table(spark, data_dir, "permits").where("permit_id IS NOT NULL")
     traced = PermitLocator(**read_map_tables(spark, data_dir)).trace(permits)
     graded = traced.selectExpr(
-        "*", "CASE WHEN chosen.usable THEN 0 WHEN latitude IS NOT NULL AND longitude IS NOT NULL THEN 1 ELSE 2 END AS grade"
+        "*",
+        "CASE WHEN chosen.usable THEN 0 WHEN latitude IS NOT NULL AND longitude IS NOT NULL THEN 1 ELSE 2 END AS grade",
     )
     ties = ("harvest.src_ord", "road.src_ord", "district.boundary_ord", "geographical_name", "nr_region")
     preference = ", ".join(f"{tie} IS NULL, {tie}" for tie in ties)
     return (
         graded.groupBy("permit_id")
         .agg(
-            F.expr(f"min_by(struct(grade, nr_region, nr_district, latitude, longitude), struct(grade, {preference})) AS pin"),
+            F.expr(
+                f"min_by(struct(grade, nr_region, nr_district, latitude, longitude), struct(grade, {preference})) "
+                "AS pin"
+            ),
             F.expr("count(*) AS candidate_rows"),
         )
         .selectExpr(
@@ -53,9 +64,15 @@ def location_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     per_key = read_keyed_shapes(spark, data_dir).groupBy("hva_skey", "guid").agg(
         F.expr("max(usable) AS has_point"), F.expr("max(kind IS NULL) AS defers_to_road")
     )
-    keys, places = side_by_side(spark, lambda: Lookup.of(per_key), lambda: index_place_patterns(read_table(spark, data_dir, "place_names")))
-    permits = keys.narrowed("hva_skey", "has_point", "defers_to_road").join(read_table(spark, data_dir, "permits"), "hva_skey", "left")
-    permits = keys.narrowed("guid", "has_point AS road_has_point").join(permits, {"guid": text.guid_hex("road_section_guid")}, "left")
+    keys, places = side_by_side(
+        spark, lambda: Lookup.of(per_key), lambda: index_place_patterns(read_table(spark, data_dir, "place_names"))
+    )
+    permits = keys.narrowed("hva_skey", "has_point", "defers_to_road").join(
+        read_table(spark, data_dir, "permits"), "hva_skey", "left"
+    )
+    permits = keys.narrowed("guid", "has_point AS road_has_point").join(
+        permits, {"guid": text.guid_hex("road_section_guid")}, "left"
+    )
     located_by = """CASE WHEN has_point OR (road_has_point AND defers_to_road IS NOT FALSE) THEN 'shape'
         WHEN exists(places, _place -> _place.average_lat + _place.average_lon IS NOT NULL) THEN 'name' END"""
     return (
@@ -78,7 +95,11 @@ def region_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
     links = ShapeLinks(with_districts(read_keyed_shapes(spark, data_dir), districts))
     return (
         links.attach_with_district(read_table(spark, data_dir, "permits"))
-        .selectExpr("permit_id", f"{text.folded('ats_region_name')} AS declared_region", f"{text.folded('district.nr_region')} AS computed_region")
+        .selectExpr(
+            "permit_id",
+            f"{text.folded('ats_region_name')} AS declared_region",
+            f"{text.folded('district.nr_region')} AS computed_region",
+        )
         .where("permit_id IS NOT NULL AND declared_region IS NOT NULL AND computed_region IS NOT NULL")
         .groupBy("declared_region", "computed_region")
         .agg(F.expr("count(DISTINCT permit_id) AS permit_count"))
@@ -98,10 +119,17 @@ def permit_region_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     groups = ["nr_region", "nr_district", "business_area"]
     located = permit_locations(spark, data_dir).where("permit_id IS NOT NULL")
     at_levels = located.selectExpr("*", f"explode(sequence(0, {len(groups)})) AS level").selectExpr(
-        "level", *[f"IF(level > {depth}, {column}, NULL) AS {column}" for depth, column in enumerate(groups)], "permit_id", "app_decision_date"
+        "level",
+        *[f"IF(level > {depth}, {column}, NULL) AS {column}" for depth, column in enumerate(groups)],
+        "permit_id",
+        "app_decision_date",
+    )
+    per_permit = at_levels.groupBy("level", *groups, "permit_id").agg(
+        F.expr("max(app_decision_date IS NULL) AS undecided")
+    )
+    return per_permit.groupBy("level", *groups).agg(
+        F.expr("count(*) AS permit_count"), F.expr("count_if(undecided) AS undecided_count")
     )
-    per_permit = at_levels.groupBy("level", *groups, "permit_id").agg(F.expr("max(app_decision_date IS NULL) AS undecided"))
-    return per_permit.groupBy("level", *groups).agg(F.expr("count(*) AS permit_count"), F.expr("count_if(undecided) AS undecided_count"))
 
 
 def permit_map_tiles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -117,7 +145,12 @@ def permit_map_tiles(spark: SparkSession, data_dir: str, output_dir: str | None
         .selectExpr("permit_id", *COORDINATES)
         .where("latitude BETWEEN -85 AND 85 AND longitude >= -180 AND longitude < 180")
         .selectExpr("*", f"explode(array{ZOOM_LEVELS}) AS zoom")
-        .selectExpr("zoom", f"{sphere.tile_x('longitude', 'zoom')} AS tile_x", f"{sphere.tile_y('latitude', 'zoom')} AS tile_y", "permit_id")
+        .selectExpr(
+            "zoom",
+            f"{sphere.tile_x('longitude', 'zoom')} AS tile_x",
+            f"{sphere.tile_y('latitude', 'zoom')} AS tile_y",
+            "permit_id",
+        )
         .groupBy("zoom", "tile_x", "tile_y")
         .agg(F.expr("count(DISTINCT permit_id) AS permit_count"))
     )

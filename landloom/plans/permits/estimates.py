@@ -47,8 +47,15 @@ def approx_processing_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
         read_table(spark, data_dir, "permits")
         .where("app_decision_date >= received_date")
         .groupBy("organization_unit_name")
-        .agg(F.expr("count(*) AS row_count"), F.expr(f"percentile_approx({DECISION_DAYS}, array({shares}), {_RANK_ACCURACY}) AS days"))
-        .selectExpr("organization_unit_name", "row_count", f"explode(map_from_arrays(array{PERCENTILES}, days)) AS (percentile, estimated_days)")
+        .agg(
+            F.expr("count(*) AS row_count"),
+            F.expr(f"percentile_approx({DECISION_DAYS}, array({shares}), {_RANK_ACCURACY}) AS days"),
+        )
+        .selectExpr(
+            "organization_unit_name",
+            "row_count",
+            f"explode(map_from_arrays(array{PERCENTILES}, days)) AS (percentile, estimated_days)",
+        )
         .select("organization_unit_name", "percentile", "row_count", "estimated_days")
     )
 

@@ -35,7 +35,8 @@ def permit_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
             f"{text.guid_hex('road_section_guid')} AS guid_hex",
             "harvest.src_ord AS harvest_src_ord",
             "road.src_ord AS road_src_ord",
-            "CASE WHEN harvest.kind IS NOT NULL THEN 'harvest' WHEN road.kind IS NOT NULL THEN 'road' ELSE 'none' END AS shape_source",
+            "CASE WHEN harvest.kind IS NOT NULL THEN 'harvest' WHEN road.kind IS NOT NULL THEN 'road' ELSE 'none' END "
+            "AS shape_source",
             "chosen.kind AS shape_kind",
         )
     )

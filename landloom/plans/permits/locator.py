@@ -17,25 +17,34 @@ from landloom.operators.pattern_join import PatternIndex
 from landloom.plans.geocoding.gazetteer import summarize_places
 from landloom.plans.mapping.boundaries import index_boundaries
 from landloom.sources.stored import Batch, StoredTable
-from landloom.workspace import side_by_side
+from landloom.workspace import materialize, side_by_side
 
 LOCATION_COLUMNS = ["nr_region", "nr_district", "latitude", "longitude"]
 
 # The chosen shape's point, or else the mean position of the matched place name.
-COORDINATES = ["coalesce(chosen.latitude, average_lat) AS latitude", "coalesce(chosen.longitude, average_lon) AS longitude"]
+COORDINATES = [
+    "coalesce(chosen.latitude, average_lat) AS latitude",
+    "coalesce(chosen.longitude, average_lon) AS longitude",
+]
 
 
 def index_place_patterns(place_names: DataFrame) -> PatternIndex:
     """Each ``geographical_name`` as a pattern, with its ``average_lat`` and ``average_lon``."""
-    return PatternIndex(summarize_places(place_names).select("geographical_name", "average_lat", "average_lon"), "geographical_name")
+    return PatternIndex(
+        summarize_places(place_names).select("geographical_name", "average_lat", "average_lon"), "geographical_name"
+    )
 
 
 def keyed_shapes(harvest_shapes: DataFrame, road_shapes: DataFrame) -> DataFrame:
     """The shapes that a permit can refer to, by ``hva_skey`` or by lower-case ``guid``."""
     harvest = harvest_shapes.where("hva_skey IS NOT NULL").select("hva_skey", "src_ord", "geometry")
-    roads = road_shapes.where("road_section_guid IS NOT NULL").selectExpr("lower(road_section_guid) AS guid", "src_ord", "geometry")
+    roads = road_shapes.where("road_section_guid IS NOT NULL").selectExpr(
+        "lower(road_section_guid) AS guid", "src_ord", "geometry"
+    )
     both = features.with_shape(harvest.unionByName(roads, allowMissingColumns=True))
-    return both.selectExpr("hva_skey", "guid", "src_ord", "shape", "shape.kind", f"{shapes.is_usable('shape')} AS usable")
+    return both.selectExpr(
+        "hva_skey", "guid", "src_ord", "shape", "shape.kind", f"{shapes.is_usable('shape')} AS usable"
+    )
 
 
 def with_coordinates(shape_rows: DataFrame) -> DataFrame:
@@ -46,7 +55,9 @@ def with_coordinates(shape_rows: DataFrame) -> DataFrame:
 def with_districts(shape_rows: DataFrame, index: BoundaryIndex) -> DataFrame:
     """Swap ``shape`` for the array of the ``districts`` that contain all of it."""
     contained = index.containing(shape_rows)
-    districts = "collect_list(IF(boundary_ord IS NULL, NULL, struct(boundary_ord, nr_region, nr_district))) AS districts"
+    districts = (
+        "collect_list(IF(boundary_ord IS NULL, NULL, struct(boundary_ord, nr_region, nr_district))) AS districts"
+    )
     return contained.groupBy(*[column for column in shape_rows.columns if column != "shape"]).agg(F.expr(districts))
 
 
@@ -63,9 +74,19 @@ class ShapeLinks:
         A side without a match counts once, as null. The ``chosen`` shape is the harvest one if its
         text is readable, even as EMPTY, and otherwise the road.
         """
+        if self._known.is_broadcast:
+            return self._linked(permits)
+        # Both joins are done on the distinct keys alone, so that the wide permit rows move only once.
+        keys = ["hva_skey", "road_section_guid"]
+        per_keys = self._linked(materialize(permits.select(*keys).distinct()))
+        return Lookup.of(per_keys).join(permits, keys, null_safe=True)
+
+    def _linked(self, permits: DataFrame) -> DataFrame:
         harvest = self._known.narrowed("hva_skey", "facts AS harvest", where="hva_skey IS NOT NULL")
         roads = self._known.narrowed("guid", "facts AS road", where="guid IS NOT NULL")
-        linked = roads.join(harvest.join(permits, "hva_skey", "left"), {"guid": text.guid_hex("road_section_guid")}, "left")
+        linked = roads.join(
+            harvest.join(permits, "hva_skey", "left"), {"guid": text.guid_hex("road_section_guid")}, "left"
+        )
         return linked.selectExpr("*", "IF(harvest.kind IS NULL, road, harvest) AS chosen")
 
     def attach_with_district(self, permits: DataFrame) -> DataFrame:
@@ -76,7 +97,9 @@ class ShapeLinks:
 class PermitLocator:
     """The shapes, boundaries and gazetteer, prepared once for any number of permit batches."""
 
-    def __init__(self, harvest_shapes: DataFrame, road_shapes: DataFrame, boundaries: DataFrame, place_names: DataFrame):
+    def __init__(
+        self, harvest_shapes: DataFrame, road_shapes: DataFrame, boundaries: DataFrame, place_names: DataFrame
+    ):
         shape_rows, districts, self._places = side_by_side(
             place_names.sparkSession,
             lambda: with_coordinates(keyed_shapes(harvest_shapes, road_shapes)),

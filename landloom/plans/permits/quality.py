@@ -42,7 +42,11 @@ def source_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_permits(source: DataFrame, replica: DataFrame) -> DataFrame:
     """Show by source system and month of update where a replica of the permits has drifted."""
-    return reconcile(source, replica, {"source_system_acronym": "source_system_acronym", "update_month": "trunc(update_date, 'month')"})
+    return reconcile(
+        source,
+        replica,
+        {"source_system_acronym": "source_system_acronym", "update_month": "trunc(update_date, 'month')"},
+    )
 
 
 def shape_link_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +58,9 @@ def shape_link_check(spark: SparkSession, data_dir: str) -> DataFrame:
         ("road_shapes", "road", "lower(road_section_guid)"),
     ]
     keys = (
-        read_table(spark, data_dir, table).selectExpr(f"'{link}' AS link", f"{key} AS link_key", f"{table == 'permits'} AS of_permit")
+        read_table(spark, data_dir, table).selectExpr(
+            f"'{link}' AS link", f"{key} AS link_key", f"{table == 'permits'} AS of_permit"
+        )
         for table, link, key in holders
     )
     return (
@@ -65,7 +71,8 @@ def shape_link_check(spark: SparkSession, data_dir: str) -> DataFrame:
         .where("permit_rows = 0 OR shape_rows != 1")
         .selectExpr(
             "*",
-            "CASE WHEN shape_rows = 0 THEN 'no_shape' WHEN permit_rows = 0 THEN 'no_permit' ELSE 'multiplies' END AS problem",
+            "CASE WHEN shape_rows = 0 THEN 'no_shape' WHEN permit_rows = 0 THEN 'no_permit' ELSE 'multiplies' END "
+            "AS problem",
             "permit_rows * greatest(shape_rows - 1, 0) AS added_rows",
         )
     )

@@ -29,7 +29,11 @@ def permit_processing_times(spark: SparkSession, data_dir: str) -> DataFrame:
         .selectExpr("authorization_type", "year(app_decision_date) AS decision_year", f"{DECISION_DAYS} AS days")
         .groupBy("authorization_type", "decision_year", "days")
         .count()
-        .selectExpr("*", f"sum(count) OVER (PARTITION BY {group} ORDER BY days) AS so_far", f"sum(count) OVER (PARTITION BY {group}) AS in_all")
+        .selectExpr(
+            "*",
+            f"sum(count) OVER (PARTITION BY {group} ORDER BY days) AS so_far",
+            f"sum(count) OVER (PARTITION BY {group}) AS in_all",
+        )
         .groupBy("authorization_type", "decision_year")
         .agg(
             F.expr("sum(count) AS application_count"),
@@ -41,7 +45,9 @@ def permit_processing_times(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def permit_backlog_monthly(spark: SparkSession, data_dir: str, first_month: date = FIRST_MONTH, last_month: date = LAST_MONTH) -> DataFrame:
+def permit_backlog_monthly(
+    spark: SparkSession, data_dir: str, first_month: date = FIRST_MONTH, last_month: date = LAST_MONTH
+) -> DataFrame:
     """Track the number and mean age of undecided applications at each month's end, by business area.
 
     An application enters the backlog once and leaves it once; running sums of those moves give
@@ -52,13 +58,23 @@ def permit_backlog_monthly(spark: SparkSession, data_dir: str, first_month: date
         .where("received_date <= coalesce(app_decision_date, received_date)")
         .select("permit_id", "business_area", "received_date", "app_decision_date")
         .distinct()
-        .selectExpr("business_area", "unix_date(received_date) AS receipt", "stack(2, received_date, 1, app_decision_date, -1) AS (day, step)")
+        .selectExpr(
+            "business_area",
+            "unix_date(received_date) AS receipt",
+            "stack(2, received_date, 1, app_decision_date, -1) AS (day, step)",
+        )
         .where("day IS NOT NULL")
         .groupBy("business_area", F.expr("trunc(day, 'month') AS month_start"))
-        .agg(F.expr("count_if(step > 0) AS received"), F.expr("count_if(step < 0) AS decided"), F.expr("sum(step * receipt) AS receipts"))
+        .agg(
+            F.expr("count_if(step > 0) AS received"),
+            F.expr("count_if(step < 0) AS decided"),
+            F.expr("sum(step * receipt) AS receipts"),
+        )
     )
     calendar = f"explode(sequence(DATE'{first_month}', DATE'{last_month}', INTERVAL 1 MONTH)) AS month_start"
-    every_month = moves.select("business_area").distinct().selectExpr("*", calendar, "0L AS received", "0L AS decided", "0L AS receipts")
+    every_month = moves.select("business_area").distinct().selectExpr(
+        "*", calendar, "0L AS received", "0L AS decided", "0L AS receipts"
+    )
     so_far = "OVER (PARTITION BY business_area ORDER BY month_start)"
     return (
         moves.unionByName(every_month)
@@ -66,7 +82,9 @@ def permit_backlog_monthly(spark: SparkSession, data_dir: str, first_month: date
         .agg(*[F.expr(f"sum({column}) AS {column}") for column in ("received", "decided", "receipts")])
         .selectExpr("*", f"sum(received - decided) {so_far} AS backlog", f"sum(receipts) {so_far} AS waiting_receipts")
         .where(f"month_start BETWEEN DATE'{first_month}' AND DATE'{last_month}'")
-        .selectExpr("*", "try_divide(backlog * unix_date(last_day(month_start)) - waiting_receipts, backlog) AS mean_age_days")
+        .selectExpr(
+            "*", "try_divide(backlog * unix_date(last_day(month_start)) - waiting_receipts, backlog) AS mean_age_days"
+        )
         .drop("receipts", "waiting_receipts")
     )
 
@@ -101,10 +119,11 @@ def linked_permit_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     permits = read_table(spark, data_dir, "permits").where("permit_id IS NOT NULL")
     shared = "array(string(authorization_id), string(hva_skey), hex(road_section_guid))"
     holdings = permits.selectExpr("permit_id", f"posexplode({shared}) AS (kind, key)").where("key IS NOT NULL")
-    per_permit = permits.groupBy("permit_id").agg(F.expr("sort_array(collect_set(source_system_acronym)) AS systems"))
-    return with_component_totals(
-        with_component(per_permit, "permit_id", links_by_shared_key(holdings, "permit_id", ["kind", "key"])),
+    links = links_by_shared_key(holdings, "permit_id", ["kind", "key"])
+    cases = with_component_totals(
+        with_component(permits.select("permit_id", "source_system_acronym").distinct(), "permit_id", links),
         "min(permit_id) AS case_id",
-        "count(*) AS case_size",
-        "bigint(size(array_distinct(flatten(collect_set(systems))))) AS system_count",
-    ).select("permit_id", "case_id", "case_size", "system_count")
+        "count(DISTINCT permit_id) AS case_size",
+        "count(DISTINCT source_system_acronym) AS system_count",
+    )
+    return cases.select("permit_id", "case_id", "case_size", "system_count").distinct()

@@ -62,10 +62,18 @@ def audit_missing_runs(spark: SparkSession, data_dir: str, as_of: date = RUN_DAT
     """
     active = active_tables(read_table(spark, data_dir, "replication_control")).where("source_table_name IS NOT NULL")
     tables = Lookup.of(active.selectExpr("application_name", "source_table_name AS table_name").distinct())
-    logged = Lookup.of(tables.join(_table_days(spark, data_dir).where(f"day <= DATE'{as_of}'"), "application_name", "semi").drop("good"))
+    logged = Lookup.of(
+        tables.join(
+            _table_days(spark, data_dir).where(f"day <= DATE'{as_of}'"), "application_name", "semi"
+        ).drop("good")
+    )
     runs = logged.rows.groupBy("application_name").agg(F.expr("collect_set(day) AS run_days"))
     expected = tables.rows.join(runs, "application_name", "left").selectExpr(
         "*", f"explode(sequence(coalesce(array_min(run_days), DATE'{as_of}'), DATE'{as_of}')) AS missing_date"
     )
-    nights = expected.selectExpr(*_TABLE, "missing_date", "array_contains(run_days, missing_date) IS TRUE AS application_ran")
-    return logged.join(nights, {"application_name": "application_name", "table_name": "table_name", "day": "missing_date"}, "anti")
+    nights = expected.selectExpr(
+        *_TABLE, "missing_date", "array_contains(run_days, missing_date) IS TRUE AS application_ran"
+    )
+    return logged.join(
+        nights, {"application_name": "application_name", "table_name": "table_name", "day": "missing_date"}, "anti"
+    )

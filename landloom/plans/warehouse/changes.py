@@ -35,7 +35,11 @@ def incremental_upsert(spark: SparkSession, data_dir: str, output_dir: str | Non
     quarters = changes.groupBy(F.expr("trunc(date(extracted_at), 'quarter')")).count()
     for start, rows in sorted(quarters.collect()):
         bounds = (f"CAST(add_months(DATE'{start}', {months}) AS timestamp_ntz)" for months in (0, 3))
-        apply_changes(replica, changes.where("extracted_at >= {} AND extracted_at < {}".format(*bounds)), Batch(f"quarter {start}", rows))
+        apply_changes(
+            replica,
+            changes.where("extracted_at >= {} AND extracted_at < {}".format(*bounds)),
+            Batch(f"quarter {start}", rows),
+        )
     return replica.read().select(KEY, *[column for column in changes.columns if column != KEY])
 
 
@@ -51,7 +55,10 @@ def high_water_mark_extract(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(
             F.expr("count_if(taken) AS taken_rows"),
             F.expr("count_if(NOT taken) AS missed_rows"),
-            F.expr("bigint(CAST(mark - min(update_timestamp) FILTER (WHERE NOT taken) AS INTERVAL SECOND)) AS lookback_seconds"),
+            F.expr(
+                "bigint(CAST(mark - min(update_timestamp) FILTER (WHERE NOT taken) AS INTERVAL SECOND)) "
+                "AS lookback_seconds"
+            ),
         )
     )
 

@@ -12,7 +12,9 @@ from landloom.sources.catalogs import Source
 from landloom.sources.datasets import SCHEMAS, read_table
 from landloom.workspace import side_by_side
 
-_TRIAL_SCHEMA = "application_name string, position int, table_name string, column_count int, row_count bigint, error string"
+_TRIAL_SCHEMA = (
+    "application_name string, position int, table_name string, column_count int, row_count bigint, error string"
+)
 
 
 def _try_query(source: Source, sql: str | None) -> tuple[int | None, int | None, str | None]:
@@ -30,11 +32,15 @@ def custom_sql_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     source = open_source(spark, data_dir, list(SCHEMAS))
     custom = active_tables(read_table(spark, data_dir, CONTROL_TABLE)).where("customsql_ind = 'Y'")
     listed = custom.select("application_name", "position", "source_table_name", "customsql_query").collect()
-    trials = side_by_side(spark, *[partial(_try_query, source, row.customsql_query) for row in listed], at_once=TABLES_AT_ONCE)
+    trials = side_by_side(
+        spark, *[partial(_try_query, source, row.customsql_query) for row in listed], at_once=TABLES_AT_ONCE
+    )
     return spark.createDataFrame([row[:3] + trial for row, trial in zip(listed, trials)], _TRIAL_SCHEMA)
 
 
 def geometry_scan(spark: SparkSession, data_dir: str, manifest_name: str = "road_geometry.json") -> DataFrame:
     """Show the extract of a geometry manifest: the rows that have a shape, as WKT beside the listed columns."""
     copy, columns = geometry_copy(spark, read_manifest(spark, data_dir, manifest_name))
-    return open_source(spark, data_dir, ("harvest_shapes", "road_shapes")).read_geometry(copy.source_schema, copy.table_name, columns)
+    return open_source(spark, data_dir, ("harvest_shapes", "road_shapes")).read_geometry(
+        copy.source_schema, copy.table_name, columns
+    )

@@ -22,7 +22,9 @@ def _exported(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
 
 def _store_with_quarantine(good: DataFrame, bad: DataFrame, output_dir: str | None, name: str) -> list[DataFrame]:
     return side_by_side(
-        good.sparkSession, lambda: publish(good, output_dir, name), lambda: publish(bad, output_dir, f"{name}_quarantine")
+        good.sparkSession,
+        lambda: publish(good, output_dir, name),
+        lambda: publish(bad, output_dir, f"{name}_quarantine"),
     )
 
 
@@ -41,7 +43,13 @@ def layer_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None
     attributes = {"pid": json_files.as_integer(geojson.feature_property("PID"))}
     parsed = geojson.parse_layer(_exported(spark, data_dir, "parcels"), attributes, geojson.POLYGON_KINDS)
     return _load_files(parsed, output_dir, "parcel_layer").selectExpr(
-        "file_id", "position", "status", "pid", "shape.kind", f"{shapes.point_count('shape')} AS point_count", *shapes.box_columns("shape")
+        "file_id",
+        "position",
+        "status",
+        "pid",
+        "shape.kind",
+        f"{shapes.point_count('shape')} AS point_count",
+        *shapes.box_columns("shape"),
     )
 
 
@@ -49,11 +57,18 @@ def ingest_wkt(spark: SparkSession, data_dir: str, output_dir: str | None = None
     """Store the readable shapes of all three layers, quarantine the other rows, and report on every row."""
     read = materialize(
         features.with_shape(read_layers(spark, data_dir, "harvest_shapes", "road_shapes", "parcels")).selectExpr(
-            "source_table", "src_ord", f"{wkt.status('geometry', 'shape')} AS status", "shape", "IF(shape IS NULL, geometry, NULL) AS geometry"
+            "source_table",
+            "src_ord",
+            f"{wkt.status('geometry', 'shape')} AS status",
+            "shape",
+            "IF(shape IS NULL, geometry, NULL) AS geometry",
         )
     )
     stored, quarantined = _store_with_quarantine(
-        read.where("shape IS NOT NULL").drop("geometry"), read.where("shape IS NULL").drop("shape"), output_dir, "shapes"
+        read.where("shape IS NOT NULL").drop("geometry"),
+        read.where("shape IS NULL").drop("shape"),
+        output_dir,
+        "shapes",
     )
     return stored.unionByName(quarantined, allowMissingColumns=True).selectExpr(
         "source_table",

@@ -27,7 +27,15 @@ DASHBOARD_SCHEMA = "dashboard_copy"
 DASHBOARD_TABLE = "located_permits"
 
 DASHBOARD_SOURCES = ("permits", "harvest_shapes", "road_shapes", "boundaries", "place_names")
-PERMIT_SOURCES = ("permits", "authorizations", "tenure_changes", "parcels", "road_shapes", "harvest_shapes", "place_names")
+PERMIT_SOURCES = (
+    "permits",
+    "authorizations",
+    "tenure_changes",
+    "parcels",
+    "road_shapes",
+    "harvest_shapes",
+    "place_names",
+)
 
 _log = logging.getLogger(__name__)
 
@@ -48,7 +56,10 @@ def open_warehouse(spark: SparkSession, output_dir: str | None, source: TableSet
 def install_bookkeeping(spark: SparkSession, data_dir: str, warehouse: Warehouse) -> None:
     """Give the warehouse the data folder's control table, and its audit log unless it keeps one already."""
     names = [CONTROL_TABLE] if warehouse.table(CONTROL_SCHEMA, AUDIT_TABLE).exists() else [CONTROL_TABLE, AUDIT_TABLE]
-    side_by_side(spark, *[partial(warehouse.table(CONTROL_SCHEMA, name).replace, read_table(spark, data_dir, name)) for name in names])
+    side_by_side(
+        spark,
+        *[partial(warehouse.table(CONTROL_SCHEMA, name).replace, read_table(spark, data_dir, name)) for name in names],
+    )
 
 
 def read_manifest(spark: SparkSession, data_dir: str, name: str) -> str:
@@ -70,16 +81,24 @@ def replicate_geometry(spark: SparkSession, data_dir: str, output_dir: str | Non
     attributes = harvest.drop("geometry").columns
     warehouse = Warehouse(spark, output_dir or new_folder(spark, "warehouse"))
     manifest = read_manifest(spark, data_dir, "harvest_geometry.json")
-    copy = refresh_geometry(spark, manifest, TableSet(spark, SOURCE_SCHEMA, {"harvest_shapes": harvest}), warehouse).copy
+    copy = refresh_geometry(
+        spark, manifest, TableSet(spark, SOURCE_SCHEMA, {"harvest_shapes": harvest}), warehouse
+    ).copy
     target = warehouse.table(copy.target_schema, copy.table_name)
     if not target.exists():
         target.create(features.with_shape(harvest).selectExpr("shape AS geometry", *attributes).schema)
     return target.read().selectExpr(
-        *attributes, "geometry.kind", "geometry.srid", f"{shapes.point_count('geometry')} AS point_count", *shapes.box_columns("geometry")
+        *attributes,
+        "geometry.kind",
+        "geometry.srid",
+        f"{shapes.point_count('geometry')} AS point_count",
+        *shapes.box_columns("geometry"),
     )
 
 
-def replicate_audited(spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = RUN_DATE) -> DataFrame:
+def replicate_audited(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = RUN_DATE
+) -> DataFrame:
     """Refresh the permit application's tables, with their custom SQL, and return the whole audit log.
 
     This run's successes also show the ``target_rows`` that they loaded.
@@ -91,8 +110,12 @@ def replicate_audited(spark: SparkSession, data_dir: str, output_dir: str | None
 
     log = warehouse.table(CONTROL_SCHEMA, AUDIT_TABLE).read()
     succeeded_now = f"application_name = 'permit' AND batch_run_date = DATE'{run_date}' AND status = '{Status.SUCCESS}'"
-    loads = ", ".join(f"({literal(done.copy.table_name)}, {done.rows}L)" for done in outcomes if done.status is Status.SUCCESS)
-    own_loads = f"filter(CAST(array({loads}) AS array<struct<name: string, rows: bigint>>), _load -> _load.name = table_name)"
+    loads = ", ".join(
+        f"({literal(done.copy.table_name)}, {done.rows}L)" for done in outcomes if done.status is Status.SUCCESS
+    )
+    own_loads = (
+        f"filter(CAST(array({loads}) AS array<struct<name: string, rows: bigint>>), _load -> _load.name = table_name)"
+    )
     counted = (
         log.where(succeeded_now)
         .selectExpr("*", "row_number() OVER (PARTITION BY table_name ORDER BY status) AS turn")
@@ -125,7 +148,9 @@ def refresh_dashboard(
     return outcomes
 
 
-def nightly_dashboard_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = RUN_DATE) -> DataFrame:
+def nightly_dashboard_refresh(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = RUN_DATE
+) -> DataFrame:
     """Run the night's work end to end, and sum up the published table by system, region and district."""
     source = open_source(spark, data_dir, DASHBOARD_SOURCES)
     warehouse = open_warehouse(spark, output_dir, source, DASHBOARD_SCHEMA)

@@ -55,7 +55,9 @@ def parse_layer(files: DataFrame, attributes: dict[str, str], kinds: tuple[str,
     :func:`feature_property`) and its ``shape``, which is null unless it is one of ``kinds``. A body
     that isn't a complete collection gives one row of status 'bad_file', with its ``broken_text``.
     """
-    listed = let("IF(_layer.type = 'FeatureCollection', _layer.features, NULL)", _layer=document("body", COLLECTION_SCHEMA))
+    listed = let(
+        "IF(_layer.type = 'FeatureCollection', _layer.features, NULL)", _layer=document("body", COLLECTION_SCHEMA)
+    )
     return compute(numbered_items(files, listed), shape=_shape("item.geometry", kinds)).selectExpr(
         "file_id",
         "position",
@@ -66,7 +68,9 @@ def parse_layer(files: DataFrame, attributes: dict[str, str], kinds: tuple[str,
     )
 
 
-def write_point_layers(points: DataFrame, layer: str, export: StoredTable, features_per_file: int = FEATURES_PER_FILE) -> None:
+def write_point_layers(
+    points: DataFrame, layer: str, export: StoredTable, features_per_file: int = FEATURES_PER_FILE
+) -> None:
     """Replace a text table with FeatureCollections of points, in one folder per value of ``layer``.
 
     ``points`` has ``longitude`` and ``latitude``; its other columns become properties. A large
@@ -80,15 +84,17 @@ def write_point_layers(points: DataFrame, layer: str, export: StoredTable, featu
         points.selectExpr(f"coalesce('in-' || {layer}, 'outside') AS layer", f"{feature} AS feature"), count="count(*)"
     )
     files = max(1, math.ceil(seen["count"] / features_per_file))
-    collections = features.groupBy("layer", F.expr(f"pmod(xxhash64(feature), {files})")).agg(
-        F.expr("""concat('{"type":"FeatureCollection","features":[', array_join(collect_list(feature), ','), ']}') AS value""")
-    )
+    collection = """'{"type":"FeatureCollection","features":[' || array_join(collect_list(feature), ',') || ']}'"""
+    file_number = F.expr(f"pmod(xxhash64(feature), {files})")
+    collections = features.groupBy("layer", file_number).agg(F.expr(f"{collection} AS value"))
     export.replace(collections.select("value", "layer"), partition_by=("layer",), maxRecordsPerFile="1")
 
 
 def read_point_layers(export: StoredTable, properties_schema: str) -> DataFrame:
     """Read back every exported point: its properties, ``longitude`` and ``latitude``."""
-    schema = f"features array<struct<properties: struct<{properties_schema}>, geometry: struct<coordinates: array<double>>>>"
+    schema = (
+        f"features array<struct<properties: struct<{properties_schema}>, geometry: struct<coordinates: array<double>>>>"
+    )
     return (
         export.read()
         .selectExpr(f"inline(from_json(value, '{schema}', map('mode', 'FAILFAST')).features)")

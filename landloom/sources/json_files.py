@@ -14,7 +14,9 @@ def document(body: str, schema: str) -> str:
     is read inside an envelope whose last field proves that the body ended where it should.
     """
     envelope = f"""concat('{{"values": [', {body}, '], "length": ', length({body}), '}}')"""
-    options = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'broken')"
+    options = (
+        "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'broken')"
+    )
     return let(
         f"""CASE WHEN _sealed.broken IS NULL AND _sealed.length = length({body}) AND size(_sealed.values) = 1
             THEN _sealed.values[0] END""",
@@ -49,7 +51,9 @@ def numbered_items(files: DataFrame, items: str) -> DataFrame:
     return (
         compute(files, _items=items)
         .where("_items IS NULL OR size(_items) > 0")
-        .selectExpr("file_id", "IF(_items IS NULL, body, NULL) AS broken_text", "posexplode_outer(_items) AS (_at, item)")
+        .selectExpr(
+            "file_id", "IF(_items IS NULL, body, NULL) AS broken_text", "posexplode_outer(_items) AS (_at, item)"
+        )
         .selectExpr("file_id", "coalesce(_at + 1, 0) AS position", "item", "broken_text")
     )
 
@@ -65,7 +69,9 @@ def parse_records(files: DataFrame) -> DataFrame:
     typed = numbered_items(files, objects).selectExpr(
         "*", *[f"{read(f'item.{name}')} AS {name.lower()}" for name, read in RECORD_FIELDS.items()]
     )
-    lost = " OR ".join(f"({name.lower()} IS NULL AND schema_of_variant(item.{name}) != 'VOID')" for name in RECORD_FIELDS)
+    lost = " OR ".join(
+        f"({name.lower()} IS NULL AND schema_of_variant(item.{name}) != 'VOID')" for name in RECORD_FIELDS
+    )
     return typed.selectExpr(
         "file_id",
         "position",

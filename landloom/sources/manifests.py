@@ -19,13 +19,18 @@ def parse_manifests(manifests: DataFrame) -> DataFrame:
     """
     tables = """transform(manifest.sor_object, _entry -> named_struct('kind', 'table',
         'source_table', upper(_entry.obj), 'target_table', _entry.obj, 'column_name', _entry.cdc_column))"""
-    columns = f"""transform(split({as_text("manifest.source_columns")}, ','), _column -> named_struct('kind', 'geometry',
+    listed = as_text("manifest.source_columns")
+    columns = f"""transform(split({listed}, ','), _column -> named_struct('kind', 'geometry',
         'source_table', manifest.init.source_table, 'target_table', lower(manifest.init.source_table),
         'column_name', lower(trim(_column))))"""
     return (
         compute(manifests, manifest=document("body", MANIFEST_SCHEMA), entries=f"coalesce({tables}, {columns})")
         .where("entries IS NULL OR size(entries) > 0")
-        .selectExpr("manifest_name", "IF(entries IS NULL, NULL, manifest.init) AS init", "posexplode_outer(entries) AS (_at, entry)")
+        .selectExpr(
+            "manifest_name",
+            "IF(entries IS NULL, NULL, manifest.init) AS init",
+            "posexplode_outer(entries) AS (_at, entry)",
+        )
         .selectExpr(
             "manifest_name",
             "coalesce(_at + 1, 0) AS position",

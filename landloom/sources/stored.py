@@ -134,7 +134,9 @@ class StoredTable:
 
     def delete(self, **equal_to: Any) -> None:
         """Remove the rows in which all the given columns have the given values."""
-        doomed = F.struct(*equal_to).eqNullSafe(F.struct(*[F.lit(value).alias(name) for name, value in equal_to.items()]))
+        doomed = F.struct(*equal_to).eqNullSafe(
+            F.struct(*[F.lit(value).alias(name) for name, value in equal_to.items()])
+        )
         self.revise(lambda rows: rows.where(doomed), lambda rows: rows.where(~doomed))
 
     def _scan(self, schema: StructType, paths: list[str]) -> DataFrame:
@@ -145,7 +147,9 @@ class StoredTable:
         files = self.spark.read.schema(schema).format(self._format).load([f"{self.path}/{path}" for path in paths])
         return files if files.columns == schema.names else files.select(*map(quoted, schema.names))
 
-    def _write(self, rows: DataFrame, partition_by: tuple[str, ...] = (), options: dict | None = None) -> tuple[list[str], int]:
+    def _write(
+        self, rows: DataFrame, partition_by: tuple[str, ...] = (), options: dict | None = None
+    ) -> tuple[list[str], int]:
         folder = f"data-{uuid.uuid4().hex}"
         written = Observation()
         writer = rows.observe(written, F.expr("count(*) AS rows")).write.format(self._format).options(**(options or {}))
@@ -176,7 +180,9 @@ def _commit_name(version: int) -> str:
 
 
 def _as_defined(rows: DataFrame, schema: StructType) -> DataFrame:
-    return rows.selectExpr(*[f"CAST({quoted(c.name)} AS {c.dataType.simpleString()}) AS {quoted(c.name)}" for c in schema])
+    return rows.selectExpr(
+        *[f"CAST({quoted(c.name)} AS {c.dataType.simpleString()}) AS {quoted(c.name)}" for c in schema]
+    )
 
 
 def output_table(spark: SparkSession, output_dir: str | None, name: str, file_format: str = "parquet") -> StoredTable:

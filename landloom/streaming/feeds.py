@@ -37,7 +37,9 @@ class Feed:
     checkpoint: str
     every: str | None = None
 
-    def start(self, stream: DataFrame, store: Callable[[DataFrame, Batch], None], output_mode: str = "append") -> StreamingQuery:
+    def start(
+        self, stream: DataFrame, store: Callable[[DataFrame, Batch], None], output_mode: str = "append"
+    ) -> StreamingQuery:
         """Call ``store`` with each batch of rows.
 
         After a failure Spark repeats the last batch under the same number. Stored tables commit that

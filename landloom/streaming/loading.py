@@ -15,18 +15,30 @@ from landloom.workspace import materialize, side_by_side
 
 
 def _totals(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("status", "nr_district").agg(F.expr("sum(row_count) AS row_count"), F.expr("sum(point_count) AS point_count"))
+    return counts.groupBy("status", "nr_district").agg(
+        F.expr("sum(row_count) AS row_count"), F.expr("sum(point_count) AS point_count")
+    )
 
 
 def _counts_by_district(roads: DataFrame, districts: BoundaryIndex) -> DataFrame:
     placed = districts.holding(features.with_point(roads)).selectExpr(
-        "src_ord", "boundary_ord", "status", "nr_district", "1L AS row_count", f"coalesce({shapes.point_count('shape')}, 0L) AS point_count"
+        "src_ord",
+        "boundary_ord",
+        "status",
+        "nr_district",
+        "1L AS row_count",
+        f"coalesce({shapes.point_count('shape')}, 0L) AS point_count",
     )
     return first_per_key(placed, ["src_ord"], ["boundary_ord"]).drop("src_ord", "boundary_ord")
 
 
 def load_arriving_roads(
-    roads: DataFrame, districts: BoundaryIndex, loaded: StoredTable, quarantine: StoredTable, counts: StoredTable, feed: Feed
+    roads: DataFrame,
+    districts: BoundaryIndex,
+    loaded: StoredTable,
+    quarantine: StoredTable,
+    counts: StoredTable,
+    feed: Feed,
 ) -> StreamingQuery:
     """Append readable road shapes, quarantine the other rows and keep running ``counts``.
 
@@ -46,7 +58,9 @@ def load_arriving_roads(
     return feed.start(features.with_shape(roads).selectExpr("*", f"{wkt.status('geometry', 'shape')} AS status"), store)
 
 
-def load_arriving_record_files(files: DataFrame, records: StoredTable, quarantine: StoredTable, feed: Feed) -> StreamingQuery:
+def load_arriving_record_files(
+    files: DataFrame, records: StoredTable, quarantine: StoredTable, feed: Feed
+) -> StreamingQuery:
     """Append the typed records of each arriving JSON file, and quarantine broken files with their text."""
 
     def store(rows: DataFrame, batch: Batch) -> None:

@@ -12,7 +12,9 @@ from landloom.streaming.feeds import Feed
 from landloom.workspace import materialize
 
 
-def locate_arriving_permits(permits: DataFrame, locator: PermitLocator, located: StoredTable, feed: Feed) -> StreamingQuery:
+def locate_arriving_permits(
+    permits: DataFrame, locator: PermitLocator, located: StoredTable, feed: Feed
+) -> StreamingQuery:
     """Append each arriving permit's located rows. The locator's geometry was done once, beforehand."""
     return feed.start(permits, lambda rows, batch: located.append(locator.locate(rows), batch))
 
@@ -21,11 +23,15 @@ def _strongest(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     """The cascade's result for two sets of records, from its results for each of them."""
     matches = stored.unionByName(arrived)
     exact = matches.where("stage = 'exact'")
-    fuzzy = first_per_key(matches.where("stage = 'fuzzy'"), ["authorization_id"], ["jaro_winkler", "record_ord", "place_name"])
+    fuzzy = first_per_key(
+        matches.where("stage = 'fuzzy'"), ["authorization_id"], ["jaro_winkler", "record_ord", "place_name"]
+    )
     return exact.unionByName(without_authorizations(fuzzy.unionByName(matches.where("stage = 'parcel'")), exact))
 
 
-def geocode_arriving_records(records: DataFrame, geocoder: Geocoder, matches: StoredTable, feed: Feed) -> StreamingQuery:
+def geocode_arriving_records(
+    records: DataFrame, geocoder: Geocoder, matches: StoredTable, feed: Feed
+) -> StreamingQuery:
     """Keep ``matches`` equal to the geocoder's stacked result for all records so far.
 
     A later exact match withdraws its authorization's fuzzy and parcel rows, and a closer fuzzy match
@@ -34,6 +40,8 @@ def geocode_arriving_records(records: DataFrame, geocoder: Geocoder, matches: St
 
     def store(rows: DataFrame, batch: Batch) -> None:
         if not matches.has(batch):
-            merge_by_key(matches, materialize(geocoder.geocode(rows).stacked()), ["authorization_id"], _strongest, batch)
+            merge_by_key(
+                matches, materialize(geocoder.geocode(rows).stacked()), ["authorization_id"], _strongest, batch
+            )
 
     return feed.start(records, store)

@@ -29,7 +29,9 @@ def follow_audit_log(log: DataFrame, statuses: StoredTable, feed: Feed) -> Strea
     night = ["application_name", "batch_run_date"]
     outcomes = (
         log.where(f"process = '{PROCESS}'")
-        .selectExpr(*night, "table_name", "explode(IF(status = 'success', array('ran', 'succeeded'), array('ran'))) AS signal")
+        .selectExpr(
+            *night, "table_name", "explode(IF(status = 'success', array('ran', 'succeeded'), array('ran'))) AS signal"
+        )
         .dropDuplicates()
         .groupBy(*night)
         .agg(F.expr("count_if(signal = 'ran') AS table_count"), F.expr("count_if(signal = 'succeeded') AS succeeded"))
@@ -67,7 +69,11 @@ def count_changes_by_day(
     def store(rows: DataFrame, batch: Batch) -> None:
         rows, seen = materialize_with(rows, count="count(*)")
         if seen["count"]:
-            side_by_side(rows.sparkSession, lambda: tallies.append(tally(rows), batch), lambda: late_rows.append(rows.where("late"), batch))
+            side_by_side(
+                rows.sparkSession,
+                lambda: tallies.append(tally(rows), batch),
+                lambda: late_rows.append(rows.where("late"), batch),
+            )
 
     tallies.create(tally(once_each).schema)
     late_rows.create(changes.schema)

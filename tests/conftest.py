@@ -11,12 +11,18 @@ from landloom.sources.datasets import SCHEMAS
 from tests.support.jts import Jts
 from tests.support.tables import Tables
 
+TEST_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": "-Xmn1g -XX:+UseParallelGC",
+    # Nested formulas use up the analyzer's 100 passes; a lower limit here keeps them well clear of it.
+    "spark.sql.analyzer.maxIterations": "70",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    # Nested formulas use up the analyzer's 100 passes; a lower limit here keeps them well clear of it.
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g", "spark.sql.analyzer.maxIterations": "70"}
-    session = build_session("local[*]", settings)
+    session = build_session("local[*]", TEST_SETTINGS)
     session.sparkContext.setLogLevel("OFF")
     session._jvm.System.setProperty("derby.stream.error.file", str(tmp_path_factory.mktemp("derby") / "derby.log"))
     return session

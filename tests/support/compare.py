@@ -30,7 +30,9 @@ def assert_rows(actual, expected, tolerance=1e-6):
         else:
             unexpected.append(row)
     missing = [row for rows in waiting.values() for row in rows]
-    assert not unexpected and not missing, f"{len(unexpected)} unexpected: {unexpected[:3]}\n{len(missing)} missing: {missing[:3]}"
+    assert not unexpected and not missing, (
+        f"{len(unexpected)} unexpected: {unexpected[:3]}\n{len(missing)} missing: {missing[:3]}"
+    )
 
 
 def assert_matches_sql(result, duck, sql):

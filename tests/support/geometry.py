@@ -39,7 +39,11 @@ def parse(text):
         xs, ys = zip(*(point for path in paths for point in path))
     except (ValueError, AttributeError, TypeError, IndexError):
         return None
-    fits = {"POINT": lambda path: len(path) == 1, "LINESTRING": lambda path: len(path) > 1, "POLYGON": lambda path: len(path) > 3 and path[0] == path[-1]}
+    fits = {
+        "POINT": lambda path: len(path) == 1,
+        "LINESTRING": lambda path: len(path) > 1,
+        "POLYGON": lambda path: len(path) > 3 and path[0] == path[-1],
+    }
     if all(map(fits[kind.removeprefix("MULTI")], paths)) and all(map(math.isfinite, xs + ys)):
         return Shape(kind, members, paths, list(zip(xs, ys)), (min(xs), min(ys), max(xs), max(ys)))
     return None
@@ -80,7 +84,9 @@ def nearby_pairs(first, second, margin=0.0):
     boxes = np.array([parse(row[-1]).box for row in second]).reshape(-1, 4)
     for row in first:
         box = np.array(parse(row[-1]).box)
-        for other in np.flatnonzero(((boxes[:, :2] <= box[2:] + margin) & (box[:2] - margin <= boxes[:, 2:])).all(axis=1)):
+        for other in np.flatnonzero(
+            ((boxes[:, :2] <= box[2:] + margin) & (box[:2] - margin <= boxes[:, 2:])).all(axis=1)
+        ):
             yield row, second[other]
 
 
@@ -101,7 +107,9 @@ def _ring_masses(shape):
         for number, ring in enumerate(member):
             triangles = [(a[0] * b[1] - b[0] * a[1], a, b) for a, b in pairwise(_exact(ring))]
             if doubled := sum(cross for cross, _, _ in triangles):
-                centre = [sum(cross * (a[axis] + b[axis]) for cross, a, b in triangles) / (3 * doubled) for axis in (0, 1)]
+                centre = [
+                    sum(cross * (a[axis] + b[axis]) for cross, a, b in triangles) / (3 * doubled) for axis in (0, 1)
+                ]
                 yield abs(doubled) / (-2 if number else 2), centre
 
 
@@ -114,12 +122,16 @@ def centroid(text):
     shape = parse(text)
     rings = list(_ring_masses(shape)) if is_polygon(text) else []
     segments = [(math.dist(a, b), ((a[0] + b[0]) / 2, (a[1] + b[1]) / 2)) for a, b in edges(shape.paths)]
-    masses = next(masses for masses in (rings, segments, [(1, point) for point in shape.points]) if sum(w for w, _ in masses))
+    masses = next(
+        masses for masses in (rings, segments, [(1, point) for point in shape.points]) if sum(w for w, _ in masses)
+    )
     return tuple(float(sum(w * at[axis] for w, at in masses) / sum(w for w, _ in masses)) for axis in (0, 1))
 
 
 def crossings(paths, y):
-    return sorted(a[0] + (y - a[1]) / (b[1] - a[1]) * (b[0] - a[0]) for a, b in edges(paths) if (a[1] > y) != (b[1] > y))
+    return sorted(
+        a[0] + (y - a[1]) / (b[1] - a[1]) * (b[0] - a[0]) for a, b in edges(paths) if (a[1] > y) != (b[1] > y)
+    )
 
 
 def covers(text, point):
@@ -133,7 +145,10 @@ def distance_to_edge(point, a, b):
 
 
 def distance_to_outline(point, text):
-    return min(distance_to_edge(point, a, b) for a, b in edges(path * 2 if len(path) == 1 else path for path in parse(text).paths))
+    return min(
+        distance_to_edge(point, a, b)
+        for a, b in edges(path * 2 if len(path) == 1 else path for path in parse(text).paths)
+    )
 
 
 def surface_point(text):
@@ -162,7 +177,10 @@ def method_and_point(text):
         held = covers(text, centre) and distance_to_outline(centre, text) > 1e-9
     else:
         ends = Counter(path[end] for path in parse(text).paths for end in (0, -1))
-        held = distance_to_outline(centre, text) <= TIE and all(math.dist(end, centre) > TIE for end, uses in ends.items() if uses % 2)
+        held = (
+            distance_to_outline(centre, text) <= TIE
+            and all(math.dist(end, centre) > TIE for end, uses in ends.items() if uses % 2)
+        )
     return ("centroid", centre) if held else ("surface", surface_point(text))
 
 
@@ -224,4 +242,6 @@ def dbscan(spots, radius, min_neighbours):
     clusters = components(cores, [(key, other) for key in cores for other in near[key] if other in cores])
     names = {key: min(cluster) for key, cluster in clusters.items()}
     reached = {key: min((names[other] for other in near[key] if other in cores), default=None) for key in spots}
-    return [(key, "core" if key in cores else "noise" if name is None else "border", name) for key, name in reached.items()]
+    return [
+        (key, "core" if key in cores else "noise" if name is None else "border", name) for key, name in reached.items()
+    ]

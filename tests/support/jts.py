@@ -37,7 +37,11 @@ class Jts:
         rings = self._relate(self.read(outer), self.read(_linework(inner)))
         if not rings.isCovers():
             return False
-        ground = [geometry.covers(outer, point) for point in self._one_point_per_face(outer, inner) if geometry.covers(inner, point)]
+        ground = [
+            geometry.covers(outer, point)
+            for point in self._one_point_per_face(outer, inner)
+            if geometry.covers(inner, point)
+        ]
         return all(ground) and (any(ground) or rings.isContains())
 
     def _one_point_per_face(self, *texts):
@@ -53,9 +57,15 @@ class Jts:
 
     def intersects(self, a, b):
         def encloses(polygon, other):
-            return geometry.is_polygon(polygon) and any(geometry.covers(polygon, path[0]) for path in geometry.parse(other).paths)
-
-        return geometry.boxes_meet(a, b) and (self.read(_linework(a)).distance(self.read(_linework(b))) == 0 or encloses(a, b) or encloses(b, a))
+            return (
+                geometry.is_polygon(polygon)
+                and any(geometry.covers(polygon, path[0]) for path in geometry.parse(other).paths)
+            )
+
+        return (
+            geometry.boxes_meet(a, b)
+            and (self.read(_linework(a)).distance(self.read(_linework(b))) == 0 or encloses(a, b) or encloses(b, a))
+        )
 
     def is_valid_polygon(self, text):
         return geometry.is_polygon(text) and self.read(text).isValid()

@@ -44,5 +44,8 @@ def shape(random, size=6, scale=1, origin=(0, 0)):
     kind = random.choice(["POLYGON", "POLYGON", "POLYGON", "LINESTRING", "LINESTRING", "POINT"])
     if kind == "POLYGON":
         return polygon(random, size, scale, origin)
-    members = [_path(_corners(random, size, 1 if kind == "POINT" else random.randint(2, 3)), scale, origin) for _ in range(random.randint(1, 2))]
+    members = [
+        _path(_corners(random, size, 1 if kind == "POINT" else random.randint(2, 3)), scale, origin)
+        for _ in range(random.randint(1, 2))
+    ]
     return f"{kind} {members[0]}" if len(members) == 1 else f"MULTI{kind} ({', '.join(members)})"

@@ -11,7 +11,9 @@ import numpy as np
 from tests.support import geometry
 from tests.support.compare import grouped
 
-Match = namedtuple("Match", "stage record_ord authorization_id project_location place_name latitude longitude distance pid shape")
+Match = namedtuple(
+    "Match", "stage record_ord authorization_id project_location place_name latitude longitude distance pid shape"
+)
 Located = namedtuple("Located", "permit harvest road district name by_shape nr_region nr_district latitude longitude")
 
 PARCEL_SENTENCE = re.compile(r"Private Land - Parcel ID:\s*([^\r\n]*?)\s*- Legal Description:", re.ASCII)
@@ -43,7 +45,9 @@ def close_names(texts, names, limit):
     for text in texts:
         shared = sum(np.minimum(counts.get(character, 0), uses) for character, uses in Counter(text.lower()).items())
         possible = np.flatnonzero(shared >= float(1 - 3 * limit) * np.maximum(sizes, len(text.lower())) - 1e-6)
-        found[text] = [(distance, names[at]) for at in possible if (distance := jaro(text.lower(), names[at].lower())) <= limit]
+        found[text] = [
+            (distance, names[at]) for at in possible if (distance := jaro(text.lower(), names[at].lower())) <= limit
+        ]
     return found
 
 
@@ -65,7 +69,11 @@ def ranked_candidates(tables):
     """Per leftover authorization, its (distance, record, place) candidates, best first."""
     places, _, leftovers = _exact_and_leftovers(tables)
     close = close_names({record.project_location for record in leftovers} - {None}, places, Fraction(1, 20))
-    candidates = [(distance, record, places[name]) for record in leftovers for distance, name in close.get(record.project_location, [])]
+    candidates = [
+        (distance, record, places[name])
+        for record in leftovers
+        for distance, name in close.get(record.project_location, [])
+    ]
     candidates.sort(key=lambda candidate: (candidate[0], candidate[1].record_ord, candidate[2].geographical_name))
     return list(grouped(candidates, lambda candidate: candidate[1].authorization_id).values())
 
@@ -80,14 +88,21 @@ def cascade(tables):
         sentence = PARCEL_SENTENCE.search(record.project_location or "")
         if sentence and len(number := sentence[1].replace("-", "")) == 9:
             pid = int(number) if number.isascii() and number.isdigit() else None
-            matches.append(Match("parcel", *record[:3], None, None, None, None, pid, parcels[pid].shape if pid in parcels else None))
+            matches.append(
+                Match(
+                    "parcel", *record[:3], None, None, None, None, pid, parcels[pid].shape if pid in parcels else None
+                )
+            )
     return matches
 
 
 def as_regex(name):
     """A place name read as a pattern."""
     wildcards = {"%": ".*", "_": "."}
-    return re.compile(re.sub(r"\\?.", lambda symbol: wildcards.get(symbol[0]) or re.escape(symbol[0][-1]), name.lower(), flags=re.S), re.S)
+    return re.compile(
+        re.sub(r"\\?.", lambda symbol: wildcards.get(symbol[0]) or re.escape(symbol[0][-1]), name.lower(), flags=re.S),
+        re.S,
+    )
 
 
 def mean(values):
@@ -102,20 +117,34 @@ def layer(tables, name):
 def name_matcher(tables):
     """A function from a location to the (name, mean latitude, mean longitude) of the names that it matches."""
     namesakes = grouped(tables.place_names, lambda place: place.geographical_name)
-    means = [(name, mean(p.latitude for p in places), mean(p.longitude for p in places)) for name, places in namesakes.items() if name is not None]
+    means = [
+        (name, mean(p.latitude for p in places), mean(p.longitude for p in places))
+        for name, places in namesakes.items()
+        if name is not None
+    ]
     plain = grouped(means, lambda place: None if re.search(r"[%_\\]", place[0]) else place[0].lower())
     wild = [(as_regex(place[0]), place) for place in plain[None]]
-    return cache(lambda text: [] if text is None else plain[text.lower()] + [place for regex, place in wild if regex.fullmatch(text.lower())])
+    return cache(
+        lambda text: []
+        if text is None
+        else plain[text.lower()] + [place for regex, place in wild if regex.fullmatch(text.lower())]
+    )
 
 
 def shape_pairs(tables):
     """Each permit with its (harvest, road, chosen text) combinations."""
     harvest = grouped((row for row in tables.harvest_shapes if row.hva_skey is not None), lambda row: row.hva_skey)
-    roads = grouped((row for row in tables.road_shapes if row.road_section_guid is not None), lambda row: row.road_section_guid.lower())
+    roads = grouped(
+        (row for row in tables.road_shapes if row.road_section_guid is not None),
+        lambda row: row.road_section_guid.lower(),
+    )
     for permit in tables.permits:
         guid = None if permit.road_section_guid is None else permit.road_section_guid.hex()
         pairs = [(one, other) for one in harvest[permit.hva_skey] or [None] for other in roads[guid] or [None]]
-        yield permit, [(*pair, next((row.geometry for row in pair if row and geometry.parse(row.geometry)), None)) for pair in pairs]
+        yield permit, [
+            (*pair, next((row.geometry for row in pair if row and geometry.parse(row.geometry)), None))
+            for pair in pairs
+        ]
 
 
 @cache
@@ -129,9 +158,21 @@ def located_permits(tables, jts):
         for district in districts_of(text) or [None]:
             labels = (district.region_name, district.district_name) if district else (permit.ats_region_name, None)
             for name, *position in names_of(permit.location) or [(None, None, None)]:
-                yield Located(permit, harvest, road, district, name, bool(point), *labels, *(geometry.to_degrees(point) if point else position))
-
-    return [[row for combination in combinations for row in rows(permit, *combination)] for permit, combinations in shape_pairs(tables)]
+                yield Located(
+                    permit,
+                    harvest,
+                    road,
+                    district,
+                    name,
+                    bool(point),
+                    *labels,
+                    *(geometry.to_degrees(point) if point else position),
+                )
+
+    return [
+        [row for combination in combinations for row in rows(permit, *combination)]
+        for permit, combinations in shape_pairs(tables)
+    ]
 
 
 def located_rows(tables, jts):

@@ -62,14 +62,24 @@ def test_anything_else_is_unreadable(spark):
         "POLYGON (0 0, 1 0, 1 1, 0 0)",
         "GEOMETRYCOLLECTION EMPTY",
     ]
-    assert values(shaped(spark, [None, *texts]), wkt.status("geometry", "shape")) == ["missing"] + ["unreadable"] * len(texts)
+    assert (
+        values(shaped(spark, [None, *texts]), wkt.status("geometry", "shape"))
+        == ["missing"] + ["unreadable"] * len(texts)
+    )
 
 
 def test_a_shape_with_very_many_corners(spark):
     turns = [math.tau * (step % 20_000) / 20_000 for step in range(20_001)]
-    circle = "POLYGON ((" + ", ".join(f"{1e6 + 5000 * math.cos(turn)} {5e5 + 5000 * math.sin(turn)}" for turn in turns) + "))"
+    circle = (
+        "POLYGON (("
+        + ", ".join(f"{1e6 + 5000 * math.cos(turn)} {5e5 + 5000 * math.sin(turn)}" for turn in turns)
+        + "))"
+    )
     judged = features.with_broken_rule(features.with_point(shaped(spark, [circle])))
-    assert values(judged, shapes.point_count("shape"), "point.x", "point.y", "broken_rule") == [(20_001, pytest.approx(1e6), pytest.approx(5e5), None)]
+    assert (
+        values(judged, shapes.point_count("shape"), "point.x", "point.y", "broken_rule")
+        == [(20_001, pytest.approx(1e6), pytest.approx(5e5), None)]
+    )
 
 
 def test_centroids_surface_points_and_the_choice_between_them(spark):
@@ -86,7 +96,11 @@ def test_centroids_surface_points_and_the_choice_between_them(spark):
         "POINT (1 2)": (1, 2, 1, 2, "centroid"),
         "MULTIPOINT ((0 0),(1 0),(5 0))": (2, 0, 1, 0, "surface"),
     }
-    rows = compute(features.with_point(shaped(spark, cases)), centre=points.centroid("shape"), surface=points.surface_point("shape", "centre"))
+    rows = compute(
+        features.with_point(shaped(spark, cases)),
+        centre=points.centroid("shape"),
+        surface=points.surface_point("shape", "centre"),
+    )
     assert values(rows, "centre.*", "surface.*", "point.method") == [pytest.approx(case) for case in cases.values()]
 
 
@@ -133,14 +147,26 @@ def test_the_projection_there_and_back(spark):
         (1500000.0, 1000000.0): (53.7622424, -118.3833944),
         (600000.0, 1500000.0): (58.3117189, -132.8362545),
     }
-    rows = features.with_degrees(spark.createDataFrame([(point,) for point in cases], "point struct<x: double, y: double>"))
+    rows = features.with_degrees(
+        spark.createDataFrame([(point,) for point in cases], "point struct<x: double, y: double>")
+    )
     assert values(rows, "latitude", "longitude") == [pytest.approx(degrees, abs=1e-7) for degrees in cases.values()]
-    assert values(compute(rows, back=albers.project("latitude", "longitude")), "back.*") == [pytest.approx(point, abs=1e-6) for point in cases]
+    assert (
+        values(compute(rows, back=albers.project("latitude", "longitude")), "back.*")
+        == [pytest.approx(point, abs=1e-6) for point in cases]
+    )
 
 
 @pytest.mark.parametrize(
     "first, second, distance",
-    [("", "", 0), ("a", "", 1), ("vancouver", "vancuover", 1 / 27), ("martha", "marhta", 1 / 18), ("abcdefghij", "bcadefghij", 0.05), ("françois lake", "francois lake", 2 / 39)],
+    [
+        ("", "", 0),
+        ("a", "", 1),
+        ("vancouver", "vancuover", 1 / 27),
+        ("martha", "marhta", 1 / 18),
+        ("abcdefghij", "bcadefghij", 0.05),
+        ("françois lake", "francois lake", 2 / 39),
+    ],
 )
 def test_known_jaro_distances(first, second, distance):
     assert text.jaro(first, second) == distance

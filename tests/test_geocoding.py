@@ -48,16 +48,26 @@ def awkward_tables(spark, tmp_path_factory):
         (9, None),
         (10, " \t"),
         (11, ""),
-        *((number, parcel_sentence(pid)) for number, pid in enumerate(["012-345-678", "999-999-999", "ABC-DEF-GHI", "12-345", ""], start=20)),
+        *(
+            (number, parcel_sentence(pid))
+            for number, pid in enumerate(["012-345-678", "999-999-999", "ABC-DEF-GHI", "12-345", ""], start=20)
+        ),
         *[(None, "Kamlooops")] * 40,
     ]
-    west, east = (f"POLYGON (({x} 0, {x + 500000} 0, {x + 500000} 2000000, {x} 2000000, {x} 0))" for x in (800000, 1300000))
+    west, east = (
+        f"POLYGON (({x} 0, {x + 500000} 0, {x + 500000} 2000000, {x} 2000000, {x} 0))" for x in (800000, 1300000)
+    )
     return make_tables(
         tmp_path_factory.mktemp("names"),
         place_names=[(number, *place) for number, place in enumerate(places)],
         authorizations=[(number, *record, None, None, " west ") for number, record in enumerate(records)],
         parcels=[(2, 12345678, "POINT (1 1)"), (1, 12345678, "POINT (1200000 400000)"), (3, None, "POINT (2 2)")],
-        boundaries=[(1, "region", "West", None, west), (2, "region", "East", None, east), (4, "district", "West", "B", west), (3, "district", "West", "A", west)],
+        boundaries=[
+            (1, "region", "West", None, west),
+            (2, "region", "East", None, east),
+            (4, "district", "West", "B", west),
+            (3, "district", "West", "A", west),
+        ],
     )
 
 
@@ -76,10 +86,17 @@ def test_geocode_cascade(spark, world):
 
 @pytest.mark.parametrize(
     "job, stage, columns",
-    [(cascade.best_fuzzy_match, "fuzzy", ["record_ord", "place_name", "latitude"]), (cascade.geocode_parcel, "parcel", ["record_ord", "pid", "shape"])],
+    [
+        (cascade.best_fuzzy_match, "fuzzy", ["record_ord", "place_name", "latitude"]),
+        (cascade.geocode_parcel, "parcel", ["record_ord", "pid", "shape"]),
+    ],
 )
 def test_a_single_stage_equals_its_part_of_the_cascade(spark, awkward_tables, job, stage, columns):
-    expected = [[getattr(match, column) for column in columns] for match in matching.cascade(awkward_tables) if match.stage == stage]
+    expected = [
+        [getattr(match, column) for column in columns]
+        for match in matching.cascade(awkward_tables)
+        if match.stage == stage
+    ]
     assert_rows(job(spark, awkward_tables.folder).select(*columns), expected)
 
 
@@ -97,7 +114,15 @@ def test_records_from_json_files_keep_their_other_columns(spark, awkward_tables,
 
 def test_geocode_fuzzy(spark, world):
     expected = [
-        (record.record_ord, place.geographical_name, *record[1:3], place.latitude, place.longitude, float(distance), rank)
+        (
+            record.record_ord,
+            place.geographical_name,
+            *record[1:3],
+            place.latitude,
+            place.longitude,
+            float(distance),
+            rank,
+        )
         for candidates in matching.ranked_candidates(world)
         for rank, (distance, record, place) in enumerate(candidates, start=1)
     ]
@@ -106,12 +131,28 @@ def test_geocode_fuzzy(spark, world):
 
 def test_geocode_unmatched(spark, world):
     def reason(text):
-        return "blank" if not (text or "").encode().strip() else "parcel" if matching.PARCEL_SENTENCE.search(text) else "name"
-
-    resolved = {match.authorization_id for match in matching.cascade(world) if match.stage != "parcel" or match.shape is not None}
+        return (
+            "blank"
+            if not (text or "").encode().strip()
+            else "parcel"
+            if matching.PARCEL_SENTENCE.search(text)
+            else "name"
+        )
+
+    resolved = {
+        match.authorization_id
+        for match in matching.cascade(world)
+        if match.stage != "parcel" or match.shape is not None
+    }
     unresolved = (record for record in world.authorizations if record.authorization_id not in resolved)
     expected = [
-        (text, len(records), len({record.authorization_id for record in records} - {None}), min(records).record_ord, reason(text))
+        (
+            text,
+            len(records),
+            len({record.authorization_id for record in records} - {None}),
+            min(records).record_ord,
+            reason(text),
+        )
         for text, records in grouped(unresolved, lambda record: record.project_location).items()
     ]
     assert_rows(cascade.geocode_unmatched(spark, world.folder), expected)
@@ -120,21 +161,38 @@ def test_geocode_unmatched(spark, world):
 def test_authorization_locations(spark, world, jts):
     chosen = {record.authorization_id: ("none", None, None, None, None, None) for record in world.authorizations}
     for match in sorted(matching.cascade(world), reverse=True):
-        degrees = geometry.to_degrees(geometry.point_of(match.shape)) if match.stage == "parcel" else (match.latitude, match.longitude)
+        degrees = (
+            geometry.to_degrees(geometry.point_of(match.shape))
+            if match.stage == "parcel"
+            else (match.latitude, match.longitude)
+        )
         if None not in degrees:
-            holders = (row[2:4] for row in matching.layer(world, "district") if jts.holds(row.geometry, geometry.to_metres(*degrees)))
+            holders = (
+                row[2:4]
+                for row in matching.layer(world, "district")
+                if jts.holds(row.geometry, geometry.to_metres(*degrees))
+            )
             chosen[match.authorization_id] = (match.stage, match.record_ord, *degrees, *next(holders, (None, None)))
-    assert_rows(cascade.authorization_locations(spark, world.folder), [(key, *row) for key, row in chosen.items() if key is not None])
+    assert_rows(
+        cascade.authorization_locations(spark, world.folder),
+        [(key, *row) for key, row in chosen.items() if key is not None],
+    )
 
 
 def test_geocode_by_declared_region(spark, world, jts):
-    namesakes = grouped(sorted(place for place in world.place_names if None not in place), lambda place: place.geographical_name)
+    namesakes = grouped(
+        sorted(place for place in world.place_names if None not in place), lambda place: place.geographical_name
+    )
     regions = grouped(matching.layer(world, "region"), lambda row: row.region_name.strip(" ").lower())
     expected = []
     for record in world.authorizations:
         if candidates := namesakes[record.project_location]:
             declared = regions[record.ats_region_name and record.ats_region_name.strip(" ").lower()]
-            fitting = [place for place in candidates if any(jts.holds(row.geometry, geometry.to_metres(*place[2:])) for row in declared)]
+            fitting = [
+                place
+                for place in candidates
+                if any(jts.holds(row.geometry, geometry.to_metres(*place[2:])) for row in declared)
+            ]
             place = (fitting or candidates)[0]
             expected.append((record.record_ord, place.src_ord, *place[2:], len(candidates), len(fitting)))
     assert_rows(texts.geocode_by_declared_region(spark, world.folder), expected)
@@ -151,14 +209,19 @@ def test_the_wide_match_misses_nothing(spark, tables):
     names = {place.geographical_name for place in tables.place_names} - {None}
     unknown = {record.project_location for record in tables.authorizations} - names - {None}
     close = matching.close_names(unknown, names, Fraction(1, 10))
-    assert_rows(texts.approx_wide_fuzzy_match(spark, tables.folder), [(text, name, float(d)) for text in close for d, name in close[text]])
+    assert_rows(
+        texts.approx_wide_fuzzy_match(spark, tables.folder),
+        [(text, name, float(d)) for text in close for d, name in close[text]],
+    )
 
 
 def test_place_name_variants(spark, world):
     uses = Counter(place.geographical_name for place in world.place_names if place.geographical_name is not None)
     close = matching.close_names(uses, uses, Fraction(1, 20))
     groups = components(uses, [(name, other) for name in close for _, other in close[name]])
-    expected = [(name, min(group, key=lambda member: (-uses[member], member)), len(group)) for name, group in groups.items()]
+    expected = [
+        (name, min(group, key=lambda member: (-uses[member], member)), len(group)) for name, group in groups.items()
+    ]
     assert_rows(gazetteer.place_name_variants(spark, world.folder), expected)
 
 
@@ -190,5 +253,7 @@ def test_described_locations_lie_where_the_text_says(spark, tmp_path):
     ]
     positions = [(row.latitude, row.longitude) for row in rows]
     assert positions[0] == pytest.approx((50.089932, -120.0))
-    assert positions[1] < (50.0, -120.0) and geometry.great_circle(*positions[1], 50.0, -120.0) == pytest.approx(4023.36)
+    assert (
+        positions[1] < (50.0, -120.0) and geometry.great_circle(*positions[1], 50.0, -120.0) == pytest.approx(4023.36)
+    )
     assert positions[3:] == [(50.2, -120.4), pytest.approx((50.1, -120.2)), (50.2, -120.4)]

@@ -31,19 +31,35 @@ def newer(tables):
 
 def test_decision_days_beat_the_median_and_the_saved_model_scores_anything(spark, tables, tmp_path):
     rows = applications.predict_decision_days(spark, tables.folder, str(tmp_path)).collect()
-    assert_rows([row[:3] for row in rows], [(permit.permit_id, permit.received_date, decision_days(permit)) for permit in newer(tables)])
-    usual = median(days for permit in tables.permits if (days := decision_days(permit)) is not None and permit.received_date < CUTOFF)
+    assert_rows(
+        [row[:3] for row in rows],
+        [(permit.permit_id, permit.received_date, decision_days(permit)) for permit in newer(tables)],
+    )
+    usual = median(
+        days
+        for permit in tables.permits
+        if (days := decision_days(permit)) is not None and permit.received_date < CUTOFF
+    )
     decided = [row for row in rows if row.actual_days is not None]
-    assert fmean(abs(row.predicted_days - row.actual_days) for row in decided) <= 0.75 * fmean(abs(usual - row.actual_days) for row in decided)
-
-    strange = make_tables(tmp_path / "strange", permits=[{}, {"authorization_type": "never seen", "harvest_area": -1e300}])
-    scored = load_model(spark, str(tmp_path), "decision_days_model").transform(read_table(spark, strange.folder, "permits"))
+    assert (
+        fmean(abs(row.predicted_days - row.actual_days) for row in decided)
+        <= 0.75 * fmean(abs(usual - row.actual_days) for row in decided)
+    )
+
+    strange = make_tables(
+        tmp_path / "strange", permits=[{}, {"authorization_type": "never seen", "harvest_area": -1e300}]
+    )
+    scored = load_model(spark, str(tmp_path), "decision_days_model").transform(
+        read_table(spark, strange.folder, "permits")
+    )
     assert all(0 <= row.predicted_days < math.inf for row in scored.collect() + rows)
 
 
 def test_rejected_applications_get_the_higher_risks(spark, tables):
     rows = applications.predict_rejection(spark, tables.folder).collect()
-    expected = [(p.permit_id, p.received_date, p.app_decision_date and p.rejected_date is not None) for p in newer(tables)]
+    expected = [
+        (p.permit_id, p.received_date, p.app_decision_date and p.rejected_date is not None) for p in newer(tables)
+    ]
     assert_rows([row[:3] for row in rows], expected)
     assert all(0 <= row.risk <= 1 for row in rows)
     rejected, accepted = ([row.risk for row in rows if row.rejected is outcome] for outcome in (True, False))
@@ -52,7 +68,10 @@ def test_rejected_applications_get_the_higher_risks(spark, tables):
 
 def test_most_declared_regions_are_predicted(spark, tables):
     regions = {row.region_name.lower(): row.region_name for row in matching.layer(tables, "region")}
-    known = [(p.permit_id, p.received_date, regions.get((p.ats_region_name or "").strip(" ").lower())) for p in tables.permits]
+    known = [
+        (p.permit_id, p.received_date, regions.get((p.ats_region_name or "").strip(" ").lower()))
+        for p in tables.permits
+    ]
     rows = applications.impute_declared_region(spark, tables.folder).collect()
     assert_rows([row[:3] for row in rows], [row for row in known if not (row[1] and row[1] < CUTOFF and row[2])])
     assert {row.predicted_region for row in rows} <= set(regions.values())
@@ -66,12 +85,20 @@ def test_training_without_rows_is_refused(spark, tmp_path):
 
 def test_work_areas_are_compact_and_settled(spark, tables):
     rows = cluster_work_areas(spark, tables.folder).collect()
-    assert_rows([row[:3] for row in rows], [(row.src_ord, *point) for row in tables.harvest_shapes if (point := geometry.point_of(row.geometry))])
+    assert_rows(
+        [row[:3] for row in rows],
+        [(row.src_ord, *point) for row in tables.harvest_shapes if (point := geometry.point_of(row.geometry))],
+    )
     areas = grouped(rows, lambda row: row[3:])
     assert sorted(area[0] for area in areas) == list(range(1, 25))
-    assert all(math.dist(area[1:], np.mean([row[1:3] for row in members], axis=0)) <= 2000 for area, members in areas.items())
+    assert all(
+        math.dist(area[1:], np.mean([row[1:3] for row in members], axis=0)) <= 2000 for area, members in areas.items()
+    )
     assert all(math.dist(row[1:3], row[4:]) == min(math.dist(row[1:3], area[1:]) for area in areas) for row in rows)
-    assert fmean(math.dist(row[1:3], row[4:]) ** 2 for row in rows) <= 0.06 * np.var([row[1:3] for row in rows], axis=0).sum()
+    assert (
+        fmean(math.dist(row[1:3], row[4:]) ** 2 for row in rows)
+        <= 0.06 * np.var([row[1:3] for row in rows], axis=0).sum()
+    )
 
 
 def test_few_distinct_points_are_their_own_centres(spark, tmp_path):
@@ -89,8 +116,14 @@ def test_the_learned_matcher_recovers_more_held_out_misspellings_than_the_fixed_
             truth[record.record_ord], at = text, random.randrange(len(text))
             record = record._replace(project_location=text[:at] + random.choice(["", "q", "x"]) + text[at + 1 :])
         records.append(record)
-    misspelt = make_tables(tmp_path, authorizations=records, place_names=tables.place_names, boundaries=tables.boundaries)
-    confident = [row for row in learned_place_matcher(spark, misspelt.folder).collect() if row.record_ord in truth and row.probability >= 0.5]
+    misspelt = make_tables(
+        tmp_path, authorizations=records, place_names=tables.place_names, boundaries=tables.boundaries
+    )
+    confident = [
+        row
+        for row in learned_place_matcher(spark, misspelt.folder).collect()
+        if row.record_ord in truth and row.probability >= 0.5
+    ]
     right = sum(row.place_name == truth[row.record_ord] for row in confident)
 
     texts = {record.record_ord: record.project_location for record in records if record.record_ord in truth}

@@ -24,7 +24,11 @@ def lattice_tables(spark, jts, tmp_path_factory):
     random = Random(7)
 
     def draw(kind, sites=5):
-        return kind(random, scale=1500, origin=(1_000_000 + 7500 * random.randrange(sites), 600_000 + 7500 * random.randrange(sites)))
+        return kind(
+            random,
+            scale=1500,
+            origin=(1_000_000 + 7500 * random.randrange(sites), 600_000 + 7500 * random.randrange(sites)),
+        )
 
     def texts(kind, count):
         drawn = [draw(kind) for _ in range(count)]
@@ -33,11 +37,22 @@ def lattice_tables(spark, jts, tmp_path_factory):
     borders = [text for text in (draw(lattice.polygon) for _ in range(400)) if jts.is_valid_polygon(text)]
     return make_tables(
         tmp_path_factory.mktemp("lattice"),
-        harvest_shapes=[(number, random.choice([None, 1, 1, number // 4, number]), 0, None, None, text) for number, text in texts(lattice.shape, 500)],
+        harvest_shapes=[
+            (number, random.choice([None, 1, 1, number // 4, number]), 0, None, None, text)
+            for number, text in texts(lattice.shape, 500)
+        ],
         road_shapes=[(number, random.choice([None, "ab", "AB"]), text) for number, text in texts(lattice.shape, 300)],
-        parcels=[(number, random.choice([None, number, number, 1]), text) for number, text in texts(lattice.polygon, 400)],
-        boundaries=[(number, "district" if number % 4 else "region", f"R{number}", f"D{number}", text) for number, text in enumerate(borders)],
-        place_names=[(number, f"P{number}", random.choice([50.4, 50.5, 50.6, None]), random.choice([-126.0, -125.7, 170.0])) for number in range(30)],
+        parcels=[
+            (number, random.choice([None, number, number, 1]), text) for number, text in texts(lattice.polygon, 400)
+        ],
+        boundaries=[
+            (number, "district" if number % 4 else "region", f"R{number}", f"D{number}", text)
+            for number, text in enumerate(borders)
+        ],
+        place_names=[
+            (number, f"P{number}", random.choice([50.4, 50.5, 50.6, None]), random.choice([-126.0, -125.7, 170.0]))
+            for number in range(30)
+        ],
     )
 
 
@@ -70,17 +85,29 @@ def test_ingest_wkt(spark, world):
         return shape.kind, len(shape.members), len(shape.paths) - len(shape.members), len(shape.points), *shape.box
 
     rows = texts_of(world, "harvest_shapes", "road_shapes", "parcels")
-    assert_rows(ingest_wkt(spark, world.folder), [(*key, geometry.status(text), *described(text)) for *key, text in rows], tolerance=0)
+    assert_rows(
+        ingest_wkt(spark, world.folder),
+        [(*key, geometry.status(text), *described(text)) for *key, text in rows],
+        tolerance=0,
+    )
 
 
-@pytest.mark.parametrize("job, formula", [(points.feature_centroids, geometry.centroid), (points.surface_points, geometry.surface_point)])
+@pytest.mark.parametrize(
+    "job, formula", [(points.feature_centroids, geometry.centroid), (points.surface_points, geometry.surface_point)]
+)
 def test_points_of_usable_shapes(spark, world, job, formula):
-    assert_rows(job(spark, world.folder), [(*key, *formula(text)) for *key, text in features_of(world) if geometry.is_usable(text)])
+    assert_rows(
+        job(spark, world.folder),
+        [(*key, *formula(text)) for *key, text in features_of(world) if geometry.is_usable(text)],
+    )
 
 
 def test_representative_points(spark, world):
     chosen = [(key, *geometry.method_and_point(text)) for *key, text in features_of(world)]
-    assert_rows(points.representative_points(spark, world.folder), [(*key, method, *(point or (None, None))) for key, method, point in chosen])
+    assert_rows(
+        points.representative_points(spark, world.folder),
+        [(*key, method, *(point or (None, None))) for key, method, point in chosen],
+    )
 
 
 def test_reproject_points(spark, world):
@@ -97,7 +124,11 @@ def labels_of(world, jts, text):
     point = geometry.point_of(text)
     regions = [row.region_name for row in layer(world, "region") if jts.holds(row.geometry, point)]
     held_by = [row.district_name for row in layer(world, "district") if jts.holds(row.geometry, point)]
-    return [(region, district, *geometry.to_degrees(point)) for region in regions or [None] for district in held_by or [None]]
+    return [
+        (region, district, *geometry.to_degrees(point))
+        for region in regions or [None]
+        for district in held_by or [None]
+    ]
 
 
 def test_feature_points_by_region(spark, world, jts):
@@ -106,7 +137,11 @@ def test_feature_points_by_region(spark, world, jts):
 
 
 def test_road_points_by_region(spark, tables, jts):
-    expected = [(number, guid and guid.lower(), *labels) for number, guid, text in tables.road_shapes for labels in labels_of(tables, jts, text)]
+    expected = [
+        (number, guid and guid.lower(), *labels)
+        for number, guid, text in tables.road_shapes
+        for labels in labels_of(tables, jts, text)
+    ]
     assert_rows(points.road_points_by_region(spark, tables.folder), expected)
 
 
@@ -127,7 +162,9 @@ def test_shapes_in_districts(spark, world, jts):
     expected = [
         (*key, *labels)
         for *key, text in features_of(world)
-        for labels in [(row.src_ord, row.region_name, row.district_name) for row in containing(world, jts, text)] or [(None,) * 3]
+        for labels in [
+            (row.src_ord, row.region_name, row.district_name) for row in containing(world, jts, text)
+        ] or [(None,) * 3]
     ]
     assert_rows(districts.shapes_in_districts(spark, world.folder), expected)
 
@@ -136,7 +173,11 @@ def test_straddling_shapes(spark, world, jts):
     expected = []
     for *key, text in features_of(world):
         wholly = containing(world, jts, text)
-        by_point = [row for row in layer(world, "district") if row not in wholly and jts.holds(row.geometry, geometry.point_of(text))]
+        by_point = [
+            row
+            for row in layer(world, "district")
+            if row not in wholly and jts.holds(row.geometry, geometry.point_of(text))
+        ]
         expected += [(*key, row.src_ord, row.district_name, bool(wholly)) for row in by_point]
     assert_rows(districts.straddling_shapes(spark, world.folder), expected)
 
@@ -157,14 +198,18 @@ def test_road_length_by_district(spark, world, jts):
             return 0.0
         if jts.contains(district, text):
             return geometry.length(text)
-        segments = ("LINESTRING ({} {}, {} {})".format(*a, *b) for a, b in geometry.edges(geometry.parse(text).paths) if a != b)
+        segments = (
+            "LINESTRING ({} {}, {} {})".format(*a, *b) for a, b in geometry.edges(geometry.parse(text).paths) if a != b
+        )
         return sum(jts.intersection(district, segment).getLength() for segment in segments)
 
     sections = {(guid and guid.lower(), text) for _, guid, text in world.road_shapes if geometry.is_line(text)}
     expected = []
     for district in layer(world, "district"):
         lengths = [length_in(district.geometry, text) for _, text in sections]
-        expected.append((district.src_ord, district.district_name, math.fsum(lengths), sum(length > 0.001 for length in lengths)))
+        expected.append(
+            (district.src_ord, district.district_name, math.fsum(lengths), sum(length > 0.001 for length in lengths))
+        )
     assert_rows(districts.road_length_by_district(spark, world.folder), expected)
 
 
@@ -191,10 +236,19 @@ def test_repair_invalid_shapes(spark, world, jts):
 
 def test_feature_measure_check(spark, world):
     def verdict(declared, measured):
-        return "undeclared" if declared is None else "ok" if abs(float(declared) - measured) <= 0.01 * measured else "off"
-
-    measured = [(row, geometry.area(row.geometry), geometry.length(row.geometry)) for row in world.harvest_shapes if geometry.is_polygon(row.geometry)]
-    expected = [(*row[:2], area, length, verdict(row.feature_area, area), verdict(row.feature_perimeter, length)) for row, area, length in measured]
+        return (
+            "undeclared" if declared is None else "ok" if abs(float(declared) - measured) <= 0.01 * measured else "off"
+        )
+
+    measured = [
+        (row, geometry.area(row.geometry), geometry.length(row.geometry))
+        for row in world.harvest_shapes
+        if geometry.is_polygon(row.geometry)
+    ]
+    expected = [
+        (*row[:2], area, length, verdict(row.feature_area, area), verdict(row.feature_perimeter, length))
+        for row, area, length in measured
+    ]
     assert_rows(upkeep.feature_measure_check(spark, world.folder), expected, AREA_TOLERANCE)
 
 
@@ -222,7 +276,9 @@ def is_faithful_thinning(path, thinned):
 
 
 def test_simplify_shapes(spark, world):
-    originals = {(name, number): geometry.parse(text) for name, number, text in features_of(world) if geometry.is_usable(text)}
+    originals = {
+        (name, number): geometry.parse(text) for name, number, text in features_of(world) if geometry.is_usable(text)
+    }
     results = upkeep.simplify_shapes(spark, world.folder).collect()
     assert sorted(row[:2] for row in results) == sorted(originals)
     needed = 0
@@ -244,7 +300,9 @@ def test_harvest_overlaps(spark, world, jts):
     expected = [
         (a.src_ord, b.src_ord, a.hva_skey, b.hva_skey, common)
         for a, b in geometry.nearby_pairs(valid, valid)
-        if a.src_ord < b.src_ord and a.hva_skey != b.hva_skey and (common := jts.common_area(a.geometry, b.geometry)) > 1
+        if a.src_ord < b.src_ord and a.hva_skey != b.hva_skey and (
+            common := jts.common_area(a.geometry, b.geometry)
+        ) > 1
     ]
     assert_rows(claims.harvest_overlaps(spark, world.folder), expected, AREA_TOLERANCE)
 
@@ -269,12 +327,18 @@ def test_dissolve_harvest_authorities(spark, world, jts):
         assert jts.is_valid_polygon(row.footprint)
         assert jts.area_between(row.footprint, union) < AREA_TOLERANCE
         expected = (len(texts), sum(map(geometry.area, texts)), union.getArea())
-        assert (row.shape_count, row.summed_area_m2, row.footprint_area_m2) == pytest.approx(expected, abs=AREA_TOLERANCE)
+        assert (
+            (row.shape_count, row.summed_area_m2, row.footprint_area_m2) == pytest.approx(expected, abs=AREA_TOLERANCE)
+        )
 
 
 def test_harvest_openings(spark, world, jts):
     polygons = [row for row in world.harvest_shapes if geometry.is_polygon(row.geometry)]
-    links = [(a, b) for a, b in geometry.nearby_pairs(polygons, polygons) if a.src_ord < b.src_ord and jts.intersects(a.geometry, b.geometry)]
+    links = [
+        (a, b)
+        for a, b in geometry.nearby_pairs(polygons, polygons)
+        if a.src_ord < b.src_ord and jts.intersects(a.geometry, b.geometry)
+    ]
     expected = [
         (row.src_ord, min(opening).src_ord, len(opening), len({member.hva_skey for member in opening} - {None}))
         for row, opening in components(polygons, links).items()
@@ -299,20 +363,34 @@ def test_nearest_road(spark, world):
     nearby = grouped(geometry.nearby_pairs(shapes, roads, margin=2000), lambda pair: pair[0].src_ord)
     expected = []
     for row in shapes:
-        measured = [(road.src_ord, geometry.distance_to_outline(geometry.point_of(row.geometry), road.geometry)) for _, road in nearby[row.src_ord]]
+        measured = [
+            (road.src_ord, geometry.distance_to_outline(geometry.point_of(row.geometry), road.geometry))
+            for _, road in nearby[row.src_ord]
+        ]
         within = [(number, distance) for number, distance in measured if distance <= 2000 + 1e-8]
         least = min((distance for _, distance in within), default=0)
-        expected.append((row.src_ord, *min((road for road in within if road[1] <= least + geometry.TIE), default=(None, None)), len(within)))
+        expected.append(
+            (
+                row.src_ord,
+                *min((road for road in within if road[1] <= least + geometry.TIE), default=(None, None)),
+                len(within),
+            )
+        )
     assert_rows(proximity.nearest_road(spark, world.folder), expected)
 
 
 def test_road_networks(spark, world):
     lines = [road for road in world.road_shapes if geometry.is_line(road.geometry)]
     lengths = {road.src_ord: geometry.length(road.geometry) for road in lines}
-    ends = [(path[end], road.src_ord) for road in lines for path in geometry.parse(road.geometry).paths for end in (0, -1)]
+    ends = [
+        (path[end], road.src_ord) for road in lines for path in geometry.parse(road.geometry).paths for end in (0, -1)
+    ]
     last_at = dict(ends)
     networks = components(lengths, [(number, last_at[end]) for end, number in ends])
-    expected = [(number, min(network), len(network), math.fsum(map(lengths.get, network))) for number, network in networks.items()]
+    expected = [
+        (number, min(network), len(network), math.fsum(map(lengths.get, network)))
+        for number, network in networks.items()
+    ]
     assert_rows(proximity.road_networks(spark, world.folder), expected)
 
 

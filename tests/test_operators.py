@@ -33,18 +33,24 @@ def column(spark, name, values):
 
 @pytest.mark.parametrize("null_safe", [False, True])
 def test_a_lookup_joins_like_a_plain_join(spark, either_size, null_safe):
-    facts = spark.range(600, numPartitions=6).selectExpr("id", "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN int(id) END AS key")
+    facts = spark.range(600, numPartitions=6).selectExpr(
+        "id", "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN int(id) END AS key"
+    )
     table = spark.createDataFrame([(7, "a"), (7, "b"), (4, "c"), (None, "d"), (5, "e")], "key bigint, label string")
     lookup = Lookup.of(table)
     for how in ("inner", "left", "semi", "anti"):
-        plain = facts.join(table, facts.key.eqNullSafe(table.key) if null_safe else facts.key == table.key, how).drop(table.key)
+        plain = facts.join(
+            table, facts.key.eqNullSafe(table.key) if null_safe else facts.key == table.key, how
+        ).drop(table.key)
         assert_rows(lookup.join(facts, "key", how, null_safe=null_safe), plain.collect())
 
 
 def test_identical_rows_of_a_hot_key_are_spread_over_tasks(spark, as_if_large):
     facts = spark.range(32_000, numPartitions=32).selectExpr("7L AS key")
     joined = Lookup.of(spark.range(100).selectExpr("id AS key", "id AS label")).join(facts, "key")
-    sizes = [row["count"] for row in joined.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()]
+    sizes = [
+        row["count"] for row in joined.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
+    ]
     assert sum(sizes) == 32_000 and max(sizes) <= 32_000 / 3
 
 
@@ -57,10 +63,17 @@ def test_only_a_table_within_the_size_limit_is_broadcast(spark, configure):
 
 
 def test_ordered_groups_equal_plain_windows(spark, as_if_large):
-    rows = spark.range(900).selectExpr("CASE WHEN id % 3 = 0 THEN id % 20 WHEN id % 3 = 1 THEN 5 END AS key", "id", "nullif(id % 7, 0) AS value")
+    rows = spark.range(900).selectExpr(
+        "CASE WHEN id % 3 = 0 THEN id % 20 WHEN id % 3 = 1 THEN 5 END AS key", "id", "nullif(id % 7, 0) AS value"
+    )
     groups = OrderedGroups.of(rows, ["key"], ["id"])
     assert groups.chunked.where("key = 5").select("_chunk").distinct().count() > 2
-    result = groups.with_row_number("n").with_neighbour("before", "value").with_neighbour("after", "value", following=True).with_running("peak", "max", "value")
+    result = (
+        groups.with_row_number("n")
+        .with_neighbour("before", "value")
+        .with_neighbour("after", "value", following=True)
+        .with_running("peak", "max", "value")
+    )
     window = "PARTITION BY key ORDER BY id"
     plain = rows.selectExpr(
         "*",
@@ -83,7 +96,12 @@ def test_patterns_match_as_regular_expressions_would(spark):
 def test_the_fuzzy_join_equals_scoring_all_pairs(spark, limit):
     random = Random(2)
     names = random_texts(random, "aabcdEİ🌲", 150, 24)
-    texts = {name[:at] + slip + name[at + 1 :] for name in names for at in [random.randint(0, len(name))] for slip in ("", "b", "ze", name[at : at + 1])}
+    texts = {
+        name[:at] + slip + name[at + 1 :]
+        for name in names
+        for at in [random.randint(0, len(name))]
+        for slip in ("", "b", "ze", name[at : at + 1])
+    }
     scored = [(text, name, matching.jaro(text.lower(), name.lower())) for text in texts for name in names]
     expected = [(text, name, float(distance)) for text, name, distance in scored if distance <= Fraction(limit)]
     index = FuzzyIndex(column(spark, "name", [*names, *names, None]), "name", float(limit))
@@ -91,8 +109,13 @@ def test_the_fuzzy_join_equals_scoring_all_pairs(spark, limit):
 
 
 def test_mentions_within_longer_ones_are_dropped_and_overlapping_ones_kept(spark):
-    names = spark.createDataFrame(list(enumerate(["Big Lake", "Lake", "Lake Road", "BIG-LAKE", "Café 2", "?!", None])), "number int, name string")
-    texts = spark.createDataFrame([(1, "big lake road, then the LAKE"), (2, "x " * 3000 + "café 2"), (3, None), (4, "...")], "id int, text string")
+    names = spark.createDataFrame(
+        list(enumerate(["Big Lake", "Lake", "Lake Road", "BIG-LAKE", "Café 2", "?!", None])), "number int, name string"
+    )
+    texts = spark.createDataFrame(
+        [(1, "big lake road, then the LAKE"), (2, "x " * 3000 + "café 2"), (3, None), (4, "...")],
+        "id int, text string",
+    )
     expected = [(1, 1, 2, 0, "Big Lake"), (1, 2, 2, 2, "Lake Road"), (1, 6, 1, 1, "Lake"), (2, 3001, 2, 4, "Café 2")]
     assert_rows(find_mentions(texts, "id", "text", names, "name", "number"), expected)
 
@@ -101,13 +124,18 @@ def test_boxes_of_any_size_meet_exactly_once(spark, either_size):
     random = Random(3)
 
     def boxes():
-        corners = [(random.randint(-600, 600), random.randint(-600, 600), random.choice([0, 1, 16, 64, 300, 10**9])) for _ in range(250)]
+        corners = [
+            (random.randint(-600, 600), random.randint(-600, 600), random.choice([0, 1, 16, 64, 300, 10**9]))
+            for _ in range(250)
+        ]
         return [(number, tuple(map(float, (x, y, x + side, y + side)))) for number, (x, y, side) in enumerate(corners)]
 
     first, second = boxes(), boxes()
     schema = "id int, box struct<min_x: double, min_y: double, max_x: double, max_y: double>"
     joined = box_join(*(BoxLayer(spark.createDataFrame(rows, schema)) for rows in (first, second)))
-    expected = [(i, j) for i, a in first for j, b in second if all(a[k] <= b[k + 2] and b[k] <= a[k + 2] for k in (0, 1))]
+    expected = [
+        (i, j) for i, a in first for j, b in second if all(a[k] <= b[k + 2] and b[k] <= a[k + 2] for k in (0, 1))
+    ]
     assert_rows(joined.select("a.id", "b.id"), expected)
 
 
@@ -116,36 +144,56 @@ def test_components_of_a_graph_that_takes_several_passes(spark):
     links = [*pairwise(range(1500)), *((2000, leaf) for leaf in range(2001, 2700)), (2900, 2900)]
     links += [(random.randrange(3000, 4000), random.randrange(3000, 4000)) for _ in range(600)]
     random.shuffle(links)
-    labelled = with_component(spark.range(4000), "id", spark.createDataFrame(links, "a bigint, b bigint"), block_links=100)
+    labelled = with_component(
+        spark.range(4000), "id", spark.createDataFrame(links, "a bigint, b bigint"), block_links=100
+    )
     found = [sorted(row.id for row in rows) for rows in grouped(labelled.collect(), lambda row: row.component).values()]
     assert_rows(found, {tuple(sorted(group)) for group in components(range(4000), links).values()})
 
 
 def test_crowds_that_barely_reach_each_other_are_clustered_exactly(spark):
     random = Random(5)
-    crowds = [(1.22 * column + random.uniform(0, 0.2), 3.0 * row + random.uniform(0, 0.3)) for column in range(8) for row in range(4)]
+    crowds = [
+        (1.22 * column + random.uniform(0, 0.2), 3.0 * row + random.uniform(0, 0.3))
+        for column in range(8)
+        for row in range(4)
+    ]
     spots = [(x + random.uniform(0, 0.25), y + random.uniform(0, 0.25)) for x, y in crowds for _ in range(25)]
-    spots += [(random.uniform(-9, 0), random.uniform(-9, 9)) for _ in range(150)] + [(50.0, 50.0)] * 400 + [(51.0, 50.0)] * 4
-    rows = spark.createDataFrame([(number, *spot) for number, spot in enumerate(spots)], "id bigint, x double, y double")
+    spots += (
+        [(random.uniform(-9, 0), random.uniform(-9, 9)) for _ in range(150)] + [(50.0, 50.0)] * 400 + [(51.0, 50.0)] * 4
+    )
+    rows = spark.createDataFrame(
+        [(number, *spot) for number, spot in enumerate(spots)], "id bigint, x double, y double"
+    )
     assert_rows(density_clusters(rows, "id", 1.0, 3), geometry.dbscan(dict(enumerate(spots)), 1.0, 3))
 
 
 def test_the_nearest_place_is_found_across_the_date_line_and_the_poles(spark):
     random = Random(6)
-    points, places = ([(number, random.uniform(-90, 90), random.uniform(-180, 180)) for number in range(count)] for count in (300, 12))
+    points, places = (
+        [(number, random.uniform(-90, 90), random.uniform(-180, 180)) for number in range(count)] for count in (300, 12)
+    )
     expected = []
     for number, *position in points:
         distance, place = min((float(geometry.great_circle(*position, *spot)), place) for place, *spot in places)
         expected.append((number, place, distance))
-    frames = [spark.createDataFrame(rows, f"{key} int, latitude double, longitude double") for rows, key in ((points, "id"), (places, "place"))]
+    frames = [
+        spark.createDataFrame(rows, f"{key} int, latitude double, longitude double")
+        for rows, key in ((points, "id"), (places, "place"))
+    ]
     assert_rows(nearest_on_sphere(frames[0], "id", frames[1], "place"), expected)
 
 
 def test_a_key_with_many_polygons_is_dissolved_as_a_tree(spark, jts):
     random = Random(7)
-    drawn = (lattice.polygon(random, scale=10, origin=(random.randrange(0, 400, 10), random.randrange(0, 400, 10))) for _ in range(300))
+    drawn = (
+        lattice.polygon(random, scale=10, origin=(random.randrange(0, 400, 10), random.randrange(0, 400, 10)))
+        for _ in range(300)
+    )
     texts = [text for text in drawn if jts.is_valid_polygon(text)]
-    rows = spark.createDataFrame([(1, number, 1, text) for number, text in enumerate(texts)], "key int, number int, copies int, geometry string")
+    rows = spark.createDataFrame(
+        [(1, number, 1, text) for number, text in enumerate(texts)], "key int, number int, copies int, geometry string"
+    )
     merged = dissolve(features.polygons(rows), "key", "number", ["copies"], per_merge=5)
     ((copies, footprint),) = merged.selectExpr("copies", wkt.write("shape.kind", "shape.members")).collect()
     assert copies == len(texts)
@@ -154,8 +202,12 @@ def test_a_key_with_many_polygons_is_dissolved_as_a_tree(spark, jts):
 
 
 def test_reconciliation_counts_copies_and_tells_null_from_empty(spark):
-    source = spark.createDataFrame([("g", "a", None)] * 3 + [("g", "", "b"), (None, "x", "y")], "kind string, one string, other string")
-    replica = spark.createDataFrame([("g", "a", None), ("g", None, "a"), ("g", None, "b"), (None, "x", "y"), (None, "x", "y")], source.schema)
+    source = spark.createDataFrame(
+        [("g", "a", None)] * 3 + [("g", "", "b"), (None, "x", "y")], "kind string, one string, other string"
+    )
+    replica = spark.createDataFrame(
+        [("g", "a", None), ("g", None, "a"), ("g", None, "b"), (None, "x", "y"), (None, "x", "y")], source.schema
+    )
     assert_rows(reconcile(source, replica, {"kind": "kind"}), [("g", 4, 3, 3, 2), (None, 1, 2, 0, 1)])
 
 

@@ -22,16 +22,42 @@ def square(x, y, side):
 @pytest.fixture(scope="module")
 def awkward_tables(spark, tmp_path_factory):
     """Every mix of no, one and several shapes, districts and names."""
-    harvest = [(1, square(1010000, 510000, 500)), (2, square(1099900, 510000, 500)), (3, "POLYGON EMPTY"), (4, None), (4, square(1060000, 560000, 90)), (5, "POLYGON (("), (None, square(1010000, 510000, 9))]
-    roads = [("AB01", "LINESTRING (1060000 560000, 1060400 560300)"), ("ab01", "LINESTRING (1150000 510000, 1150000 590000)"), ("cd", None), (None, "POINT (1 1)")]
-    keys = [(key, guid, text) for key in (None, 1, 1, 2, 3, 4, 5, 9) for guid in (None, b"\xab\x01", b"\xcd", b"") for text in (None, "twin", "Lot A1", "Half", "near Twin")]
+    harvest = [
+        (1, square(1010000, 510000, 500)),
+        (2, square(1099900, 510000, 500)),
+        (3, "POLYGON EMPTY"),
+        (4, None),
+        (4, square(1060000, 560000, 90)),
+        (5, "POLYGON (("),
+        (None, square(1010000, 510000, 9)),
+    ]
+    roads = [
+        ("AB01", "LINESTRING (1060000 560000, 1060400 560300)"),
+        ("ab01", "LINESTRING (1150000 510000, 1150000 590000)"),
+        ("cd", None),
+        (None, "POINT (1 1)"),
+    ]
+    keys = [
+        (key, guid, text)
+        for key in (None, 1, 1, 2, 3, 4, 5, 9)
+        for guid in (None, b"\xab\x01", b"\xcd", b"")
+        for text in (None, "twin", "Lot A1", "Half", "near Twin")
+    ]
     return make_tables(
         tmp_path_factory.mktemp("permits"),
         permits=[
-            {"permit_id": f"P{number // 2}" if number % 11 else None, "hva_skey": key, "road_section_guid": guid, "location": text, "ats_region_name": [None, " WEST", "East"][number % 3]}
+            {
+                "permit_id": f"P{number // 2}" if number % 11 else None,
+                "hva_skey": key,
+                "road_section_guid": guid,
+                "location": text,
+                "ats_region_name": [None, " WEST", "East"][number % 3],
+            }
             for number, (key, guid, text) in enumerate(keys)
         ],
-        harvest_shapes=[{"src_ord": number, "hva_skey": key, "geometry": text} for number, (key, text) in enumerate(harvest)],
+        harvest_shapes=[
+            {"src_ord": number, "hva_skey": key, "geometry": text} for number, (key, text) in enumerate(harvest)
+        ],
         road_shapes=[(number, *road) for number, road in enumerate(roads)],
         boundaries=[
             (1, "district", "West", "A", square(1000000, 500000, 100000)),
@@ -39,7 +65,14 @@ def awkward_tables(spark, tmp_path_factory):
             (3, "district", "East", None, square(1050000, 550000, 20000)),
             (4, "region", "All", None, square(0, 0, 2000000)),
         ],
-        place_names=[(1, "Twin", 52.0, -120.0), (2, "Twin", None, -122.0), (3, "TWIN", 53.0, -119.0), (4, "Lot _1", 55.0, -125.0), (5, "Half", 50.0, None), (6, None, 1.0, 1.0)],
+        place_names=[
+            (1, "Twin", 52.0, -120.0),
+            (2, "Twin", None, -122.0),
+            (3, "TWIN", 53.0, -119.0),
+            (4, "Lot _1", 55.0, -125.0),
+            (5, "Half", 50.0, None),
+            (6, None, 1.0, 1.0),
+        ],
     )
 
 
@@ -70,7 +103,17 @@ def test_permit_shapes(spark, world):
         guid = None if permit.road_section_guid is None else permit.road_section_guid.hex()
         for harvest, road, text in combinations:
             source = "none" if text is None else "harvest" if harvest and geometry.parse(harvest.geometry) else "road"
-            expected.append((permit.permit_id, permit.hva_skey, guid, harvest and harvest.src_ord, road and road.src_ord, source, text and geometry.parse(text).kind))
+            expected.append(
+                (
+                    permit.permit_id,
+                    permit.hva_skey,
+                    guid,
+                    harvest and harvest.src_ord,
+                    road and road.src_ord,
+                    source,
+                    text and geometry.parse(text).kind,
+                )
+            )
     assert_rows(locations.permit_shapes(spark, world.folder), expected)
 
 
@@ -85,26 +128,41 @@ def test_permit_place_names(spark, tables):
 
 
 def test_an_updated_table_equals_one_located_afresh(spark, awkward_tables, jts, tmp_path):
-    permits, tables = read_table(spark, awkward_tables.folder, "permits"), locations.read_map_tables(spark, awkward_tables.folder)
+    permits, tables = (
+        read_table(spark, awkward_tables.folder, "permits"), locations.read_map_tables(spark, awkward_tables.folder)
+    )
     recent, late = "location <=> 'Half'", "src_ord IN (0, 4)"
-    older = tables | {"permits": permits.where(f"NOT {recent}"), "harvest_shapes": tables["harvest_shapes"].where(f"NOT {late}")}
+    older = (
+        tables
+        | {"permits": permits.where(f"NOT {recent}"), "harvest_shapes": tables["harvest_shapes"].where(f"NOT {late}")}
+    )
     stored = StoredTable(spark, str(tmp_path))
     stored.replace(locate_permits(**older))
     for _ in range(2):
-        update_located_permits(stored, Batch("night"), new_permits=permits.where(recent), new_harvest_shapes=tables["harvest_shapes"].where(late), **older)
+        update_located_permits(
+            stored,
+            Batch("night"),
+            new_permits=permits.where(recent),
+            new_harvest_shapes=tables["harvest_shapes"].where(late),
+            **older,
+        )
         assert_rows(stored.read(), matching.located_table(awkward_tables, jts))
 
 
 def test_permit_map_pins(spark, world, jts):
     def preference(row):
-        ties = [source and source.src_ord for source in (row.harvest, row.road, row.district)] + [row.name, row.nr_region]
+        ties = (
+            [source and source.src_ord for source in (row.harvest, row.road, row.district)] + [row.name, row.nr_region]
+        )
         return grade(row), [(tie is None, tie) for tie in ties]
 
     expected = []
     for permit_id, rows in grouped(identified(world, jts), lambda row: row.permit.permit_id).items():
         pin = min(rows, key=preference)
         position = pin[-2:] if grade(pin) < 2 else (None, None)
-        expected.append((permit_id, ["shape", "name", "none"][grade(pin)], pin.nr_region, pin.nr_district, *position, len(rows)))
+        expected.append(
+            (permit_id, ["shape", "name", "none"][grade(pin)], pin.nr_region, pin.nr_district, *position, len(rows))
+        )
     assert_rows(dashboard.permit_map_pins(spark, world.folder), expected)
 
 
@@ -126,18 +184,27 @@ def test_region_disagreement(spark, tables, jts):
         if row.district and row.permit.ats_region_name is not None
     }
     declared = Counter(pair[0] for pair in pairs)
-    expected = [(a, b, count, a == b, count / declared[a]) for (a, b), count in Counter(pair[:2] for pair in pairs).items()]
+    expected = [
+        (a, b, count, a == b, count / declared[a]) for (a, b), count in Counter(pair[:2] for pair in pairs).items()
+    ]
     assert_rows(dashboard.region_disagreement(spark, tables.folder), expected)
 
 
 def test_permit_region_rollup(spark, tables, jts):
     at_levels = [
-        ((level, *[row.nr_region, row.nr_district, row.permit.business_area][:level], *[None] * (3 - level)), row.permit)
+        (
+            (level, *[row.nr_region, row.nr_district, row.permit.business_area][:level], *[None] * (3 - level)),
+            row.permit,
+        )
         for row in identified(tables, jts)
         for level in range(4)
     ]
     expected = [
-        (*group, len({permit.permit_id for _, permit in rows}), len({permit.permit_id for _, permit in rows if not permit.app_decision_date}))
+        (
+            *group,
+            len({permit.permit_id for _, permit in rows}),
+            len({permit.permit_id for _, permit in rows if not permit.app_decision_date}),
+        )
         for group, rows in grouped(at_levels, lambda item: item[0]).items()
     ]
     assert_rows(dashboard.permit_region_rollup(spark, tables.folder), expected)
@@ -146,9 +213,16 @@ def test_permit_region_rollup(spark, tables, jts):
 def test_permit_map_tiles(spark, tables, jts, tmp_path):
     def tile(row, zoom):
         northing = math.asinh(math.tan(math.radians(row.latitude)))
-        return zoom, math.floor(2**zoom * (row.longitude + 180) / 360), math.floor(2**zoom * (1 - northing / math.pi) / 2)
+        return (
+            zoom, math.floor(2**zoom * (row.longitude + 180) / 360), math.floor(2**zoom * (1 - northing / math.pi) / 2)
+        )
 
-    visits = {(tile(row, zoom), row.permit.permit_id) for row in identified(tables, jts) if grade(row) < 2 for zoom in (6, 9, 12)}
+    visits = {
+        (tile(row, zoom), row.permit.permit_id)
+        for row in identified(tables, jts)
+        if grade(row) < 2
+        for zoom in (6, 9, 12)
+    }
     expected = [(*visited, count) for visited, count in Counter(visited for visited, _ in visits).items()]
     assert_rows(dashboard.permit_map_tiles(spark, tables.folder, str(tmp_path)), expected)
     assert {folder.name for folder in tmp_path.glob("permit_tiles/*/zoom=*")} == {"zoom=6", "zoom=9", "zoom=12"}
@@ -167,12 +241,16 @@ def test_source_column_profile(spark, world):
         sized = [len(value) for value in known if isinstance(value, str | bytes)]
         ordered = [value for value in known if isinstance(value, int | date)]
         extremes = (str(min(ordered)), str(max(ordered))) if ordered else (None, None)
-        expected.append((name, position, len(values), values.count(None), len(known), max(sized, default=None), *extremes))
+        expected.append(
+            (name, position, len(values), values.count(None), len(known), max(sized, default=None), *extremes)
+        )
     assert_rows(quality.source_column_profile(spark, world.folder), expected)
 
 
 def test_linked_permit_cases(spark, world):
-    rows = grouped((permit for permit in world.permits if permit.permit_id is not None), lambda permit: permit.permit_id)
+    rows = grouped(
+        (permit for permit in world.permits if permit.permit_id is not None), lambda permit: permit.permit_id
+    )
     held = [
         (key, permit_id)
         for permit_id in rows
@@ -181,17 +259,28 @@ def test_linked_permit_cases(spark, world):
         if key[1] is not None
     ]
     last_holder = dict(held)
-    cases = {id(case): case for case in components(rows, [(permit_id, last_holder[key]) for key, permit_id in held]).values()}
+    cases = {
+        id(case): case for case in components(rows, [(permit_id, last_holder[key]) for key, permit_id in held]).values()
+    }
     expected = []
     for case in cases.values():
-        totals = min(case), len(case), len({permit.source_system_acronym for member in case for permit in rows[member]} - {None})
+        totals = min(case), len(case), len(
+            {permit.source_system_acronym for member in case for permit in rows[member]} - {None}
+        )
         expected += [(member, *totals) for member in case]
     assert_rows(workload.linked_permit_cases(spark, world.folder), expected)
 
 
 def test_distinct_estimates_are_within_five_percent(spark, world):
     at_levels = [
-        ((level, *[permit.business_area, permit.received_date and permit.received_date.year][:level], *[None] * (2 - level)), permit)
+        (
+            (
+                level,
+                *[permit.business_area, permit.received_date and permit.received_date.year][:level],
+                *[None] * (2 - level),
+            ),
+            permit,
+        )
         for permit in world.permits
         for level in range(3)
     ]
@@ -205,13 +294,22 @@ def test_distinct_estimates_are_within_five_percent(spark, world):
 
 
 def test_quantile_estimates_are_within_one_percentage_point(spark, tables):
-    decided = [p for p in tables.permits if p.received_date and p.app_decision_date and p.app_decision_date >= p.received_date]
+    decided = [
+        p for p in tables.permits if p.received_date and p.app_decision_date and p.app_decision_date >= p.received_date
+    ]
     offices = grouped(decided, lambda permit: permit.organization_unit_name)
     rows = estimates.approx_processing_quantiles(spark, tables.folder).collect()
-    assert_rows([row[:3] for row in rows], [(office, percentile, len(offices[office])) for office in offices for percentile in (50, 90, 99)])
+    assert_rows(
+        [row[:3] for row in rows],
+        [(office, percentile, len(offices[office])) for office in offices for percentile in (50, 90, 99)],
+    )
     for office, percentile, count, estimate in rows:
         days = sorted((permit.app_decision_date - permit.received_date).days for permit in offices[office])
-        assert days[max(1, count * (percentile - 1) // 100) - 1] <= estimate <= days[math.ceil(count * (percentile + 1) / 100) - 1]
+        assert (
+            days[max(1, count * (percentile - 1) // 100) - 1]
+            <= estimate
+            <= days[math.ceil(count * (percentile + 1) / 100) - 1]
+        )
 
 
 def test_frequent_locations_are_all_found(spark, tables):

@@ -11,7 +11,13 @@ from landloom.plans.warehouse import extracts, nightly
 from landloom.replication.audit import AUDIT_TABLE
 from landloom.replication.control import CONTROL_TABLE
 from landloom.replication.loading import LoadStatus, load_by_position
-from landloom.replication.refresh import copy_between, refresh_application, refresh_audited, refresh_geometry, refresh_manifest
+from landloom.replication.refresh import (
+    copy_between,
+    refresh_application,
+    refresh_audited,
+    refresh_geometry,
+    refresh_manifest,
+)
 from landloom.sources.catalogs import TableSet, Warehouse
 from landloom.sources.datasets import SCHEMAS
 from landloom.sources.jdbc import Database
@@ -34,7 +40,11 @@ def control_row(table, order=1, query=None, custom=None, application="app", acti
 def source(spark):
     rows = spark.createDataFrame(ROWS, "id bigint, text string").coalesce(2)
     failing = rows.where("assert_true(id IS DISTINCT FROM 90) IS NULL")
-    return TableSet(spark, "src", {"full": rows, "other": rows, "empty": rows.where("false"), "narrow": rows.drop("text"), "failing": failing})
+    return TableSet(
+        spark,
+        "src",
+        {"full": rows, "other": rows, "empty": rows.where("false"), "narrow": rows.drop("text"), "failing": failing},
+    )
 
 
 def embedded_database(spark, folder, **settings):
@@ -65,7 +75,9 @@ def warehouse(spark, source, tmp_path):
 
 def test_a_manifest_refreshes_what_it_can_and_reports_the_rest(spark, source, warehouse):
     names = ["FULL", "missing", "empty", "narrow", "failing", "../full", None, "full"]
-    manifest = json.dumps({"init": {"source_schema": "src", "target_schema": "copy"}, "sor_object": [{"obj": name} for name in names]})
+    manifest = json.dumps(
+        {"init": {"source_schema": "src", "target_schema": "copy"}, "sor_object": [{"obj": name} for name in names]}
+    )
     outcomes = refresh_manifest(spark, manifest, source, warehouse)
     assert [outcome.status for outcome in outcomes] == ["success", "failed", "skipped", *["failed"] * 4, "success"]
     assert all(bool(outcome.error) == (outcome.status == "failed") for outcome in outcomes)
@@ -86,7 +98,10 @@ def test_an_application_runs_its_active_rows_in_order_without_custom_sql(spark,
     ]
     install(spark, warehouse, f"ops.{CONTROL_TABLE}", control, SCHEMAS[CONTROL_TABLE])
     outcomes = refresh_application(spark, "ops", "app", source, warehouse)
-    assert [(done.copy.position, done.status, done.rows) for done in outcomes] == [(1, "failed", None), (2, "skipped", None), (2, "skipped", None), (4, "success", 5)]
+    assert (
+        [(done.copy.position, done.status, done.rows) for done in outcomes]
+        == [(1, "failed", None), (2, "skipped", None), (2, "skipped", None), (4, "success", 5)]
+    )
     assert_rows(warehouse.table("copy", "other").read(), OLD_ROWS)
 
 
@@ -100,11 +115,20 @@ def test_an_audited_rerun_replaces_only_its_own_day(spark, source, warehouse, tm
     ]
     kept = [("full", "app", "replication", "failed", YESTERDAY), ("full", "App", "replication", "failed", TODAY)]
     install(spark, warehouse, f"ops.{CONTROL_TABLE}", control, SCHEMAS[CONTROL_TABLE])
-    install(spark, warehouse, f"ops.{AUDIT_TABLE}", [*kept, ("stale", "app", "export", "success", TODAY)], SCHEMAS[AUDIT_TABLE])
+    install(
+        spark,
+        warehouse,
+        f"ops.{AUDIT_TABLE}",
+        [*kept, ("stale", "app", "export", "success", TODAY)],
+        SCHEMAS[AUDIT_TABLE],
+    )
     logged = {"full": "success", "other": "success", "narrow": "failed", "failing": "failed"}
     for _ in range(2):
         refresh_audited(spark, "ops", "app", TODAY, source, warehouse)
-        assert_rows(warehouse.table("ops", AUDIT_TABLE).read(), kept + [(name, "app", "replication", logged[name], TODAY) for name in logged])
+        assert_rows(
+            warehouse.table("ops", AUDIT_TABLE).read(),
+            kept + [(name, "app", "replication", logged[name], TODAY) for name in logged],
+        )
         assert_rows(warehouse.table("copy", "full").read(), [(3, "{braces}")])
         assert_rows(warehouse.table("copy", "other").read(), ROWS)
     assert not (tmp_path / "out").exists()
@@ -122,7 +146,9 @@ def test_a_load_binds_by_position_and_converts_to_the_target(spark, tmp_path):
     assert_rows(target.read(), [("7", Decimal(8), datetime(2024, 12, 31))])
 
 
-GEOMETRY_MANIFEST = json.dumps({"init": {"source_schema": "SRC", "target_schema": "maps", "source_table": "Lots"}, "source_columns": " NOTE,ID"})
+GEOMETRY_MANIFEST = json.dumps(
+    {"init": {"source_schema": "SRC", "target_schema": "maps", "source_table": "Lots"}, "source_columns": " NOTE,ID"}
+)
 
 
 def test_a_geometry_refresh_fails_whole_on_bad_text_and_empties_on_no_shapes(spark, tmp_path):
@@ -173,7 +199,10 @@ def test_an_audited_refresh_and_a_geometry_refresh_within_a_database(spark, tmp_
     database = embedded_database(spark, tmp_path / "database")
     execute(
         database,
-        *[f"CREATE TABLE ops.{name} ({SCHEMAS[name].replace('string', 'VARCHAR(200)')})" for name in (CONTROL_TABLE, AUDIT_TABLE)],
+        *[
+            f"CREATE TABLE ops.{name} ({SCHEMAS[name].replace('string', 'VARCHAR(200)')})"
+            for name in (CONTROL_TABLE, AUDIT_TABLE)
+        ],
         f"""INSERT INTO ops.{CONTROL_TABLE} VALUES ('app', 'src', 'lots', 'dst', NULL, NULL, NULL, NULL, NULL, 1, 'Y',
             'SELECT id FROM src.lots ORDER BY id DESC FETCH FIRST ROW ONLY', 'Y')""",
         f"INSERT INTO ops.{AUDIT_TABLE} VALUES ('lots', 'app', 'replication', 'failed', '{YESTERDAY}')",
@@ -185,7 +214,10 @@ def test_an_audited_refresh_and_a_geometry_refresh_within_a_database(spark, tmp_
     for _ in range(2):
         refresh_audited(spark, "ops", "app", TODAY, database, database)
     assert_rows(database.read("dst", "lots"), [(2,)])
-    assert_rows(database.read("ops", AUDIT_TABLE).select("status", "batch_run_date"), [("failed", YESTERDAY), ("success", TODAY)])
+    assert_rows(
+        database.read("ops", AUDIT_TABLE).select("status", "batch_run_date"),
+        [("failed", YESTERDAY), ("success", TODAY)],
+    )
     assert refresh_geometry(spark, GEOMETRY_MANIFEST, database, database).error is None
     assert_rows(database.read("maps", "lots"), [(1, "SRID=3005;POINT (1.0 2.0)", "it's")])
 
@@ -197,7 +229,10 @@ def test_replicate_geometry(spark, tables):
 
 
 def test_geometry_scan(spark, tables):
-    assert_rows(extracts.geometry_scan(spark, tables.folder), [(road.geometry, *road[:2]) for road in tables.road_shapes if road.geometry is not None])
+    assert_rows(
+        extracts.geometry_scan(spark, tables.folder),
+        [(road.geometry, *road[:2]) for road in tables.road_shapes if road.geometry is not None],
+    )
 
 
 def width_and_rows(duck, sql):
@@ -209,22 +244,39 @@ def width_and_rows(duck, sql):
 
 
 def test_custom_sql_scan(spark, tables, duck):
-    custom = [row for row in tables.replication_control if row.active_ind == row.customsql_ind == "Y" and row.application_name]
+    custom = [
+        row for row in tables.replication_control if row.active_ind == row.customsql_ind == "Y" and row.application_name
+    ]
     trials = extracts.custom_sql_scan(spark, tables.folder).collect()
-    expected = [(row.application_name, row.source_table_name, *width_and_rows(duck, row.customsql_query)) for row in custom]
+    expected = [
+        (row.application_name, row.source_table_name, *width_and_rows(duck, row.customsql_query)) for row in custom
+    ]
     assert_rows([(row.application_name, row.table_name, row.column_count, row.row_count) for row in trials], expected)
     assert all((row.error is None) != (row.row_count is None) for row in trials)
 
 
 def test_replicate_audited(spark, tables, duck):
-    expected = [(*row, None) for row in tables.replication_audit if (row.application_name, row.batch_run_date) != ("permit", TODAY)]
+    expected = [
+        (*row, None)
+        for row in tables.replication_audit
+        if (row.application_name, row.batch_run_date) != ("permit", TODAY)
+    ]
     for row in tables.replication_control:
         if (row.application_name, row.active_ind) == ("permit", "Y"):
             whole = f"SELECT * FROM {row.source_table_name}"
             width, count = width_and_rows(duck, row.customsql_query if row.customsql_ind == "Y" else whole)
             fits = count and width == width_and_rows(duck, whole)[0]
             if count != 0:
-                expected.append((row.source_table_name, "permit", "replication", "success" if fits else "failed", TODAY, count if fits else None))
+                expected.append(
+                    (
+                        row.source_table_name,
+                        "permit",
+                        "replication",
+                        "success" if fits else "failed",
+                        TODAY,
+                        count if fits else None,
+                    )
+                )
     assert_rows(nightly.replicate_audited(spark, tables.folder), expected)
 
 
@@ -232,7 +284,9 @@ def test_nightly_dashboard_refresh(spark, tables, jts):
     listed = [row for row in tables.replication_control if (row.application_name, row.active_ind) == ("dashboard", "Y")]
     published = matching.located_rows(tables, jts) if all(all(row[1:4]) for row in listed) else []
     expected = []
-    for group, rows in grouped(published, lambda row: (row.permit.source_system_acronym, row.nr_region, row.nr_district)).items():
+    for group, rows in grouped(
+        published, lambda row: (row.permit.source_system_acronym, row.nr_region, row.nr_district)
+    ).items():
         located = [row[-2:] for row in rows if None not in row[-2:]]
         means = [matching.mean(position[axis] for position in located) for axis in (0, 1)]
         expected.append((*group, len(rows), len({row.permit.permit_id for row in rows} - {None}), len(located), *means))
@@ -242,7 +296,9 @@ def test_nightly_dashboard_refresh(spark, tables, jts):
 def test_a_failed_table_holds_the_dashboard_back(spark, tmp_path):
     def night(number, permit_count, copied):
         control = [("dashboard", "registry", name, "dashboard_copy", *[None] * 8, "Y") for name in copied]
-        tables = make_tables(tmp_path / f"night{number}", permits=[{"permit_id": "P"}] * permit_count, replication_control=control)
+        tables = make_tables(
+            tmp_path / f"night{number}", permits=[{"permit_id": "P"}] * permit_count, replication_control=control
+        )
         return nightly.nightly_dashboard_refresh(spark, tables.folder, str(tmp_path / "warehouse")).first().row_count
 
     assert [night(1, 2, ["permits"]), night(2, 3, ["permits", "absent"]), night(3, 4, ["permits"])] == [2, 2, 4]

@@ -55,10 +55,21 @@ def test_columns_and_filters_reach_the_scan(spark, data_dir, job, expected):
 
 
 def test_shape_text_is_parsed_once_however_often_the_shape_is_used(spark, data_dir):
-    assert plan_of(JOBS["geometry_validity_report"](spark, data_dir).where("NOT is_valid")).count("regexp_extract_all") == 1
-
-
-NEEDS_ROWS = {"replicate_geometry", "geometry_scan", "predict_decision_days", "predict_rejection", "impute_declared_region", "learned_place_matcher", "source_column_profile"}
+    assert (
+        plan_of(JOBS["geometry_validity_report"](spark, data_dir).where("NOT is_valid")).count("regexp_extract_all")
+        == 1
+    )
+
+
+NEEDS_ROWS = {
+    "replicate_geometry",
+    "geometry_scan",
+    "predict_decision_days",
+    "predict_rejection",
+    "impute_declared_region",
+    "learned_place_matcher",
+    "source_column_profile",
+}
 
 
 @pytest.mark.parametrize("job", sorted(JOBS.keys() - NEEDS_ROWS))

@@ -35,15 +35,25 @@ def expected_records(files):
             yield file_id, 0, "bad_file", None, None, None
             continue
         for position, record in enumerate(records, start=1):
-            number, place, day = given = [record.get(field) for field in ("AUTHORIZATION_ID", "PROJECT_LOCATION", "RECEIVED_DATE")]
-            typed = [number if type(number) is int and -(2**63) <= number < 2**63 else None, place if isinstance(place, str) else None, as_date(day)]
+            number, place, day = given = [
+                record.get(field) for field in ("AUTHORIZATION_ID", "PROJECT_LOCATION", "RECEIVED_DATE")
+            ]
+            typed = [
+                number if type(number) is int and -(2**63) <= number < 2**63 else None,
+                place if isinstance(place, str) else None,
+                as_date(day),
+            ]
             yield file_id, position, "ok" if typed.count(None) == given.count(None) else "bad_field", *typed
 
 
 def expected_features(files):
     for file_id, _, body in (file for file in files if file.dataset == "parcels"):
         layer = loaded(body)
-        if not isinstance(layer, dict) or layer.get("type") != "FeatureCollection" or not isinstance(layer.get("features"), list):
+        if (
+            not isinstance(layer, dict)
+            or layer.get("type") != "FeatureCollection"
+            or not isinstance(layer.get("features"), list)
+        ):
             yield file_id, 0, "bad_file", *[None] * 7
             continue
         for position, feature in enumerate(layer["features"], start=1):
@@ -63,21 +73,51 @@ def test_the_sample_exports(spark, tables):
 
 def test_unfit_fields_and_broken_record_files(spark, tmp_path):
     # Deliberately corrupted files, made up for the test.
-    broken = ["", "null", "{}", "[1]", "[null]", "[{}, []]", "[{}] x", "[{}], [{}]", "[{},]", "[{'PROJECT_LOCATION': 'a'}]", '[{"PROJECT_LOCATION": "a', "[{}"]
+    broken = [
+        "",
+        "null",
+        "{}",
+        "[1]",
+        "[null]",
+        "[{}, []]",
+        "[{}] x",
+        "[{}], [{}]",
+        "[{},]",
+        "[{'PROJECT_LOCATION': 'a'}]",
+        '[{"PROJECT_LOCATION": "a',
+        "[{}",
+    ]
     fields = {
         "AUTHORIZATION_ID": ["null", "-7", "7.0", "7e0", '"7"', "true", str(2**63 - 1), str(2**63), "[7]"],
         "PROJECT_LOCATION": ['""', '" \\u00e9\\n\\ud83c\\udf32"', "7", '{"a": 1}'],
-        "RECEIVED_DATE": ['"2024-02-29"', '"2023-02-29"', '"2024-2-9"', '"2024-02-29T00:00"', '""', "20240229", '"0000-01-01"'],
+        "RECEIVED_DATE": [
+            '"2024-02-29"',
+            '"2023-02-29"',
+            '"2024-2-9"',
+            '"2024-02-29T00:00"',
+            '""',
+            "20240229",
+            '"0000-01-01"',
+        ],
         "authorization_id": ["7"],
     }
-    bodies = [*broken, " [ ] ", *(f'[{{"{field}": {value}, "EXTRA": [{{}}]}}, {{}}]' for field in fields for value in fields[field])]
-    tables = make_tables(tmp_path / "in", export_files=[(number, "authorizations", body) for number, body in enumerate(bodies)])
+    bodies = [
+        *broken,
+        " [ ] ",
+        *(f'[{{"{field}": {value}, "EXTRA": [{{}}]}}, {{}}]' for field in fields for value in fields[field]),
+    ]
+    tables = make_tables(
+        tmp_path / "in", export_files=[(number, "authorizations", body) for number, body in enumerate(bodies)]
+    )
     assert_rows(ingest.json_records_scan(spark, tables.folder, str(tmp_path)), expected_records(tables.export_files))
     assert_rows(StoredTable(spark, f"{tmp_path}/records_quarantine").read(), enumerate(broken))
 
 
 def collection(*geometries, properties=None):
-    features = [{"type": "Feature", "properties": properties, "geometry": shape and {"coordinates": shape[1], "type": shape[0]}} for shape in geometries]
+    features = [
+        {"type": "Feature", "properties": properties, "geometry": shape and {"coordinates": shape[1], "type": shape[0]}}
+        for shape in geometries
+    ]
     return json.dumps({"features": features, "type": "FeatureCollection"})
 
 
@@ -86,14 +126,27 @@ def test_odd_features_and_broken_layers(spark, tmp_path):
     mixed = ("Polygon", [ring]), None, ("Point", [1, 2]), ("MultiPolygon", [[ring], [ring, ring]])
     # The last four are deliberately corrupted files, made up for the test.
     bodies = [collection(*mixed, properties={"PID": pid}) for pid in (5, "5", 5.5, None)]
-    bodies += [collection(), collection(*mixed)[:-1], '{"type": "FeatureCollection"}', '{"type": "Feature", "features": []}', f"[{collection()}]"]
+    bodies += [
+        collection(),
+        collection(*mixed)[:-1],
+        '{"type": "FeatureCollection"}',
+        '{"type": "Feature", "features": []}',
+        f"[{collection()}]",
+    ]
     tables = make_tables(tmp_path, export_files=[(number, "parcels", body) for number, body in enumerate(bodies)])
     assert_rows(ingest.layer_scan(spark, tables.folder), expected_features(tables.export_files))
 
 
 def test_a_layer_may_hold_every_kind_of_shape(spark):
     line = [[1, 2], [3, 4]]
-    body = collection(("Point", line[0]), ("MultiPoint", line), ("LineString", line), ("MultiLineString", [line]), ("Polygon", []), ("Polygon", line))
+    body = collection(
+        ("Point", line[0]),
+        ("MultiPoint", line),
+        ("LineString", line),
+        ("MultiLineString", [line]),
+        ("Polygon", []),
+        ("Polygon", line),
+    )
     features = geojson.parse_layer(spark.createDataFrame([(1, body)], "file_id bigint, body string"), {})
     assert [row[0] for row in features.selectExpr(wkt.write("shape.kind", "shape.members")).collect()] == [
         "POINT (1.0 2.0)",
@@ -122,7 +175,9 @@ def test_an_export_has_whole_collections_in_one_folder_per_layer(spark, tmp_path
 def test_manifest_scan(spark, tmp_path):
     init = {"source_schema": "Src", "target_schema": "dst", "source_table": "Lots"}
     manifests = {
-        "tables": json.dumps({"init": init, "sor_object": [{"obj": "One", "cdc_column": "Edited"}, {"other": 1}], "source_columns": "a"}),
+        "tables": json.dumps(
+            {"init": init, "sor_object": [{"obj": "One", "cdc_column": "Edited"}, {"other": 1}], "source_columns": "a"}
+        ),
         "bare": json.dumps({"sor_object": [{"obj": "one"}]}),
         "nothing": json.dumps({"init": init, "sor_object": []}),
         "shapes": json.dumps({"init": init, "source_columns": " A ,b"}),
@@ -166,7 +221,9 @@ def test_a_reader_keeps_its_version_while_the_table_is_replaced(spark, tmp_path)
 
 def test_a_batch_is_applied_once_even_by_a_new_process(spark, tmp_path):
     for number in (0, 0, 1, 2, 1, 3, 4, 4):
-        StoredTable(spark, str(tmp_path)).append(spark.range(number, number + 1, numPartitions=1), Batch("feed", number))
+        StoredTable(spark, str(tmp_path)).append(
+            spark.range(number, number + 1, numPartitions=1), Batch("feed", number)
+        )
     assert numbers(StoredTable(spark, str(tmp_path))) == [0, 1, 2, 3, 4]
 
 

@@ -79,7 +79,9 @@ def test_late_and_repeated_changes_never_undo_newer_ones(bench):
 def test_a_batch_upsert_resumes_and_takes_in_a_quarter_that_grew(spark, tmp_path):
     changes = [change(1, 1, NOON), change(2, 2, NOON, NOON + 100 * DAY), change(3, 1, NOON + DAY, NOON + 101 * DAY)]
     for run, known in enumerate([changes[:2], changes, changes]):
-        replica = incremental_upsert(spark, make_tables(tmp_path / f"run{run}", tenure_changes=known).folder, str(tmp_path))
+        replica = incremental_upsert(
+            spark, make_tables(tmp_path / f"run{run}", tenure_changes=known).folder, str(tmp_path)
+        )
     assert_rows(replica.select("hva_skey", "change_id"), [(1, 3), (2, 2)])
     assert len(list(tmp_path.glob("tenures/data-*"))) == 3
 
@@ -109,12 +111,19 @@ def test_changes_count_once_and_late_ones_are_set_apart(bench):
     bench.deliver("tenure_changes", [*on_time, *on_time, change(5, 3, None)], start)
     bench.deliver("tenure_changes", [*late, on_time[1]], start, crash=True)
     bench.deliver("tenure_changes", [*late, *on_time], start)
-    assert_rows(replicas.daily_changes(bench.table("tallies")), [(date(2024, 3, 1), 2, 1, 1), (date(2024, 2, 29), 0, 1, 0)])
+    assert_rows(
+        replicas.daily_changes(bench.table("tallies")), [(date(2024, 3, 1), 2, 1, 1), (date(2024, 2, 29), 0, 1, 0)]
+    )
     assert_rows(bench.table("late").read(), late)
 
 
 def test_arriving_permits_are_located_once_each(spark, bench):
-    tables = make_tables(bench.folder / "in", harvest_shapes=[(1, 7, None, None, None, "POINT (1000000 0)")], boundaries=[DISTRICT], place_names=[(1, "Hope", 49.0, -121.0)])
+    tables = make_tables(
+        bench.folder / "in",
+        harvest_shapes=[(1, 7, None, None, None, "POINT (1000000 0)")],
+        boundaries=[DISTRICT],
+        place_names=[(1, "Hope", 49.0, -121.0)],
+    )
     locator = PermitLocator(**read_map_tables(spark, tables.folder))
 
     def start(stream, feed):
@@ -123,7 +132,10 @@ def test_arriving_permits_are_located_once_each(spark, bench):
     bench.deliver("permits", [{"hva_skey": 7}, {"location": "HOPE"}], start)
     bench.deliver("permits", [{"hva_skey": 7}, {"ats_region_name": "East"}], start, crash=True)
     located = bench.table("located").read()
-    assert_rows(located.select(located.columns[36:]), [("West", "A", 45.0, -126.0)] * 2 + [(None, None, 49.0, -121.0), ("East", None, None, None)])
+    assert_rows(
+        located.select(located.columns[36:]),
+        [("West", "A", 45.0, -126.0)] * 2 + [(None, None, 49.0, -121.0), ("East", None, None, None)],
+    )
 
 
 def test_better_records_withdraw_weaker_matches(spark, bench):
@@ -134,10 +146,22 @@ def test_better_records_withdraw_weaker_matches(spark, bench):
     def start(stream, feed):
         return locating.geocode_arriving_records(stream, geocoder, bench.table("matches"), feed)
 
-    bench.deliver("authorizations", [(1, None, "Kamlops"), (2, None, parcel), (3, 2, "Kamloops"), (4, 3, "Kamlops"), (5, 3, parcel)], start)
+    bench.deliver(
+        "authorizations",
+        [(1, None, "Kamlops"), (2, None, parcel), (3, 2, "Kamloops"), (4, 3, "Kamlops"), (5, 3, parcel)],
+        start,
+    )
     assert_rows(bench.table("matches").read().select("record_ord"), [(1,), (2,), (3,), (4,), (5,)])
-    bench.deliver("authorizations", [(6, None, "Kamloops"), (7, 2, parcel), (8, 2, "KAMLOOPS"), (9, 3, "KAMLOOPS")], start, crash=True)
-    assert_rows(bench.table("matches").read().select("stage", "record_ord"), [("exact", 6), ("exact", 3), ("parcel", 5), ("fuzzy", 9)])
+    bench.deliver(
+        "authorizations",
+        [(6, None, "Kamloops"), (7, 2, parcel), (8, 2, "KAMLOOPS"), (9, 3, "KAMLOOPS")],
+        start,
+        crash=True,
+    )
+    assert_rows(
+        bench.table("matches").read().select("stage", "record_ord"),
+        [("exact", 6), ("exact", 3), ("parcel", 5), ("fuzzy", 9)],
+    )
 
 
 def test_roads_are_loaded_quarantined_and_counted(spark, bench):
@@ -145,14 +169,29 @@ def test_roads_are_loaded_quarantined_and_counted(spark, bench):
     districts = index_boundaries(read_table(spark, tables.folder, "boundaries"), "district")
 
     def start(stream, feed):
-        return loading.load_arriving_roads(stream, districts, *map(bench.table, ("roads", "quarantine", "counts")), feed)
+        return loading.load_arriving_roads(
+            stream, districts, *map(bench.table, ("roads", "quarantine", "counts")), feed
+        )
 
     # The second text is deliberately cut off, and made up for the test.
     bench.deliver("road_shapes", [(1, "a", "LINESTRING (1 1, 5 5)"), (2, "a", "LINESTRING (1"), (3, None, None)], start)
-    bench.deliver("road_shapes", [(4, "a", "LINESTRING (1 1, 5 5, 9 1)"), (5, "b", "POINT (5 10)"), (6, "c", "POINT EMPTY")], start, crash=True)
-    counts = [("usable", "A", 2, 5), ("usable", None, 1, 1), ("unreadable", None, 1, 0), ("missing", None, 1, 0), ("empty", None, 1, 0)]
+    bench.deliver(
+        "road_shapes",
+        [(4, "a", "LINESTRING (1 1, 5 5, 9 1)"), (5, "b", "POINT (5 10)"), (6, "c", "POINT EMPTY")],
+        start,
+        crash=True,
+    )
+    counts = [
+        ("usable", "A", 2, 5),
+        ("usable", None, 1, 1),
+        ("unreadable", None, 1, 0),
+        ("missing", None, 1, 0),
+        ("empty", None, 1, 0),
+    ]
     assert_rows(bench.table("counts").read(), counts)
-    assert_rows(bench.table("roads").read().select("src_ord", "shape.srid"), [(number, 3005) for number in (1, 4, 5, 6)])
+    assert_rows(
+        bench.table("roads").read().select("src_ord", "shape.srid"), [(number, 3005) for number in (1, 4, 5, 6)]
+    )
     assert_rows(bench.table("quarantine").read().select("geometry"), [("LINESTRING (1",), (None,)])
 
 
@@ -161,9 +200,15 @@ def test_each_record_file_is_loaded_exactly_once(spark, bench):
         return loading.load_arriving_record_files(stream, bench.table("records"), bench.table("quarantine"), feed)
 
     # Files 2 and 4 are deliberately broken, and made up for the test.
-    for files in ({1: '[{"AUTHORIZATION_ID": 7},\n{"AUTHORIZATION_ID": "x"}]', 2: "[{"}, {3: '[{"AUTHORIZATION_ID": 7}]', 4: " "}):
+    for files in (
+        {1: '[{"AUTHORIZATION_ID": 7},\n{"AUTHORIZATION_ID": "x"}]', 2: "[{"},
+        {3: '[{"AUTHORIZATION_ID": 7}]', 4: " "},
+    ):
         for number, body in files.items():
             (bench.inbox / f"{number}.json").write_text(body)
         bench.run(watch_files(spark, str(bench.inbox)), start, crash=3 in files)
-    assert_rows(bench.table("records").read().select("file_id", "status", "authorization_id"), [(1, "ok", 7), (1, "bad_field", None), (3, "ok", 7)])
+    assert_rows(
+        bench.table("records").read().select("file_id", "status", "authorization_id"),
+        [(1, "ok", 7), (1, "bad_field", None), (3, "ok", 7)],
+    )
     assert_rows(bench.table("quarantine").read(), [(2, "[{"), (4, " ")])
