@@ -48,18 +48,18 @@ def locate(polygon: str, x: str, y: str) -> str:
     Only the runs at the point's height are needed.
     """
     below, above = f"{y} - {SNAP_M}D", f"{y} + {SNAP_M}D"
-    east = (
-        f"filter({polygon}, _fence -> _fence.min_y <= {above} AND {below} <= _fence.max_y "
-        f"AND {x} <= _fence.max_x + {SNAP_M}D)"
-    )
+    east = f"""filter({polygon}, _fence -> _fence.min_y <= {above} AND {below} <= _fence.max_y
+        AND {x} <= _fence.max_x + {SNAP_M}D)"""
     # How often a ray to the east crosses a run; null if the point is on the run.
     crossings = f"""aggregate({shapes.path_edges_between("_fence", below, above)}, 0, (_count, _wall) ->
         CASE WHEN NOT {edges.holds("_wall", x, y)} THEN _count + IF({edges.passes_east_of("_wall", x, y)}, 1, 0) END)"""
+    # A run that is crossed an odd number of times votes for its member, counted from 1; the others vote 0.
+    votes = f"transform({east}, _fence -> {crossings} % 2 * (_fence.member + 1))"
     return let(
-        f"""CASE WHEN exists(_odd, _owner -> _owner IS NULL) THEN {ON_EDGE}
-            WHEN exists(_odd, _owner -> _owner > 0 AND (size(_odd) - size(array_remove(_odd, _owner))) % 2 = 1)
+        f"""CASE WHEN exists(_votes, _vote -> _vote IS NULL) THEN {ON_EDGE}
+            WHEN exists(_votes, _vote -> _vote > 0 AND (size(_votes) - size(array_remove(_votes, _vote))) % 2 = 1)
             THEN {INSIDE} ELSE {OUTSIDE} END""",
-        _odd=f"transform({east}, _fence -> {crossings} % 2 * (_fence.member + 1))",
+        _votes=votes,
     )
 
 

@@ -6,10 +6,10 @@ from landloom.functions.sqltext import let
 RADIUS_M = 6371008.8
 
 
-def great_circle(lat_a: str, lon_a: str, lat_b: str, lon_b: str) -> str:
-    """The haversine distance in metres."""
-    haversine = f"""pow(sin(radians({lat_b} - {lat_a}) / 2D), 2D)
-        + cos(radians({lat_a})) * cos(radians({lat_b})) * pow(sin(radians({lon_b} - {lon_a}) / 2D), 2D)"""
+def great_circle(a: str, b: str) -> str:
+    """The haversine distance in metres between two ``struct<latitude, longitude>`` positions."""
+    north, east = (f"pow(sin(radians({b}.{axis} - {a}.{axis}) / 2D), 2D)" for axis in ("latitude", "longitude"))
+    haversine = f"{north} + cos(radians({a}.latitude)) * cos(radians({b}.latitude)) * {east}"
     return f"({2 * RADIUS_M}D * atan2(sqrt(abs({haversine})), sqrt(abs(1D - ({haversine})))))"
 
 
@@ -20,14 +20,24 @@ def in_space(latitude: str, longitude: str) -> str:
         'z', {RADIUS_M}D * sin(radians({latitude})))"""
 
 
-def travel(latitude: str, longitude: str, bearing: str, metres: str) -> str:
+def chord(a: str, b: str) -> str:
+    """The straight distance through the earth between two results of :func:`in_space`."""
+    return f"sqrt({' + '.join(f'({a}.{axis} - {b}.{axis}) * ({a}.{axis} - {b}.{axis})' for axis in 'xyz')})"
+
+
+def arc(chord_m: str) -> str:
+    """The distance along the great circle between the ends of a chord."""
+    return f"({2 * RADIUS_M}D * asin(least(1D, {chord_m} / {2 * RADIUS_M}D)))"
+
+
+def travel(position: str, bearing: str, metres: str) -> str:
     """The ``struct<latitude, longitude>`` reached along a bearing in degrees clockwise from north."""
-    start, heading, arc = f"radians({latitude})", f"radians({bearing})", f"({metres}) / {RADIUS_M}D"
-    turn = f"atan2(sin({heading}) * sin({arc}) * cos({start}), cos({arc}) - sin({start}) * _sine)"
+    start, heading, swept = f"radians({position}.latitude)", f"radians({bearing})", f"({metres}) / {RADIUS_M}D"
+    turn = f"atan2(sin({heading}) * sin({swept}) * cos({start}), cos({swept}) - sin({start}) * _sine)"
     return let(
         f"""named_struct('latitude', degrees(asin(_sine)),
-            'longitude', pmod({longitude} + degrees({turn}) + 180D, 360D) - 180D)""",
-        _sine=f"sin({start}) * cos({arc}) + cos({start}) * sin({arc}) * cos({heading})",
+            'longitude', pmod({position}.longitude + degrees({turn}) + 180D, 360D) - 180D)""",
+        _sine=f"sin({start}) * cos({swept}) + cos({start}) * sin({swept}) * cos({heading})",
     )
 
 

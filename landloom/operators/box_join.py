@@ -1,47 +1,68 @@
-"""A spatial join of two large layers on their bounding boxes."""
+"""Spatial joins of large layers on their bounding boxes."""
+
+from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from landloom.functions import shapes
 from landloom.operators.lookup import Lookup, row_bytes
-from landloom.workspace import materialize_with
+from landloom.workspace import materialize, materialize_with
+
+# A cell with more rows than this is crowded.
+CROWD = 200
 
 # Cell sides are powers of this, in metres. A box's own level is the finest at which it spans at
 # most two sides, so it covers few cells there and fewer at any coarser level, however large it is.
 _LEVEL_STEP = 8.0
 _OWN_CELLS, _COARSER_CELLS = 9, 4
 _OWN_LEVEL = f"int(ceil(log({_LEVEL_STEP}D, greatest(box.max_x - box.min_x, box.max_y - box.min_y, 2D) / 2D)))"
+_CELL = ["_level", "_column", "_row"]
 
 
 class BoxLayer:
     """Materialized rows with a non-null ``box`` column, their size and the grid levels that they occupy."""
 
     def __init__(self, rows: DataFrame):
-        self.rows, seen = materialize_with(
-            rows, levels=f"collect_set({_OWN_LEVEL})", size_bytes=f"sum({row_bytes(rows)})"
-        )
-        self.size_bytes = seen["size_bytes"] or 0
+        measures = {"levels": f"collect_set({_OWN_LEVEL})", "size_bytes": f"coalesce(sum({row_bytes(rows)}), 0L)"}
+        self.rows, seen = materialize_with(rows, **measures)
+        self.size_bytes = seen["size_bytes"]
         self.levels = sorted(seen["levels"])
 
 
-def _cell(coordinate: str) -> str:
+def _step(coordinate: str) -> str:
     return f"floor({coordinate} / pow({_LEVEL_STEP}D, _level))"
 
 
-def _on_grid(layer: BoxLayer, side: str, other: BoxLayer, other_side: str, visits: str) -> DataFrame:
-    """Each row in its cells: as a host at its own level, and as a visitor at the other side's levels."""
+def _on_grid(layer: BoxLayer, side: str, other: BoxLayer) -> DataFrame:
+    """Each row in its cells: as a host at its own level, and as a visitor at the other side's coarser ones.
+
+    Visitors never meet each other. Between boxes of equal level, side 'a' is the host.
+    """
+    other_side, visits = {"a": ("b", ">"), "b": ("a", ">=")}[side]
     other_levels = f"CAST(array({', '.join(map(str, other.levels))}) AS array<int>)"
-    stays = f"""array_append(
-        transform(filter({other_levels}, _to -> _to {visits} {_OWN_LEVEL}),
-            _to -> named_struct('_host', '{other_side}', '_level', _to)),
+    visited = f"filter({other_levels}, _to -> _to {visits} {_OWN_LEVEL})"
+    stays = f"""array_append(transform({visited}, _to -> named_struct('_host', '{other_side}', '_level', _to)),
         named_struct('_host', '{side}', '_level', {_OWN_LEVEL}))"""
     return (
         layer.rows.selectExpr(f"struct(*) AS {side}", f"inline({stays})")
-        .selectExpr("*", f"explode(sequence({_cell(f'{side}.box.min_x')}, {_cell(f'{side}.box.max_x')})) AS _column")
-        .selectExpr("*", f"explode(sequence({_cell(f'{side}.box.min_y')}, {_cell(f'{side}.box.max_y')})) AS _row")
+        .selectExpr("*", f"explode(sequence({_step(f'{side}.box.min_x')}, {_step(f'{side}.box.max_x')})) AS _column")
+        .selectExpr("*", f"explode(sequence({_step(f'{side}.box.min_y')}, {_step(f'{side}.box.max_y')})) AS _row")
     )
 
 
+def _gridded_bytes(layer: BoxLayer, other: BoxLayer) -> int:
+    return (2 * _OWN_CELLS + _COARSER_CELLS * len(other.levels)) * layer.size_bytes
+
+
+def _pairs(a_cells: DataFrame, b_cells: Lookup, keys: list[str], where: str) -> DataFrame:
+    once = f"""_column = {_step("greatest(a.box.min_x, b.box.min_x)")}
+        AND _row = {_step("greatest(a.box.min_y, b.box.min_y)")}"""
+    condition = f"{shapes.boxes_meet('a.box', 'b.box')} AND {once} AND ({where})"
+    return b_cells.join(a_cells, ["_host", *keys], where=condition).select("a", "b")
+
+
 def box_join(a: BoxLayer, b: BoxLayer, where: str = "true") -> DataFrame:
     """Each pair of rows whose boxes meet and that fit ``where``, once, as the structs ``a`` and ``b``.
 
@@ -50,12 +71,39 @@ def box_join(a: BoxLayer, b: BoxLayer, where: str = "true") -> DataFrame:
     thousands. A pair is kept only in the cell with the lower left corner of its overlap, which
     makes a pass to remove repeats unnecessary. ``b`` should be the smaller layer.
     """
-    once = f"""_column = {_cell("greatest(a.box.min_x, b.box.min_x)")}
-        AND _row = {_cell("greatest(a.box.min_y, b.box.min_y)")}"""
-    most_copies = _OWN_CELLS * 2 + _COARSER_CELLS * len(a.levels)
-    cells = Lookup(_on_grid(b, "b", a, "a", visits=">="), most_copies * b.size_bytes)
-    return cells.join(
-        _on_grid(a, "a", b, "b", visits=">"),
-        ["_host", "_level", "_column", "_row"],
-        where=f"{shapes.boxes_meet('a.box', 'b.box')} AND {once} AND ({where})",
-    ).select("a", "b")
+    return _pairs(_on_grid(a, "a", b), Lookup(_on_grid(b, "b", a), _gridded_bytes(b, a)), _CELL, where)
+
+
+class SelfJoin(NamedTuple):
+    """The ``pairs`` of a :func:`box_self_join`, and the ``followers``: each ``a`` with its leader ``b``."""
+
+    pairs: DataFrame
+    followers: DataFrame
+
+
+def box_self_join(layer: BoxLayer, key: str, where: str, follows: Callable[[str, str], str]) -> SelfJoin:
+    """:func:`box_join` of a layer with itself, without pairing up a stack of features on one spot.
+
+    In a crowded cell, the row of lowest unique ``key`` leads. Rows that fit the formula
+    ``follows(row, leader)`` are never paired with each other there, so the caller must have no need
+    of such pairs.
+    """
+    a_cells, b_cells = (_on_grid(layer, side, layer) for side in "ab")
+    crowds = a_cells.groupBy(*_CELL).agg(F.expr("count(*) AS _crowd"), F.expr(f"min(a.{key}) AS {key}"))
+    crowded = Lookup.of(crowds.where(f"_crowd > {CROWD}").drop("_crowd"))
+    if not crowded.size_bytes:
+        pairs = box_join(layer, layer, where)
+        return SelfJoin(pairs, a_cells.where("false").selectExpr("a", "a AS b"))
+
+    leaders = Lookup.of(crowded.join(layer.rows.selectExpr(key, "struct(*) AS leader"), key).drop(key))
+    a_cells, b_cells = (
+        materialize(leaders.join(cells, _CELL, "left", where=follows(side, "leader")))
+        for side, cells in (("a", a_cells), ("b", b_cells))
+    )
+    # Followers on one side meet only the other side's non-followers.
+    a_lanes = a_cells.selectExpr("*", "explode(IF(leader IS NULL, array(false, true), array(false))) AS _lane")
+    b_lanes = Lookup(
+        b_cells.selectExpr("*", "leader IS NOT NULL AS _lane").drop("leader"), _gridded_bytes(layer, layer)
+    )
+    pairs = _pairs(a_lanes.drop("leader"), b_lanes, [*_CELL, "_lane"], where)
+    return SelfJoin(pairs, a_cells.where("leader IS NOT NULL").selectExpr("a", "leader AS b"))

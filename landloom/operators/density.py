@@ -6,8 +6,6 @@ two crowded cells need just one close pair to be linked. Only the few points of
 compared with their surroundings.
 """
 
-from itertools import product
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,17 +16,20 @@ from landloom.operators.lookup import Lookup
 from landloom.workspace import materialize, materialize_with, side_by_side
 
 _CELLS_PER_RADIUS = 1.5
-_STEPS_IN_REACH = list(product(range(-2, 3), repeat=2))
+_CELLS_IN_REACH = 2
 _SPLITS_PER_SIDE = 8
 
 
-def _square(side: float, east: int = 0, north: int = 0) -> str:
+def _square(side: float, east: str = "0", north: str = "0") -> str:
     """The name of the grid square that holds ``x, y``, or of one some steps away from it."""
     return f"concat_ws(',', try_add(floor(x / {side}D), {east}), try_add(floor(y / {side}D), {north}))"
 
 
-def _cells_in_reach(side: float) -> str:
-    return f"explode(array({', '.join(_square(side, *steps) for steps in _STEPS_IN_REACH)}))"
+def _with_cells_in_reach(spots: DataFrame, side: float) -> DataFrame:
+    """Each spot once for every ``other_cell`` that could hold a neighbour."""
+    for step in ("east", "north"):
+        spots = spots.selectExpr("*", f"explode(sequence(-{_CELLS_IN_REACH}, {_CELLS_IN_REACH})) AS {step}")
+    return spots.selectExpr("*", f"{_square(side, 'east', 'north')} AS other_cell").drop("east", "north")
 
 
 def _patches(crowded: DataFrame, side: float, parent_side: float) -> Lookup:
@@ -50,9 +51,8 @@ def _crowded_links(crowded: DataFrame, side: float, radius: float) -> DataFrame:
     close = f"{shapes.distance('a.sample', 'b.sample')} <= {radius}D"
 
     patches = _patches(crowded, side, side)
-    sampled = patches.rows.selectExpr("patch AS a", "patch.sample.*")
-    probes = sampled.selectExpr("a", f"{_cells_in_reach(side)} AS parent")
-    pairs = patches.narrowed("parent", "patch AS b").join(probes, "parent", where="a.cell < b.cell")
+    probes = _with_cells_in_reach(patches.rows.selectExpr("patch AS a", "patch.sample.*"), side)
+    pairs = patches.narrowed("parent", "patch AS b").join(probes, {"parent": "other_cell"}, where="a.cell < b.cell")
     links = None
     while True:
         judged, seen = materialize_with(pairs.where(possible).select("a", "b"), in_doubt=f"count_if(NOT {close})")
@@ -70,10 +70,9 @@ def _crowded_links(crowded: DataFrame, side: float, radius: float) -> DataFrame:
 
 def _neighbours(sparse: DataFrame, spots: Lookup, side: float, radius: float) -> DataFrame:
     """Each spot of an uncrowded cell with every ``other`` spot within the radius, itself included."""
-    probes = sparse.selectExpr("*", f"{_cells_in_reach(side)} AS other_cell")
     others = spots.narrowed("cell AS other_cell", "struct(x, y, weight) AS other")
     within = f"{shapes.norm('x - other.x', 'y - other.y')} <= {radius}D"
-    return materialize(others.join(probes, "other_cell", where=within))
+    return materialize(others.join(_with_cells_in_reach(sparse, side), "other_cell", where=within))
 
 
 def _clusters_of_cells(cores: DataFrame, links: DataFrame) -> Lookup:
@@ -110,7 +109,7 @@ def density_clusters(points: DataFrame, key: str, radius: float, min_neighbours:
     core_spots = cores.narrowed("x", "y")
     near_core = core_spots.join(near, {"x": "other.x", "y": "other.y"}, "semi")
     sparse_links = core_spots.join(near_core, ["x", "y"], "semi").selectExpr("cell AS a", "other_cell AS b")
-    clusters = _clusters_of_cells(cores.rows, sparse_links.where("a != b").unionByName(crowded_links))
+    clusters = _clusters_of_cells(cores.rows, sparse_links.where("a != b").distinct().unionByName(crowded_links))
 
     own_cell = cores.rows.selectExpr("x", "y", "cell", "'core' AS role")
     reached_cells = near_core.selectExpr("x", "y", "other_cell AS cell", "'border' AS role")

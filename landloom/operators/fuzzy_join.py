@@ -77,9 +77,8 @@ class FuzzyIndex:
         # Skipped tokens are unshared ones, so the more a text has skipped, the fewer a name may have.
         spare = f"greatest(0D, {self._slack}D - skipped / text_size)"
         most = f"int(least({self._longest}, {spare} * (text_size - skipped) / (1D - {spare})))"
-        probes = self._signed(_distinct_texts(within_reach, text), "text").selectExpr(
-            "*", f"explode(sequence(0, {most})) AS allowed"
-        )
+        signed = self._signed(_distinct_texts(within_reach, text), "text")
+        probes = signed.selectExpr("*", f"explode(sequence(0, {most})) AS allowed")
         promising = f"""bit_count(text_summary & ~name_summary) / text_size
             + bit_count(name_summary & ~text_summary) / name_size <= {self._slack}D
             AND least(text_size, name_size) >= {1 - self._slack}D * greatest(text_size, name_size)"""

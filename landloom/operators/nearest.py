@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from landloom.functions import edges, outlines, shapes, sphere
 from landloom.functions.points import TIE_M
-from landloom.functions.sqltext import compute
 from landloom.operators.box_join import BoxLayer, box_join
 from landloom.operators.lookup import Lookup
 from landloom.operators.picking import first_per_key
@@ -14,6 +13,7 @@ from landloom.workspace import materialize, side_by_side
 # Cubes from a kilometre up to one that holds the whole earth, which has no seam at the poles or the date line.
 _CUBE_SIDES_M = [4.0**power for power in range(5, 13)]
 _ALL_SIDES = f"array({', '.join(f'{side}D' for side in _CUBE_SIDES_M)})"
+_BOUNDING_PLACES = 8
 _LINE_RUN_EDGES = 16
 
 
@@ -21,77 +21,70 @@ def _cube(coordinate: str) -> str:
     return f"floor(({coordinate} + {_CUBE_SIDES_M[-1] / 2}D) / _side)"
 
 
-def _in_own_cubes(rows: DataFrame, latitude: str, longitude: str) -> DataFrame:
-    placed = rows.selectExpr("*", f"{sphere.in_space(latitude, longitude)} AS _at", f"explode({_ALL_SIDES}) AS _side")
-    return placed.selectExpr(
-        *rows.columns, f"xxhash64(_side, {', '.join(_cube(f'_at.{axis}') for axis in 'xyz')}) AS _cube"
-    )
+def _in_own_cubes(rows: DataFrame, position: str) -> DataFrame:
+    cube = f"xxhash64(_side, {', '.join(_cube(f'{position}.{axis}') for axis in 'xyz')})"
+    return rows.selectExpr("*", f"explode({_ALL_SIDES}) AS _side").selectExpr(*rows.columns, f"{cube} AS _cube")
+
+
+def _in_cubes_within_reach(points: DataFrame) -> DataFrame:
+    fitting = " ".join(f"WHEN _reach <= {side}D THEN {side}D" for side in _CUBE_SIDES_M)
+    points = points.selectExpr("*", f"CASE {fitting} END AS _side")
+    for axis in "xyz":
+        reached = f"sequence({_cube(f'_from.{axis} - _reach')}, {_cube(f'_from.{axis} + _reach')})"
+        points = points.selectExpr("*", f"explode({reached}) AS _{axis}")
+    return points.selectExpr("*", "xxhash64(_side, _x, _y, _z) AS _cube")
 
 
 def nearest_on_sphere(points: DataFrame, key: str, places: DataFrame, order: str) -> DataFrame:
     """For each point's unique ``key``, the ``order`` value and ``distance_m`` of the nearest place.
 
-    Both sides have ``latitude`` and ``longitude``, and there is no limit on the distance. Any place
-    that shares a cube with the point bounds the distance; the exact search then covers only the
+    Both sides have ``latitude`` and ``longitude``, and there is no limit on the distance. Any few
+    places that share a cube with the point bound the distance; the exact search then covers all
     cubes within that bound. Near ties go to the lowest ``order``. Without places there are no rows.
     """
-    spots = places.groupBy(F.expr("latitude AS _north"), F.expr("longitude AS _east")).agg(F.min(order).alias(order))
-    by_cube = Lookup.of(_in_own_cubes(spots, "_north", "_east"))
-    one_per_cube = Lookup.of(by_cube.rows.select("_cube", "_north", "_east").dropDuplicates(["_cube"]))
-    distance = sphere.great_circle("latitude", "longitude", "_north", "_east")
-
-    bounded = (
-        one_per_cube.join(_in_own_cubes(points.select(key, "latitude", "longitude"), "latitude", "longitude"), "_cube")
-        .groupBy(key, "latitude", "longitude")
-        .agg(F.expr(f"min({distance}) + {2 * TIE_M}D AS _reach"))
-        .selectExpr(
-            "*",
-            f"{sphere.in_space('latitude', 'longitude')} AS _at",
-            f"least({_CUBE_SIDES_M[-1]}D, array_min(filter({_ALL_SIDES}, _fitting -> _fitting >= _reach))) AS _side",
-        )
-    )
-    for axis in "xyz":
-        reached = f"sequence({_cube(f'_at.{axis} - _reach')}, {_cube(f'_at.{axis} + _reach')})"
-        bounded = bounded.selectExpr("*", f"explode({reached}) AS _{axis}")
-    close = (
-        by_cube.join(bounded, {"_cube": "xxhash64(_side, _x, _y, _z)"}, where=f"{distance} <= _reach")
-        .selectExpr(key, order, f"{distance} AS distance_m")
-        .selectExpr("*", f"min(distance_m) OVER (PARTITION BY {key}) AS _least")
-    )
-    return first_per_key(close.where(f"distance_m <= _least + {TIE_M}D").drop("_least"), [key], [order])
+    position = sphere.in_space("latitude", "longitude")
+    chord = sphere.chord("_from", "_to")
+    spots = places.groupBy("latitude", "longitude").agg(F.min(order).alias(order))
+    by_cube = Lookup.of(_in_own_cubes(spots.selectExpr(order, f"{position} AS _to"), "_to"))
+    slots = by_cube.rows.groupBy("_cube", F.expr(f"pmod(xxhash64(_to), {_BOUNDING_PLACES})"))
+    few_per_cube = Lookup(slots.agg(F.expr("min(_to) AS _to")).select("_cube", "_to"), by_cube.size_bytes)
+
+    def within_reach_of_closest(pairs: DataFrame) -> DataFrame:
+        bounded = pairs.groupBy(key, "latitude", "longitude").agg(F.expr(f"min({chord}) + {TIE_M}D AS _reach"))
+        probes = _in_cubes_within_reach(bounded.selectExpr("*", f"{position} AS _from"))
+        return by_cube.join(probes, "_cube", where=f"{chord} <= _reach")
+
+    placed = points.selectExpr(key, "latitude", "longitude", f"{position} AS _from")
+    candidates = within_reach_of_closest(few_per_cube.join(_in_own_cubes(placed, "_from"), "_cube"))
+    # Searching again within the exact distance finds the ties, so candidates are never shuffled.
+    tied = within_reach_of_closest(candidates).selectExpr(key, order, f"{sphere.arc(chord)} AS distance_m")
+    return first_per_key(tied, [key], [order])
 
 
 def nearest_line(points: DataFrame, lines: DataFrame, order: str, reach_m: float) -> DataFrame:
-    """For each distinct ``point`` with lines within reach: the nearest line, and how many there are.
+    """For each distinct ``x, y`` with lines within reach: the nearest line, and how many there are.
 
     ``lines`` has a ``shape``, a unique ``order`` and the number of its ``copies``. The result has
-    ``point``, ``order``, ``distance_m`` and ``line_count``. Lines are cut into short runs, so a
+    ``x``, ``y``, ``order``, ``distance_m`` and ``line_count``. Lines are cut into short runs, so a
     long one meets only the points beside it. Near ties go to the lowest ``order``.
     """
-    reach_m += edges.SNAP_M
-    around = ", ".join(
-        f"'{bound}_{axis}', point.{axis} {sign} {reach_m}D"
-        for bound, sign in (("min", "-"), ("max", "+"))
-        for axis in "xy"
-    )
-    runs = lines.selectExpr(order, "copies", f"explode({outlines.outline('shape.members', _LINE_RUN_EDGES)}) AS _run")
+    reach = f"{reach_m + edges.SNAP_M}D"
+    around = f"struct(x - {reach} AS min_x, y - {reach} AS min_y, x + {reach} AS max_x, y + {reach} AS max_y)"
+    runs = lines.selectExpr(order, "copies", f"explode({outlines.outline('shape.members', _LINE_RUN_EDGES)}) AS run")
     layers = side_by_side(
         points.sparkSession,
-        lambda: BoxLayer(points.select("point").distinct().selectExpr("point", f"named_struct({around}) AS box")),
-        lambda: BoxLayer(
-            runs.selectExpr(order, "copies", f"{shapes.box('_run')} AS box", f"{shapes.path_edges('_run')} AS edges")
-        ),
+        lambda: BoxLayer(runs.selectExpr(order, "copies", "run.x", "run.y", f"{shapes.box('run')} AS box")),
+        lambda: BoxLayer(points.select("x", "y").distinct().selectExpr("*", f"{around} AS box")),
     )
-    to_run = f"array_min(transform(b.edges, _edge -> {edges.distance_to('_edge', 'a.point.x', 'a.point.y')}))"
+    edge = "struct(a.x[step - 1] AS x1, a.y[step - 1] AS y1, a.x[step] AS x2, a.y[step] AS y2)"
     within = materialize(
-        compute(box_join(*layers), distance_m=to_run)
-        .where(f"distance_m <= {reach_m}D")
-        .selectExpr("a.point.x", "a.point.y", f"b.{order}", "b.copies", "distance_m")
+        box_join(*layers)
+        .selectExpr("a", "b.x", "b.y", "explode(sequence(1, size(a.x) - 1)) AS step")
+        .selectExpr("x", "y", f"a.{order}", "a.copies", f"{edge} AS edge")
         .groupBy("x", "y", order, "copies")
-        .agg(F.expr("min(distance_m) AS distance_m"))
+        .agg(F.expr(f"min({edges.distance_to('edge', 'x', 'y')}) AS distance_m"))
+        .where(f"distance_m <= {reach}")
     )
     totals = within.groupBy("x", "y").agg(F.expr("min(distance_m) AS _least"), F.expr("sum(copies) AS line_count"))
     tied = Lookup.of(totals).join(within, ["x", "y"], where=f"distance_m <= _least + {TIE_M}D")
-    return first_per_key(
-        tied.selectExpr("struct(x, y) AS point", order, "distance_m", "line_count"), ["point"], [order]
-    )
+    return first_per_key(tied.drop("copies", "_least"), ["x", "y"], [order])

@@ -9,25 +9,24 @@ from pyspark.sql import functions as F
 
 from landloom.functions import outlines, shapes
 from landloom.functions.sqltext import compute
-from landloom.operators.box_join import BoxLayer, box_join
+from landloom.operators.box_join import BoxLayer, box_join, box_self_join
 from landloom.workspace import side_by_side
 
 SHAPE_ID = "unhex(sha2(geometry, 256))"
 
-_INTERSECT = outlines.intersects("a.outline", "a.is_polygon", "b.outline", "b.is_polygon")
+_IDS = ["a.shape_id AS a", "b.shape_id AS b"]
 
 
 def distinct_shapes(rows: DataFrame, *aggregates: str) -> DataFrame:
     """One row per distinct ``geometry`` text, with its ``shape_id``, ``copies`` and SQL ``aggregates``."""
-    merged = (
-        rows.where("geometry IS NOT NULL").groupBy("geometry").agg(*map(F.expr, ("count(*) AS copies", *aggregates)))
-    )
-    return merged.selectExpr("*", f"{SHAPE_ID} AS shape_id")
+    totals = map(F.expr, ("count(*) AS copies", *aggregates))
+    return rows.where("geometry IS NOT NULL").groupBy("geometry").agg(*totals).withColumn("shape_id", F.expr(SHAPE_ID))
 
 
-def _layer(rows: DataFrame, carried: list[str], members: str = "shape.members") -> BoxLayer:
+def _layer(rows: DataFrame, *carried: str, members: str = "shape.members") -> BoxLayer:
     return BoxLayer(
         rows.selectExpr(
+            "shape_id",
             *carried,
             f"{shapes.box('shape')} AS box",
             f"{shapes.is_polygon('shape')} AS is_polygon",
@@ -36,27 +35,36 @@ def _layer(rows: DataFrame, carried: list[str], members: str = "shape.members")
     )
 
 
+def _intersect(a: str, b: str) -> str:
+    return outlines.intersects(f"{a}.outline", f"{a}.is_polygon", f"{b}.outline", f"{b}.is_polygon")
+
+
 def meeting_pairs(first: DataFrame, second: DataFrame) -> DataFrame:
     """The ``shape_id`` values ``a`` and ``b`` of the usable shapes of two layers that share a point."""
-    layers = side_by_side(first.sparkSession, lambda: _layer(first, ["shape_id"]), lambda: _layer(second, ["shape_id"]))
-    return box_join(*layers, where=_INTERSECT).selectExpr("a.shape_id AS a", "b.shape_id AS b")
+    layers = side_by_side(first.sparkSession, lambda: _layer(first), lambda: _layer(second))
+    return box_join(*layers, where=_intersect("a", "b")).selectExpr(*_IDS)
 
 
-def meeting_pairs_within(rows: DataFrame) -> DataFrame:
-    """The same within one layer, each unordered pair once."""
-    layer = _layer(rows, ["shape_id"])
-    return box_join(layer, layer, f"a.shape_id < b.shape_id AND {_INTERSECT}").selectExpr(
-        "a.shape_id AS a", "b.shape_id AS b"
-    )
+def contact_links(rows: DataFrame) -> DataFrame:
+    """Enough pairs ``a``, ``b`` of one layer's shapes that share a point to connect all that do.
+
+    Two shapes that both meet a third are connected through it, so a stack needs no more than that.
+    """
+    found = box_self_join(_layer(rows), "shape_id", f"a.shape_id < b.shape_id AND {_intersect('a', 'b')}", _intersect)
+    return found.pairs.selectExpr(*_IDS).unionByName(found.followers.selectExpr(*_IDS))
 
 
-def overlapping_pairs(polygons: DataFrame, carried: list[str], where: str) -> DataFrame:
+def contested_overlaps(polygons: DataFrame, owner: str) -> DataFrame:
     """The ``shape_id`` values ``a`` and ``b`` and the ``overlap_m2`` of valid polygons whose boxes meet.
 
-    Each unordered pair comes once, and a shape is paired with itself too, which stands for its
-    copies. ``where`` rules pairs out beforehand, by the ``carried`` columns of ``a`` and ``b``.
+    Pairs with the same non-null ``owner`` are left out. Each other unordered pair comes once, and a
+    shape without a single owner is paired with itself too, which stands for its copies.
     """
-    layer = _layer(polygons, ["shape_id", *carried], shapes.oriented("shape.members"))
-    pairs = box_join(layer, layer, f"a.shape_id <= b.shape_id AND ({where})")
-    measured = compute(pairs, overlap_m2=outlines.common_area("a.outline", "b.outline"))
-    return measured.selectExpr("a.shape_id AS a", "b.shape_id AS b", "overlap_m2")
+
+    def same_owner(a: str, b: str) -> str:
+        return f"({a}.{owner} = {b}.{owner})"
+
+    layer = _layer(polygons, owner, members=shapes.oriented("shape.members"))
+    contested = f"a.shape_id <= b.shape_id AND {same_owner('a', 'b')} IS NOT TRUE"
+    pairs = box_self_join(layer, "shape_id", contested, same_owner).pairs
+    return compute(pairs, overlap_m2=outlines.common_area("a.outline", "b.outline")).selectExpr(*_IDS, "overlap_m2")

@@ -51,18 +51,23 @@ class PatternIndex:
     def with_matches(self, rows: DataFrame, text: str, matches: str) -> DataFrame:
         """Add the array ``matches``, with one struct for each name that column ``text`` matches."""
         anchors = {
-            "_by_whole": "'=' || _lowered",
-            "_by_start": f"'^' || left(_lowered, {_ANCHOR_LENGTH})",
-            "_by_end": f"'$' || right(_lowered, {_ANCHOR_LENGTH})",
-            "_open": "CASE WHEN _lowered IS NOT NULL THEN '*' END",
+            "_by_whole": ("=", "_lowered"),
+            "_by_start": ("^", f"left(_lowered, {_ANCHOR_LENGTH})"),
+            "_by_end": ("$", f"right(_lowered, {_ANCHOR_LENGTH})"),
+            "_open": ("*", "left(_lowered, 0)"),
         }
         rows = rows.selectExpr("*", f"lower({quoted(text)}) AS _lowered")
-        for column, anchor in anchors.items():
-            rows = self._filed.narrowed("anchor", f"filed AS {column}").join(rows, {"anchor": anchor}, "left")
+        for column, (mark, part) in anchors.items():
+            filed = self._filed.narrowed("anchor", f"filed AS {column}", where=f"startswith(anchor, '{mark}')")
+            rows = filed.join(rows, {"anchor": f"'{mark}' || {part}"}, "left")
         whole, *partial = (f"coalesce({column}, array())" for column in anchors)
         found = f"concat({whole}, filter(concat({', '.join(partial)}), _filed -> _lowered LIKE _filed.pattern)).entry"
         return rows.withColumn(matches, F.expr(found)).drop("_lowered", *anchors)
 
+    def lookup_for(self, rows: DataFrame, text: str) -> Lookup:
+        """The matches of just these rows' texts, by text, so that wide rows need only one plain join."""
+        return Lookup.of(self.join(rows.select(text), text, "inner").distinct())
+
     def join(self, rows: DataFrame, text: str, how: str = "left") -> DataFrame:
         """Pair each row with every name that its text matches; a 'left' join keeps the others once."""
         spread = {"left": "inline_outer", "inner": "inline"}[how]

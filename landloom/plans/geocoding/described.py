@@ -9,7 +9,7 @@ from landloom.operators.lookup import Lookup
 from landloom.operators.phrase_join import find_mentions
 from landloom.operators.picking import first_per_key
 from landloom.sources.datasets import read_table
-from landloom.workspace import materialize
+from landloom.workspace import materialize, side_by_side
 
 # The points of the compass clockwise from north, and the units of distance in metres.
 COMPASS = ["n", "nne", "ne", "ene", "e", "ese", "se", "sse", "s", "ssw", "sw", "wsw", "w", "wnw", "nw", "nnw"]
@@ -20,105 +20,102 @@ UNITS_M = {r"km|kilomet(?:re|er)s?": 1000.0, r"mi|miles?": 1609.344, r"m|met(?:r
 NEAR_M = 5000.0
 BEARING_SPREAD = 0.4
 
-_OFFSET = (
-    rf"(\d{{1,3}}(?:,\d{{3}})+|\d+(?:\.\d+)?)\s*({'|'.join(UNITS_M)})\b\.?\s*([a-z]*(?:[ "
-    rf"-][a-z]+){{0,2}}?)\s*\b(?:of|from)\s"
-)
+_NUMBER = r"\d{1,3}(?:,\d{3})+|\d+(?:\.\d+)?"
+_HEADING = r"[a-z]*(?:[ -][a-z]+){0,2}?"
+_OFFSET = rf"({_NUMBER})\s*({'|'.join(UNITS_M)})\b\.?\s*({_HEADING})\s*\b(?:of|from)\s"
+_WORD = r"[\p{L}\p{M}\p{Nd}]+"
 
 
-def _described_offsets(texts: DataFrame) -> DataFrame:
-    """Add the stated ``distance_m`` and ``bearing``, and how many words come before the place they start from."""
+def _mentions_in_prose(records: DataFrame, places: DataFrame) -> DataFrame:
+    """Each record with the place names that its location mentions among other words."""
+    names = places.select("src_ord", "place_name")
+    found = find_mentions(records, "record_ord", "project_location", names, "place_name", "src_ord").drop("src_ord")
+    mentions = found.join(records.hint("merge"), "record_ord")
+    return mentions.where(f"word_count < regexp_count(project_location, r'{_WORD}')")
+
+
+def _with_offset(mentions: DataFrame) -> DataFrame:
+    """Add the stated ``distance_m`` and ``bearing``, and whether the mention comes ``after_offset``."""
     number, unit, heading = (f"regexp_extract(lower(project_location), r'{_OFFSET}', {group})" for group in (1, 2, 3))
     metres = " ".join(rf"WHEN {unit} RLIKE r'\A(?:{spelling})\z' THEN {size}D" for spelling, size in UNITS_M.items())
     initials = f"regexp_replace({heading}, 'orth|outh|ast|est|due|[ -]', '')"
     point = f"array_position(array({', '.join(map(repr, COMPASS))}), {initials})"
-    lead_in = f"regexp_extract(lower(project_location), r'(?s)\\A.*?{_OFFSET}', 0)"
-    return texts.selectExpr(
+    lead_in = rf"regexp_extract(lower(project_location), r'(?s)\A.*?{_OFFSET}', 0)"
+    return mentions.selectExpr(
         "*",
         f"try_cast(replace({number}, ',') AS double) * CASE {metres} END AS distance_m",
         f"(nullif({point}, 0) - 1) * {360 / len(COMPASS)}D AS bearing",
-        rf"regexp_count({lead_in}, r'[\p{{L}}\p{{M}}\p{{Nd}}]+') AS lead_in_words",
+        f"word_position > regexp_count({lead_in}, r'{_WORD}') AS after_offset",
     )
 
 
 def _region_centres(records: DataFrame, places: DataFrame) -> Lookup:
     """Where each declared region lies, judged by its records that name a place without a namesake."""
-    unique = (
-        places.groupBy("geographical_name")
-        .agg(F.expr("min(spot) AS spot"), F.expr("count(*) AS namesakes"))
-        .where("namesakes = 1")
-    )
-    placed = Lookup.of(unique).join(records, {"geographical_name": "project_location"})
+    per_name = places.groupBy("place_name").agg(F.expr("min(spot) AS spot"), F.expr("count(*) AS namesakes"))
+    placed = Lookup.of(per_name.where("namesakes = 1")).join(records, {"place_name": "project_location"})
     centre = "struct(avg(spot.latitude) AS latitude, avg(spot.longitude) AS longitude) AS centre"
     return Lookup.of(placed.groupBy("region").agg(F.expr(centre)))
 
 
-def _apart(a: str, b: str) -> str:
-    return sphere.great_circle(f"{a}.latitude", f"{a}.longitude", f"{b}.latitude", f"{b}.longitude")
+def _with_spot(mentions: DataFrame, places: Lookup, centres: Lookup) -> DataFrame:
+    """Add the ``spot`` of the namesake that is closest to the declared region, or else of the first."""
+    question = ["place_name", "region"]
+    options = places.join(centres.join(mentions.select(*question).distinct(), "region", "left"), "place_name")
+    answers = first_per_key(options, question, [sphere.great_circle("spot", "centre"), "src_ord"])
+    return Lookup.of(answers.select(*question, "spot")).join(mentions, question, null_safe=True)
 
 
-def place_descriptions(records: DataFrame, place_names: DataFrame) -> DataFrame:
-    """One row per record whose location mentions a place but is more than that place's name.
-
-    ``method`` says how the point was found: 'offset' (a distance and bearing from ``place_name``),
-    'distance' (a distance without a usable bearing, such as upstream: the place itself), 'between'
-    (halfway to ``second_place_name``) or 'near'. ``uncertainty_m`` is a rough radius of doubt. Among
-    namesakes, the one closest to the record's declared region is taken, or else the first.
-    """
-    places = place_names.dropna().selectExpr("src_ord", "geographical_name", "struct(latitude, longitude) AS spot")
-    records = records.selectExpr(
-        "record_ord", "authorization_id", "project_location", f"{text.folded('ats_region_name')} AS region"
-    )
-    found = find_mentions(
-        records, "record_ord", "project_location", places.drop("spot"), "geographical_name", "src_ord"
-    ).drop("src_ord")
-    worded = found.join(records.hint("merge"), "record_ord").where(
-        r"word_count < regexp_count(project_location, r'[\p{L}\p{M}\p{Nd}]+')"
-    )
-    mentions = materialize(_described_offsets(worded))
-
-    asked = _region_centres(records, places).join(
-        mentions.select("geographical_name", "region").distinct(), "region", "left"
-    )
-    options = Lookup.of(places).join(asked, "geographical_name")
-    chosen = (
-        first_per_key(options, ["geographical_name", "region"], [_apart("spot", "centre"), "src_ord"]).drop("centre")
-    )
-    anchored = Lookup.of(chosen).join(
-        mentions, {"geographical_name": "geographical_name", "region": "region"}, null_safe=True
-    )
-
-    in_reading_order = "OVER (PARTITION BY record_ord ORDER BY word_position <= lead_in_words, word_position)"
-    described = anchored.selectExpr(
+def _one_point_per_record(mentions: DataFrame) -> DataFrame:
+    in_reading_order = "OVER (PARTITION BY record_ord ORDER BY after_offset DESC, word_position)"
+    main_mentions = mentions.selectExpr(
         "*",
         f"row_number() {in_reading_order} AS mention",
-        f"lead(struct(geographical_name, spot)) {in_reading_order} AS second",
+        f"lead(struct(place_name, spot)) {in_reading_order} AS second",
     ).where("mention = 1")
-    reached = sphere.travel("spot.latitude", "spot.longitude", "bearing", "distance_m")
-    halfway = (
-        "struct((spot.latitude + second.spot.latitude) / 2D AS latitude, "
-        "(spot.longitude + second.spot.longitude) / 2D AS longitude)"
-    )
-    return compute(
-        described,
-        method="""CASE WHEN distance_m IS NOT NULL AND word_position > lead_in_words
-            THEN IF(bearing IS NULL, 'distance', 'offset')
-            WHEN second IS NOT NULL THEN 'between' ELSE 'near' END""",
-        placed=f"CASE method WHEN 'offset' THEN {reached} WHEN 'between' THEN {halfway} ELSE spot END",
-    ).selectExpr(
+    method = """CASE WHEN distance_m IS NOT NULL AND after_offset THEN IF(bearing IS NULL, 'distance', 'offset')
+        WHEN second IS NOT NULL THEN 'between' ELSE 'near' END"""
+    reached = sphere.travel("spot", "bearing", "distance_m")
+    halfway = """struct((spot.latitude + second.spot.latitude) / 2D AS latitude,
+        (spot.longitude + second.spot.longitude) / 2D AS longitude)"""
+    placed = f"CASE method WHEN 'offset' THEN {reached} WHEN 'between' THEN {halfway} ELSE spot END"
+    uncertainty = f"""CASE method WHEN 'offset' THEN {BEARING_SPREAD}D * distance_m WHEN 'distance' THEN distance_m
+        WHEN 'between' THEN {sphere.great_circle("spot", "second.spot")} / 2D ELSE {NEAR_M}D END"""
+    return compute(main_mentions, method=method, placed=placed).selectExpr(
         "record_ord",
         "authorization_id",
         "project_location",
         "method",
-        "geographical_name AS place_name",
-        "IF(method = 'between', second.geographical_name, NULL) AS second_place_name",
+        "place_name",
+        "IF(method = 'between', second.place_name, NULL) AS second_place_name",
         "IF(method IN ('offset', 'distance'), distance_m, NULL) AS distance_m",
         "IF(method = 'offset', bearing, NULL) AS bearing_degrees",
         "placed.latitude",
         "placed.longitude",
-        f"""CASE method WHEN 'offset' THEN {BEARING_SPREAD}D * distance_m WHEN 'distance' THEN distance_m
-            WHEN 'between' THEN {_apart("spot", "second.spot")} / 2D ELSE {NEAR_M}D END AS uncertainty_m""",
+        f"{uncertainty} AS uncertainty_m",
+    )
+
+
+def place_descriptions(records: DataFrame, place_names: DataFrame) -> DataFrame:
+    """One row per record whose location mentions a place but is more than that place's name.
+
+    ``method`` says how the point was found: 'offset' (a distance and bearing from ``place_name``),
+    'distance' (a distance without a usable bearing, such as upstream: the place itself), 'between'
+    (halfway to ``second_place_name``) or 'near'. ``uncertainty_m`` is a rough radius of doubt. Among
+    namesakes, the one closest to the record's declared region is taken.
+    """
+    places = place_names.dropna().selectExpr(
+        "src_ord", "geographical_name AS place_name", "struct(latitude, longitude) AS spot"
+    )
+    records = records.selectExpr(
+        "record_ord", "authorization_id", "project_location", f"{text.folded('ats_region_name')} AS region"
+    )
+    mentions, spots, centres = side_by_side(
+        records.sparkSession,
+        lambda: materialize(_with_offset(_mentions_in_prose(records, places))),
+        lambda: Lookup.of(places),
+        lambda: _region_centres(records, places),
     )
+    return _one_point_per_record(_with_spot(mentions, spots, centres))
 
 
 def geocode_described_locations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,58 +57,52 @@ def place_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     ).select("geographical_name", "canonical_name", "variant_count")
 
 
-def _apart(a: str, b: str) -> str:
-    return great_circle(f"{a}.latitude", f"{a}.longitude", f"{b}.latitude", f"{b}.longitude")
-
-
 def _per_name(rows: DataFrame, *aggregates: str) -> DataFrame:
-    return rows.groupBy("geographical_name").agg(*map(F.expr, aggregates))
+    return rows.groupBy("name").agg(*map(F.expr, aggregates))
 
 
 def _with_name_totals(rows: DataFrame, *aggregates: str) -> DataFrame:
-    return Lookup.of(_per_name(rows, *aggregates)).join(rows, "geographical_name")
+    return Lookup.of(_per_name(rows, *aggregates)).join(rows, "name")
 
 
-def ambiguous_place_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how far the mean and the first of same-named places are from the real ones, and who is affected.
+def _spreads(spots: DataFrame) -> DataFrame:
+    """Per ``name``, the greatest distance between two spots and their least ``radius`` from the mean.
 
-    The spread needs no pass over all pairs. The place farthest from the mean gives one long distance,
-    and by the triangle inequality only places far enough out on the rim can be ends of a longer one.
+    That takes no pass over all pairs. The outermost spot gives one long distance, and by the triangle
+    inequality only spots far enough out on the rim can be the ends of a longer one.
     """
-    places = read_table(spark, data_dir, "place_names").dropna().selectExpr("*", "struct(latitude, longitude) AS spot")
-    namesakes = _per_name(
+    spots = _with_name_totals(spots, "min(radius) AS innermost", "max(struct(radius, spot)) AS outermost")
+    spots = _with_name_totals(spots, f"max({great_circle('outermost.spot', 'spot')}) - {TIE_M}D AS at_least")
+    rim = Lookup.of(spots.where("radius + outermost.radius >= at_least"))
+    far_ends = rim.narrowed("name", "struct(radius, spot) AS far")
+    ends = far_ends.join(rim.rows, "name", where="radius + far.radius >= at_least")
+    return _per_name(ends, f"max({great_circle('spot', 'far.spot')}) AS spread_m", "min(innermost) AS innermost")
+
+
+def ambiguous_place_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how far the mean and the first of same-named places are from the real ones, and who is affected."""
+    complete = read_table(spark, data_dir, "place_names").dropna()
+    places = complete.selectExpr("src_ord", "geographical_name AS name", "struct(latitude, longitude) AS spot")
+    summaries = _per_name(
         places,
         "count(*) AS place_count",
-        "struct(avg(latitude) AS latitude, avg(longitude) AS longitude) AS mean",
+        "struct(avg(spot.latitude) AS latitude, avg(spot.longitude) AS longitude) AS mean",
         "min_by(spot, src_ord) AS first_spot",
         "min(spot) != max(spot) AS scattered",
-    ).where("scattered")
-    names = Lookup.of(namesakes)
-    spots = names.narrowed("geographical_name", "mean").join(places, "geographical_name")
-    spots = spots.selectExpr("geographical_name", "spot", f"{_apart('mean', 'spot')} AS radius").distinct()
-    spots = _with_name_totals(spots, "min(radius) AS mean_to_nearest_m", "max(struct(radius, spot)) AS outermost")
-    spots = _with_name_totals(spots, f"max({_apart('outermost.spot', 'spot')}) - {TIE_M}D AS at_least")
-    rim = Lookup.of(spots.where("radius + outermost.radius >= at_least"))
-    ends = rim.narrowed("geographical_name", "struct(radius, spot) AS far").join(
-        rim.rows, "geographical_name", where="radius + far.radius >= at_least"
-    )
-    spreads = _per_name(
-        ends, f"max({_apart('spot', 'far.spot')}) AS spread_m", "min(mean_to_nearest_m) AS mean_to_nearest_m"
-    )
-
-    permits = read_table(spark, data_dir, "permits").select("location")
-    naming = names.narrowed("lower(geographical_name) AS spelling", "geographical_name").join(
-        permits, {"spelling": "lower(location)"}
     )
+    names = Lookup.of(summaries.where("scattered"))
+    spots = names.join(places, "name").selectExpr("name", "spot", f"{great_circle('mean', 'spot')} AS radius")
+    spellings = names.narrowed("lower(name) AS spelling", "name")
+    naming = spellings.join(read_table(spark, data_dir, "permits"), {"spelling": "lower(location)"})
     return (
-        names.join(spreads, "geographical_name")
-        .join(naming.groupBy("geographical_name").count(), "geographical_name", "left")
+        names.join(_spreads(spots.distinct()), "name")
+        .join(naming.groupBy("name").count(), "name", "left")
         .selectExpr(
-            "geographical_name",
+            "name AS geographical_name",
             "place_count",
             "spread_m",
-            "mean_to_nearest_m",
-            f"{_apart('mean', 'first_spot')} AS mean_to_first_m",
+            "innermost AS mean_to_nearest_m",
+            f"{great_circle('mean', 'first_spot')} AS mean_to_first_m",
             "coalesce(count, 0L) AS permit_rows",
         )
     )

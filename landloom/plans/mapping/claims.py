@@ -18,32 +18,21 @@ from landloom.workspace import materialize, side_by_side
 def harvest_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the pairs of valid polygons in which two different harvest authorities claim the same ground."""
     held = read_table(spark, data_dir, "harvest_shapes").where("hva_skey IS NOT NULL")
-    polygons = features.valid_polygons(
-        distinct_shapes(held, "min(hva_skey) AS lowest_key", "max(hva_skey) AS highest_key")
-    )
-    contested = overlay.overlapping_pairs(
-        polygons,
-        ["lowest_key", "highest_key"],
-        where="least(a.lowest_key, b.lowest_key) < greatest(a.highest_key, b.highest_key)",
-    )
-    claim_rows = held.selectExpr(f"{SHAPE_ID} AS shape_id", "hva_skey", "src_ord")
+    sole_holder = "IF(min(hva_skey) = max(hva_skey), min(hva_skey), NULL) AS sole_holder"
+    polygons = features.valid_polygons(distinct_shapes(held, sole_holder))
+    contested = overlay.contested_overlaps(polygons, "sole_holder").where(f"overlap_m2 > {LEAST_AREA_M2}D")
+    claim_rows = held.selectExpr(f"{SHAPE_ID} AS shape_id", "hva_skey", "struct(src_ord, hva_skey) AS claim")
     overlaps, claims, holders = side_by_side(
         spark,
-        lambda: materialize(contested.where(f"overlap_m2 > {LEAST_AREA_M2}D")),
+        lambda: materialize(contested),
         lambda: Lookup.of(claim_rows),
-        lambda: Lookup.of(claim_rows.selectExpr("shape_id", "hva_skey AS rival").distinct()),
+        lambda: Lookup.of(claim_rows.selectExpr("shape_id AS b", "hva_skey AS rival").distinct()),
     )
     # Rival keys are found before their rows, so one authority's copies of a shape are never paired.
-    ones, others = (
-        claims.narrowed("shape_id", *key, f"struct(src_ord, hva_skey) AS {side}")
-        for side, key in (("one", []), ("other", ["hva_skey"]))
-    )
-    rivalries = holders.join(
-        ones.join(overlaps, {"shape_id": "a"}),
-        {"shape_id": "b"},
-        where="IF(a = b, one.hva_skey < rival, one.hva_skey != rival)",
-    )
-    return others.join(rivalries, {"shape_id": "b", "hva_skey": "rival"}).selectExpr(
+    claimed = claims.narrowed("shape_id AS a", "claim AS one").join(overlaps, "a")
+    rivalries = holders.join(claimed, "b", where="IF(a = b, one.hva_skey < rival, one.hva_skey != rival)")
+    rival_claims = claims.narrowed("shape_id AS b", "hva_skey AS rival", "claim AS other")
+    return rival_claims.join(rivalries, ["b", "rival"]).selectExpr(
         "least(one, other).src_ord AS src_ord_a",
         "greatest(one, other).src_ord AS src_ord_b",
         "least(one, other).hva_skey AS hva_skey_a",
@@ -57,11 +46,10 @@ def harvest_parcel_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     harvest = read_table(spark, data_dir, "harvest_shapes")
     numbered = read_table(spark, data_dir, "parcels").where("pid IS NOT NULL").withColumnRenamed("shape", "geometry")
     parcels = first_per_key(numbered, ["pid"], ["src_ord"])
+    layers = [features.usable(distinct_shapes(rows)) for rows in (parcels, harvest)]
     meetings, harvest_rows, parcel_rows = side_by_side(
         spark,
-        lambda: materialize(
-            overlay.meeting_pairs(features.usable(distinct_shapes(parcels)), features.usable(distinct_shapes(harvest)))
-        ),
+        lambda: materialize(overlay.meeting_pairs(*layers)),
         lambda: Lookup.of(harvest.selectExpr(f"{SHAPE_ID} AS b", "src_ord", "hva_skey")),
         lambda: Lookup.of(parcels.selectExpr(f"{SHAPE_ID} AS a", "pid", "src_ord AS parcel_ord")),
     )
@@ -92,9 +80,7 @@ def harvest_openings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group harvest polygons that touch or overlap into continuous openings, whoever holds them."""
     harvest = read_table(spark, data_dir, "harvest_shapes")
     polygons = materialize(features.polygons(distinct_shapes(harvest)).select("shape_id", "shape"))
-    openings = Lookup.of(
-        with_component(polygons.select("shape_id"), "shape_id", overlay.meeting_pairs_within(polygons))
-    )
+    openings = Lookup.of(with_component(polygons.select("shape_id"), "shape_id", overlay.contact_links(polygons)))
     members = openings.join(harvest.selectExpr(f"{SHAPE_ID} AS shape_id", "src_ord", "hva_skey"), "shape_id")
     return with_component_totals(
         members, "min(src_ord) AS opening_id", "count(*) AS shape_count", "count(DISTINCT hva_skey) AS authority_count"

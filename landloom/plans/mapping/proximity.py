@@ -37,10 +37,10 @@ def nearest_place(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_road(spark: SparkSession, data_dir: str, reach_m: float = ROAD_REACH_M) -> DataFrame:
     """Find the closest road section within reach of each harvest shape's point, and count those in reach."""
-    points = materialize(harvest_points(spark, data_dir))
+    points = materialize(harvest_points(spark, data_dir).select("src_ord", "point.*"))
     roads = features.lines(distinct_shapes(read_table(spark, data_dir, "road_shapes"), "min(src_ord) AS road_ord"))
     nearest = Lookup.of(nearest_line(points, roads, "road_ord", reach_m))
-    return nearest.join(points, "point", "left").selectExpr(
+    return nearest.join(points, ["x", "y"], "left").selectExpr(
         "src_ord", "road_ord", "distance_m", "coalesce(line_count, 0L) AS road_count"
     )
 
@@ -64,8 +64,5 @@ def road_networks(spark: SparkSession, data_dir: str) -> DataFrame:
 def harvest_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find dense clusters of harvest activity, and each shape's role as core, border or noise."""
     points = harvest_points(spark, data_dir).select("src_ord", "point.*")
-    return (
-        density_clusters(points, "src_ord", HOTSPOT_RADIUS_M, HOTSPOT_NEIGHBOURS).withColumnRenamed(
-            "cluster_id", "hotspot_id"
-        )
-    )
+    clustered = density_clusters(points, "src_ord", HOTSPOT_RADIUS_M, HOTSPOT_NEIGHBOURS)
+    return clustered.withColumnRenamed("cluster_id", "hotspot_id")

@@ -5,6 +5,9 @@ table is only a point and a few labels per shape, so a shape that a million perm
 no more than any other, and no shape is shuffled with a permit.
 """
 
+from dataclasses import dataclass
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -94,23 +97,36 @@ class ShapeLinks:
         return self.attach(permits).selectExpr("*", "explode_outer(chosen.districts) AS district")
 
 
+@dataclass(eq=False)
 class PermitLocator:
-    """The shapes, boundaries and gazetteer, prepared once for any number of permit batches."""
-
-    def __init__(
-        self, harvest_shapes: DataFrame, road_shapes: DataFrame, boundaries: DataFrame, place_names: DataFrame
-    ):
-        shape_rows, districts, self._places = side_by_side(
-            place_names.sparkSession,
-            lambda: with_coordinates(keyed_shapes(harvest_shapes, road_shapes)),
-            lambda: index_boundaries(boundaries, "district"),
-            lambda: index_place_patterns(place_names),
+    """The shapes, boundaries and gazetteer, prepared on first use for any number of permit batches."""
+
+    harvest_shapes: DataFrame
+    road_shapes: DataFrame
+    boundaries: DataFrame
+    place_names: DataFrame
+
+    @cached_property
+    def _shapes(self) -> ShapeLinks:
+        shape_rows, districts = side_by_side(
+            self.boundaries.sparkSession,
+            lambda: with_coordinates(keyed_shapes(self.harvest_shapes, self.road_shapes)),
+            lambda: index_boundaries(self.boundaries, "district"),
         )
-        self._shapes = ShapeLinks(with_districts(shape_rows, districts))
+        return ShapeLinks(with_districts(shape_rows, districts))
+
+    @cached_property
+    def _places(self) -> PatternIndex:
+        return index_place_patterns(self.place_names)
 
     def trace(self, permits: DataFrame) -> DataFrame:
         """The rows of :meth:`locate`, with the shapes, district and place name that each came from."""
-        return self._places.join(self._shapes.attach_with_district(permits), "location").selectExpr(
+        shaped, places = side_by_side(
+            permits.sparkSession,
+            lambda: self._shapes.attach_with_district(permits),
+            lambda: self._places.lookup_for(permits, "location"),
+        )
+        return places.join(shaped, "location", "left").selectExpr(
             "*",
             "coalesce(district.nr_region, ats_region_name) AS nr_region",
             "district.nr_district",

@@ -57,11 +57,12 @@ def lattice_tables(spark, jts, tmp_path_factory):
 
 
 @pytest.fixture(params=["sample", "lattice"])
-def world(request):
-    """The sample tables as they are, or the lattice tables treated as if they were large."""
+def world(request, monkeypatch):
+    """The sample tables as they are, or the lattice tables treated as if they were large and crowded."""
     if request.param == "sample":
         return request.getfixturevalue("tables")
     request.getfixturevalue("as_if_large")
+    monkeypatch.setattr("landloom.operators.box_join.CROWD", 8)
     return request.getfixturevalue("lattice_tables")
 
 

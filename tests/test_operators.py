@@ -7,7 +7,7 @@ from random import Random
 import pytest
 
 from landloom.functions import wkt
-from landloom.operators import features
+from landloom.operators import features, overlay
 from landloom.operators.box_join import BoxLayer, box_join
 from landloom.operators.comparison import diff_by_key, profile_columns, reconcile
 from landloom.operators.components import with_component
@@ -139,6 +139,15 @@ def test_boxes_of_any_size_meet_exactly_once(spark, either_size):
     assert_rows(joined.select("a.id", "b.id"), expected)
 
 
+def test_a_stack_of_near_copies_is_linked_without_pairing_them_all(spark):
+    stack = spark.range(3000).selectExpr("concat('POLYGON ((0 0, 300 0, ', id / 100, ' 300, 0 0))') AS geometry")
+    polygons = features.polygons(overlay.distinct_shapes(stack))
+    links = [tuple(link) for link in overlay.contact_links(polygons).collect()]
+    groups = components({end for link in links for end in link}, links)
+    assert len(links) <= 9 * 3000
+    assert len(groups) == 3000 and all(len(group) == 3000 for group in groups.values())
+
+
 def test_components_of_a_graph_that_takes_several_passes(spark):
     random = Random(4)
     links = [*pairwise(range(1500)), *((2000, leaf) for leaf in range(2001, 2700)), (2900, 2900)]

@@ -6,6 +6,7 @@ from decimal import Decimal
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 
 from landloom.plans.warehouse import extracts, nightly
 from landloom.replication.audit import AUDIT_TABLE
@@ -195,6 +196,20 @@ def test_a_database_table_is_read_in_ranges_and_replaced_in_one_transaction(spar
     assert_rows(target.query("SELECT tablename FROM sys.systables WHERE tabletype = 'T'"), [("NOTES",), ("STRICT",)])
 
 
+def test_rows_that_a_repeated_task_staged_twice_never_reach_the_target(spark, source, tmp_path, monkeypatch):
+    target = embedded_database(spark, tmp_path / "target")
+    execute(target, "CREATE TABLE dst.notes (number BIGINT, words CLOB)")
+    save, repeats = DataFrameWriter.save, iter([2, 1])
+
+    def save_repeatedly(writer):
+        for _ in range(next(repeats)):
+            save(writer.mode("append"))
+
+    monkeypatch.setattr(DataFrameWriter, "save", save_repeatedly)
+    copy_between(source, "src.full", target, "dst.notes")
+    assert_rows(target.read("dst", "notes"), ROWS)
+
+
 def test_an_audited_refresh_and_a_geometry_refresh_within_a_database(spark, tmp_path):
     database = embedded_database(spark, tmp_path / "database")
     execute(

@@ -1,6 +1,7 @@
 """How jobs run: the command line, the shared folder and the shape of their plans."""
 
 import re
+from functools import partial
 from types import SimpleNamespace
 
 import pytest
@@ -61,7 +62,8 @@ def test_shape_text_is_parsed_once_however_often_the_shape_is_used(spark, data_d
     )
 
 
-NEEDS_ROWS = {
+# These need a manifest or rows to learn from, or report on columns rather than rows.
+NEVER_EMPTY = {
     "replicate_geometry",
     "geometry_scan",
     "predict_decision_days",
@@ -72,6 +74,11 @@ NEEDS_ROWS = {
 }
 
 
-@pytest.mark.parametrize("job", sorted(JOBS.keys() - NEEDS_ROWS))
-def test_empty_tables_give_an_empty_result(spark, tmp_path, job):
-    assert JOBS[job](spark, make_tables(tmp_path).folder).collect() == []
+def test_empty_tables_give_empty_results_even_with_jobs_running_side_by_side(spark, tmp_path):
+    folder, names = make_tables(tmp_path).folder, sorted(JOBS.keys() - NEVER_EMPTY)
+
+    def rows_of(name):
+        return JOBS[name](spark, folder).collect()
+
+    results = workspace.side_by_side(spark, *[partial(rows_of, name) for name in names], at_once=6)
+    assert dict(zip(names, results)) == {name: [] for name in names}
