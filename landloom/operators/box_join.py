@@ -17,7 +17,8 @@ CROWD = 200
 # most two sides, so it covers few cells there and fewer at any coarser level, however large it is.
 _LEVEL_STEP = 8.0
 _OWN_CELLS, _COARSER_CELLS = 9, 4
-_OWN_LEVEL = f"int(ceil(log({_LEVEL_STEP}D, greatest(box.max_x - box.min_x, box.max_y - box.min_y, 2D) / 2D)))"
+_HALF_EXTENT = "greatest(box.max_x / 2D - box.min_x / 2D, box.max_y / 2D - box.min_y / 2D, 1D)"
+_OWN_LEVEL = f"int(ceil(log({_LEVEL_STEP}D, {_HALF_EXTENT})))"
 _CELL = ["_level", "_column", "_row"]
 
 

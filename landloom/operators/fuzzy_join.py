@@ -19,6 +19,9 @@ from landloom.operators.lookup import Lookup
 _RANKED_TOKENS = 128
 _CODE_POINTS = 0x110000
 
+# Longer texts have too many pairs of front tokens, and too few names of their length to need them.
+_LONG_TEXT = 40
+
 
 def _tokens(text: str) -> str:
     return let(
@@ -27,6 +30,18 @@ def _tokens(text: str) -> str:
     )
 
 
+def _signed(ranked: DataFrame, by_pairs: str, singly: str) -> DataFrame:
+    """One row for each ``first`` and ``second`` of a text's front tokens, with how many they have ``skipped``.
+
+    Texts that fit ``by_pairs`` get those rows. Texts that fit ``singly`` get one row per token, without a second.
+    """
+    pairs = """transform(slice(front, 2, size(front)), (_second, _at) ->
+        named_struct('second', _second, 'skipped', _at, 'firsts', _at + 1))"""
+    single = "named_struct('second', bigint(NULL), 'skipped', 0, 'firsts', size(front) - 1)"
+    seconds = f"concat(IF({by_pairs}, {pairs}, array()), IF({singly}, array({single}), array()))"
+    return ranked.selectExpr("*", f"inline({seconds})").selectExpr("*", "explode(slice(front, 1, firsts)) AS first")
+
+
 class FuzzyIndex:
     """Names prepared for finding all those within ``max_distance`` of a text, ignoring case."""
 
@@ -37,6 +52,7 @@ class FuzzyIndex:
         self._name = name
         self._max_distance = max_distance
         self._slack = 3 * max_distance + 1e-9
+        self._least_ratio = 1 - self._slack
         distinct = _distinct_texts(names, name)
         common = (
             distinct.selectExpr(f"explode({_tokens('text')}) AS token", "length(lower(text)) AS size")
@@ -48,40 +64,42 @@ class FuzzyIndex:
         )
         self._longest = max((row.longest for row in common), default=0)
         self._common_tokens = [row.token for row in common if row.token is not None]
-        signed = self._signed(distinct, "name").selectExpr("*", "xxhash64(first, second, skipped) AS signature")
-        self._signatures = Lookup.of(signed.drop("first", "second", "skipped"))
+        ranked = self._ranked(distinct, "name")
+        signed = _signed(
+            ranked,
+            by_pairs=f"name_size * {self._least_ratio}D <= {_LONG_TEXT}",
+            singly=f"name_size >= {self._least_ratio * _LONG_TEXT}D",
+        )
+        keyed = signed.selectExpr("name", "name_size", "name_summary", "xxhash64(first, second, skipped) AS signature")
+        self._signatures = Lookup.of(keyed)
 
-    def _signed(self, texts: DataFrame, side: str) -> DataFrame:
-        """One row for each ``first`` and ``second`` of a text's front tokens, and how many they have ``skipped``.
+    def _ranked(self, texts: DataFrame, side: str) -> DataFrame:
+        """Each text with its size, its summary and its ``front`` tokens, rarest first.
 
         Two closing tokens that all texts share give even the shortest text a pair.
         """
         common = f"CAST(array({', '.join(map(str, self._common_tokens))}) AS array<bigint>)"
         rarity = let(f"IF(_rank > 0, _rank, _token + {_RANKED_TOKENS + 1})", _rank=f"array_position({common}, _token)")
-        return (
-            compute(texts, tokens=f"sort_array(transform({_tokens('text')}, _token -> {rarity}), false)")
-            .selectExpr(
-                f"text AS {side}",
-                f"greatest(size(tokens), 1) AS {side}_size",
-                f"aggregate(tokens, 0L, (_bits, _token) -> _bits | shiftleft(1L, int(_token % 64))) AS {side}_summary",
-                f"slice(concat(tokens, array(0L, -1L)), 1, int(size(tokens) * {self._slack}D) + 2) AS front",
-            )
-            .selectExpr("*", "posexplode(slice(front, 2, size(front))) AS (skipped, second)")
-            .selectExpr("*", "explode(slice(front, 1, skipped + 1)) AS first")
-            .drop("front")
+        tokens = f"sort_array(transform({_tokens('text')}, _token -> {rarity}), false)"
+        return compute(texts, tokens=tokens).selectExpr(
+            f"text AS {side}",
+            f"greatest(size(tokens), 1) AS {side}_size",
+            f"aggregate(tokens, 0L, (_bits, _token) -> _bits | shiftleft(1L, int(_token % 64))) AS {side}_summary",
+            f"slice(concat(tokens, array(0L, -1L)), 1, int(size(tokens) * {self._slack}D) + 2) AS front",
         )
 
     def match(self, rows: DataFrame, text: str) -> DataFrame:
         """One row per distinct value of column ``text`` and close name, with their ``distance``."""
-        within_reach = rows.where(f"length(lower({quoted(text)})) * {1 - self._slack}D <= {self._longest}")
+        within_reach = rows.where(f"length(lower({quoted(text)})) * {self._least_ratio}D <= {self._longest}")
+        ranked = self._ranked(_distinct_texts(within_reach, text), "text")
+        signed = _signed(ranked, by_pairs=f"text_size <= {_LONG_TEXT}", singly=f"text_size > {_LONG_TEXT}")
         # Skipped tokens are unshared ones, so the more a text has skipped, the fewer a name may have.
         spare = f"greatest(0D, {self._slack}D - skipped / text_size)"
         most = f"int(least({self._longest}, {spare} * (text_size - skipped) / (1D - {spare})))"
-        signed = self._signed(_distinct_texts(within_reach, text), "text")
-        probes = signed.selectExpr("*", f"explode(sequence(0, {most})) AS allowed")
+        probes = signed.selectExpr("*", f"explode(sequence(0, IF(second IS NULL, 0, {most}))) AS allowed")
         promising = f"""bit_count(text_summary & ~name_summary) / text_size
             + bit_count(name_summary & ~text_summary) / name_size <= {self._slack}D
-            AND least(text_size, name_size) >= {1 - self._slack}D * greatest(text_size, name_size)"""
+            AND least(text_size, name_size) >= {self._least_ratio}D * greatest(text_size, name_size)"""
         candidates = self._signatures.join(probes, {"signature": "xxhash64(first, second, allowed)"}, where=promising)
         return (
             _dealt_out(candidates.select("text", "name"))

@@ -1,5 +1,7 @@
 """The three-stage geocoder for records with a free-text ``project_location``."""
 
+from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -109,16 +111,25 @@ def match_parcels(records: DataFrame, parcels: Lookup) -> DataFrame:
     return parcels.join(numbered, "pid", "left").selectExpr("*", "'parcel' AS match_type")
 
 
+@dataclass(eq=False)
 class Geocoder:
-    """A gazetteer and a parcel layer, prepared once for any number of record sets."""
-
-    def __init__(self, place_names: DataFrame, parcels: DataFrame, max_distance: float = MAX_DISTANCE):
-        self._places, self._spellings, self._parcels = side_by_side(
-            place_names.sparkSession,
-            lambda: first_places(place_names),
-            lambda: index_spellings(place_names, max_distance),
-            lambda: first_parcels(parcels),
-        )
+    """A gazetteer and a parcel layer, prepared on first use for any number of record sets."""
+
+    place_names: DataFrame
+    parcels: DataFrame
+    max_distance: float = MAX_DISTANCE
+
+    @cached_property
+    def _places(self) -> Lookup:
+        return first_places(self.place_names)
+
+    @cached_property
+    def _spellings(self) -> FuzzyIndex:
+        return index_spellings(self.place_names, self.max_distance)
+
+    @cached_property
+    def _parcels(self) -> Lookup:
+        return first_parcels(self.parcels)
 
     def geocode(self, records: DataFrame) -> Geocoded:
         """Match by exact name, then try the leftovers both by similar name and by parcel number.
@@ -126,10 +137,14 @@ class Geocoder:
         ``records`` has a unique ``record_ord``, an ``authorization_id`` and a ``project_location``.
         One exact match settles all records of its authorization.
         """
-        exact = match_exactly(records, self._places)
-        leftovers = materialize(without_authorizations(records, exact))
-        fuzzy = best_candidates(fuzzy_candidates(leftovers, self._spellings, self._places))
-        return Geocoded(exact, fuzzy, match_parcels(leftovers, self._parcels))
+        leftovers, spellings, parcels = side_by_side(
+            records.sparkSession,
+            lambda: materialize(without_authorizations(records, match_exactly(records, self._places))),
+            lambda: self._spellings,
+            lambda: self._parcels,
+        )
+        fuzzy = best_candidates(fuzzy_candidates(leftovers, spellings, self._places))
+        return Geocoded(match_exactly(records, self._places), fuzzy, match_parcels(leftovers, parcels))
 
     def geocode_json(self, spark: SparkSession, path: str, schema: str = RECORD_SCHEMA) -> Geocoded:
         """:meth:`geocode` for records that were exported as JSON files."""

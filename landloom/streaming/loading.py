@@ -67,4 +67,7 @@ def load_arriving_record_files(
         typed, broken = set_broken_files_aside(materialize(rows))
         side_by_side(rows.sparkSession, lambda: records.append(typed, batch), lambda: quarantine.append(broken, batch))
 
-    return feed.start(parse_records(files), store)
+    parsed = parse_records(files)
+    for table, rows in zip((records, quarantine), set_broken_files_aside(parsed)):
+        table.create(rows.schema)
+    return feed.start(parsed, store)

@@ -15,7 +15,7 @@ from landloom.workspace import materialize
 def locate_arriving_permits(
     permits: DataFrame, locator: PermitLocator, located: StoredTable, feed: Feed
 ) -> StreamingQuery:
-    """Append each arriving permit's located rows. The locator's geometry was done once, beforehand."""
+    """Append each arriving permit's located rows. The locator does its geometry once, not per batch."""
     return feed.start(permits, lambda rows, batch: located.append(locator.locate(rows), batch))
 
 

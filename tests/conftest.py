@@ -14,7 +14,7 @@ from tests.support.tables import Tables
 TEST_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
     "spark.driver.memory": "4g",
-    "spark.driver.extraJavaOptions": "-Xmn1g -XX:+UseParallelGC",
+    "spark.driver.extraJavaOptions": "-Xms4g -Xmn1g -XX:MetaspaceSize=512m -XX:+UseParallelGC",
     # Nested formulas use up the analyzer's 100 passes; a lower limit here keeps them well clear of it.
     "spark.sql.analyzer.maxIterations": "70",
 }

@@ -1,5 +1,6 @@
 """The map jobs against JTS and plain Python, on the sample tables and on awkward lattice shapes."""
 
+import json
 import math
 from random import Random
 
@@ -8,6 +9,7 @@ import pytest
 
 from landloom.plans.mapping import claims, districts, points, proximity, upkeep
 from landloom.plans.warehouse.ingest import ingest_wkt
+from landloom.sources.datasets import read_table
 from tests.support import geometry, lattice
 from tests.support.compare import assert_rows, components, grouped
 from tests.support.matching import firsts, layer
@@ -137,6 +139,16 @@ def test_feature_points_by_region(spark, world, jts):
     assert_rows(points.feature_points_by_region(spark, world.folder), expected)
 
 
+def test_features_from_json_files_are_labelled_like_those_from_a_table(spark, tables, jts, tmp_path):
+    rows = tables.harvest_shapes
+    records = [{"SRC_ORD": row.src_ord, "GEOMETRY": row.geometry} for row in rows]
+    (tmp_path / "features.json").write_text(json.dumps(records, indent=1))
+    boundaries = read_table(spark, tables.folder, "boundaries")
+    layers = (boundaries.where(f"layer = '{name}'") for name in ("region", "district"))
+    expected = [(row.src_ord, *[None] * 4, *labels) for row in rows for labels in labels_of(tables, jts, row.geometry)]
+    assert_rows(points.label_points_from_json(spark, str(tmp_path), *layers), expected)
+
+
 def test_road_points_by_region(spark, tables, jts):
     expected = [
         (number, guid and guid.lower(), *labels)

@@ -96,6 +96,7 @@ def test_patterns_match_as_regular_expressions_would(spark):
 def test_the_fuzzy_join_equals_scoring_all_pairs(spark, limit):
     random = Random(2)
     names = random_texts(random, "aabcdEİ🌲", 150, 24)
+    names += ["".join(random.choices("abcdefghijklmnop", k=size)) for size in (*range(36, 46), 120)]
     texts = {
         name[:at] + slip + name[at + 1 :]
         for name in names
