@@ -3,6 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Sequence
+from datetime import date
 
 from landloom.jobs import JOBS
 from landloom.session import build_session
@@ -19,6 +20,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument(
         "--output-dir", help="where to store the job's tables and result; without it the first rows are shown"
     )
+    run.add_argument("--run-date", type=date.fromisoformat, help="the night to refresh or report on, as yyyy-mm-dd")
     run.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     return parser
 
@@ -32,8 +34,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
 
     job, spark = JOBS[options.job], build_session(options.master)
-    stores_tables = "output_dir" in inspect.signature(job).parameters
-    result = job(spark, options.data_dir, **({"output_dir": options.output_dir} if stores_tables else {}))
+    accepted = inspect.signature(job).parameters
+    result = job(spark, **{name: value for name, value in vars(options).items() if name in accepted and value})
     if options.output_dir:
         table = output_table(spark, options.output_dir, f"{options.job}_result")
         print(f"{table.replace(result)} rows", *table.locations())

@@ -1,7 +1,7 @@
 """A learned choice of the place that a misspelt location means, instead of a fixed threshold.
 
 Nobody has labelled the misspelt records, but those that name a place exactly are labels in
-themselves. Training misspells them on purpose, looks up candidates as it would for any text, and
+themselves. Training retypes them carelessly, looks up candidates as it would for any text, and
 learns how spelling, declared region, project and a name's popularity point back to the truth.
 """
 
@@ -19,87 +19,102 @@ from landloom.operators.picking import first_per_key
 from landloom.plans.geocoding.geocoder import index_spellings
 from landloom.plans.geocoding.texts import WIDE_DISTANCE, places_in_regions
 from landloom.sources.datasets import read_table
-from landloom.workspace import materialize, side_by_side
+from landloom.workspace import materialize_with, side_by_side
 
 # What speaks for or against a candidate. A record's own exact mention never counts as support.
 EVIDENCE = {
     "spelling": "distance",
     "behind_best": "distance - least_distance",
+    "rivals": "ln(equally_close)",
     "edits": "levenshtein(lower(text), lower(place_name))",
-    "cased_edits": "least(3, levenshtein(text, place_name))",
     "in_region": "int(fitting IS NOT NULL)",
     "no_region": "int(region IS NULL)",
     "popularity": "log1p(coalesce(mentions, 0) - int(place_name = project_location))",
     "in_project": "int(coalesce(project_mentions, 0) > int(place_name = project_location))",
 }
 
-# One training text in this many gets a second slip, and one loses its true place from the candidates,
-# as happens when the gazetteer lacks it.
-_SECOND_SLIP_EVERY = 3
-_UNLISTED_EVERY = 8
+# The shares of training texts that get a first slip and a second one, and that lose their true place
+# from the candidates, as happens when the gazetteer lacks it.
+_SLIP_SHARES = (0.8, 0.3)
+_UNLISTED_SHARE = 0.1
 
+_BEST_PLACE = "min(struct(latitude + longitude IS NULL AS unplaced, src_ord AS place_ord, latitude, longitude))"
 
-def misspelt(value: str, seed: str) -> str:
-    """A text with one typing slip: a character dropped, doubled, swapped with the next or replaced."""
+
+def _draw(purpose: str, choices: int | str) -> str:
+    """A number below ``choices`` that looks random but is fixed for a record."""
+    return f"int(pmod(xxhash64(record_ord, '{purpose}'), {choices}))"
+
+
+def _happens(purpose: str, share: float) -> str:
+    return f"({_draw(purpose, 1000)} < {1000 * share})"
+
+
+def _with_slip(value: str, purpose: str) -> str:
+    """A text with one character dropped, doubled, swapped with the next or replaced."""
     here, after = f"substr({value}, _at, 1)", f"substr({value}, _at + 1, 1)"
-    slip = f"""CASE pmod(xxhash64({seed}, 'slip'), 4) WHEN 0 THEN {after} WHEN 1 THEN {here} || {here} || {after}
-        WHEN 2 THEN {after} || {here} ELSE char(ascii('a') + pmod(xxhash64({seed}, 'letter'), 26)) || {after} END"""
+    letter = f"char(ascii('a') + {_draw(f'{purpose} letter', 26)})"
+    slips = f"array({after}, {here} || {here} || {after}, {after} || {here}, {letter} || {after})"
     return let(
-        f"left({value}, _at - 1) || {slip} || substr({value}, _at + 2)",
-        _at=f"int(pmod(xxhash64({seed}), greatest(1, length({value})))) + 1",
+        f"left({value}, _at - 1) || {slips}[{_draw(f'{purpose} kind', 4)}] || substr({value}, _at + 2)",
+        _at=_draw(f"{purpose} place", f"greatest(1, length({value}))") + " + 1",
     )
 
 
+def _retyped(records: DataFrame) -> DataFrame:
+    """Add ``text``: the record's location with up to two typing slips."""
+    records = records.selectExpr("*", "project_location AS text")
+    for number, share in enumerate(_SLIP_SHARES):
+        purpose = f"slip {number}"
+        records = compute(records, text=f"IF({_happens(purpose, share)}, {_with_slip('text', purpose)}, text)")
+    return records
+
+
+def _summary(rows: DataFrame, keys: list[str], aggregate: str) -> Lookup:
+    return Lookup.of(rows.withColumnRenamed("geographical_name", "place_name").groupBy(*keys).agg(F.expr(aggregate)))
+
+
 class PlaceMatcher:
     """Candidate places and their evidence, given the gazetteer and what all ``records`` name exactly."""
 
     def __init__(self, records: DataFrame, place_names: DataFrame, boundaries: DataFrame):
-        place = "min(struct(latitude + longitude IS NULL AS unplaced, src_ord AS place_ord, latitude, longitude))"
-        named = records.selectExpr("project_location AS name", "project_id")
+        named = records.selectExpr("project_location AS place_name", "project_id")
+        by_region = ["place_name", "region"]
         self._spellings, self._first, self._fitting, self._mentions, self._project_mentions = side_by_side(
             records.sparkSession,
             lambda: index_spellings(place_names, WIDE_DISTANCE),
-            lambda: Lookup.of(place_names.groupBy("geographical_name").agg(F.expr(f"{place} AS first"))),
-            lambda: Lookup.of(
-                places_in_regions(place_names, boundaries)
-                .groupBy("geographical_name", "region")
-                .agg(F.expr(f"{place} AS fitting"))
-            ),
-            lambda: Lookup.of(named.groupBy("name").agg(F.expr("count(*) AS mentions"))),
-            lambda: Lookup.of(named.groupBy("name", "project_id").agg(F.expr("count(*) AS project_mentions"))),
+            lambda: _summary(place_names, ["place_name"], f"{_BEST_PLACE} AS first"),
+            lambda: _summary(places_in_regions(place_names, boundaries), by_region, f"{_BEST_PLACE} AS fitting"),
+            lambda: _summary(named, ["place_name"], "count(*) AS mentions"),
+            lambda: _summary(named, ["place_name", "project_id"], "count(*) AS project_mentions"),
         )
 
-    def exactly_named(self, records: DataFrame) -> DataFrame:
-        """The records whose location is a name in the gazetteer."""
-        return self._first.join(records, {"geographical_name": "project_location"}, "semi")
-
     def _candidates(self, records: DataFrame) -> DataFrame:
         """Each record with every name near its ``text``, and the columns of ``EVIDENCE``."""
         close = self._spellings.match(records, "text").selectExpr(
-            "*", "min(distance) OVER (PARTITION BY text) AS least_distance"
+            "*",
+            "min(distance) OVER (PARTITION BY text ORDER BY distance) AS least_distance",
+            "count(*) OVER (PARTITION BY text ORDER BY distance) AS equally_close",
         )
         rows = Lookup.of(close).join(records.selectExpr("*", f"{text.folded('ats_region_name')} AS region"), "text")
-        rows = self._fitting.join(rows, {"geographical_name": "place_name", "region": "region"}, "left")
-        rows = self._mentions.join(rows, {"name": "place_name"}, "left")
-        rows = self._project_mentions.join(rows, {"name": "place_name", "project_id": "project_id"}, "left")
+        rows = self._fitting.join(rows, ["place_name", "region"], "left")
+        rows = self._mentions.join(rows, "place_name", "left")
+        rows = self._project_mentions.join(rows, ["place_name", "project_id"], "left")
         return rows.selectExpr("*", *[f"double({formula}) AS {name}" for name, formula in EVIDENCE.items()])
 
     def train(self, records: DataFrame) -> PipelineModel:
         """Learn from the records that name a place exactly."""
-        slipped = compute(self.exactly_named(records), text=misspelt("project_location", "record_ord"))
-        again = (
-            f"IF(pmod(xxhash64(record_ord, 'again'), {_SECOND_SLIP_EVERY}) = 0, {misspelt('text', 'record_ord, 2')}, "
-            "text)"
-        )
-        examples = self._candidates(compute(slipped, text=again)).selectExpr(
-            "record_ord", *EVIDENCE, "double(place_name = project_location) AS label"
-        )
-        listed = examples.where(f"label = 0 OR pmod(xxhash64(record_ord, 'unlisted'), {_UNLISTED_EVERY}) != 0")
+        candidates = self._candidates(_retyped(self._first.join(records, {"place_name": "project_location"}, "semi")))
+        labelled = candidates.selectExpr("*", "double(place_name = project_location) AS label")
+        listed = labelled.where(f"label = 0 OR NOT {_happens('unlisted', _UNLISTED_SHARE)}")
+        examples, seen = materialize_with(listed.select("label", *EVIDENCE), count="count(*)")
+        if not seen["count"]:
+            raise ValueError("No record names a place exactly, so there is nothing to learn from")
         stages = [
             VectorAssembler(inputCols=list(EVIDENCE), outputCol="features"),
             GeneralizedLinearRegression(family="binomial", regParam=1e-3, tol=1e-2),
         ]
-        return Pipeline(stages=stages).fit(materialize(listed))
+        return Pipeline(stages=stages).fit(examples)
 
     def match(self, records: DataFrame, model: PipelineModel) -> DataFrame:
         """Each record's likeliest place and its ``probability``; an exact name is taken as certain.
@@ -108,7 +123,7 @@ class PlaceMatcher:
         Records without any similar name give no row.
         """
         scored = model.transform(self._candidates(records.selectExpr("*", "project_location AS text")))
-        rated = self._first.join(scored, {"geographical_name": "place_name"}).selectExpr(
+        rated = self._first.join(scored, "place_name").selectExpr(
             "record_ord",
             "authorization_id",
             "project_location",
@@ -125,14 +140,10 @@ class PlaceMatcher:
 
 def learned_place_matcher(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn which gazetteer place a location means, save the model and apply it to every authorization."""
-    records = read_table(spark, data_dir, "authorizations")
-    matcher = PlaceMatcher(
-        records, read_table(spark, data_dir, "place_names"), read_table(spark, data_dir, "boundaries")
+    records, *map_tables = (
+        read_table(spark, data_dir, name) for name in ("authorizations", "place_names", "boundaries")
     )
+    matcher = PlaceMatcher(records, *map_tables)
     model = matcher.train(records)
-    _, matches = side_by_side(
-        spark,
-        lambda: save_model(spark, model, output_dir, "place_matcher_model"),
-        lambda: matcher.match(records, model),
-    )
-    return matches
+    save_model(spark, model, output_dir, "place_matcher_model")
+    return matcher.match(records, model)

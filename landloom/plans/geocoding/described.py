@@ -15,6 +15,9 @@ from landloom.workspace import materialize, side_by_side
 COMPASS = ["n", "nne", "ne", "ene", "e", "ese", "se", "sse", "s", "ssw", "sw", "wsw", "w", "wnw", "nw", "nnw"]
 UNITS_M = {r"km|kilomet(?:re|er)s?": 1000.0, r"mi|miles?": 1609.344, r"m|met(?:re|er)s?": 1.0}
 
+# Words that put a location beside a place. Without one, a lone mention is usually a misspelt longer name.
+NEARNESS = ["near", "nearby", "area", "vicinity", "around", "close", "beside", "adjacent", "by", "at", "off", "of"]
+
 # How far off a place may be when the text says only 'near', and the share of a stated distance
 # that naming a compass point leaves open.
 NEAR_M = 5000.0
@@ -39,7 +42,7 @@ def _with_offset(mentions: DataFrame) -> DataFrame:
     number, unit, heading = (f"regexp_extract(lower(project_location), r'{_OFFSET}', {group})" for group in (1, 2, 3))
     metres = " ".join(rf"WHEN {unit} RLIKE r'\A(?:{spelling})\z' THEN {size}D" for spelling, size in UNITS_M.items())
     initials = f"regexp_replace({heading}, 'orth|outh|ast|est|due|[ -]', '')"
-    point = f"array_position(array({', '.join(map(repr, COMPASS))}), {initials})"
+    point = f"array_position(array{tuple(COMPASS)}, {initials})"
     lead_in = rf"regexp_extract(lower(project_location), r'(?s)\A.*?{_OFFSET}', 0)"
     return mentions.selectExpr(
         "*",
@@ -72,15 +75,17 @@ def _one_point_per_record(mentions: DataFrame) -> DataFrame:
         f"row_number() {in_reading_order} AS mention",
         f"lead(struct(place_name, spot)) {in_reading_order} AS second",
     ).where("mention = 1")
-    method = """CASE WHEN distance_m IS NOT NULL AND after_offset THEN IF(bearing IS NULL, 'distance', 'offset')
-        WHEN second IS NOT NULL THEN 'between' ELSE 'near' END"""
+    method = f"""CASE WHEN distance_m IS NOT NULL AND after_offset THEN IF(bearing IS NULL, 'distance', 'offset')
+        WHEN second IS NOT NULL THEN 'between'
+        WHEN arrays_overlap({text.words("project_location")}, array{tuple(NEARNESS)}) THEN 'near' END"""
     reached = sphere.travel("spot", "bearing", "distance_m")
     halfway = """struct((spot.latitude + second.spot.latitude) / 2D AS latitude,
         (spot.longitude + second.spot.longitude) / 2D AS longitude)"""
     placed = f"CASE method WHEN 'offset' THEN {reached} WHEN 'between' THEN {halfway} ELSE spot END"
     uncertainty = f"""CASE method WHEN 'offset' THEN {BEARING_SPREAD}D * distance_m WHEN 'distance' THEN distance_m
         WHEN 'between' THEN {sphere.great_circle("spot", "second.spot")} / 2D ELSE {NEAR_M}D END"""
-    return compute(main_mentions, method=method, placed=placed).selectExpr(
+    described = compute(main_mentions, method=method, placed=placed).where("method IS NOT NULL")
+    return described.selectExpr(
         "record_ord",
         "authorization_id",
         "project_location",
@@ -96,7 +101,7 @@ def _one_point_per_record(mentions: DataFrame) -> DataFrame:
 
 
 def place_descriptions(records: DataFrame, place_names: DataFrame) -> DataFrame:
-    """One row per record whose location mentions a place but is more than that place's name.
+    """One row per record whose location is given by its relation to one or two named places.
 
     ``method`` says how the point was found: 'offset' (a distance and bearing from ``place_name``),
     'distance' (a distance without a usable bearing, such as upstream: the place itself), 'between'

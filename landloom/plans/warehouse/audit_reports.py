@@ -25,17 +25,17 @@ def _table_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return log.groupBy(*_TABLE, F.expr("batch_run_date AS day")).agg(F.expr("max(status = 'success') AS good"))
 
 
-def replication_freshness(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
+def replication_freshness(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Tell how stale each replicated table is, and how many bad days it has had."""
     return (
         _table_days(spark, data_dir)
-        .where(f"day <= DATE'{as_of}'")
+        .where(f"day <= DATE'{run_date}'")
         .selectExpr("*", f"max(IF(good, day, NULL)) OVER ({_PER_TABLE}) AS last_good")
         .groupBy(*_TABLE)
         .agg(
             F.expr("max(day) AS last_run_date"),
             F.expr("max(last_good) AS last_success_date"),
-            F.expr(f"datediff(DATE'{as_of}', max(last_good)) AS days_stale"),
+            F.expr(f"datediff(DATE'{run_date}', max(last_good)) AS days_stale"),
             F.expr("count(*) AS run_days"),
             F.expr("count_if(NOT good) AS bad_days"),
             F.expr("count_if(last_good IS NULL OR day > last_good) AS bad_days_since_success"),
@@ -55,25 +55,20 @@ def audit_failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def audit_missing_runs(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
+def audit_missing_runs(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Find the nights on which an active table left no audit row, as happens when its source is empty.
 
     A table is expected every day since its application's first run.
     """
     active = active_tables(read_table(spark, data_dir, "replication_control")).where("source_table_name IS NOT NULL")
     tables = Lookup.of(active.selectExpr("application_name", "source_table_name AS table_name").distinct())
-    logged = Lookup.of(
-        tables.join(
-            _table_days(spark, data_dir).where(f"day <= DATE'{as_of}'"), "application_name", "semi"
-        ).drop("good")
-    )
+    days = _table_days(spark, data_dir).where(f"day <= DATE'{run_date}'").drop("good")
+    logged = Lookup.of(tables.join(days, "application_name", "semi"))
     runs = logged.rows.groupBy("application_name").agg(F.expr("collect_set(day) AS run_days"))
-    expected = tables.rows.join(runs, "application_name", "left").selectExpr(
-        "*", f"explode(sequence(coalesce(array_min(run_days), DATE'{as_of}'), DATE'{as_of}')) AS missing_date"
-    )
-    nights = expected.selectExpr(
-        *_TABLE, "missing_date", "array_contains(run_days, missing_date) IS TRUE AS application_ran"
-    )
-    return logged.join(
-        nights, {"application_name": "application_name", "table_name": "table_name", "day": "missing_date"}, "anti"
+    every_day = f"sequence(coalesce(array_min(run_days), DATE'{run_date}'), DATE'{run_date}')"
+    expected = (
+        tables.rows.join(runs, "application_name", "left")
+        .selectExpr("*", f"explode({every_day}) AS day")
+        .selectExpr(*_TABLE, "day", "array_contains(run_days, day) IS TRUE AS application_ran")
     )
+    return logged.join(expected, [*_TABLE, "day"], "anti").withColumnRenamed("day", "missing_date")

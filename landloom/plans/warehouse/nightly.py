@@ -20,13 +20,19 @@ from landloom.sources.catalogs import Source, TableSet, Target, Warehouse
 from landloom.sources.datasets import SCHEMAS, read_table
 from landloom.workspace import new_folder, side_by_side
 
+# The night that jobs run for unless they are given another.
 RUN_DATE = date(2024, 12, 31)
+
 SOURCE_SCHEMA = "registry"
 CONTROL_SCHEMA = "control"
+HARVEST_MANIFEST = "harvest_geometry.json"
+
+DASHBOARD_APPLICATION = "dashboard"
+DASHBOARD_SOURCES = ("permits", "harvest_shapes", "road_shapes", "boundaries", "place_names")
 DASHBOARD_SCHEMA = "dashboard_copy"
 DASHBOARD_TABLE = "located_permits"
 
-DASHBOARD_SOURCES = ("permits", "harvest_shapes", "road_shapes", "boundaries", "place_names")
+PERMIT_APPLICATION = "permit"
 PERMIT_SOURCES = (
     "permits",
     "authorizations",
@@ -36,6 +42,7 @@ PERMIT_SOURCES = (
     "harvest_shapes",
     "place_names",
 )
+PERMIT_SCHEMA = "permit_copy"
 
 _log = logging.getLogger(__name__)
 
@@ -56,10 +63,11 @@ def open_warehouse(spark: SparkSession, output_dir: str | None, source: TableSet
 def install_bookkeeping(spark: SparkSession, data_dir: str, warehouse: Warehouse) -> None:
     """Give the warehouse the data folder's control table, and its audit log unless it keeps one already."""
     names = [CONTROL_TABLE] if warehouse.table(CONTROL_SCHEMA, AUDIT_TABLE).exists() else [CONTROL_TABLE, AUDIT_TABLE]
-    side_by_side(
-        spark,
-        *[partial(warehouse.table(CONTROL_SCHEMA, name).replace, read_table(spark, data_dir, name)) for name in names],
-    )
+
+    def install(name: str) -> None:
+        warehouse.table(CONTROL_SCHEMA, name).replace(read_table(spark, data_dir, name))
+
+    side_by_side(spark, *[partial(install, name) for name in names])
 
 
 def read_manifest(spark: SparkSession, data_dir: str, name: str) -> str:
@@ -77,15 +85,14 @@ def replication_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replicate_geometry(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Refresh the spatial table of harvest shapes from its manifest, and describe the stored shapes."""
-    harvest = read_table(spark, data_dir, "harvest_shapes")
-    attributes = harvest.drop("geometry").columns
+    source = open_source(spark, data_dir, ["harvest_shapes"])
     warehouse = Warehouse(spark, output_dir or new_folder(spark, "warehouse"))
-    manifest = read_manifest(spark, data_dir, "harvest_geometry.json")
-    copy = refresh_geometry(
-        spark, manifest, TableSet(spark, SOURCE_SCHEMA, {"harvest_shapes": harvest}), warehouse
-    ).copy
-    target = warehouse.table(copy.target_schema, copy.table_name)
-    if not target.exists():
+    outcome = refresh_geometry(spark, read_manifest(spark, data_dir, HARVEST_MANIFEST), source, warehouse)
+
+    harvest = source.tables["harvest_shapes"]
+    attributes = harvest.drop("geometry").columns
+    target = warehouse.table(outcome.copy.target_schema, outcome.copy.table_name)
+    if outcome.status is Status.FAILED:
         target.create(features.with_shape(harvest).selectExpr("shape AS geometry", *attributes).schema)
     return target.read().selectExpr(
         *attributes,
@@ -96,6 +103,22 @@ def replicate_geometry(spark: SparkSession, data_dir: str, output_dir: str | Non
     )
 
 
+def _with_target_rows(log: DataFrame, application: str, run_date: date, outcomes: list[Outcome]) -> DataFrame:
+    """Give each of a run's success rows the count of one load; a table may have been listed more than once."""
+    successes = [done for done in outcomes if done.status is Status.SUCCESS]
+    listed = ", ".join(f"({literal(done.copy.table_name)}, {done.rows}L)" for done in successes)
+    loads = f"CAST(array({listed}) AS array<struct<name: string, rows: bigint>>)"
+    loaded_rows = f"element_at(filter({loads}, _load -> _load.name = table_name), turn).rows"
+    succeeded_now = f"""application_name = {literal(application)} AND batch_run_date = DATE'{run_date}'
+        AND status = '{Status.SUCCESS}'"""
+    counted = (
+        log.where(succeeded_now)
+        .selectExpr("*", "row_number() OVER (PARTITION BY table_name ORDER BY status) AS turn")
+        .selectExpr(*log.columns, f"{loaded_rows} AS target_rows")
+    )
+    return counted.unionByName(log.where(f"NOT ({succeeded_now})"), allowMissingColumns=True)
+
+
 def replicate_audited(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
@@ -104,24 +127,11 @@ def replicate_audited(
     This run's successes also show the ``target_rows`` that they loaded.
     """
     source = open_source(spark, data_dir, PERMIT_SOURCES)
-    warehouse = open_warehouse(spark, output_dir, source, "permit_copy")
+    warehouse = open_warehouse(spark, output_dir, source, PERMIT_SCHEMA)
     install_bookkeeping(spark, data_dir, warehouse)
-    outcomes = refresh_audited(spark, CONTROL_SCHEMA, "permit", run_date, source, warehouse)
-
+    outcomes = refresh_audited(spark, CONTROL_SCHEMA, PERMIT_APPLICATION, run_date, source, warehouse)
     log = warehouse.table(CONTROL_SCHEMA, AUDIT_TABLE).read()
-    succeeded_now = f"application_name = 'permit' AND batch_run_date = DATE'{run_date}' AND status = '{Status.SUCCESS}'"
-    loads = ", ".join(
-        f"({literal(done.copy.table_name)}, {done.rows}L)" for done in outcomes if done.status is Status.SUCCESS
-    )
-    own_loads = (
-        f"filter(CAST(array({loads}) AS array<struct<name: string, rows: bigint>>), _load -> _load.name = table_name)"
-    )
-    counted = (
-        log.where(succeeded_now)
-        .selectExpr("*", "row_number() OVER (PARTITION BY table_name ORDER BY status) AS turn")
-        .selectExpr(*log.columns, f"element_at({own_loads}, turn).rows AS target_rows")
-    )
-    return counted.unionByName(log.where(f"NOT ({succeeded_now})"), allowMissingColumns=True)
+    return _with_target_rows(log, PERMIT_APPLICATION, run_date, outcomes)
 
 
 def refresh_dashboard(
@@ -157,7 +167,7 @@ def nightly_dashboard_refresh(
     install_bookkeeping(spark, data_dir, warehouse)
     columns = f"{SCHEMAS['permits']}, nr_region string, nr_district string, latitude double, longitude double"
     dashboard = warehouse.table(DASHBOARD_SCHEMA, DASHBOARD_TABLE).create(StructType.fromDDL(columns))
-    refresh_dashboard(spark, "dashboard", run_date, source, warehouse)
+    refresh_dashboard(spark, DASHBOARD_APPLICATION, run_date, source, warehouse)
 
     located = "latitude IS NOT NULL AND longitude IS NOT NULL"
     return (

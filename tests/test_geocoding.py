@@ -234,6 +234,7 @@ def test_described_locations_lie_where_the_text_says(spark, tmp_path):
         "Between Hope Lake and Tall Peak",
         "Near Tall Peak",
         "Tall Peak",
+        "Tall Peak Cerek",
         "5 km west of Nowhere",
         None,
     ]

@@ -24,6 +24,12 @@ def test_the_command_line_lists_and_runs_jobs(spark, tables, tmp_path, capsys):
     assert StoredTable(spark, f"{tmp_path}/valid_permits").exists()
 
 
+def test_the_command_line_passes_the_run_date_on(spark, tmp_path, capsys):
+    tables = make_tables(tmp_path, replication_control=[("app", "src", "notes", *[None] * 9, "Y")])
+    cli.main(["run", "audit_missing_runs", tables.folder, "--run-date", "2031-05-06"])
+    assert "2031-05-06" in capsys.readouterr().out
+
+
 def cluster_session(settings):
     """Stands in for a session on a cluster that has made no checkpoint yet."""
     folders = [None]
