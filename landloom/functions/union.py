@@ -136,11 +136,10 @@ def _nested(rings: list[list[Point]]) -> list[list[list[Point]]]:
     widths = [(min(shell)[0], max(shell)[0]) for shell, in polygons]
     for hole in (ring for area, ring in by_area if area < 0):
         probe = tuple(Fraction(a + b, 2) for a, b in zip(hole[0], hole[1]))
-        next(
-            polygon
-            for polygon, (west, east) in zip(polygons, widths)
-            if west < probe[0] < east and sum(_passes_west_of(edge, probe) for edge in pairwise(polygon[0])) % 2
-        ).append(hole)
+        for polygon, (west, east) in zip(polygons, widths):
+            if west < probe[0] < east and sum(_passes_west_of(edge, probe) for edge in pairwise(polygon[0])) % 2:
+                polygon.append(hole)
+                break
     return polygons
 
 

@@ -94,33 +94,29 @@ def geocode_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _with_position(matches: DataFrame) -> DataFrame:
+    """The matches that yield a position, both in degrees and as a ``point`` in metres."""
+    by_name = matches.where("stage != 'parcel' AND latitude IS NOT NULL AND longitude IS NOT NULL")
+    by_name = compute(by_name, point=albers.project("latitude", "longitude"))
+    lots = matches.where("stage = 'parcel'").drop("latitude", "longitude").withColumnRenamed("shape", "geometry")
+    by_parcel = features.with_degrees(features.with_point(features.usable(lots)))
+    kept = ["authorization_id", "stage AS match_type", "record_ord", "latitude", "longitude"]
+    point = "struct(point.x, point.y) AS point"
+    return by_name.selectExpr(*kept, point).unionByName(by_parcel.selectExpr(*kept, point))
+
+
 def authorization_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Combine the three stages into one point, region and district per authorization.
 
-    An exact match beats a fuzzy one, which beats a parcel; then the first record wins.
+    An exact match beats a fuzzy one, which beats a parcel; then the first record and district win.
     """
     matches, districts = side_by_side(
         spark,
-        lambda: geocode_cascade(spark, data_dir),
+        lambda: _with_position(geocode_cascade(spark, data_dir)),
         lambda: index_boundaries(read_table(spark, data_dir, "boundaries"), "district"),
     )
-    kept = [
-        "authorization_id",
-        "stage AS match_type",
-        "record_ord",
-        "latitude",
-        "longitude",
-        "struct(point.x, point.y) AS point",
-    ]
-    by_name = compute(matches.where("stage != 'parcel'"), point=albers.project("latitude", "longitude"))
-    lots = matches.where("stage = 'parcel'").drop("latitude", "longitude").withColumnRenamed("shape", "geometry")
-    by_parcel = features.with_degrees(features.with_point(features.usable(lots)))
     unplaced = read_table(spark, data_dir, "authorizations").selectExpr("authorization_id", "'none' AS match_type")
-    candidates = (
-        by_name.selectExpr(*kept).where("latitude + longitude IS NOT NULL").unionByName(by_parcel.selectExpr(*kept))
-    )
-    preference = "array_position(array('exact', 'fuzzy', 'parcel', 'none'), match_type)"
-    choices = districts.holding(candidates).drop("point").unionByName(unplaced, allowMissingColumns=True)
-    return first_per_key(
-        choices.where("authorization_id IS NOT NULL"), ["authorization_id"], [preference, "record_ord", "boundary_ord"]
-    ).drop("boundary_ord")
+    choices = districts.holding(matches).drop("point").unionByName(unplaced, allowMissingColumns=True)
+    order = ["array_position(array('exact', 'fuzzy', 'parcel', 'none'), match_type)", "record_ord", "boundary_ord"]
+    chosen = first_per_key(choices.where("authorization_id IS NOT NULL"), ["authorization_id"], order)
+    return chosen.drop("boundary_ord")

@@ -1,20 +1,14 @@
-"""What the dashboard shows of the located permits."""
+"""What the dashboard shows of the located permits. Each job does only the part of locating that it needs."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landloom.functions import sphere, text
 from landloom.operators.lookup import Lookup
+from landloom.operators.pattern_join import PatternIndex
 from landloom.plans.mapping.boundaries import index_boundaries
-from landloom.plans.permits.locations import permit_locations, read_keyed_shapes, read_map_tables
-from landloom.plans.permits.locator import (
-    COORDINATES,
-    PermitLocator,
-    ShapeLinks,
-    index_place_patterns,
-    with_coordinates,
-    with_districts,
-)
+from landloom.plans.permits import locator
+from landloom.plans.permits.locations import read_keyed_shapes, read_map_tables
 from landloom.sources.datasets import read_table
 from landloom.sources.stored import publish
 from landloom.workspace import side_by_side
@@ -22,28 +16,39 @@ from landloom.workspace import side_by_side
 ZOOM_LEVELS = (6, 9, 12)
 
 
+def _identified_permits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "permits").where("permit_id IS NOT NULL")
+
+
+def _place_patterns(spark: SparkSession, data_dir: str) -> PatternIndex:
+    return locator.index_place_patterns(read_table(spark, data_dir, "place_names"))
+
+
+def _distinct_links(shape_rows: DataFrame) -> locator.ShapeLinks:
+    """For counts of distinct permits: a key's shapes that tell the same story needn't multiply its rows."""
+    return locator.ShapeLinks(shape_rows.drop("src_ord", "shape").distinct())
+
+
+def _permits_in_districts(spark: SparkSession, data_dir: str) -> DataFrame:
+    districts = index_boundaries(read_table(spark, data_dir, "boundaries"), "district")
+    links = _distinct_links(locator.with_districts(read_keyed_shapes(spark, data_dir), districts))
+    return links.attach_with_district(_identified_permits(spark, data_dir))
+
+
 def permit_map_pins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose one map pin per permit, undoing the row multiplication of the location joins.
 
     A shape's point beats a place name's. Ties go to the first shapes, district, name and region.
     """
-    permits = read_table(spark, data_dir, "permits").where("permit_id IS NOT NULL")
-    traced = PermitLocator(**read_map_tables(spark, data_dir)).trace(permits)
-    graded = traced.selectExpr(
-        "*",
-        "CASE WHEN chosen.usable THEN 0 WHEN latitude IS NOT NULL AND longitude IS NOT NULL THEN 1 ELSE 2 END AS grade",
-    )
+    traced = locator.PermitLocator(**read_map_tables(spark, data_dir)).trace(_identified_permits(spark, data_dir))
+    grade = "CASE WHEN chosen.usable THEN 0 WHEN latitude IS NOT NULL AND longitude IS NOT NULL THEN 1 ELSE 2 END"
     ties = ("harvest.src_ord", "road.src_ord", "district.boundary_ord", "geographical_name", "nr_region")
-    preference = ", ".join(f"{tie} IS NULL, {tie}" for tie in ties)
+    nulls_last = ", ".join(f"{tie} IS NULL, {tie}" for tie in ties)
+    pin = f"min_by(struct(grade, nr_region, nr_district, latitude, longitude), struct(grade, {nulls_last}))"
     return (
-        graded.groupBy("permit_id")
-        .agg(
-            F.expr(
-                f"min_by(struct(grade, nr_region, nr_district, latitude, longitude), struct(grade, {preference})) "
-                "AS pin"
-            ),
-            F.expr("count(*) AS candidate_rows"),
-        )
+        traced.selectExpr("*", f"{grade} AS grade")
+        .groupBy("permit_id")
+        .agg(F.expr(f"{pin} AS pin"), F.expr("count(*) AS candidate_rows"))
         .selectExpr(
             "permit_id",
             "array('shape', 'name', 'none')[pin.grade] AS located_by",
@@ -61,18 +66,16 @@ def location_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each key's shapes are summed up first, so no permit is multiplied and no point is computed.
     """
-    per_key = read_keyed_shapes(spark, data_dir).groupBy("hva_skey", "guid").agg(
-        F.expr("max(usable) AS has_point"), F.expr("max(kind IS NULL) AS defers_to_road")
-    )
-    keys, places = side_by_side(
-        spark, lambda: Lookup.of(per_key), lambda: index_place_patterns(read_table(spark, data_dir, "place_names"))
-    )
-    permits = keys.narrowed("hva_skey", "has_point", "defers_to_road").join(
-        read_table(spark, data_dir, "permits"), "hva_skey", "left"
-    )
-    permits = keys.narrowed("guid", "has_point AS road_has_point").join(
-        permits, {"guid": text.guid_hex("road_section_guid")}, "left"
+    per_key = (
+        read_keyed_shapes(spark, data_dir)
+        .groupBy("hva_skey", "guid")
+        .agg(F.expr("max(usable) AS has_point"), F.expr("max(kind IS NULL) AS defers_to_road"))
     )
+    keys, places = side_by_side(spark, lambda: Lookup.of(per_key), lambda: _place_patterns(spark, data_dir))
+    harvest = keys.narrowed("hva_skey", "has_point", "defers_to_road")
+    roads = keys.narrowed("guid", "has_point AS road_has_point")
+    permits = harvest.join(read_table(spark, data_dir, "permits"), "hva_skey", "left")
+    permits = roads.join(permits, {"guid": text.guid_hex("road_section_guid")}, "left")
     located_by = """CASE WHEN has_point OR (road_has_point AND defers_to_road IS NOT FALSE) THEN 'shape'
         WHEN exists(places, _place -> _place.average_lat + _place.average_lon IS NOT NULL) THEN 'name' END"""
     return (
@@ -91,17 +94,11 @@ def location_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def region_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count permits by the region that they declare and the region that their shapes lie in."""
-    districts = index_boundaries(read_table(spark, data_dir, "boundaries"), "district")
-    links = ShapeLinks(with_districts(read_keyed_shapes(spark, data_dir), districts))
+    declared, computed = text.folded("ats_region_name"), text.folded("district.nr_region")
     return (
-        links.attach_with_district(read_table(spark, data_dir, "permits"))
-        .selectExpr(
-            "permit_id",
-            f"{text.folded('ats_region_name')} AS declared_region",
-            f"{text.folded('district.nr_region')} AS computed_region",
-        )
-        .where("permit_id IS NOT NULL AND declared_region IS NOT NULL AND computed_region IS NOT NULL")
-        .groupBy("declared_region", "computed_region")
+        _permits_in_districts(spark, data_dir)
+        .where("ats_region_name IS NOT NULL AND district IS NOT NULL")
+        .groupBy(F.expr(f"{declared} AS declared_region"), F.expr(f"{computed} AS computed_region"))
         .agg(F.expr("count(DISTINCT permit_id) AS permit_count"))
         .selectExpr(
             "*",
@@ -117,41 +114,33 @@ def permit_region_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     ``level`` is the number of those three columns that a row is grouped by.
     """
     groups = ["nr_region", "nr_district", "business_area"]
-    located = permit_locations(spark, data_dir).where("permit_id IS NOT NULL")
-    at_levels = located.selectExpr("*", f"explode(sequence(0, {len(groups)})) AS level").selectExpr(
-        "level",
-        *[f"IF(level > {depth}, {column}, NULL) AS {column}" for depth, column in enumerate(groups)],
-        "permit_id",
-        "app_decision_date",
-    )
-    per_permit = at_levels.groupBy("level", *groups, "permit_id").agg(
-        F.expr("max(app_decision_date IS NULL) AS undecided")
-    )
-    return per_permit.groupBy("level", *groups).agg(
-        F.expr("count(*) AS permit_count"), F.expr("count_if(undecided) AS undecided_count")
+    at_level = [f"IF(level > {depth}, {column}, NULL) AS {column}" for depth, column in enumerate(groups)]
+    return (
+        _permits_in_districts(spark, data_dir)
+        .selectExpr("*", *locator.AREAS)
+        .selectExpr(*groups, "permit_id", "app_decision_date", f"explode(sequence(0, {len(groups)})) AS level")
+        .groupBy("level", *map(F.expr, at_level), "permit_id")
+        .agg(F.expr("max(app_decision_date IS NULL) AS undecided"))
+        .groupBy("level", *groups)
+        .agg(F.expr("count(*) AS permit_count"), F.expr("count_if(undecided) AS undecided_count"))
     )
 
 
 def permit_map_tiles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count located permits per web map tile, and store the counts with one partition per zoom level."""
+    permits = _identified_permits(spark, data_dir)
     links, places = side_by_side(
         spark,
-        lambda: ShapeLinks(with_coordinates(read_keyed_shapes(spark, data_dir))),
-        lambda: index_place_patterns(read_table(spark, data_dir, "place_names")),
+        lambda: _distinct_links(locator.with_coordinates(read_keyed_shapes(spark, data_dir))),
+        lambda: _place_patterns(spark, data_dir).lookup_for(permits, "location"),
     )
-    permits = read_table(spark, data_dir, "permits").where("permit_id IS NOT NULL")
+    tile_x, tile_y = sphere.tile_x("longitude", "zoom"), sphere.tile_y("latitude", "zoom")
     tiles = (
-        places.join(links.attach(permits), "location")
-        .selectExpr("permit_id", *COORDINATES)
+        places.join(links.attach(permits), "location", "left")
+        .selectExpr("permit_id", *locator.COORDINATES)
         .where("latitude BETWEEN -85 AND 85 AND longitude >= -180 AND longitude < 180")
         .selectExpr("*", f"explode(array{ZOOM_LEVELS}) AS zoom")
-        .selectExpr(
-            "zoom",
-            f"{sphere.tile_x('longitude', 'zoom')} AS tile_x",
-            f"{sphere.tile_y('latitude', 'zoom')} AS tile_y",
-            "permit_id",
-        )
-        .groupBy("zoom", "tile_x", "tile_y")
+        .groupBy("zoom", F.expr(f"{tile_x} AS tile_x"), F.expr(f"{tile_y} AS tile_y"))
         .agg(F.expr("count(DISTINCT permit_id) AS permit_count"))
     )
     return publish(tiles, output_dir, "permit_tiles", partition_by=("zoom",))

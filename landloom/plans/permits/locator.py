@@ -24,6 +24,9 @@ from landloom.workspace import materialize, side_by_side
 
 LOCATION_COLUMNS = ["nr_region", "nr_district", "latitude", "longitude"]
 
+# The containing district and its region, or else the declared region alone.
+AREAS = ["coalesce(district.nr_region, ats_region_name) AS nr_region", "district.nr_district"]
+
 # The chosen shape's point, or else the mean position of the matched place name.
 COORDINATES = [
     "coalesce(chosen.latitude, average_lat) AS latitude",
@@ -58,10 +61,8 @@ def with_coordinates(shape_rows: DataFrame) -> DataFrame:
 def with_districts(shape_rows: DataFrame, index: BoundaryIndex) -> DataFrame:
     """Swap ``shape`` for the array of the ``districts`` that contain all of it."""
     contained = index.containing(shape_rows)
-    districts = (
-        "collect_list(IF(boundary_ord IS NULL, NULL, struct(boundary_ord, nr_region, nr_district))) AS districts"
-    )
-    return contained.groupBy(*[column for column in shape_rows.columns if column != "shape"]).agg(F.expr(districts))
+    district = "IF(boundary_ord IS NULL, NULL, struct(boundary_ord, nr_region, nr_district))"
+    return contained.groupBy(*shape_rows.drop("shape").columns).agg(F.expr(f"collect_list({district}) AS districts"))
 
 
 class ShapeLinks:
@@ -126,12 +127,7 @@ class PermitLocator:
             lambda: self._shapes.attach_with_district(permits),
             lambda: self._places.lookup_for(permits, "location"),
         )
-        return places.join(shaped, "location", "left").selectExpr(
-            "*",
-            "coalesce(district.nr_region, ats_region_name) AS nr_region",
-            "district.nr_district",
-            *COORDINATES,
-        )
+        return places.join(shaped, "location", "left").selectExpr("*", *AREAS, *COORDINATES)
 
     def locate(self, permits: DataFrame) -> DataFrame:
         """Add ``nr_region``, ``nr_district``, ``latitude`` and ``longitude`` to permits.

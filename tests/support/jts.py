@@ -1,4 +1,4 @@
-"""The JTS geometry library that ships with Spark, as an independent judge of topology."""
+"""The JTS geometry library that ships with Spark, as a second opinion on topology."""
 
 from functools import cache
 
