@@ -63,13 +63,10 @@ def road_points_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_point_layers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the harvest points as GeoJSON, one folder per region, in place of the previous export."""
     located = feature_points_by_region(spark, data_dir).where("longitude IS NOT NULL")
-    export = output_table(spark, output_dir, "point_layers", file_format="text")
-    geojson.write_point_layers(
-        located.select("src_ord", "hva_skey", "nr_region", "nr_district", "longitude", "latitude"), "nr_region", export
-    )
-    return geojson.read_point_layers(
-        export, "src_ord: bigint, hva_skey: bigint, nr_region: string, nr_district: string"
-    )
+    exported = located.select("src_ord", "hva_skey", "nr_region", "nr_district", "longitude", "latitude")
+    export = output_table(spark, output_dir, "point_layers", file_format="json")
+    geojson.write_point_layers(exported, "nr_region", export)
+    return geojson.read_point_layers(export)
 
 
 def _with_centroids(spark: SparkSession, data_dir: str) -> DataFrame:

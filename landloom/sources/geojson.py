@@ -71,32 +71,31 @@ def parse_layer(files: DataFrame, attributes: dict[str, str], kinds: tuple[str,
 def write_point_layers(
     points: DataFrame, layer: str, export: StoredTable, features_per_file: int = FEATURES_PER_FILE
 ) -> None:
-    """Replace a text table with FeatureCollections of points, in one folder per value of ``layer``.
+    """Replace a JSON table with FeatureCollections of points, in one folder per value of ``layer``.
 
     ``points`` has ``longitude`` and ``latitude``; its other columns become properties. A large
     layer is dealt out over as many files as it needs, each a complete collection.
     """
-    properties = ", ".join(quoted(column) for column in points.columns if column not in ("longitude", "latitude"))
-    feature = f"""to_json(named_struct('type', 'Feature',
-        'geometry', named_struct('type', 'Point', 'coordinates', array(longitude, latitude)),
-        'properties', struct({properties})), map('ignoreNullFields', 'false'))"""
-    features, seen = materialize_with(
-        points.selectExpr(f"coalesce('in-' || {layer}, 'outside') AS layer", f"{feature} AS feature"), count="count(*)"
+    properties = ", ".join(map(quoted, points.drop("longitude", "latitude").columns))
+    geometry = "struct('Point' AS type, array(longitude, latitude) AS coordinates)"
+    features = points.selectExpr(
+        f"coalesce('in-' || {layer}, 'outside') AS layer",
+        f"struct('Feature' AS type, {geometry} AS geometry, struct({properties}) AS properties) AS feature",
     )
+    features, seen = materialize_with(features, count="count(*)")
     files = max(1, math.ceil(seen["count"] / features_per_file))
-    collection = """'{"type":"FeatureCollection","features":[' || array_join(collect_list(feature), ',') || ']}'"""
-    file_number = F.expr(f"pmod(xxhash64(feature), {files})")
-    collections = features.groupBy("layer", file_number).agg(F.expr(f"{collection} AS value"))
-    export.replace(collections.select("value", "layer"), partition_by=("layer",), maxRecordsPerFile="1")
+    collections = (
+        features.groupBy("layer", F.expr(f"pmod(xxhash64(feature), {files})"))
+        .agg(F.expr("collect_list(feature) AS features"))
+        .selectExpr("'FeatureCollection' AS type", "features", "layer")
+    )
+    export.replace(collections, partition_by=("layer",), maxRecordsPerFile="1", ignoreNullFields="false")
 
 
-def read_point_layers(export: StoredTable, properties_schema: str) -> DataFrame:
+def read_point_layers(export: StoredTable) -> DataFrame:
     """Read back every exported point: its properties, ``longitude`` and ``latitude``."""
-    schema = (
-        f"features array<struct<properties: struct<{properties_schema}>, geometry: struct<coordinates: array<double>>>>"
-    )
     return (
         export.read()
-        .selectExpr(f"inline(from_json(value, '{schema}', map('mode', 'FAILFAST')).features)")
+        .selectExpr("inline(features)")
         .selectExpr("properties.*", "geometry.coordinates[0] AS longitude", "geometry.coordinates[1] AS latitude")
     )

@@ -159,7 +159,7 @@ def test_a_layer_may_hold_every_kind_of_shape(spark):
 
 
 def test_an_export_has_whole_collections_in_one_folder_per_layer(spark, tmp_path):
-    export = StoredTable(spark, str(tmp_path), "text")
+    export = StoredTable(spark, str(tmp_path), "json")
     rows = [(2**63 - 1 - number, [None, "", 'a/b "c"'][number % 3], -120.5, 50.25) for number in range(30)]
     points = spark.createDataFrame(rows, "id bigint, region string, longitude double, latitude double")
     geojson.write_point_layers(points, "region", export, features_per_file=10)
@@ -169,7 +169,7 @@ def test_an_export_has_whole_collections_in_one_folder_per_layer(spark, tmp_path
     assert_rows([(*feature["properties"].values(), *feature["geometry"]["coordinates"]) for feature in features], rows)
 
     geojson.write_point_layers(points.where("region = ''"), "region", export)
-    assert_rows(geojson.read_point_layers(export, "id: bigint, region: string"), rows[1::3])
+    assert_rows(geojson.read_point_layers(export), rows[1::3])
 
 
 def test_manifest_scan(spark, tmp_path):
