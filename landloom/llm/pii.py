@@ -93,7 +93,7 @@ class _Lines:
         start = offsets_of(pc.utf8_length(lines).to_numpy() + 1)
         return cls(lines, row, start[:-1] - start[run_starts(row)][row])
 
-    def words(self, line: int) -> list[regex.Match]:
+    def words(self, line: int) -> list:
         return list(regex.finditer(WORD_PATTERN, self.texts[line].as_py()))
 
 

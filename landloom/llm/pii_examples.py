@@ -50,6 +50,8 @@ HARMLESS_FORMS = (
     *("{reference} ###-####", "{Reference} #######", "{reference} %", "{reference} ^^#######", "{title} ~"),
     *("{street}", "{Street} ~", "{phone} ~", "{identity} ~", "{Identity} ^~", "{secret} ~", "{Secret}: ~ ~"),
 )
+# The share of harmless forms that come in a row, as in a table or a heading.
+_LIST_SHARE = 0.08
 
 
 def _filled(form: str, draw: random.Random) -> str:
@@ -72,6 +74,8 @@ def _sentence(draw: random.Random) -> dict:
     text, spans = "", []
     for forms in draw.choices([("~",), HARMLESS_FORMS, PERSONAL_FORMS], [4, 3, 1], k=draw.randint(1, 9)):
         form = draw.choice(forms) + draw.choice(["", "", "", "", ",", "."])
+        if forms is HARMLESS_FORMS and draw.random() < _LIST_SHARE:
+            form = " ".join([draw.choice([form, "^~"])] * draw.randint(3, 16))
         for plain, kind, labelled in re.findall(r"([^[]+)|\[(\w+)\|(.*?)\]", form):
             start, text = len(text), text + _filled(plain or labelled, draw)
             if kind:
