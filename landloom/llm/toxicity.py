@@ -3,6 +3,7 @@
 An insult is a word or two in a text that is otherwise like any other, so over all words the nearest examples
 merely share its topic. The vectors therefore span the terms that toxic examples use significantly more than
 clean ones (Yang and Pedersen, "A comparative study on feature selection in text categorization", 1997).
+One more term counts every word, so that a stray match in a long text looks unlike a text full of them.
 """
 
 from collections.abc import Iterator
@@ -31,7 +32,9 @@ from landloom.llm.words import Words
 STEM_LENGTHS = (4, 5, 7)
 
 _FOLDS = 5
-_MIN_RATE_RATIO = 8
+_MIN_RATE_RATIO = 4
+_ANY_WORD_WEIGHT = 2.0
+_LEAST_DISTANCE = 0.02
 _SIGNIFICANCE_LEVELS = (32.0, 24.0, 18.0, 14.0, 10.0, 6.0, 2.5)
 _CALIBRATION_ROWS = 4000
 _BATCH_BYTES = 1 << 22
@@ -63,14 +66,25 @@ def _counted(words: Words, terms: np.ndarray) -> SparseRows:
 
 
 def term_counts(texts: pa.Array, vocabulary: pa.Array) -> SparseRows:
-    """How often each whole text has each term of the vocabulary."""
+    """How often each whole text has each term of the vocabulary and, as one more term, any word at all."""
     words = _plain_words(texts)
-    return _counted(words, np.array([pc.index_in(form, vocabulary).fill_null(-1) for form in _term_forms(words.distinct)]))
+    terms = [pc.index_in(form, vocabulary).fill_null(-1) for form in _term_forms(words.distinct)]
+    found = _counted(words, np.array(terms))
+    ends = found.offsets[1:]
+    return SparseRows(
+        found.offsets + np.arange(len(texts) + 1),
+        np.insert(found.term, ends, len(vocabulary)),
+        np.insert(found.weight, ends, words.per_text()),
+    )
 
 
 def unit_vectors(counts: SparseRows, idf: np.ndarray) -> SparseRows:
-    """TF-IDF vectors of length 1, with logarithmic term frequency. Terms whose ``idf`` is 0 are left out."""
+    """TF-IDF vectors of length 1, with logarithmic term frequency.
+
+    Terms whose ``idf`` is 0 are left out, and a text that is left with nothing but its word count is empty.
+    """
     used = idf[counts.term] > 0
+    used &= np.bincount(counts.row, used)[counts.row] > 1
     row, term = counts.row[used], counts.term[used]
     weight = (1 + np.log(counts.weight[used])) * idf[term]
     lengths = np.bincount(row, minlength=len(counts))
@@ -126,19 +140,18 @@ def _candidate_terms(sample: DataFrame, max_terms: int) -> tuple[pa.Array, np.nd
 
 
 def _inverse_frequencies(texts: DataFrame, vocabulary: pa.Array) -> np.ndarray:
-    """The smoothed IDF of each term over the whole corpus. The last of the counts is that of all texts."""
+    """The smoothed IDF of each term over the whole corpus, followed by the weight of the word count."""
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(len(vocabulary) + 1, np.int64)
         for batch in slices((batch.column(0) for batch in batches), _BATCH_BYTES):
             total += np.bincount(term_counts(batch, vocabulary).term, minlength=len(total))
-            total[-1] += len(batch)
         yield pa.record_batch({"term": np.flatnonzero(total), "texts": total[total > 0]})
 
     counts = np.ones(len(vocabulary) + 1)
     for term, found in texts.mapInArrow(frequencies, "term long, texts long").groupBy("term").sum("texts").collect():
         counts[term] += found
-    return 1 + np.log(counts[-1] / counts[:-1])
+    return np.append(1 + np.log(counts[-1] / counts[:-1]), _ANY_WORD_WEIGHT)
 
 
 def _collect_examples(sample: DataFrame, vocabulary: pa.Array) -> tuple[pa.Table, SparseRows]:
@@ -156,8 +169,8 @@ def _collect_examples(sample: DataFrame, vocabulary: pa.Array) -> tuple[pa.Table
 
 
 def _votes(labels: np.ndarray, similarity: np.ndarray) -> np.ndarray:
-    """The support for clean and for toxic, in [0, 1). A neighbour weighs by how far it is from cosine distance 1."""
-    weights = similarity**2
+    """The support for clean and for toxic, in [0, 1). A neighbour weighs by the inverse of its cosine distance."""
+    weights = (similarity > 0) / (1 - similarity + _LEAST_DISTANCE)
     support = np.column_stack([(weights * (labels == label)).sum(axis=1) for label in (0, 1)])
     return support / (support.sum(axis=1, keepdims=True) + 0.5)
 
@@ -215,13 +228,14 @@ class ToxicityModel:
         hashes, marks = examples["draw"].to_numpy(), examples["label"].to_numpy()
 
         def trial(level: float) -> tuple[float, np.ndarray, Calibration]:
-            idf_by_fold = idf[:, None] * (significance >= level)
+            idf_by_fold = idf[:, None] * np.vstack([significance >= level, np.ones(_FOLDS + 1)])
             votes = _unseen_votes(counts, marks, hashes % _FOLDS, idf_by_fold, k)
             curve = Calibration.fit(votes, marks[: len(votes)], prior, usual=Calibration(np.array([-2.0, 8.0]), -3.0))
             return curve.log_loss(votes, marks[: len(votes)], prior), idf_by_fold[:, -1], curve
 
-        _, chosen_idf, curve = min(map(trial, _SIGNIFICANCE_LEVELS), key=lambda tried: (not tried[1].any(), tried[0]))
-        index = BlockMaxIndex.of(unit_vectors(counts, chosen_idf), len(vocabulary))
+        reached = [level for level in _SIGNIFICANCE_LEVELS if (significance[:, -1] >= level).any()]
+        _, chosen_idf, curve = min(map(trial, reached or _SIGNIFICANCE_LEVELS[:1]), key=lambda tried: tried[0])
+        index = BlockMaxIndex.of(unit_vectors(counts, chosen_idf), len(chosen_idf))
         return cls(vocabulary, chosen_idf, index, hashes, marks, k, curve)
 
     def _score_batch(self, texts: pa.Array) -> pa.StructArray:
@@ -231,10 +245,11 @@ class ToxicityModel:
         evidence = struct_of(
             example_hash=self.example_hashes[found], toxic=self.labels[found], similarity=similarity[rows >= 0]
         )
+        terms = self.vocabulary.take(vectors.term[vectors.term < len(self.vocabulary)])
         return struct_of(
             score=self.calibration.probability(_votes(np.append(self.labels, -1)[rows], similarity)),
             evidence=lists_of(evidence, (rows >= 0).sum(axis=1)),
-            terms=lists_of(self.vocabulary.take(vectors.term), np.diff(vectors.offsets)),
+            terms=lists_of(terms, np.maximum(np.diff(vectors.offsets) - 1, 0)),
         )
 
     def verdict(self, text: Column | str) -> Column:
