@@ -4,6 +4,9 @@ A text is cut into pieces by a pattern. Within a piece, the neighbouring parts t
 lowest rank are merged, leftmost first, until none form a token. A segment tree over the piece's byte
 positions holds that pair at its root, and a merge changes three of its leaves, so a piece of n bytes
 takes O(n log n) however long it is.
+
+What a letter or a number is follows the Unicode version of the ``regex`` package. A tokenizer with older tables
+splits differently around characters that were added since.
 """
 
 import base64
