@@ -1,6 +1,8 @@
 """Joins that hold up when one key, or the null key, has a large share of the rows."""
 
 import math
+import re
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -8,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from landloom.functions.sqltext import quoted
-from landloom.workspace import materialize_with
+from landloom.workspace import materialize, materialize_with
 
 BROADCAST_SETTING = "spark.landloom.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -17,6 +19,9 @@ DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 _SALTED_KEYS = 100
 _SALTS_PER_PARTITION = 4
 _SLOT_BYTES = 8
+# Splitting the table's own rows of a key copies the other side's, which pays only for pieces of some size.
+_LEAST_TABLE_PIECE = 1000
+_SHUFFLING_STEP = re.compile(r"^[\s:+-]*(Join|Aggregate|Deduplicate|Distinct|Window|Repartition|Sort)", re.MULTILINE)
 
 
 def _stored_bytes(value: str, data_type: DataType, depth: int = 0) -> int | str:
@@ -43,13 +48,48 @@ def row_bytes(rows: DataFrame) -> str:
     return f"({_SLOT_BYTES}L + {sizes})"
 
 
-def _salt_counts(facts: DataFrame, key_hash: str) -> dict[int, int]:
+def _is_plain_scan(rows: DataFrame) -> bool:
+    """Whether rows come from storage without a shuffle, so that reading them again is cheap and keeps their order."""
+    return not _SHUFFLING_STEP.search(rows._jdf.queryExecution().analyzed().toString())
+
+
+def _key_hash(keys: list[str]) -> str:
+    """Spark's hashes pass over nulls, which would confuse (1, null) with (null, 1)."""
+    return f"xxhash64({', '.join(f'{key}, {key} IS NULL' for key in keys)})"
+
+
+def _frequent_keys(rows: DataFrame, keys: list[str], weight: str = "1", least_piece: int = 1) -> dict[int, int]:
     """Into how many pieces each frequent key must be split, by the hash of the key."""
-    pieces = _SALTS_PER_PARTITION * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counted = facts.selectExpr(f"{key_hash} AS key").rollup("key").count()
-    counts = dict(counted.orderBy(F.desc("count")).limit(_SALTED_KEYS + 1).collect())
+    pieces = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counted = rows.selectExpr(f"{_key_hash(keys)} AS key", f"{weight} AS weight").rollup("key").sum("weight")
+    counts = dict(counted.orderBy(F.desc("sum(weight)")).limit(_SALTED_KEYS + 1).collect())
     all_rows = counts.pop(None, 0)
-    return {key: math.ceil(rows * pieces / all_rows) for key, rows in counts.items() if rows * pieces > all_rows}
+    wanted = {key: min(math.ceil(count * pieces / all_rows), count // least_piece) for key, count in counts.items()}
+    return {key: count for key, count in wanted.items() if count > 1}
+
+
+@dataclass(frozen=True)
+class _Salt:
+    """Splits one side's frequent keys into pieces, and copies the other side's rows of those keys for each piece."""
+
+    name: str
+    frequent: dict[int, int]
+
+    def pieces(self, keys: list[str]) -> str:
+        cases = " ".join(f"WHEN {key}L THEN {count}" for key, count in self.frequent.items())
+        return f"CASE {_key_hash(keys)} {cases} ELSE 1 END"
+
+    def split(self, rows: DataFrame, keys: list[str]) -> DataFrame:
+        """A task that is run again must send each row to the same piece, so a row's position counts only if fixed."""
+        if not self.frequent:
+            return rows
+        place = "spark_partition_id()" + " + monotonically_increasing_id() % (1L << 33)" * _is_plain_scan(rows)
+        return rows.selectExpr("*", f"int(({place}) % {self.pieces(keys)}) AS {self.name}")
+
+    def copy(self, rows: DataFrame, keys: list[str]) -> DataFrame:
+        if not self.frequent:
+            return rows
+        return rows.selectExpr("*", f"explode(sequence(0, {self.pieces(keys)} - 1)) AS {self.name}_copy")
 
 
 @dataclass(frozen=True)
@@ -57,11 +97,15 @@ class Lookup:
     """A table that has been computed and measured once, to be joined to larger ones.
 
     It is broadcast if its measured size is within ``spark.landloom.broadcastBytes``. Otherwise the
-    join shuffles, with the other side's frequent keys salted.
+    join shuffles, with the frequent keys of both sides salted.
+
+    Attributes:
+        fact_counts: The other side's keys with their ``count``, if known, so that a join needn't read it twice.
     """
 
     rows: DataFrame
     size_bytes: int
+    fact_counts: DataFrame | None = None
 
     @classmethod
     def of(cls, rows: DataFrame) -> "Lookup":
@@ -69,6 +113,12 @@ class Lookup:
         stored, measured = materialize_with(rows, size_bytes=f"coalesce(sum({row_bytes(rows)}), 0L)")
         return cls(stored, measured["size_bytes"])
 
+    @classmethod
+    def per_key(cls, facts: DataFrame, keys: list[str], derive: Callable[[DataFrame], DataFrame]) -> "Lookup":
+        """Derive a table from the distinct ``keys`` of ``facts``, to be joined back. One narrow pass reads them."""
+        counted = materialize(facts.groupBy(*map(quoted, keys)).count())
+        return replace(cls.of(derive(counted.drop("count"))), fact_counts=counted)
+
     @property
     def is_broadcast(self) -> bool:
         """Whether joins to this table leave the other side where it is."""
@@ -92,37 +142,42 @@ class Lookup:
             on: Columns of both sides, or a map from this table's key columns to formulas over
                 ``facts``. This table's key columns are left out of the result.
             how: 'inner', 'left', 'semi' or 'anti'.
-            where: A further condition over the columns of both sides.
+            where: A further condition over the columns of both sides. With one, a key's rows of this
+                table are split only in an inner join.
             null_safe: Whether null keys match each other.
         """
         keys = on if isinstance(on, dict) else {key: quoted(key) for key in ([on] if isinstance(on, str) else on)}
-        renamed = {column: f"_key{position}" for position, column in enumerate(keys)}
+        own = "_key"
+        while any(column.lower().startswith(own) for column in (*facts.columns, *self.rows.columns)):
+            own = f"_{own}"
+        renamed = {column: f"{own}{position}" for position, column in enumerate(keys)}
+        table_keys = list(renamed.values())
         table = self.rows.toDF(*[renamed.get(column, column) for column in self.rows.columns])
         probes = [f"CAST({sql} AS {self.rows.schema[key].dataType.simpleString()})" for key, sql in keys.items()]
-        tests = [f"{probe} {'<=>' if null_safe else '='} {key}" for probe, key in zip(probes, renamed.values())]
-
+        tests = [f"{probe} {'<=>' if null_safe else '='} {key}" for probe, key in zip(probes, table_keys)]
+        tests += [f"({where})"] if where else []
         if self.is_broadcast:
-            table = F.broadcast(table)
-        else:
-            facts, table = _salted(facts, probes, table, list(renamed.values()))
-            tests.append("_salt = _salt_copy")
-        condition = " AND ".join([*tests, f"({where})"] if where else tests)
-        return facts.join(table, F.expr(condition), how).drop("_salt", "_salt_copy", *renamed.values())
-
+            return facts.join(F.broadcast(table), F.expr(" AND ".join(tests)), how).drop(*table_keys)
 
-def _salted(facts: DataFrame, probes: list[str], table: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
-    """Split the frequent keys of ``facts`` and copy their rows of ``table`` once for each piece.
-
-    A row's piece follows from its partition. That parts identical rows too, and a task that is
-    run again sends every row to the same place.
-    """
-    fact_hash, table_hash = (f"xxhash64({', '.join(columns)})" for columns in (probes, keys))
-    frequent = " ".join(f"WHEN {key}L THEN {count}" for key, count in _salt_counts(facts, fact_hash).items())
-
-    def pieces(key_hash: str) -> str:
-        return f"CASE {key_hash} {frequent} ELSE 1 END" if frequent else "1"
-
-    return (
-        facts.selectExpr("*", f"spark_partition_id() % {pieces(fact_hash)} AS _salt"),
-        table.selectExpr("*", f"explode(sequence(0, {pieces(table_hash)} - 1)) AS _salt_copy").hint("merge"),
-    )
+        if self.fact_counts is None:
+            facts = facts if _is_plain_scan(facts) else materialize(facts)
+            of_facts = _Salt(f"{own}_fact_piece", _frequent_keys(facts, probes))
+        else:
+            of_facts = _Salt(f"{own}_fact_piece", _frequent_keys(self.fact_counts, probes, "count"))
+        of_table = _Salt(f"{own}_table_piece", {})
+        if how == "inner" or not where:
+            matchable = table if null_safe else table.where(" AND ".join(f"{key} IS NOT NULL" for key in table_keys))
+            frequent = _frequent_keys(matchable, table_keys, least_piece=_LEAST_TABLE_PIECE)
+            if how in ("inner", "left"):
+                of_table = replace(of_table, frequent=frequent)
+            elif frequent:
+                table = table.select(*table_keys).distinct()
+
+        facts = of_table.copy(of_facts.split(facts, probes), probes)
+        table = of_facts.copy(of_table.split(table, table_keys), table_keys)
+        tests += [f"{salt.name} = {salt.name}_copy" for salt in (of_facts, of_table) if salt.frequent]
+        joined = facts.join(table.hint("merge"), F.expr(" AND ".join(tests)), how)
+        if of_table.frequent:
+            # A frequent key of the table has matches, so a copy that met an empty piece is no unmatched row.
+            joined = joined.where(f"{of_table.name} IS NOT NULL OR {of_table.pieces(probes)} = 1")
+        return joined.drop(*(column for column in joined.columns if column.startswith(own)))

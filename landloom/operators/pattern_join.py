@@ -1,10 +1,10 @@
 """A case-insensitive LIKE join, done with equi-joins."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from landloom.functions.sqltext import let, quoted
-from landloom.operators.lookup import Lookup
+from landloom.functions.sqltext import let, literal, quoted
+from landloom.operators.lookup import Lookup, row_bytes
+from landloom.workspace import materialize_with
 
 _ANCHOR_LENGTH = 3
 
@@ -15,7 +15,7 @@ def _like_pattern(name: str) -> str:
 
 
 def _anchor(name: str) -> str:
-    """What every matching text has: '=' and its whole, '^' and its start, '$' and its end, or just '*'."""
+    """What every matching text has: '=' and its whole, '^' and its start, '$' and its end, or '~' and a letter."""
 
     def spelt(symbols: str) -> str:
         return f"""CASE WHEN NOT arrays_overlap({symbols}, array('%', '_'))
@@ -23,8 +23,9 @@ def _anchor(name: str) -> str:
 
     start = f"slice(_symbols, 1, {_ANCHOR_LENGTH})"
     end = f"slice(_symbols, greatest(1, size(_symbols) - {_ANCHOR_LENGTH - 1}), {_ANCHOR_LENGTH})"
+    inner = "array_max(transform(_symbols, _symbol -> IF(_symbol IN ('%', '_'), '', substr(_symbol, -1))))"
     of_symbols = let(
-        f"coalesce('=' || {spelt('_symbols')}, '^' || {spelt(start)}, '$' || {spelt(end)}, '*')",
+        f"coalesce('=' || {spelt('_symbols')}, '^' || {spelt(start)}, '$' || {spelt(end)}, '~' || {inner})",
         _symbols=rf"regexp_extract_all({name}, r'(?s)\\?.', 0)",
     )
     return rf"IF({name} RLIKE r'[%_\\]', {of_symbols}, '=' || {name})"
@@ -35,9 +36,8 @@ class PatternIndex:
 
     ``%`` stands for any run of characters, ``_`` for one, and a backslash makes the next character
     literal; a final lone backslash is literal itself. Each name is filed under what a matching text
-    must have: the whole name if it has no wildcard, else its literal start, else its literal end.
-    A text looks up its own whole, start and end, so only the few patterns that are open at both
-    ends are tried on every text.
+    must have: the whole name if it has no wildcard, else its literal start, else its literal end, else
+    the last in the alphabet of its literal characters. Each distinct text looks up those that it has.
     """
 
     def __init__(self, names: DataFrame, name: str):
@@ -45,30 +45,32 @@ class PatternIndex:
         filed = names.where(f"{quoted(name)} IS NOT NULL").selectExpr(
             "struct(*) AS entry", f"lower({quoted(name)}) AS _lowered"
         )
-        entries = f"collect_list(struct({_like_pattern('_lowered')} AS pattern, entry)) AS filed"
-        self._filed = Lookup.of(filed.groupBy(F.expr(f"{_anchor('_lowered')} AS anchor")).agg(F.expr(entries)))
-
-    def with_matches(self, rows: DataFrame, text: str, matches: str) -> DataFrame:
-        """Add the array ``matches``, with one struct for each name that column ``text`` matches."""
-        anchors = {
-            "_by_whole": ("=", "_lowered"),
-            "_by_start": ("^", f"left(_lowered, {_ANCHOR_LENGTH})"),
-            "_by_end": ("$", f"right(_lowered, {_ANCHOR_LENGTH})"),
-            "_open": ("*", "left(_lowered, 0)"),
-        }
-        rows = rows.selectExpr("*", f"lower({quoted(text)}) AS _lowered")
-        for column, (mark, part) in anchors.items():
-            filed = self._filed.narrowed("anchor", f"filed AS {column}", where=f"startswith(anchor, '{mark}')")
-            rows = filed.join(rows, {"anchor": f"'{mark}' || {part}"}, "left")
-        whole, *partial = (f"coalesce({column}, array())" for column in anchors)
-        found = f"concat({whole}, filter(concat({', '.join(partial)}), _filed -> _lowered LIKE _filed.pattern)).entry"
-        return rows.withColumn(matches, F.expr(found)).drop("_lowered", *anchors)
+        filed = filed.selectExpr(
+            f"{_anchor('_lowered')} AS _anchor", f"{_like_pattern('_lowered')} AS _pattern", "entry AS _entry"
+        )
+        filed, seen = materialize_with(
+            filed,
+            size_bytes=f"coalesce(sum({row_bytes(filed)}), 0L)",
+            inner_anchors="collect_set(IF(startswith(_anchor, '~'), _anchor, NULL))",
+        )
+        self._filed = Lookup(filed, seen["size_bytes"])
+        self._inner_anchors = sorted(seen["inner_anchors"])
+
+    def matches(self, texts: DataFrame, text: str) -> DataFrame:
+        """Pair each row with every name that column ``text`` matches. Texts should be distinct."""
+        inner = f"CAST(array({', '.join(map(literal, self._inner_anchors))}) AS array<string>)"
+        anchors = f"""concat(
+            array('=' || _lowered, '^' || left(_lowered, {_ANCHOR_LENGTH}), '$' || right(_lowered, {_ANCHOR_LENGTH})),
+            filter({inner}, _inner -> contains(_lowered, substr(_inner, 2))))"""
+        lowered = texts.selectExpr("*", f"lower({quoted(text)}) AS _lowered")
+        probes = lowered.selectExpr("*", f"explode({anchors}) AS _anchor")
+        found = self._filed.join(probes, "_anchor", where="startswith(_anchor, '=') OR _lowered LIKE _pattern")
+        return found.select(*map(quoted, texts.columns), "_entry.*")
 
     def lookup_for(self, rows: DataFrame, text: str) -> Lookup:
         """The matches of just these rows' texts, by text, so that wide rows need only one plain join."""
-        return Lookup.of(self.join(rows.select(text), text, "inner").distinct())
+        return Lookup.per_key(rows, [text], lambda distinct: self.matches(distinct, text))
 
     def join(self, rows: DataFrame, text: str, how: str = "left") -> DataFrame:
         """Pair each row with every name that its text matches; a 'left' join keeps the others once."""
-        spread = {"left": "inline_outer", "inner": "inline"}[how]
-        return self.with_matches(rows, text, "_matches").selectExpr("*", f"{spread}(_matches)").drop("_matches")
+        return self.lookup_for(rows, text).join(rows, text, how)

@@ -11,7 +11,7 @@ from landloom.plans.permits import locator
 from landloom.plans.permits.locations import read_keyed_shapes, read_map_tables
 from landloom.sources.datasets import read_table
 from landloom.sources.stored import publish
-from landloom.workspace import side_by_side
+from landloom.workspace import materialize, side_by_side
 
 ZOOM_LEVELS = (6, 9, 12)
 
@@ -64,31 +64,40 @@ def permit_map_pins(spark: SparkSession, data_dir: str) -> DataFrame:
 def location_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure, per source system and year, how many permits are located by shape, by name or not at all.
 
-    Each key's shapes are summed up first, so no permit is multiplied and no point is computed.
+    Each key's shapes are summed up first, so no permit is multiplied and no point is computed. The permits
+    are read once, and those that are alike in all that matters are counted together.
     """
     per_key = (
         read_keyed_shapes(spark, data_dir)
         .groupBy("hva_skey", "guid")
         .agg(F.expr("max(usable) AS has_point"), F.expr("max(kind IS NULL) AS defers_to_road"))
     )
-    keys, places = side_by_side(spark, lambda: Lookup.of(per_key), lambda: _place_patterns(spark, data_dir))
+    groups = ["source_system_acronym", "received_year"]
+    dated = read_table(spark, data_dir, "permits").withColumn("received_year", F.year("received_date"))
+    keys, places, alike = side_by_side(
+        spark,
+        lambda: Lookup.of(per_key),
+        lambda: _place_patterns(spark, data_dir),
+        lambda: materialize(dated.groupBy(*groups, "hva_skey", "road_section_guid", "location").count()),
+    )
+    placed = places.matches(alike.select("location").distinct(), "location").where("isnotnull(average_lat + average_lon)")
+    names = Lookup.of(placed.selectExpr("location", "true AS has_name").distinct())
     harvest = keys.narrowed("hva_skey", "has_point", "defers_to_road")
     roads = keys.narrowed("guid", "has_point AS road_has_point")
-    permits = harvest.join(read_table(spark, data_dir, "permits"), "hva_skey", "left")
-    permits = roads.join(permits, {"guid": text.guid_hex("road_section_guid")}, "left")
+    alike = harvest.join(names.join(alike, "location", "left"), "hva_skey", "left")
     located_by = """CASE WHEN has_point OR (road_has_point AND defers_to_road IS NOT FALSE) THEN 'shape'
-        WHEN exists(places, _place -> _place.average_lat + _place.average_lon IS NOT NULL) THEN 'name' END"""
+        WHEN has_name THEN 'name' END"""
     return (
-        places.with_matches(permits, "location", "places")
-        .selectExpr("source_system_acronym", "year(received_date) AS received_year", f"{located_by} AS located_by")
-        .groupBy("source_system_acronym", "received_year")
+        roads.join(alike, {"guid": text.guid_hex("road_section_guid")}, "left")
+        .selectExpr(*groups, "count", f"{located_by} AS located_by")
+        .groupBy(*groups)
         .agg(
-            F.expr("count(*) AS permit_rows"),
-            F.expr("count_if(located_by = 'shape') AS by_shape"),
-            F.expr("count_if(located_by = 'name') AS by_name"),
-            F.expr("count_if(located_by IS NULL) AS unlocated"),
-            F.expr("count(located_by) / count(*) AS located_share"),
+            F.expr("sum(count) AS permit_rows"),
+            F.expr("sum(IF(located_by = 'shape', count, 0)) AS by_shape"),
+            F.expr("sum(IF(located_by = 'name', count, 0)) AS by_name"),
+            F.expr("sum(IF(located_by IS NULL, count, 0)) AS unlocated"),
         )
+        .selectExpr("*", "(by_shape + by_name) / permit_rows AS located_share")
     )
 
 

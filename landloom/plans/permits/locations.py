@@ -51,5 +51,5 @@ def permit_place_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def location_pattern_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match the permits' locations to place names, ignoring case and reading each name as a pattern."""
     locations = read_table(spark, data_dir, "permits").groupBy("location").agg(F.expr("count(*) AS permit_rows"))
-    matched = index_place_patterns(read_table(spark, data_dir, "place_names")).join(locations, "location", "inner")
+    matched = index_place_patterns(read_table(spark, data_dir, "place_names")).matches(locations, "location")
     return matched.select("location", "geographical_name", "permit_rows", "average_lat", "average_lon")
