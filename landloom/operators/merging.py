@@ -5,8 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from landloom.operators.lookup import Lookup
-from landloom.operators.picking import last_per_key
 from landloom.sources.stored import Batch, StoredTable
+from landloom.workspace import materialize
 
 
 def merge_by_key(
@@ -18,30 +18,10 @@ def merge_by_key(
 ) -> None:
     """Store ``settle(stored rows, arrivals)`` for the keys that ``arrivals`` has; null keys are equal.
 
-    Only the files that hold one of those keys are rewritten, and their other rows aren't shuffled
-    while the batch is small. The table is created if need be.
+    Only those keys' rows are written, and the others aren't shuffled while the batch is small. The table
+    is created if need be.
     """
-    if table.create(arrivals.schema).has(batch):
-        return
-    arrived = Lookup.of(arrivals.select(*keys).distinct())
-
-    def by_key(stored: DataFrame, how: str) -> DataFrame:
-        return arrived.join(stored, keys, how, null_safe=True)
-
-    table.revise(
-        lambda stored: by_key(stored, "semi"),
-        lambda stored: by_key(stored, "anti").unionByName(settle(by_key(stored, "semi"), arrivals)),
-        batch,
-    )
-
-
-def upsert_newest(
-    table: StoredTable, changes: DataFrame, keys: list[str], order: list[str], batch: Batch | None = None
-) -> None:
-    """Keep each key's last row by ``order``, so that late or repeated changes never undo newer ones."""
-    merge_by_key(table, changes, keys, lambda stored, new: last_per_key(stored.unionByName(new), keys, order), batch)
-
-
-def replace_keys(table: StoredTable, rows: DataFrame, keys: list[str], batch: Batch | None = None) -> None:
-    """Store ``rows`` in place of whatever the table has for their keys."""
-    merge_by_key(table, rows, keys, lambda _, new: new, batch)
+    if not table.create(arrivals.schema).has(batch):
+        arrived = Lookup.of(arrivals.select(*keys).distinct())
+        stored = materialize(arrived.join(table.read(), keys, "semi", null_safe=True))
+        table.substitute(arrived.rows, settle(stored, arrivals), batch)

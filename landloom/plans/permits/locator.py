@@ -82,8 +82,7 @@ class ShapeLinks:
             return self._linked(permits)
         # Both joins are done on the distinct keys alone, so that the wide permit rows move only once.
         keys = ["hva_skey", "road_section_guid"]
-        per_keys = self._linked(materialize(permits.select(*keys).distinct()))
-        return Lookup.of(per_keys).join(permits, keys, null_safe=True)
+        return Lookup.per_key(permits, keys, self._linked).join(permits, keys, null_safe=True)
 
     def _linked(self, permits: DataFrame) -> DataFrame:
         harvest = self._known.narrowed("hva_skey", "facts AS harvest", where="hva_skey IS NOT NULL")
@@ -166,7 +165,7 @@ def update_located_permits(
     if located.has(batch):
         return
     reshaped = Lookup.of(new_harvest_shapes.select("hva_skey").distinct())
-    pending = reshaped.join(permits, "hva_skey", "semi").unionByName(new_permits)
+    pending = materialize(reshaped.join(permits, "hva_skey", "semi").unionByName(new_permits))
     used = Lookup.of(pending.selectExpr("hva_skey", f"{text.guid_hex('road_section_guid')} AS guid").distinct())
     relocated = locate_permits(
         pending,
@@ -175,8 +174,4 @@ def update_located_permits(
         boundaries,
         place_names,
     )
-    located.revise(
-        lambda stored: reshaped.join(stored, "hva_skey", "semi"),
-        lambda stored: reshaped.join(stored, "hva_skey", "anti").unionByName(relocated),
-        batch,
-    )
+    located.substitute(reshaped.rows, relocated, batch)

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from landloom.operators.comparison import diff_by_key
 from landloom.operators.lookup import Lookup
-from landloom.operators.merging import upsert_newest
 from landloom.operators.ordered import OrderedGroups
 from landloom.operators.picking import last_per_key
 from landloom.sources.datasets import read_table
@@ -21,24 +20,25 @@ MID_YEAR = date(2024, 7, 1)
 
 def apply_changes(replica: StoredTable, changes: DataFrame, batch: Batch | None = None) -> None:
     """Merge changed rows into a replica that keeps each harvest authority's newest version."""
-    upsert_newest(replica, changes, [KEY], VERSION_ORDER, batch)
+    replica.upsert(changes, [KEY], VERSION_ORDER, batch)
 
 
 def incremental_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bring a replica up to date by merging the changes a quarter at a time, and return it.
 
-    The replica records how many rows of each quarter it has taken. So a stopped run resumes where it
-    was, and a quarter that has grown since is merged again.
+    The replica records a digest of the change ids that it has taken of each quarter. So a stopped run resumes
+    where it was, and a quarter whose delivery differs in any way is merged again.
     """
     changes = read_table(spark, data_dir, "tenure_changes")
     replica = output_table(spark, output_dir, "tenures").create(changes.schema)
-    quarters = changes.groupBy(F.expr("trunc(date(extracted_at), 'quarter')")).count()
-    for start, rows in sorted(quarters.collect()):
+    digest = "concat(count(*), ':', sum(CAST(xxhash64(change_id) AS decimal(38, 0))))"
+    quarters = changes.groupBy(F.expr("trunc(date(extracted_at), 'quarter')")).agg(F.expr(digest))
+    for start, content in sorted(quarters.collect()):
         bounds = (f"CAST(add_months(DATE'{start}', {months}) AS timestamp_ntz)" for months in (0, 3))
         apply_changes(
             replica,
             changes.where("extracted_at >= {} AND extracted_at < {}".format(*bounds)),
-            Batch(f"quarter {start}", rows),
+            Batch(f"quarter {start}", content),
         )
     return replica.read().select(KEY, *[column for column in changes.columns if column != KEY])
 

@@ -1,9 +1,13 @@
 """The few file system calls that the jobs need, on any store that Spark can reach."""
 
+import threading
 import uuid
 
 from pyspark.sql import SparkSession
 
+# A local file system lets a rename replace a file, so threads take turns at looking and renaming.
+_PUBLISHING = threading.Lock()
+
 
 class Folder:
     """A path on one of the session's Hadoop file systems."""
@@ -29,14 +33,22 @@ class Folder:
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> None:
-        """Make a new small file appear whole, or raise ``FileExistsError`` if the name is taken."""
-        draft = self._new_path(self._path, f".{uuid.uuid4().hex}.draft")
-        stream = self._store.create(draft, False)
+    def write_text(self, name: str, text: str) -> None:
+        """Make ``text`` the content of a small file."""
+        stream = self._store.create(self._new_path(self._path, name), True)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists(name) or not self._store.rename(draft, self._new_path(self._path, name)):
-            self._store.delete(draft, False)
+
+    def publish_text(self, name: str, text: str) -> None:
+        """Make a new small file appear whole, or raise ``FileExistsError`` if the name is taken."""
+        self.write_text(draft_name := f".{uuid.uuid4().hex}.draft", text)
+        draft = self._new_path(self._path, draft_name)
+        with _PUBLISHING:
+            if not self.exists(name) and self._store.rename(draft, self._new_path(self._path, name)):
+                return
+        self._store.delete(draft, False)
+        if self.exists(name):
             raise FileExistsError(f"{self._path.toString()}/{name} was written by another job")
+        raise OSError(f"{self._path.toString()}/{name} could not be written")

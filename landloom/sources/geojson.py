@@ -1,17 +1,22 @@
 """Map layers as GeoJSON files, in and out."""
 
+import json
 import math
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landloom.functions import albers, shapes
 from landloom.functions.sqltext import compute, let, quoted
-from landloom.sources.json_files import BAD_FILE, as_text, document, numbered_items
+from landloom.sources.folders import Folder
+from landloom.sources.json_files import BAD_FILE, document, numbered_items
 from landloom.sources.stored import StoredTable
 from landloom.workspace import materialize_with
 
-COLLECTION_SCHEMA = "struct<type: string, features: array<struct<properties: variant, geometry: variant>>>"
+# A feature's two members stay JSON text, of which only the wanted fields are read, so no other field can spoil them.
+COLLECTION_SCHEMA = "struct<type: string, features: array<struct<properties: string, geometry: string>>>"
+INDEX_FILE = "layers.json"
 FEATURES_PER_FILE = 20_000
 
 # For each kind: how deeply its coordinates are nested, and how they become members of paths of positions.
@@ -29,13 +34,13 @@ POLYGON_KINDS = ("POLYGON", "MULTIPOLYGON")
 
 def feature_property(name: str) -> str:
     """A property of the feature being read, as a variant."""
-    return f"try_variant_get(item.properties, '$.{name}')"
+    return f"from_json(item.properties, '{quoted(name)} variant').{quoted(name)}"
 
 
 def _shape(geometry: str, kinds: tuple[str, ...]) -> str:
     def positions(kind: str) -> str:
         depth, nested = _NESTING[kind]
-        return nested.format(f"try_variant_get({geometry}, '$.coordinates', '{'array<' * depth}double{'>' * depth}')")
+        return nested.format(f"try_variant_get(_geometry.coordinates, '$', '{'array<' * depth}double{'>' * depth}')")
 
     well_formed = """forall(_nested, _member -> size(_member) > 0 AND forall(_member, _path -> size(_path) > 0
         AND forall(_path, _position -> get(_position, 0) + get(_position, 1) IS NOT NULL)))"""
@@ -43,7 +48,8 @@ def _shape(geometry: str, kinds: tuple[str, ...]) -> str:
         'x', transform(_path, _position -> _position[0]), 'y', transform(_path, _position -> _position[1]))))"""
     return let(
         f"CASE WHEN {well_formed} THEN {shapes.make_shape('_kind', members, albers.SRID)} END",
-        _kind="upper(" + as_text(f"try_variant_get({geometry}, '$.type')") + ")",
+        _geometry=f"from_json({geometry}, 'type string, coordinates variant')",
+        _kind="upper(_geometry.type)",
         _nested="CASE _kind " + " ".join(f"WHEN '{kind}' THEN {positions(kind)}" for kind in kinds) + " END",
     )
 
@@ -74,7 +80,8 @@ def write_point_layers(
     """Replace a JSON table with FeatureCollections of points, in one folder per value of ``layer``.
 
     ``points`` has ``longitude`` and ``latitude``; its other columns become properties. A large
-    layer is dealt out over as many files as it needs, each a complete collection.
+    layer is dealt out over as many files as it needs, each a complete collection. Map clients start from
+    ``layers.json``, which gives each layer's current files as relative URLs; earlier exports are not in it.
     """
     properties = ", ".join(map(quoted, points.drop("longitude", "latitude").columns))
     geometry = "struct('Point' AS type, array(longitude, latitude) AS coordinates)"
@@ -91,6 +98,11 @@ def write_point_layers(
     )
     export.replace(collections, partition_by=("layer",), maxRecordsPerFile="1", ignoreNullFields="false")
 
+    index: dict[str, list[str]] = {}
+    for *_, version, folder, name in sorted(uri.split("/") for uri in export.read().inputFiles()):
+        index.setdefault(unquote(unquote(folder)).removeprefix("layer="), []).append(f"{version}/{folder}/{name}")
+    Folder(export.spark, export.path).write_text(INDEX_FILE, json.dumps(index, indent=1))
+
 
 def read_point_layers(export: StoredTable) -> DataFrame:
     """Read back every exported point: its properties, ``longitude`` and ``latitude``."""

@@ -1,8 +1,10 @@
 """JSON files of records, read so that a bad field or a broken file spoils nothing else."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from landloom.functions.sqltext import compute, let
+from landloom.functions.sqltext import compute, let, quoted
 
 BAD_FILE = "bad_file"
 
@@ -29,6 +31,11 @@ def as_integer(value: str) -> str:
     return f"CASE WHEN schema_of_variant({value}) = 'BIGINT' THEN try_cast({value} AS bigint) END"
 
 
+def as_number(value: str) -> str:
+    """A variant's value if it is any JSON number."""
+    return f"CASE WHEN schema_of_variant({value}) RLIKE '^(BIGINT|DECIMAL|DOUBLE)' THEN try_cast({value} AS double) END"
+
+
 def as_text(value: str) -> str:
     """A variant's value if it is a JSON string."""
     return f"CASE WHEN schema_of_variant({value}) = 'STRING' THEN try_cast({value} AS string) END"
@@ -58,15 +65,19 @@ def numbered_items(files: DataFrame, items: str) -> DataFrame:
     )
 
 
+def _objects(fields: list[str]) -> str:
+    """A file's array of objects, with these fields as variants; null if the file holds anything else."""
+    schema = f"array<struct<{', '.join(f'{quoted(name)}: variant' for name in fields)}>>"
+    return let("IF(exists(_listed, _object -> _object IS NULL), NULL, _listed)", _listed=document("body", schema))
+
+
 def parse_records(files: DataFrame) -> DataFrame:
     """Turn files (``file_id``, ``body``) that each hold an array of authorizations into typed rows.
 
     ``status`` is 'ok', 'bad_field' where a value of the wrong type became null, or 'bad_file' on the
     single row of a body that isn't a complete array of objects; that row keeps the ``broken_text``.
     """
-    schema = f"array<struct<{', '.join(f'{name}: variant' for name in RECORD_FIELDS)}>>"
-    objects = let("IF(exists(_listed, _object -> _object IS NULL), NULL, _listed)", _listed=document("body", schema))
-    typed = numbered_items(files, objects).selectExpr(
+    typed = numbered_items(files, _objects(list(RECORD_FIELDS))).selectExpr(
         "*", *[f"{read(f'item.{name}')} AS {name.lower()}" for name, read in RECORD_FIELDS.items()]
     )
     lost = " OR ".join(
@@ -95,19 +106,40 @@ def with_broken_files(loaded: DataFrame, quarantined: DataFrame) -> DataFrame:
     return loaded.unionByName(markers, allowMissingColumns=True)
 
 
+def _file_id(path: str) -> str:
+    """The number that a file is named for, as in ``17.json``, or else a hash of its path."""
+    numbered = rf"try_cast(regexp_extract({path}, r'/(-?\d+)\.\w+\z', 1) AS bigint)"
+    return rf"coalesce({numbered}, xxhash64(regexp_replace({path}, r'\A\w+:/*', ''))) AS file_id"
+
+
 def whole_files(texts: DataFrame) -> DataFrame:
-    """Give the result of a ``wholetext`` read, batch or streaming, the columns ``file_id`` and ``body``.
+    """Give the result of a ``wholetext`` read, batch or streaming, the columns ``file_id`` and ``body``."""
+    return texts.selectExpr(_file_id("_metadata.file_path"), "value AS body")
 
-    The id is the number that the file is named for, as in ``17.json``, or else a hash of its path.
-    """
-    numbered = r"try_cast(regexp_extract(_metadata.file_name, r'\A(-?\d+)\.\w+\z', 1) AS bigint)"
-    return texts.selectExpr(f"coalesce({numbered}, xxhash64(_metadata.file_path)) AS file_id", "value AS body")
+
+def with_empty_files(files: DataFrame, listed: DataFrame) -> DataFrame:
+    """Add an empty body for each listed ``path`` that gave no row, as happens to files of zero bytes."""
+    unread = listed.selectExpr(_file_id("path")).join(files.select("file_id"), "file_id", "anti")
+    return files.unionByName(unread.selectExpr("file_id", "'' AS body"))
+
+
+def read_files(spark: SparkSession, path: str) -> DataFrame:
+    """Each text file under ``path``, empty ones too, as ``body`` with the number in its name as ``file_id``."""
+    texts = spark.read.text(path, wholetext=True)
+    listed = spark.createDataFrame(pa.table({"path": pa.array(texts.inputFiles(), pa.string())}))
+    return with_empty_files(whole_files(texts), listed)
 
 
 def read_records(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read files that each hold a JSON array of records, failing on any that doesn't fit ``schema``.
+    """Read files that each hold a JSON array of records, with each record's ``file_id`` and ``position``.
 
-    The schema spells the fields as the files do; the columns come out in lower case.
+    The schema spells the fields as the files do; the columns come out in lower case. A value that can't be
+    converted becomes null, and a broken file is an error.
     """
-    records = spark.read.schema(schema).json(path, multiLine=True, mode="FAILFAST")
-    return records.toDF(*[column.lower() for column in records.columns])
+    fields = StructType.fromDDL(schema)
+    complete = f"coalesce({_objects(fields.names)}, raise_error('Not an array of records: file ' || file_id))"
+    typed = [
+        f"try_cast(item.{quoted(field.name)} AS {field.dataType.simpleString()}) AS {quoted(field.name.lower())}"
+        for field in fields
+    ]
+    return numbered_items(read_files(spark, path), complete).selectExpr("file_id", "position", *typed)

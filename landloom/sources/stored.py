@@ -1,43 +1,61 @@
 """Tables of files that change wholly or not at all.
 
 Spark's own overwrite deletes first and writes afterwards, so a failure leaves a table empty or
-partial. Here every write goes to a new folder, and then a small numbered commit file names the
-files that make up the table. Readers follow the latest commit and never see an unfinished write.
-Nothing is deleted, so a reader that started earlier can finish. A table has one writer at a time.
+partial. Here every write goes to a new folder, a *layer*, and then a small numbered commit file names
+the layers that make up the table. A batch costs only its own layer: readers settle which rows count, and
+the newer layers are merged when there are many. Nothing is deleted, so a reader that started earlier can finish.
 """
 
 import json
 import uuid
 from collections.abc import Callable
-from dataclasses import asdict, dataclass, field
-from typing import Any, NamedTuple
+from contextlib import suppress
+from dataclasses import asdict, dataclass, field, replace
+from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from landloom.functions.sqltext import quoted
+from landloom.operators.picking import last_per_key
 from landloom.sources.folders import Folder
 from landloom.workspace import new_folder
 
+MAX_LAYERS = 12
+
 
 class Batch(NamedTuple):
-    """Names a delivery, so that it is applied only once. A source's numbers must rise."""
+    """Names a delivery, so that it is applied only once: by a number that rises, or by a digest of its content."""
 
     source: str
-    number: int = 0
+    mark: int | str = 0
+
+
+class _Layer(NamedTuple):
+    """A folder of rows, and possibly one of the keys whose rows in earlier layers they take the place of."""
+
+    folder: str
+    rows: int
+    hidden_keys: str | None = None
 
 
 @dataclass(frozen=True)
 class _Commit:
     version: int = 0
     schema: dict | None = None
-    paths: list[str] = field(default_factory=list)
-    batches: dict[str, int] = field(default_factory=dict)
+    layers: list[_Layer] = field(default_factory=list)
+    keys: list[str] = field(default_factory=list)
+    newest_by: list[str] = field(default_factory=list)
+    batches: dict[str, int | str] = field(default_factory=dict)
 
 
 class StoredTable:
-    """A table kept under ``path``, on any file system that Spark can reach."""
+    """A table kept under ``path``, on any file system that Spark can reach.
+
+    Of two writers that replace it at once, the later wins. Any other write fails if it is overtaken.
+    """
 
     def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet"):
         self.spark = spark
@@ -58,26 +76,29 @@ class StoredTable:
         return StructType.fromJson(self._known.schema)
 
     def locations(self) -> list[str]:
-        """The folders and files that make up the table now."""
-        return [f"{self.path}/{path}" for path in self._latest().paths]
+        """The folders that make up the table now."""
+        names = (name for layer in self._latest().layers for name in (layer.folder, layer.hidden_keys))
+        return [f"{self.path}/{name}" for name in names if name]
 
     def superseded(self) -> list[str]:
         """The folders that the table no longer uses, for the owner of the storage to expire."""
-        in_use = {path.partition("/")[0] for path in self._latest().paths} | {"_commits"}
-        return [f"{self.path}/{name}" for name in sorted(Folder(self.spark, self.path).names()) if name not in in_use]
+        written = {f"{self.path}/{name}" for name in Folder(self.spark, self.path).names() if name.startswith("data-")}
+        return sorted(written.difference(self.locations()))
 
     def has(self, batch: Batch | None) -> bool:
         """Whether this batch has been applied already."""
-        return batch is not None and self._latest().batches.get(batch.source, -1) >= batch.number
+        last = self._latest().batches.get(batch.source) if batch else None
+        return last is not None and (last == batch.mark if isinstance(last, str) else last >= batch.mark)
 
     def read(self) -> DataFrame:
         """The rows of the latest commit."""
-        return self._scan(self.schema, self._known.paths)
+        return self._settled(self.schema, self._known.layers)
 
     def create(self, schema: StructType) -> "StoredTable":
         """Define an empty table, unless one exists."""
         if not self.exists():
-            self._commit(self._known, schema, [], None)
+            with suppress(FileExistsError):
+                self._commit(self._known, schema=schema.jsonValue())
         return self
 
     def replace(
@@ -90,72 +111,95 @@ class StoredTable:
         """Make ``rows`` the table's content and return their number.
 
         With ``keep_if_empty``, having no rows leaves the table as it is. A table that is written
-        with ``partition_by`` can only be replaced, not appended to or revised.
+        with ``partition_by`` can only be replaced.
         """
-        base = self._latest()
-        folder, count = self._write(rows, partition_by, options)
-        if count or not keep_if_empty:
-            self._commit(base, rows.schema, folder, None)
-        return count
-
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Add rows by column name, unless ``batch`` has been applied already."""
+        layer = self._write(rows, partition_by, options)
+        while layer.rows or not keep_if_empty:
+            with suppress(FileExistsError):
+                layers = [layer] if layer.rows else []
+                self._commit(self._latest(), schema=rows.schema.jsonValue(), layers=layers, keys=[], newest_by=[])
+                break
+        return layer.rows
+
+    def revise(self, revised: Callable[[DataFrame], DataFrame], batch: Batch | None = None) -> None:
+        """Store a function of all rows in their place, once per ``batch``. This is for small tables."""
         if not self.has(batch):
-            schema = self.schema if self.exists() else rows.schema
-            base = self._known
-            folder, _ = self._write(_as_defined(rows, schema))
-            self._commit(base, schema, base.paths + folder, batch)
+            stored, base = self.read(), self._known
+            self._commit(base, batch, layers=[self._write(_as_defined(revised(stored), stored.schema))])
 
-    def revise(
-        self,
-        affected: Callable[[DataFrame], DataFrame] | None,
-        revised: Callable[[DataFrame], DataFrame],
-        batch: Batch | None = None,
+    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        """Add rows by column name, once per ``batch``. This and the next two create the table if need be."""
+        if not self.create(rows.schema).has(batch):
+            self._add_layer(rows, batch, self._known.keys, self._known.newest_by)
+
+    def upsert(self, rows: DataFrame, keys: list[str], newest_by: list[str], batch: Batch | None = None) -> None:
+        """Keep each key's last row by ``newest_by``, so that late or repeated rows never undo newer ones."""
+        if not self.create(rows.schema).has(batch):
+            self._add_layer(last_per_key(rows, keys, newest_by), batch, keys, newest_by)
+
+    def substitute(self, keys: DataFrame, rows: DataFrame, batch: Batch | None = None) -> None:
+        """Drop the stored rows that agree with a row of ``keys`` in its columns, nulls too, and add ``rows``."""
+        if not self.create(rows.schema).has(batch):
+            self._add_layer(rows, batch, keys.columns, [], keys)
+
+    def _add_layer(
+        self, rows: DataFrame, batch: Batch | None, keys: list[str], newest_by: list[str], hide: DataFrame | None = None
     ) -> None:
-        """Rewrite only the files that hold affected rows, unless ``batch`` has been applied already.
-
-        Args:
-            affected: Filters the table down to the rows that may change; ``None`` stands for all.
-            revised: Takes all rows of the files concerned, and returns the rows to store instead.
-        """
-        if self.has(batch):
-            return
-        schema = self.schema
-        base = self._known
-        touched, untouched = [] if affected else base.paths, []
-        if affected and base.paths:
-            stored = self._scan(schema, base.paths)
-            holders = affected(stored.selectExpr("*", "_metadata.file_name AS _file")).select("_file").distinct()
-            names = {row[0] for row in holders.collect()}
-            for folder, name in (uri.split("/")[-2:] for uri in stored.inputFiles()):
-                (touched if name in names else untouched).append(f"{folder}/{name}")
-        folder, _ = self._write(_as_defined(revised(self._scan(schema, touched)), schema))
-        self._commit(base, schema, untouched + folder, batch)
-
-    def delete(self, **equal_to: Any) -> None:
-        """Remove the rows in which all the given columns have the given values."""
-        doomed = F.struct(*equal_to).eqNullSafe(
-            F.struct(*[F.lit(value).alias(name) for name, value in equal_to.items()])
-        )
-        self.revise(lambda rows: rows.where(doomed), lambda rows: rows.where(~doomed))
-
-    def _scan(self, schema: StructType, paths: list[str]) -> DataFrame:
-        if not paths:
+        base, schema = self._known, StructType.fromJson(self._known.schema)
+        if base.keys and (base.keys, base.newest_by) != (keys, newest_by):
+            raise ValueError(f"The table at {self.path} is merged by other keys or by another rule")
+        layers = [*base.layers, self._write_layer(schema, keys, rows, hide)]
+        self._commit(base, batch, layers=layers, keys=keys, newest_by=newest_by)
+        if len(layers) > MAX_LAYERS:
+            self._compact(schema)
+
+    def _compact(self, schema: StructType) -> None:
+        """Merge from the first layer that the later ones outweigh, so that no row is rewritten often."""
+        base, sizes = self._known, [layer.rows for layer in self._known.layers]
+        first = next((at for at in range(len(sizes) - 1) if sizes[at] <= sum(sizes[at + 1 :])), len(sizes) // 2)
+        older, newer = base.layers[:first], base.layers[first:]
+        hiding = [layer.hidden_keys for layer in newer if layer.hidden_keys and older]
+        hide = self._scan(_narrowed(schema, base.keys), hiding) if hiding else None
+        self._commit(base, layers=[*older, self._write_layer(schema, base.keys, self._settled(schema, newer), hide)])
+
+    def _settled(self, schema: StructType, layers: list[_Layer]) -> DataFrame:
+        """The rows of some layers that count. The first, largest layer isn't shuffled while the others are small."""
+        keys, newest_by, folders = self._known.keys, self._known.newest_by, [layer.folder for layer in layers]
+        if newest_by and len(layers) > 1:
+            first, later = self._scan(schema, folders[:1]), self._scan(schema, folders[1:])
+            kept, contested = (first.alias("a").join(later.alias("b"), _same(keys), how) for how in ("anti", "semi"))
+            return kept.unionByName(last_per_key(contested.unionByName(later), keys, newest_by))
+        hiding = {at: layer.hidden_keys for at, layer in enumerate(layers) if at and layer.hidden_keys}
+        if not hiding:
+            return self._scan(schema, folders)
+        rows, hidden = self._numbered(schema, dict(enumerate(folders))), self._numbered(_narrowed(schema, keys), hiding)
+        later = _same(keys) & F.expr("a._layer < b._layer")
+        return rows.alias("a").join(hidden.alias("b"), later, "anti").drop("_layer")
+
+    def _numbered(self, schema: StructType, folders: dict[int, str]) -> DataFrame:
+        scans = (self._scan(schema, [folder]).withColumn("_layer", F.lit(at)) for at, folder in folders.items())
+        return reduce(DataFrame.union, scans)
+
+    def _scan(self, schema: StructType, folders: list[str]) -> DataFrame:
+        if not folders:
             return self.spark.range(0).selectExpr(
                 *[f"CAST(NULL AS {column.dataType.simpleString()}) AS {quoted(column.name)}" for column in schema]
             )
-        files = self.spark.read.schema(schema).format(self._format).load([f"{self.path}/{path}" for path in paths])
+        files = self.spark.read.schema(schema).format(self._format).load([f"{self.path}/{name}" for name in folders])
         return files if files.columns == schema.names else files.select(*map(quoted, schema.names))
 
-    def _write(
-        self, rows: DataFrame, partition_by: tuple[str, ...] = (), options: dict | None = None
-    ) -> tuple[list[str], int]:
+    def _write_layer(self, schema: StructType, keys: list[str], rows: DataFrame, hide: DataFrame | None) -> _Layer:
+        layer = self._write(_as_defined(rows, schema))
+        if hide is None:
+            return layer
+        return layer._replace(hidden_keys=self._write(_as_defined(hide, _narrowed(schema, keys)).distinct()).folder)
+
+    def _write(self, rows: DataFrame, partition_by: tuple[str, ...] = (), options: dict | None = None) -> _Layer:
         folder = f"data-{uuid.uuid4().hex}"
         written = Observation()
         writer = rows.observe(written, F.expr("count(*) AS rows")).write.format(self._format).options(**(options or {}))
         writer.partitionBy(*partition_by).save(f"{self.path}/{folder}")
-        count = written.get["rows"]
-        return [folder] if count else [], count
+        return _Layer(folder, written.get["rows"])
 
     def _latest(self) -> _Commit:
         """Find the newest commit in steps that double, so that a long history is never listed."""
@@ -166,11 +210,13 @@ class StoredTable:
             else:
                 step //= 2
         if version != self._known.version:
-            self._known = _Commit(**json.loads(self._log.read_text(_commit_name(version))))
+            stated = json.loads(self._log.read_text(_commit_name(version)))
+            self._known = _Commit(**stated | {"layers": [_Layer(*layer) for layer in stated["layers"]]})
         return self._known
 
-    def _commit(self, base: _Commit, schema: StructType, paths: list[str], batch: Batch | None) -> None:
-        commit = _Commit(base.version + 1, schema.jsonValue(), paths, base.batches | dict([batch] if batch else []))
+    def _commit(self, base: _Commit, batch: Batch | None = None, **changes) -> None:
+        batches = base.batches | dict([batch] if batch else [])
+        commit = replace(base, version=base.version + 1, batches=batches, **changes)
         self._log.publish_text(_commit_name(commit.version), json.dumps(asdict(commit)))
         self._known = commit
 
@@ -179,6 +225,14 @@ def _commit_name(version: int) -> str:
     return f"{version:012d}.json"
 
 
+def _narrowed(schema: StructType, columns: list[str]) -> StructType:
+    return StructType([schema[column] for column in columns])
+
+
+def _same(keys: list[str]) -> Column:
+    return F.expr(" AND ".join(f"a.{quoted(key)} <=> b.{quoted(key)}" for key in keys))
+
+
 def _as_defined(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.selectExpr(
         *[f"CAST({quoted(c.name)} AS {c.dataType.simpleString()}) AS {quoted(c.name)}" for c in schema]

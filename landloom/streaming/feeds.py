@@ -1,5 +1,6 @@
 """Watching folders, and feeding their batches to stored tables exactly once."""
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -7,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from landloom.sources.datasets import SCHEMAS
+from landloom.sources.folders import Folder
 from landloom.sources.json_files import whole_files
 from landloom.sources.stored import Batch
 
@@ -19,7 +21,7 @@ def watch_table(spark: SparkSession, folder: str, name: str, **options: str) ->
 def watch_files(spark: SparkSession, folder: str, **options: str) -> DataFrame:
     """The text files that arrive in ``folder``, one ``file_id`` and ``body`` each.
 
-    Spark's file sources don't list files of zero bytes, so those are neither loaded nor quarantined.
+    Spark gives no row for a file of zero bytes; :meth:`Feed.listed_files` names those too.
     """
     return whole_files(spark.readStream.options(**options).text(folder, wholetext=True))
 
@@ -37,19 +39,25 @@ class Feed:
     checkpoint: str
     every: str | None = None
 
-    def start(
-        self, stream: DataFrame, store: Callable[[DataFrame, Batch], None], output_mode: str = "append"
-    ) -> StreamingQuery:
+    def start(self, stream: DataFrame, store: Callable[[DataFrame, Batch], None]) -> StreamingQuery:
         """Call ``store`` with each batch of rows.
 
         After a failure Spark repeats the last batch under the same number. Stored tables commit that
         number together with the rows, so passing the ``Batch`` on to them makes the repeat harmless.
+        Numbers count within the stream's id, which is new whenever the checkpoint is.
         """
+
+        def store_numbered(rows: DataFrame, number: int) -> None:
+            stream_id = json.loads(Folder(rows.sparkSession, self.checkpoint).read_text("metadata"))["id"]
+            store(rows, Batch(stream_id, number))
+
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        return (
-            stream.writeStream.outputMode(output_mode)
-            .option("checkpointLocation", self.checkpoint)
-            .trigger(**trigger)
-            .foreachBatch(lambda rows, number: store(rows, Batch(self.checkpoint, number)))
-            .start()
-        )
+        writer = stream.writeStream.option("checkpointLocation", self.checkpoint).trigger(**trigger)
+        return writer.foreachBatch(store_numbered).start()
+
+    def listed_files(self, spark: SparkSession, batch: Batch) -> DataFrame:
+        """The ``path`` of every file that a stream with one file source took into ``batch``, from its checkpoint."""
+        log = f"{self.checkpoint}/sources/0"
+        name = str(batch.mark) if Folder(spark, log).exists(str(batch.mark)) else f"{batch.mark}.compact"
+        entries = spark.read.schema("path string, batchId bigint").json(f"{log}/{name}")
+        return entries.where(f"batchId = {batch.mark}").select("path")

@@ -8,7 +8,7 @@ from landloom.functions import shapes, wkt
 from landloom.operators import features
 from landloom.operators.boundary_index import BoundaryIndex
 from landloom.operators.picking import first_per_key
-from landloom.sources.json_files import parse_records, set_broken_files_aside
+from landloom.sources.json_files import parse_records, set_broken_files_aside, with_empty_files
 from landloom.sources.stored import Batch, StoredTable
 from landloom.streaming.feeds import Feed
 from landloom.workspace import materialize, side_by_side
@@ -52,7 +52,7 @@ def load_arriving_roads(
             rows.sparkSession,
             lambda: loaded.append(rows.where("shape IS NOT NULL").drop("geometry"), batch),
             lambda: quarantine.append(rows.where("shape IS NULL").drop("shape"), batch),
-            lambda: counts.create(added.schema).revise(None, lambda stored: _totals(stored.unionByName(added)), batch),
+            lambda: counts.create(added.schema).revise(lambda stored: _totals(stored.unionByName(added)), batch),
         )
 
     return feed.start(features.with_shape(roads).selectExpr("*", f"{wkt.status('geometry', 'shape')} AS status"), store)
@@ -61,13 +61,14 @@ def load_arriving_roads(
 def load_arriving_record_files(
     files: DataFrame, records: StoredTable, quarantine: StoredTable, feed: Feed
 ) -> StreamingQuery:
-    """Append the typed records of each arriving JSON file, and quarantine broken files with their text."""
+    """Append the typed records of each arriving JSON file, and quarantine broken and empty files with their text."""
 
-    def store(rows: DataFrame, batch: Batch) -> None:
-        typed, broken = set_broken_files_aside(materialize(rows))
-        side_by_side(rows.sparkSession, lambda: records.append(typed, batch), lambda: quarantine.append(broken, batch))
+    def store(arrived: DataFrame, batch: Batch) -> None:
+        spark = arrived.sparkSession
+        parsed = parse_records(with_empty_files(arrived, feed.listed_files(spark, batch)))
+        typed, broken = set_broken_files_aside(materialize(parsed))
+        side_by_side(spark, lambda: records.append(typed, batch), lambda: quarantine.append(broken, batch))
 
-    parsed = parse_records(files)
-    for table, rows in zip((records, quarantine), set_broken_files_aside(parsed)):
+    for table, rows in zip((records, quarantine), set_broken_files_aside(parse_records(files))):
         table.create(rows.schema)
-    return feed.start(parsed, store)
+    return feed.start(files, store)

@@ -1,18 +1,22 @@
 """Streams that follow replication: changed rows and the audit log."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from landloom.operators.merging import replace_keys
+from landloom.operators.lookup import Lookup
 from landloom.plans.warehouse.changes import apply_changes
 from landloom.replication.audit import PROCESS
 from landloom.sources.stored import Batch, StoredTable
 from landloom.streaming.feeds import Feed
-from landloom.workspace import materialize, materialize_with, side_by_side
+from landloom.workspace import materialize, materialize_with
 
 LATE_AFTER_HOURS = 72
 
+_NIGHT = ["application_name", "batch_run_date"]
+
 
 def follow_tenure_changes(changes: DataFrame, replica: StoredTable, feed: Feed) -> StreamingQuery:
     """Keep each harvest authority's newest row in ``replica``, however late or often its changes come."""
@@ -20,64 +24,59 @@ def follow_tenure_changes(changes: DataFrame, replica: StoredTable, feed: Feed)
     return feed.start(changes, lambda rows, batch: apply_changes(replica, rows, batch))
 
 
-def follow_audit_log(log: DataFrame, statuses: StoredTable, feed: Feed) -> StreamingQuery:
-    """Keep each application's outcome per night in ``statuses``: 'complete', 'partial' or 'failed'.
-
-    A table's day raises two signals at most, that it ran and that it succeeded. Counting distinct
-    signals lets a late success overturn a failure without any count having to be taken back.
-    """
-    night = ["application_name", "batch_run_date"]
-    outcomes = (
-        log.where(f"process = '{PROCESS}'")
-        .selectExpr(
-            *night, "table_name", "explode(IF(status = 'success', array('ran', 'succeeded'), array('ran'))) AS signal"
-        )
-        .dropDuplicates()
-        .groupBy(*night)
-        .agg(F.expr("count_if(signal = 'ran') AS table_count"), F.expr("count_if(signal = 'succeeded') AS succeeded"))
+def _outcomes(table_days: DataFrame) -> DataFrame:
+    return (
+        table_days.groupBy(*_NIGHT)
+        .agg(F.expr("count(*) AS table_count"), F.expr("count_if(good) AS succeeded"))
         .selectExpr(
             "*",
             "table_count - succeeded AS failed",
             "CASE succeeded WHEN table_count THEN 'complete' WHEN 0 THEN 'failed' ELSE 'partial' END AS outcome",
         )
     )
-    statuses.create(outcomes.schema)
-    return feed.start(outcomes, lambda rows, batch: replace_keys(statuses, materialize(rows), night, batch), "update")
 
 
-def count_changes_by_day(
-    changes: DataFrame, tallies: StoredTable, late_rows: StoredTable, feed: Feed, disorder: str = "7 days"
-) -> StreamingQuery:
-    """Tally each change once by its day of edit and key, and copy the late ones to ``late_rows``.
+def follow_audit_log(log: DataFrame, table_days: StoredTable, statuses: StoredTable, feed: Feed) -> StreamingQuery:
+    """Keep each application's outcome per night in ``statuses``: 'complete', 'partial' or 'failed'.
 
-    The stream must arrive in order of ``extracted_at``, give or take ``disorder``. A redelivered row
-    keeps its first ``extracted_at``, so it is either still remembered or behind the watermark, and
-    the state stays small. The edit itself may be any age. :func:`daily_changes` reads the tallies.
+    ``table_days`` remembers whether each table had a success on each day, so the stream itself holds no state.
+    The nights that a batch mentions are counted again from it, however long ago they were.
     """
-    instant = "timestamp_micros(timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01', extracted_at))"
-    once_each = (
-        changes.where("update_timestamp IS NOT NULL")
-        .selectExpr("*", f"{instant} AS delivered")
-        .withWatermark("delivered", disorder)
-        .dropDuplicates(["change_id", "delivered"])
-        .selectExpr(*changes.columns, f"extracted_at - update_timestamp > INTERVAL {LATE_AFTER_HOURS} HOURS AS late")
-    )
+    reports = log.where(f"process = '{PROCESS}'").selectExpr(*_NIGHT, "table_name", "status = 'success' AS good")
+
+    def store(rows: DataFrame, batch: Batch) -> None:
+        rows = materialize(rows)
+        table_days.upsert(rows, [*_NIGHT, "table_name"], ["good"], batch)
+        nights = Lookup.of(rows.select(*_NIGHT).distinct())
+        statuses.substitute(nights.rows, _outcomes(nights.join(table_days.read(), _NIGHT, "semi", null_safe=True)), batch)
+
+    statuses.create(_outcomes(reports).schema)
+    return feed.start(reports, store)
+
+
+def count_changes_by_day(changes: DataFrame, tallies: StoredTable, late_rows: StoredTable, feed: Feed) -> StreamingQuery:
+    """Note each change once in ``tallies``, which :func:`daily_changes` reads, and copy late ones to ``late_rows``.
+
+    Changes may come in any order and at any delay. A redelivered one keeps its first ``extracted_at``,
+    so it is looked for only among the tallies of that day.
+    """
+    late = f"extracted_at - update_timestamp > INTERVAL {LATE_AFTER_HOURS} HOURS"
 
     def tally(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(F.expr("date(update_timestamp) AS edit_date"), "hva_skey", "late").count()
+        days = "date(extracted_at) AS extract_date", "date(update_timestamp) AS edit_date"
+        return rows.selectExpr("change_id", *days, "hva_skey", f"{late} AS late")
 
     def store(rows: DataFrame, batch: Batch) -> None:
-        rows, seen = materialize_with(rows, count="count(*)")
-        if seen["count"]:
-            side_by_side(
-                rows.sparkSession,
-                lambda: tallies.append(tally(rows), batch),
-                lambda: late_rows.append(rows.where("late"), batch),
-            )
-
-    tallies.create(tally(once_each).schema)
+        rows, seen = materialize_with(rows.distinct(), days="collect_set(string(date(extracted_at)))")
+        noted = tallies.read().where(F.col("extract_date").isin([*map(date.fromisoformat, seen["days"])]))
+        fresh = materialize(rows.join(noted.select("change_id"), "change_id", "anti"))
+        # The tallies go last: until they are stored, a repeated batch finds the same changes fresh.
+        late_rows.append(fresh.where(late), batch)
+        tallies.append(tally(fresh).sortWithinPartitions("extract_date"), batch)
+
+    tallies.create(tally(changes).schema)
     late_rows.create(changes.schema)
-    return feed.start(once_each, store)
+    return feed.start(changes.where("update_timestamp IS NOT NULL"), store)
 
 
 def daily_changes(tallies: StoredTable) -> DataFrame:
@@ -86,8 +85,8 @@ def daily_changes(tallies: StoredTable) -> DataFrame:
         tallies.read()
         .groupBy("edit_date")
         .agg(
-            F.expr("sum(IF(late, 0, count)) AS on_time_changes"),
-            F.expr("sum(IF(late, count, 0)) AS late_changes"),
+            F.expr("count_if(NOT late) AS on_time_changes"),
+            F.expr("count_if(late) AS late_changes"),
             F.expr("count(DISTINCT IF(late, NULL, hva_skey)) AS changed_keys"),
         )
     )

@@ -3,13 +3,16 @@
 import json
 import re
 from datetime import date
+from random import Random
+from urllib.parse import unquote
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
 from landloom.functions import wkt
 from landloom.plans.warehouse import ingest
-from landloom.sources import geojson
+from landloom.sources import geojson, stored
 from landloom.sources.stored import Batch, StoredTable
 from tests.support.compare import assert_rows
 from tests.support.tables import make_tables
@@ -127,6 +130,8 @@ def test_odd_features_and_broken_layers(spark, tmp_path):
     # The last four are deliberately corrupted files, made up for the test.
     bodies = [collection(*mixed, properties={"PID": pid}) for pid in (5, "5", 5.5, None)]
     bodies += [
+        collection(*mixed, properties={"PID": 5, "A": 1, "B": 2}).replace('"B"', '"A"'),
+        collection(*mixed, properties=[]),
         collection(),
         collection(*mixed)[:-1],
         '{"type": "FeatureCollection"}',
@@ -168,7 +173,15 @@ def test_an_export_has_whole_collections_in_one_folder_per_layer(spark, tmp_path
     features = [feature for file in files for feature in json.loads(file.read_text())["features"]]
     assert_rows([(*feature["properties"].values(), *feature["geometry"]["coordinates"]) for feature in features], rows)
 
+    def as_a_client_sees_it():
+        for layer, urls in json.loads((tmp_path / geojson.INDEX_FILE).read_text()).items():
+            for url in urls:
+                for feature in json.loads((tmp_path / unquote(url)).read_text())["features"]:
+                    yield feature["properties"]["id"], layer
+
+    assert_rows(as_a_client_sees_it(), [(row[0], "outside" if row[1] is None else f"in-{row[1]}") for row in rows])
     geojson.write_point_layers(points.where("region = ''"), "region", export)
+    assert_rows(as_a_client_sees_it(), [(row[0], "in-") for row in rows[1::3]])
     assert_rows(geojson.read_point_layers(export), rows[1::3])
 
 
@@ -227,13 +240,34 @@ def test_a_batch_is_applied_once_even_by_a_new_process(spark, tmp_path):
     assert numbers(StoredTable(spark, str(tmp_path))) == [0, 1, 2, 3, 4]
 
 
-def test_a_revision_rewrites_only_the_files_that_it_affects(spark, tmp_path):
+def test_an_upsert_writes_only_its_batch(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path / "with space"))
-    table.replace(spark.range(40, numPartitions=4))
-    before = set(table.read().inputFiles())
-    table.delete(id=17)
-    assert numbers(table) == [number for number in range(40) if number != 17]
-    assert len(before & set(table.read().inputFiles())) == 3
+    table.upsert(spark.range(20_000).selectExpr("id", "1 AS version"), ["id"], ["version"])
+    table.upsert(spark.range(0, 20_000, 1000).selectExpr("id", "IF(id = 0, 0, 2) AS version"), ["id"], ["version"])
+    assert_rows(table.read().groupBy("version").count(), [(1, 19_981), (2, 19)])
+    assert sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("part-*.parquet")) == 20_020
+    with pytest.raises(ValueError, match="other keys"):
+        table.substitute(spark.range(1), table.read())
+
+
+@pytest.mark.parametrize("by_version", [True, False])
+def test_merging_layers_keeps_the_rows_and_spares_the_largest(spark, tmp_path, monkeypatch, by_version):
+    monkeypatch.setattr(stored, "MAX_LAYERS", 2)
+    random, table, expected = Random(0), StoredTable(spark, str(tmp_path)), dict.fromkeys(range(100), 0)
+    table.replace(spark.range(100, numPartitions=1).selectExpr("id", "0 AS version"))
+    largest = table.locations()[0]
+    for version in (3, 1, 4, 2):
+        keys = [None, *random.sample(range(5), 2)]
+        rows = spark.sql(f"SELECT explode(array(NULL, {keys[1]}L, {keys[2]}L)) AS id, {version} AS version")
+        if by_version:
+            table.upsert(rows, ["id"], ["version"])
+            expected |= {key: max(version, expected.get(key, 0)) for key in keys}
+        else:
+            table.substitute(rows.select("id"), rows.where(f"id IS DISTINCT FROM {keys[2]}"))
+            expected |= dict.fromkeys(keys, version)
+            del expected[keys[2]]
+    assert_rows(StoredTable(spark, str(tmp_path)).read(), expected.items())
+    assert table.locations()[0] == largest and len(table.locations()) <= 3
 
 
 def test_a_writer_that_was_overtaken_fails_instead_of_undoing_the_other(spark, tmp_path):
@@ -245,5 +279,5 @@ def test_a_writer_that_was_overtaken_fails_instead_of_undoing_the_other(spark, t
         return rows
 
     with pytest.raises(FileExistsError):
-        table.revise(None, overtaken)
+        table.revise(overtaken)
     assert numbers(table) == [0, 5]

@@ -48,12 +48,12 @@ class Bench:
 class CrashingFeed(Feed):
     """Dies after storing a batch, before Spark has noted it as done."""
 
-    def start(self, stream, store, output_mode="append"):
+    def start(self, stream, store):
         def store_and_crash(rows, batch):
             store(rows, batch)
             raise RuntimeError("crashed on purpose")
 
-        return super().start(stream, store_and_crash, output_mode)
+        return super().start(stream, store_and_crash)
 
 
 @pytest.fixture
@@ -86,9 +86,35 @@ def test_a_batch_upsert_resumes_and_takes_in_a_quarter_that_grew(spark, tmp_path
     assert len(list(tmp_path.glob("tenures/data-*"))) == 3
 
 
+def test_another_delivery_of_the_same_size_is_merged(spark, tmp_path):
+    deliveries = [[change(1, 1, NOON), change(2, 2, NOON)], [change(3, 1, NOON + DAY), change(4, 3, NOON)]]
+    for run, changes in enumerate(deliveries):
+        replica = incremental_upsert(spark, make_tables(tmp_path / str(run), tenure_changes=changes).folder, str(tmp_path))
+    assert_rows(replica.select("hva_skey", "change_id"), [(1, 3), (2, 2), (3, 4)])
+
+
+def test_a_new_checkpoint_at_an_old_path_loses_no_batch(bench):
+    def start(stream, feed):
+        return replicas.follow_tenure_changes(stream, bench.table("replica"), feed)
+
+    bench.deliver("tenure_changes", [change(1, 1, NOON)], start)
+    (bench.folder / "progress").rename(bench.folder / "old progress")
+    bench.deliver("tenure_changes", [change(2, 2, NOON)], start)
+    assert_rows(bench.table("replica").read(), [change(1, 1, NOON), change(2, 2, NOON)])
+
+
+def test_a_change_a_month_behind_the_stream_is_counted(bench):
+    def start(stream, feed):
+        return replicas.count_changes_by_day(stream, bench.table("tallies"), bench.table("late"), feed)
+
+    bench.deliver("tenure_changes", [change(1, 1, NOON, NOON + 30 * DAY)], start)
+    bench.deliver("tenure_changes", [change(2, 1, NOON)], start)
+    assert_rows(replicas.daily_changes(bench.table("tallies")), [(NOON.date(), 1, 1, 1)])
+
+
 def test_a_late_success_overturns_a_failure(bench):
     def start(stream, feed):
-        return replicas.follow_audit_log(stream, bench.table("statuses"), feed)
+        return replicas.follow_audit_log(stream, bench.table("table_days"), bench.table("statuses"), feed)
 
     def logged(table, status, process="replication"):
         return table, "app", process, status, NOON.date()
@@ -199,10 +225,11 @@ def test_each_record_file_is_loaded_exactly_once(spark, bench):
     def start(stream, feed):
         return loading.load_arriving_record_files(stream, bench.table("records"), bench.table("quarantine"), feed)
 
-    # Files 2 and 4 are deliberately broken, and made up for the test.
+    # Files 2, 4, 5 and 7 are deliberately broken, and made up for the test.
     for files in (
         {1: '[{"AUTHORIZATION_ID": 7},\n{"AUTHORIZATION_ID": "x"}]', 2: "[{"},
-        {3: '[{"AUTHORIZATION_ID": 7}]', 4: " "},
+        {3: '[{"AUTHORIZATION_ID": 7}]', 4: " ", 5: "", 6: "[]"},
+        {7: ""},
     ):
         for number, body in files.items():
             (bench.inbox / f"{number}.json").write_text(body)
@@ -211,4 +238,4 @@ def test_each_record_file_is_loaded_exactly_once(spark, bench):
         bench.table("records").read().select("file_id", "status", "authorization_id"),
         [(1, "ok", 7), (1, "bad_field", None), (3, "ok", 7)],
     )
-    assert_rows(bench.table("quarantine").read(), [(2, "[{"), (4, " ")])
+    assert_rows(bench.table("quarantine").read(), [(2, "[{"), (4, " "), (5, ""), (7, "")])
