@@ -1,6 +1,7 @@
 """The batch jobs that can be run by name from the command line."""
 
 from landloom.learning import applications, place_matcher, work_areas
+from landloom.plans import downloads
 from landloom.plans.geocoding import cascade, described, gazetteer, texts
 from landloom.plans.mapping import claims, districts, points, proximity, upkeep
 from landloom.plans.permits import dashboard, estimates, locations, quality, workload
@@ -46,6 +47,7 @@ JOBS = {
         workload.project_overview,
         workload.linked_permit_cases,
         cascade.geocode_cascade,
+        downloads.geocode_exported_files,
         cascade.geocode_exact,
         cascade.geocode_leftovers,
         cascade.geocode_fuzzy,

@@ -72,9 +72,8 @@ def extract_parcel_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def geocode_parcel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the leftover records that name a parcel its first shape; unknown numbers stay, without one."""
-    return geocoder.match_parcels(
-        geocode_leftovers(spark, data_dir), geocoder.first_parcels(read_table(spark, data_dir, "parcels"))
-    )
+    leftovers = materialize(geocode_leftovers(spark, data_dir))
+    return geocoder.match_parcels(leftovers, read_table(spark, data_dir, "parcels"))
 
 
 def geocode_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:

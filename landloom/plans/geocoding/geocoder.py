@@ -5,6 +5,7 @@ from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from landloom.functions import text
 from landloom.operators.fuzzy_join import FuzzyIndex
@@ -15,7 +16,7 @@ from landloom.sources.json_files import read_records
 from landloom.workspace import materialize, side_by_side
 
 # The fields of an authorization in an exported JSON record file.
-RECORD_SCHEMA = """RECORD_ORD bigint, AUTHORIZATION_ID bigint, PROJECT_LOCATION string, PROJECT_ID bigint,
+RECORD_SCHEMA = """AUTHORIZATION_ID bigint, PROJECT_LOCATION string, PROJECT_ID bigint,
     AUTHORIZATION_TYPE string, ATS_REGION_NAME string, RECEIVED_DATE date"""
 
 # Which of an authorization's fuzzy candidates is best.
@@ -29,8 +30,8 @@ class Geocoded(NamedTuple):
     fuzzy: DataFrame
     parcel: DataFrame
 
-    def stacked(self) -> DataFrame:
-        """All three in one table, told apart by ``stage``."""
+    def stacked(self, *passed_on: str) -> DataFrame:
+        """All three in one table, told apart by ``stage``, with any further columns of the records."""
         rows = self.exact.unionByName(self.fuzzy, allowMissingColumns=True).unionByName(
             self.parcel, allowMissingColumns=True
         )
@@ -45,6 +46,7 @@ class Geocoded(NamedTuple):
             "jaro_winkler",
             "pid",
             "shape",
+            *passed_on,
         )
 
 
@@ -56,11 +58,6 @@ def first_places(place_names: DataFrame) -> Lookup:
     )
 
 
-def first_parcels(parcels: DataFrame) -> Lookup:
-    """Each non-null ``pid`` with the ``shape`` text of its first row."""
-    return Lookup.of(first_per_key(parcels.where("pid IS NOT NULL"), ["pid"], ["src_ord"]).select("pid", "shape"))
-
-
 def index_spellings(place_names: DataFrame, max_distance: float = MAX_DISTANCE) -> FuzzyIndex:
     """The gazetteer's names, ready for fuzzy matching as ``place_name``."""
     return FuzzyIndex(place_names.selectExpr("geographical_name AS place_name"), "place_name", max_distance)
@@ -105,10 +102,15 @@ def with_parcel_id(records: DataFrame) -> DataFrame:
     )
 
 
-def match_parcels(records: DataFrame, parcels: Lookup) -> DataFrame:
-    """The records with a parcel number of the right length, and the parcel's ``shape`` if it is known."""
+def match_parcels(records: DataFrame, parcels: DataFrame) -> DataFrame:
+    """The records with a parcel number of the right length, and the first ``shape`` of that parcel if it is known.
+
+    Few parcels are ever named, so only their shapes are shuffled.
+    """
     numbered = with_parcel_id(records).where("nine_characters").drop("raw_id", "clean_id", "nine_characters")
-    return parcels.join(numbered, "pid", "left").selectExpr("*", "'parcel' AS match_type")
+    named = Lookup.of(numbered.select("pid").distinct()).join(parcels, "pid", "semi")
+    firsts = Lookup.of(first_per_key(named, ["pid"], ["src_ord"]).select("pid", "shape"))
+    return firsts.join(numbered, "pid", "left").selectExpr("*", "'parcel' AS match_type")
 
 
 @dataclass(eq=False)
@@ -127,25 +129,24 @@ class Geocoder:
     def _spellings(self) -> FuzzyIndex:
         return index_spellings(self.place_names, self.max_distance)
 
-    @cached_property
-    def _parcels(self) -> Lookup:
-        return first_parcels(self.parcels)
-
     def geocode(self, records: DataFrame) -> Geocoded:
         """Match by exact name, then try the leftovers both by similar name and by parcel number.
 
         ``records`` has a unique ``record_ord``, an ``authorization_id`` and a ``project_location``.
         One exact match settles all records of its authorization.
         """
-        leftovers, spellings, parcels = side_by_side(
+        leftovers, spellings = side_by_side(
             records.sparkSession,
             lambda: materialize(without_authorizations(records, match_exactly(records, self._places))),
             lambda: self._spellings,
-            lambda: self._parcels,
         )
-        fuzzy = best_candidates(fuzzy_candidates(leftovers, spellings, self._places))
-        return Geocoded(match_exactly(records, self._places), fuzzy, match_parcels(leftovers, parcels))
+        fuzzy, by_parcel = side_by_side(
+            records.sparkSession,
+            lambda: best_candidates(fuzzy_candidates(leftovers, spellings, self._places)),
+            lambda: match_parcels(leftovers, self.parcels),
+        )
+        return Geocoded(match_exactly(records, self._places), fuzzy, by_parcel)
 
     def geocode_json(self, spark: SparkSession, path: str, schema: str = RECORD_SCHEMA) -> Geocoded:
-        """:meth:`geocode` for records that were exported as JSON files."""
-        return self.geocode(read_records(spark, path, schema))
+        """:meth:`geocode` for records that were exported as JSON files, ordered by file and position."""
+        return self.geocode(read_records(spark, path, schema).withColumn("record_ord", F.struct("file_id", "position")))

@@ -38,7 +38,7 @@ def label_points_from_json(
     spark: SparkSession, path: str, regions: DataFrame, districts: DataFrame, schema: str = FEATURE_RECORD_SCHEMA
 ) -> DataFrame:
     """:func:`label_points` for features that were exported as JSON record files."""
-    return label_points(read_records(spark, path, schema), regions, districts)
+    return label_points(read_records(spark, path, schema).drop("file_id", "position"), regions, districts)
 
 
 def _labelled(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

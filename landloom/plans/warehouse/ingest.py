@@ -10,13 +10,16 @@ from landloom.sources.manifests import parse_manifests
 from landloom.sources.stored import publish
 from landloom.workspace import materialize, side_by_side, spread_if_small
 
+PARCEL_ATTRIBUTES = {"pid": json_files.as_integer(geojson.feature_property("PID"))}
+
 
 def manifest_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the JSON table and geometry manifests into control rows that say what to copy where."""
     return parse_manifests(read_table(spark, data_dir, "manifests"))
 
 
-def _exported(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
+def exported_files(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
+    """The data folder's downloaded files of one dataset."""
     return spread_if_small(read_table(spark, data_dir, "export_files").where(f"dataset = '{dataset}'"))
 
 
@@ -35,13 +38,13 @@ def _load_files(parsed: DataFrame, output_dir: str | None, name: str) -> DataFra
 
 def json_records_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the exported authorization files into a typed table, and quarantine broken files with their text."""
-    return _load_files(json_files.parse_records(_exported(spark, data_dir, "authorizations")), output_dir, "records")
+    parsed = json_files.parse_records(exported_files(spark, data_dir, "authorizations"))
+    return _load_files(parsed, output_dir, "records")
 
 
 def layer_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the downloaded parcel layers into a feature table in file order, and quarantine broken files."""
-    attributes = {"pid": json_files.as_integer(geojson.feature_property("PID"))}
-    parsed = geojson.parse_layer(_exported(spark, data_dir, "parcels"), attributes, geojson.POLYGON_KINDS)
+    parsed = geojson.parse_layer(exported_files(spark, data_dir, "parcels"), PARCEL_ATTRIBUTES, geojson.POLYGON_KINDS)
     return _load_files(parsed, output_dir, "parcel_layer").selectExpr(
         "file_id",
         "position",
