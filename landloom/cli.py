@@ -20,7 +20,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument(
         "--output-dir", help="where to store the job's tables and result; without it the first rows are shown"
     )
-    run.add_argument("--run-date", type=date.fromisoformat, help="the night to refresh or report on, as yyyy-mm-dd")
+    run.add_argument("--run-date", type=date.fromisoformat, help="the night concerned, as yyyy-mm-dd; else today")
     run.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     return parser
 

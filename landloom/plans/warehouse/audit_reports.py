@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landloom.operators.lookup import Lookup
-from landloom.plans.warehouse.nightly import RUN_DATE
 from landloom.replication.audit import PROCESS
 from landloom.replication.control import active_tables
 from landloom.sources.datasets import read_table
@@ -25,8 +24,9 @@ def _table_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return log.groupBy(*_TABLE, F.expr("batch_run_date AS day")).agg(F.expr("max(status = 'success') AS good"))
 
 
-def replication_freshness(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
-    """Tell how stale each replicated table is, and how many bad days it has had."""
+def replication_freshness(spark: SparkSession, data_dir: str, run_date: date | None = None) -> DataFrame:
+    """Tell how stale each replicated table is on ``run_date`` or today, and how many bad days it has had."""
+    run_date = run_date or date.today()
     return (
         _table_days(spark, data_dir)
         .where(f"day <= DATE'{run_date}'")
@@ -55,11 +55,12 @@ def audit_failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def audit_missing_runs(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def audit_missing_runs(spark: SparkSession, data_dir: str, run_date: date | None = None) -> DataFrame:
     """Find the nights on which an active table left no audit row, as happens when its source is empty.
 
-    A table is expected every day since its application's first run.
+    A table is expected every day since its application's first run, up to ``run_date`` or today.
     """
+    run_date = run_date or date.today()
     active = active_tables(read_table(spark, data_dir, "replication_control")).where("source_table_name IS NOT NULL")
     tables = Lookup.of(active.selectExpr("application_name", "source_table_name AS table_name").distinct())
     days = _table_days(spark, data_dir).where(f"day <= DATE'{run_date}'").drop("good")

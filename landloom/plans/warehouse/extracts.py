@@ -2,14 +2,16 @@
 
 from functools import partial
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from landloom.plans.warehouse.nightly import open_source, read_manifest
+from landloom.plans.warehouse.nightly import open_source, read_manifest, source_tables
 from landloom.replication.control import CONTROL_TABLE, active_tables
 from landloom.replication.refresh import TABLES_AT_ONCE, geometry_copy
 from landloom.sources.catalogs import Source
-from landloom.sources.datasets import SCHEMAS, read_table
+from landloom.sources.datasets import read_table
 from landloom.workspace import side_by_side
 
 _TRIAL_SCHEMA = (
@@ -21,20 +23,22 @@ def _try_query(source: Source, sql: str | None) -> tuple[int | None, int | None,
     if not sql:
         return None, None, "NO_QUERY"
     try:
-        extract = source.query(sql)
-        return len(extract.columns), extract.count(), None
+        extract, written = source.query(sql), Observation()
+        extract.observe(written, F.expr("count(*) AS rows")).write.format("noop").mode("append").save()
+        return len(extract.columns), written.get["rows"], None
     except PySparkException as error:
         return None, None, error.getCondition() or str(error)
+    except Py4JJavaError as error:
+        return None, None, error.java_exception.getMessage()
 
 
 def custom_sql_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every active custom query, and show its width and row count or the error that the night would meet."""
-    source = open_source(spark, data_dir, list(SCHEMAS))
     custom = active_tables(read_table(spark, data_dir, CONTROL_TABLE)).where("customsql_ind = 'Y'")
     listed = custom.select("application_name", "position", "source_table_name", "customsql_query").collect()
-    trials = side_by_side(
-        spark, *[partial(_try_query, source, row.customsql_query) for row in listed], at_once=TABLES_AT_ONCE
-    )
+    sources = {name: open_source(spark, data_dir, source_tables(name)) for name in {row[0] for row in listed}}
+    steps = [partial(_try_query, sources[row.application_name], row.customsql_query) for row in listed]
+    trials = side_by_side(spark, *steps, at_once=TABLES_AT_ONCE)
     return spark.createDataFrame([row[:3] + trial for row, trial in zip(listed, trials)], _TRIAL_SCHEMA)
 
 

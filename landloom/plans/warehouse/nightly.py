@@ -13,16 +13,13 @@ from landloom.functions import shapes
 from landloom.functions.sqltext import literal
 from landloom.operators import features
 from landloom.plans.permits.locator import locate_permits
-from landloom.replication.audit import AUDIT_TABLE
 from landloom.replication.control import CONTROL_TABLE, plan_runs
 from landloom.replication.refresh import Outcome, Status, refresh_audited, refresh_geometry
+from landloom.sources.audit_files import AUDIT_TABLE
 from landloom.sources.catalogs import Source, TableSet, Target, Warehouse
 from landloom.sources.datasets import SCHEMAS, read_table
 from landloom.workspace import new_folder, side_by_side
 
-# The night that jobs run for unless they are given another.
-RUN_DATE = date(2024, 12, 31)
-
 SOURCE_SCHEMA = "registry"
 CONTROL_SCHEMA = "control"
 HARVEST_MANIFEST = "harvest_geometry.json"
@@ -47,6 +44,12 @@ PERMIT_SCHEMA = "permit_copy"
 _log = logging.getLogger(__name__)
 
 
+def source_tables(application: str) -> Sequence[str]:
+    """The tables that an application's night can read; all replicated ones if it has no list of its own."""
+    own_lists = {PERMIT_APPLICATION: PERMIT_SOURCES, DASHBOARD_APPLICATION: DASHBOARD_SOURCES}
+    return own_lists.get(application, sorted({*PERMIT_SOURCES, *DASHBOARD_SOURCES}))
+
+
 def open_source(spark: SparkSession, data_dir: str, tables: Sequence[str]) -> TableSet:
     """Some tables of a data folder, as the source schema."""
     return TableSet(spark, SOURCE_SCHEMA, {name: read_table(spark, data_dir, name) for name in tables})
@@ -120,16 +123,17 @@ def _with_target_rows(log: DataFrame, application: str, run_date: date, outcomes
 
 
 def replicate_audited(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = RUN_DATE
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date | None = None
 ) -> DataFrame:
     """Refresh the permit application's tables, with their custom SQL, and return the whole audit log.
 
-    This run's successes also show the ``target_rows`` that they loaded.
+    This run's successes also show the ``target_rows`` that they loaded. It is today's unless dated.
     """
+    run_date = run_date or date.today()
     source = open_source(spark, data_dir, PERMIT_SOURCES)
     warehouse = open_warehouse(spark, output_dir, source, PERMIT_SCHEMA)
     install_bookkeeping(spark, data_dir, warehouse)
-    outcomes = refresh_audited(spark, CONTROL_SCHEMA, PERMIT_APPLICATION, run_date, source, warehouse)
+    outcomes = refresh_audited(spark, CONTROL_SCHEMA, PERMIT_APPLICATION, source, warehouse, run_date)
     log = warehouse.table(CONTROL_SCHEMA, AUDIT_TABLE).read()
     return _with_target_rows(log, PERMIT_APPLICATION, run_date, outcomes)
 
@@ -137,9 +141,9 @@ def replicate_audited(
 def refresh_dashboard(
     spark: SparkSession,
     application: str,
-    run_date: date,
     source: Source,
     target: Target,
+    run_date: date | None = None,
     replica_schema: str = DASHBOARD_SCHEMA,
     control_schema: str = CONTROL_SCHEMA,
 ) -> list[Outcome]:
@@ -148,7 +152,7 @@ def refresh_dashboard(
     If any table failed, the old dashboard table stays. Every step replaces its table as a whole, so
     a run that was stopped can be started again.
     """
-    outcomes = refresh_audited(spark, control_schema, application, run_date, source, target)
+    outcomes = refresh_audited(spark, control_schema, application, source, target, run_date)
     failed = [outcome.copy.table_name for outcome in outcomes if outcome.status is Status.FAILED]
     if failed:
         _log.error("The dashboard table is held back, because these tables failed: %s", failed)
@@ -159,7 +163,7 @@ def refresh_dashboard(
 
 
 def nightly_dashboard_refresh(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = RUN_DATE
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date | None = None
 ) -> DataFrame:
     """Run the night's work end to end, and sum up the published table by system, region and district."""
     source = open_source(spark, data_dir, DASHBOARD_SOURCES)
@@ -167,7 +171,7 @@ def nightly_dashboard_refresh(
     install_bookkeeping(spark, data_dir, warehouse)
     columns = f"{SCHEMAS['permits']}, nr_region string, nr_district string, latitude double, longitude double"
     dashboard = warehouse.table(DASHBOARD_SCHEMA, DASHBOARD_TABLE).create(StructType.fromDDL(columns))
-    refresh_dashboard(spark, DASHBOARD_APPLICATION, run_date, source, warehouse)
+    refresh_dashboard(spark, DASHBOARD_APPLICATION, source, warehouse, run_date)
 
     located = "latitude IS NOT NULL AND longitude IS NOT NULL"
     return (

@@ -3,13 +3,13 @@
 import json
 from datetime import date, datetime
 from decimal import Decimal
+from functools import partial
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameWriter
 
 from landloom.plans.warehouse import extracts, nightly
-from landloom.replication.audit import AUDIT_TABLE
 from landloom.replication.control import CONTROL_TABLE
 from landloom.replication.loading import LoadStatus, load_by_position
 from landloom.replication.refresh import (
@@ -19,10 +19,12 @@ from landloom.replication.refresh import (
     refresh_geometry,
     refresh_manifest,
 )
+from landloom.sources.audit_files import AUDIT_TABLE, AuditFiles
 from landloom.sources.catalogs import TableSet, Warehouse
 from landloom.sources.datasets import SCHEMAS
 from landloom.sources.jdbc import Database
 from landloom.sources.stored import StoredTable
+from landloom.workspace import side_by_side
 from tests.support import geometry, matching
 from tests.support.compare import assert_rows, grouped
 from tests.support.tables import make_tables
@@ -125,7 +127,7 @@ def test_an_audited_rerun_replaces_only_its_own_day(spark, source, warehouse, tm
     )
     logged = {"full": "success", "other": "success", "narrow": "failed", "failing": "failed"}
     for _ in range(2):
-        refresh_audited(spark, "ops", "app", TODAY, source, warehouse)
+        refresh_audited(spark, "ops", "app", source, warehouse, TODAY)
         assert_rows(
             warehouse.table("ops", AUDIT_TABLE).read(),
             kept + [(name, "app", "replication", logged[name], TODAY) for name in logged],
@@ -135,6 +137,65 @@ def test_an_audited_rerun_replaces_only_its_own_day(spark, source, warehouse, tm
     assert not (tmp_path / "out").exists()
 
 
+def install_two_applications(spark, warehouse):
+    control = [control_row(name, application=app) for app in ("one", "two/2") for name in ("full", "other", "absent")]
+    install(spark, warehouse, f"ops.{CONTROL_TABLE}", control, SCHEMAS[CONTROL_TABLE])
+    install(spark, warehouse, f"ops.{AUDIT_TABLE}", [], SCHEMAS[AUDIT_TABLE])
+    return [(row[2], row[0], "replication", "failed" if row[2] == "absent" else "success") for row in control]
+
+
+def test_applications_share_tonights_log_and_a_reset_touches_only_its_own_day(spark, source, warehouse, tmp_path):
+    expected, started = install_two_applications(spark, warehouse), date.today()
+    side_by_side(spark, *[partial(refresh_audited, spark, "ops", app, source, warehouse) for app in ("one", "two/2")])
+    log = warehouse.table("ops", AUDIT_TABLE)
+    rows = log.read().collect()
+    assert_rows([row[:4] for row in rows if started <= row.batch_run_date <= date.today()], expected)
+
+    before = set(tmp_path.rglob("[!.]*"))
+    log.delete("one", next(row.batch_run_date for row in rows if row.application_name == "one"))
+    assert [path.name for path in before ^ set(tmp_path.rglob("[!.]*"))] == ["attempt-2.json"]
+    assert_rows(log.read().drop("batch_run_date"), expected[3:])
+
+
+def test_a_failed_audit_write_stops_no_table(spark, source, warehouse, monkeypatch):
+    install_two_applications(spark, warehouse)
+    monkeypatch.setattr(AuditFiles, "insert", lambda *_, **__: 1 / 0)
+    outcomes = refresh_audited(spark, "ops", "one", source, warehouse, at_once=1)
+    assert [(done.rows, "wasn't logged" in done.error) for done in outcomes] == [(None, False), (5, True), (5, True)]
+
+
+@pytest.mark.parametrize("value", ["'abc'", "1.5D", "3000000000L"])
+def test_an_unfit_value_fails_a_load_without_ansi_mode_too(spark, tmp_path, configure, value):
+    configure("spark.sql.ansi.enabled", "false")
+    target = StoredTable(spark, str(tmp_path)).create(spark.sql("SELECT 1 AS number").schema)
+    with pytest.raises(PySparkException, match="doesn't fit number"):
+        load_by_position(spark.sql(f"SELECT {value}"), target)
+
+
+def test_tables_and_queries_are_read_in_ranges_unasked_and_loaded_in_the_targets_types(spark, tmp_path):
+    database = embedded_database(spark, tmp_path / "database", connections=3)
+    execute(
+        database,
+        "CREATE TABLE src.notes (same INT, id BIGINT, text VARCHAR(9))",
+        "INSERT INTO src.notes VALUES (1, -5, 'a'), (1, NULL, NULL), (1, 40, 'bc'), (1, 90, 'd  ')",
+        "CREATE TABLE dst.notes (same DECIMAL(20, 0) NOT NULL, id VARCHAR(20), text VARCHAR(2))",
+    )
+    short = database.query("SELECT * FROM src.notes WHERE id IS NULL OR id < 90")
+    assert database.read("src", "notes").rdd.getNumPartitions() == short.rdd.getNumPartitions() == 3
+    load_by_position(short, database.table("dst", "notes"))
+    with pytest.raises(PySparkException, match="longer than the 2 characters"):
+        copy_between(database, "src.notes", database, "dst.notes")
+    assert_rows(database.read("dst", "notes"), [(1, "-5", "a"), (1, None, None), (1, "40", "bc")])
+
+
+def test_a_trial_meets_the_errors_that_the_night_would(spark, tmp_path):
+    queries = ["SELECT src_ord, pid, CAST(shape AS BIGINT) FROM parcels", "SELECT * FROM boundaries"]
+    control = [control_row("parcels", query=query, application="permit") for query in queries]
+    tables = make_tables(tmp_path, replication_control=control, parcels=[(1, 1, "POINT (1 1)")])
+    errors = extracts.custom_sql_scan(spark, tables.folder).select("error")
+    assert_rows(errors, [("CAST_INVALID_INPUT",), ("TABLE_OR_VIEW_NOT_FOUND",)])
+
+
 def test_a_load_binds_by_position_and_converts_to_the_target(spark, tmp_path):
     extract = spark.createDataFrame([(7, 8, TODAY)], "at bigint, text bigint, amount date")
     target = StoredTable(spark, str(tmp_path))
@@ -227,7 +288,7 @@ def test_an_audited_refresh_and_a_geometry_refresh_within_a_database(spark, tmp_
         "CREATE TABLE maps.lots (id INT, geometry CLOB, note VARCHAR(20))",
     )
     for _ in range(2):
-        refresh_audited(spark, "ops", "app", TODAY, database, database)
+        refresh_audited(spark, "ops", "app", database, database, TODAY)
     assert_rows(database.read("dst", "lots"), [(2,)])
     assert_rows(
         database.read("ops", AUDIT_TABLE).select("status", "batch_run_date"),
@@ -292,7 +353,7 @@ def test_replicate_audited(spark, tables, duck):
                         count if fits else None,
                     )
                 )
-    assert_rows(nightly.replicate_audited(spark, tables.folder), expected)
+    assert_rows(nightly.replicate_audited(spark, tables.folder, run_date=TODAY), expected)
 
 
 def test_nightly_dashboard_refresh(spark, tables, jts):
