@@ -1,15 +1,16 @@
 """Predictions about permit applications, learned from those received before a cut-off date.
 
 Each saved model derives its own features, so it can score plain permit rows. Features are tokens
-such as 'office=North', and a token that training never saw simply carries no weight.
+such as 'office=North', and a token that training never saw simply carries no weight. Every token
+that it saw is kept. Without any training row, a model gives everyone the same answer.
 """
 
 from datetime import date
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
-from pyspark.ml.classification import NaiveBayes
+from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel, NaiveBayes
 from pyspark.ml.feature import CountVectorizer, SQLTransformer
-from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 
 from landloom.functions import text
@@ -30,34 +31,32 @@ AT_RECEIPT = {
     "online": "nrsos_smart_form_id IS NOT NULL",
 }
 
-# The linear models solve their equations in one piece, which takes a few thousand features at most.
-_LINEAR_FEATURES = 4000
-_PLACE_FEATURES = 1 << 17
+_ALL_TOKENS = 2**31 - 1
 _RIDGE = 1e-3
 
 
-def _fit(
-    rows: DataFrame, clues: list[tuple[str, str]], most_features: int, *stages: Estimator | Transformer
-) -> PipelineModel:
+def _adding(column: str) -> SQLTransformer:
+    return SQLTransformer(statement=f"SELECT *, {column} FROM __THIS__")
+
+
+def _fit(rows: DataFrame, clues: list[tuple[str, str]], learner: Estimator, answer: str, default: str) -> PipelineModel:
     if rows.isEmpty():
-        raise ValueError("There are no applications to learn from")
+        return PipelineModel([_adding(default)])
     tokens = ", ".join(f"concat_ws('=', '{name}', string({value}))" for name, value in clues)
-    return Pipeline(
-        stages=[
-            SQLTransformer(statement=f"SELECT *, array({tokens}) AS tokens FROM __THIS__"),
-            CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=most_features, binary=True),
-            *stages,
-        ]
-    ).fit(rows)
+    vectors = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=_ALL_TOKENS, binary=True)
+    model = Pipeline(stages=[_adding(f"array({tokens}) AS tokens"), vectors, learner, _adding(answer)]).fit(rows)
+    if isinstance(learned := model.stages[2], LogisticRegressionModel):
+        # Its training summary holds the session, which can't be sent to the executors that score with it.
+        learned._java_obj.setSummary(rows.sparkSession._jvm.scala.Option.empty())
+    return model
 
 
 def train_decision_days(permits: DataFrame) -> PipelineModel:
     """A model that adds ``predicted_days``. It is linear in the logarithm, so it aims at the median."""
     decided = permits.selectExpr("*", f"log1p({DECISION_DAYS}) AS label").where("label IS NOT NULL")
-    in_days = SQLTransformer(statement="SELECT *, greatest(0D, expm1(prediction)) AS predicted_days FROM __THIS__")
-    return _fit(
-        decided, list(AT_RECEIPT.items()), _LINEAR_FEATURES, LinearRegression(solver="normal", regParam=_RIDGE), in_days
-    )
+    linear = LinearRegression(solver="l-bfgs", regParam=_RIDGE, tol=1e-4)
+    in_days = "greatest(0D, expm1(prediction)) AS predicted_days"
+    return _fit(decided, list(AT_RECEIPT.items()), linear, in_days, "0D AS predicted_days")
 
 
 def train_rejection(permits: DataFrame) -> PipelineModel:
@@ -65,8 +64,10 @@ def train_rejection(permits: DataFrame) -> PipelineModel:
     decided = permits.where("app_decision_date IS NOT NULL").selectExpr(
         "*", "double(rejected_date IS NOT NULL) AS label"
     )
-    logistic = GeneralizedLinearRegression(family="binomial", regParam=_RIDGE, tol=1e-2, predictionCol="risk")
-    return _fit(decided, list(AT_RECEIPT.items()), _LINEAR_FEATURES, logistic)
+    logistic = LogisticRegression(family="binomial", regParam=_RIDGE, tol=1e-4)
+    # SQL can reach a vector's elements only through its text.
+    risk = "from_json(string(probability), 'array<double>')[1] AS risk"
+    return _fit(decided, list(AT_RECEIPT.items()), logistic, risk, "0.5D AS risk")
 
 
 def _known_region(regions: list[str]) -> tuple[str, str]:
@@ -83,8 +84,8 @@ def train_declared_region(permits: DataFrame, regions: list[str]) -> PipelineMod
     declared = permits.selectExpr("*", f"double({position}) AS label").where("label IS NOT NULL")
     clues = [("office", "organization_unit_name"), ("business", "business_area")]
     clues += [("place", text.folded(column)) for column in ("location", "project_location")]
-    by_name = SQLTransformer(statement=f"SELECT *, {names}[int(prediction)] AS predicted_region FROM __THIS__")
-    return _fit(declared, clues, _PLACE_FEATURES, NaiveBayes(smoothing=0.3), by_name)
+    by_name = f"{names}[int(prediction)] AS predicted_region"
+    return _fit(declared, clues, NaiveBayes(smoothing=0.3), by_name, "string(NULL) AS predicted_region")
 
 
 def predict_decision_days(

@@ -1,12 +1,13 @@
 """A learned choice of the place that a misspelt location means, instead of a fixed threshold.
 
-Nobody has labelled the misspelt records, but those that name a place exactly are labels in
-themselves. Training retypes them carelessly, looks up candidates as it would for any text, and
-learns how spelling, declared region, project and a name's popularity point back to the truth.
+A record's candidates are the names spelt like its text, those mentioned in it, and those that its project
+names most. The records that name a place exactly are labels in themselves. Training retypes them carelessly,
+wordily or not at all, looks up candidates as it would for any text, and learns how spelling, declared region,
+project and a name's popularity point back to the truth.
 """
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,27 +16,34 @@ from landloom.functions import text
 from landloom.functions.sqltext import compute, let
 from landloom.learning.models import save_model
 from landloom.operators.lookup import Lookup
+from landloom.operators.phrase_join import find_mentions
 from landloom.operators.picking import first_per_key
 from landloom.plans.geocoding.geocoder import index_spellings
 from landloom.plans.geocoding.texts import WIDE_DISTANCE, places_in_regions
 from landloom.sources.datasets import read_table
-from landloom.workspace import materialize_with, side_by_side
+from landloom.workspace import materialize, materialize_with, side_by_side
 
 # What speaks for or against a candidate. A record's own exact mention never counts as support.
+_OWN_MENTION = "int(place_name <=> project_location)"
 EVIDENCE = {
-    "spelling": "distance",
-    "behind_best": "distance - least_distance",
-    "rivals": "ln(equally_close)",
-    "edits": "levenshtein(lower(text), lower(place_name))",
+    "spelt_alike": "int(distance IS NOT NULL)",
+    "spelling": "coalesce(distance, 0)",
+    "behind_best": "coalesce(distance - least_distance, 0)",
+    "rivals": "ln(coalesce(equally_close, 1))",
+    "edits": "IF(distance IS NULL, 0, levenshtein(lower(text), lower(place_name)))",
+    "in_text": "int(mentioned)",
+    "outranked": "int(distance IS NULL AND (any_alike OR any_mentioned AND NOT mentioned))",
     "in_region": "int(fitting IS NOT NULL)",
     "no_region": "int(region IS NULL)",
-    "popularity": "log1p(coalesce(mentions, 0) - int(place_name = project_location))",
-    "in_project": "int(coalesce(project_mentions, 0) > int(place_name = project_location))",
+    "popularity": f"log1p(coalesce(mentions, 0) - {_OWN_MENTION})",
+    "in_project": f"int(coalesce(project_mentions, 0) > {_OWN_MENTION})",
 }
 
-# The shares of training texts that get a first slip and a second one, and that lose their true place
-# from the candidates, as happens when the gazetteer lacks it.
+# The shares of training texts that get a first slip and a second one, that are put into a phrase, that are
+# lost, and that lose their true place from the candidates, as happens when the gazetteer lacks it.
 _SLIP_SHARES = (0.8, 0.3)
+_WORDY_SHARE = 0.15
+_BLANK_SHARE = 0.15
 _UNLISTED_SHARE = 0.1
 
 _BEST_PLACE = "min(struct(latitude + longitude IS NULL AS unplaced, src_ord AS place_ord, latitude, longitude))"
@@ -62,12 +70,14 @@ def _with_slip(value: str, purpose: str) -> str:
 
 
 def _retyped(records: DataFrame) -> DataFrame:
-    """Add ``text``: the record's location with up to two typing slips."""
+    """Add ``text``: the record's location with up to two typing slips, among other words, or null."""
     records = records.selectExpr("*", "project_location AS text")
     for number, share in enumerate(_SLIP_SHARES):
         purpose = f"slip {number}"
         records = compute(records, text=f"IF({_happens(purpose, share)}, {_with_slip('text', purpose)}, text)")
-    return records
+    altered = f"""CASE WHEN {_happens("blank", _BLANK_SHARE)} THEN NULL
+        WHEN {_happens("wordy", _WORDY_SHARE)} THEN 'a little way from ' || project_location ELSE text END"""
+    return materialize(compute(records, text=altered))
 
 
 def _summary(rows: DataFrame, keys: list[str], aggregate: str) -> Lookup:
@@ -89,27 +99,54 @@ class PlaceMatcher:
             lambda: _summary(named, ["place_name", "project_id"], "count(*) AS project_mentions"),
         )
 
+    def _favourites(self) -> Lookup:
+        """The two places that each project names most. The second stands in when a record's own mention is left out."""
+        places = self._first.join(self._project_mentions.rows.where("project_id IS NOT NULL"), "place_name", "semi")
+        rank = "row_number() OVER (PARTITION BY project_id ORDER BY project_mentions DESC, place_name) AS rank"
+        return Lookup.of(places.selectExpr("*", rank).where("rank <= 2").drop("rank"))
+
     def _candidates(self, records: DataFrame) -> DataFrame:
-        """Each record with every name near its ``text``, and the columns of ``EVIDENCE``."""
-        close = self._spellings.match(records, "text").selectExpr(
-            "*",
+        """Each record with every candidate for its ``text``, and the columns of ``EVIDENCE``."""
+        ranks = (
             "min(distance) OVER (PARTITION BY text ORDER BY distance) AS least_distance",
             "count(*) OVER (PARTITION BY text ORDER BY distance) AS equally_close",
         )
-        rows = Lookup.of(close).join(records.selectExpr("*", f"{text.folded('ats_region_name')} AS region"), "text")
+        names = self._first.rows.selectExpr("place_name", "first.place_ord")
+        alike, mentioned, favoured = side_by_side(
+            records.sparkSession,
+            lambda: Lookup.of(self._spellings.match(records, "text").selectExpr("*", *ranks)).join(records, "text"),
+            lambda: find_mentions(records, "record_ord", "text", names, "place_name", "place_ord"),
+            lambda: self._favourites().join(records, "project_id", where=f"project_mentions > {_OWN_MENTION}"),
+        )
+        proposals = (
+            alike.unionByName(mentioned, allowMissingColumns=True)
+            .unionByName(favoured, allowMissingColumns=True)
+            .groupBy("record_ord", "place_name")
+            .agg(
+                *[F.min(column).alias(column) for column in ("distance", "least_distance", "equally_close")],
+                F.expr("count(word_position) > 0 AS mentioned"),
+            )
+        )
+        rows = proposals.join(records, "record_ord").selectExpr(
+            "*",
+            "max(distance IS NOT NULL) OVER (PARTITION BY record_ord) AS any_alike",
+            "max(mentioned) OVER (PARTITION BY record_ord) AS any_mentioned",
+            f"{text.folded('ats_region_name')} AS region",
+        )
         rows = self._fitting.join(rows, ["place_name", "region"], "left")
         rows = self._mentions.join(rows, "place_name", "left")
         rows = self._project_mentions.join(rows, ["place_name", "project_id"], "left")
         return rows.selectExpr("*", *[f"double({formula}) AS {name}" for name, formula in EVIDENCE.items()])
 
     def train(self, records: DataFrame) -> PipelineModel:
-        """Learn from the records that name a place exactly."""
+        """Learn from the records that name a place exactly. Without any, spelling alone decides."""
         candidates = self._candidates(_retyped(self._first.join(records, {"place_name": "project_location"}, "semi")))
         labelled = candidates.selectExpr("*", "double(place_name = project_location) AS label")
         listed = labelled.where(f"label = 0 OR NOT {_happens('unlisted', _UNLISTED_SHARE)}")
         examples, seen = materialize_with(listed.select("label", *EVIDENCE), count="count(*)")
         if not seen["count"]:
-            raise ValueError("No record names a place exactly, so there is nothing to learn from")
+            by_spelling = "SELECT *, spelt_alike * (1 - spelling) / 2 AS prediction FROM __THIS__"
+            return PipelineModel([SQLTransformer(statement=by_spelling)])
         stages = [
             VectorAssembler(inputCols=list(EVIDENCE), outputCol="features"),
             GeneralizedLinearRegression(family="binomial", regParam=1e-3, tol=1e-2),
@@ -120,7 +157,7 @@ class PlaceMatcher:
         """Each record's likeliest place and its ``probability``; an exact name is taken as certain.
 
         Among namesakes, the first in the declared region is chosen, or else the first with coordinates.
-        Records without any similar name give no row.
+        Every record gets a row: one without a candidate has no place and probability 0.
         """
         scored = model.transform(self._candidates(records.selectExpr("*", "project_location AS text")))
         rated = self._first.join(scored, "place_name").selectExpr(
@@ -135,7 +172,9 @@ class PlaceMatcher:
             "fitting IS NOT NULL AS in_declared_region",
             "IF(place_name = project_location, 1D, prediction) AS probability",
         )
-        return first_per_key(rated, ["record_ord"], ["-probability", "place_name != project_location", "place_name"])
+        unplaced = records.selectExpr("record_ord", "authorization_id", "project_location", "0D AS probability")
+        order = ["place_name IS NULL", "-probability", "place_name != project_location", "place_name"]
+        return first_per_key(rated.unionByName(unplaced, allowMissingColumns=True), ["record_ord"], order)
 
 
 def learned_place_matcher(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -6,6 +6,7 @@ from random import Random
 from statistics import fmean, median
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from landloom.learning import applications
@@ -78,9 +79,25 @@ def test_most_declared_regions_are_predicted(spark, tables):
     assert fmean(row.predicted_region == row.known_region for row in rows if row.known_region) >= 0.7
 
 
-def test_training_without_rows_is_refused(spark, tmp_path):
-    with pytest.raises(ValueError, match="no applications"):
-        applications.predict_rejection(spark, make_tables(tmp_path).folder)
+@pytest.mark.parametrize("job, answer", [(applications.predict_rejection, 0.5), (applications.predict_decision_days, 0)])
+def test_without_training_rows_everyone_gets_the_same_answer(spark, tmp_path, job, answer):
+    tables = make_tables(tmp_path, permits=[{"received_date": CUTOFF}] * 2)
+    assert [row[-1] for row in job(spark, tables.folder).collect()] == [answer] * 2
+
+
+def test_every_one_of_5000_offices_reaches_the_models(spark, tmp_path):
+    permits = [
+        {
+            "organization_unit_name": f"office {number}",
+            "received_date": date(2020, 1, 1),
+            "app_decision_date": date(2020, 1 + number % 2 * 9, 5),
+            "rejected_date": CUTOFF if number % 2 else None,
+        }
+        for number in range(5000)
+    ]
+    rows = read_table(spark, make_tables(tmp_path, permits=permits).folder, "permits")
+    for train, high in ((applications.train_rejection, "risk > 0.5"), (applications.train_decision_days, "predicted_days > 99")):
+        assert train(rows).transform(rows).where(f"({high}) = (rejected_date IS NOT NULL)").count() == 5000
 
 
 def test_work_areas_are_compact_and_settled(spark, tables):
@@ -131,3 +148,16 @@ def test_the_learned_matcher_recovers_more_held_out_misspellings_than_the_fixed_
     right_by_threshold = sum(min(close[text], default=(0, None))[1] == truth[number] for number, text in texts.items())
     assert right >= 0.9 * len(confident)
     assert right > right_by_threshold
+
+
+def test_the_learned_matcher_answers_for_every_record_and_agrees_with_the_clerks(spark, tables):
+    rows = learned_place_matcher(spark, tables.folder).collect()
+    assert sorted(row.record_ord for row in rows) == sorted(record.record_ord for record in tables.authorizations)
+    names = {place.src_ord: place.geographical_name for place in tables.place_names}
+    reviews = pq.read_table(f"{tables.folder}/place_reviews.parquet").to_pylist()
+    filed = {review["record_ord"]: names.get(review["place_ord"]) for review in reviews}
+    confident = [row for row in rows if row.probability >= 0.5 and filed.get(row.record_ord)]
+    not_by_spelling = [row for row in confident if row.distance is None]
+    assert len(not_by_spelling) > 0.05 * len(confident)
+    assert fmean(row.place_name == filed[row.record_ord] for row in confident) > 0.8
+    assert fmean(row.place_name == filed[row.record_ord] for row in not_by_spelling) > 0.5

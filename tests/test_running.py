@@ -5,6 +5,7 @@ from functools import partial
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameReader
 
 from landloom import cli, workspace
 from landloom.jobs import JOBS
@@ -48,6 +49,24 @@ def test_permits_are_located_without_a_shuffle_a_nested_loop_or_python(spark, da
     assert not re.search(r"\bExchange|NestedLoop|Cartesian|Python|Arrow", plan)
 
 
+@pytest.mark.parametrize("job, most", [("permit_locations", 3), ("location_coverage", 1), ("permit_place_names", 2)])
+def test_large_permits_are_read_only_a_few_times(spark, tables, as_if_large, monkeypatch, job, most):
+    rows_read, parquet = spark.sparkContext.accumulator(0), DataFrameReader.parquet
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    def watched(reader, path):
+        rows = parquet(reader, path)
+        return rows.mapInArrow(counted, rows.schema) if path.endswith("/permits.parquet") else rows
+
+    monkeypatch.setattr(DataFrameReader, "parquet", watched)
+    JOBS[job](spark, tables.folder).write.format("noop").mode("append").save()
+    assert len(tables.permits) <= rows_read.value <= most * len(tables.permits)
+
+
 @pytest.mark.parametrize(
     "job, expected",
     [
@@ -68,16 +87,8 @@ def test_shape_text_is_parsed_once_however_often_the_shape_is_used(spark, data_d
     )
 
 
-# These need a manifest or rows to learn from, or report on columns rather than rows.
-NEVER_EMPTY = {
-    "replicate_geometry",
-    "geometry_scan",
-    "predict_decision_days",
-    "predict_rejection",
-    "impute_declared_region",
-    "learned_place_matcher",
-    "source_column_profile",
-}
+# These need a manifest, or report on columns rather than rows.
+NEVER_EMPTY = {"replicate_geometry", "geometry_scan", "source_column_profile"}
 
 
 def test_empty_tables_give_empty_results_even_with_jobs_running_side_by_side(spark, tmp_path):
