@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landloom.functions import sphere, text
-from landloom.functions.sqltext import compute
+from landloom.functions.sqltext import compute, let
 from landloom.operators.lookup import Lookup
 from landloom.operators.phrase_join import find_mentions
 from landloom.operators.picking import first_per_key
@@ -23,9 +23,9 @@ NEARNESS = ["near", "nearby", "area", "vicinity", "around", "close", "beside", "
 NEAR_M = 5000.0
 BEARING_SPREAD = 0.4
 
-_NUMBER = r"\d{1,3}(?:,\d{3})+|\d+(?:\.\d+)?"
+_NUMBER = r"(?:\d+ )?\d+/\d+|\d{1,3}(?:,\d{3})+(?:\.\d+)?|(?:\d+|(?<![\p{L}.]))\.\d+|\d+"
 _HEADING = r"[a-z]*(?:[ -][a-z]+){0,2}?"
-_OFFSET = rf"({_NUMBER})\s*({'|'.join(UNITS_M)})\b\.?\s*({_HEADING})\s*\b(?:of|from)\s"
+_OFFSET = rf"(?<![\d/])(?<!\d[.,])({_NUMBER})\s*({'|'.join(UNITS_M)})\b\.?\s*(?:to the\s)?({_HEADING})\s*\b(?:of|from)\s"
 _WORD = r"[\p{L}\p{M}\p{Nd}]+"
 
 
@@ -37,8 +37,17 @@ def _mentions_in_prose(records: DataFrame, places: DataFrame) -> DataFrame:
     return mentions.where(f"word_count < regexp_count(project_location, r'{_WORD}')")
 
 
+def _amount(number: str) -> str:
+    """The value of a number like '1,500', '.5', '1/2' or '2 1/2'."""
+    term = let(
+        "try_divide(try_cast(_sides[0] AS double), coalesce(try_cast(get(_sides, 1) AS double), 1D))",
+        _sides="split(_term, '/')",
+    )
+    return f"aggregate(split(replace({number}, ','), ' '), 0D, (_sum, _term) -> _sum + {term})"
+
+
 def _with_offset(mentions: DataFrame) -> DataFrame:
-    """Add the stated ``distance_m`` and ``bearing``, and whether the mention comes ``after_offset``."""
+    """Add the stated ``distance_m`` and ``bearing``, and if the mention is ``after_offset`` or ``after_between``."""
     number, unit, heading = (f"regexp_extract(lower(project_location), r'{_OFFSET}', {group})" for group in (1, 2, 3))
     metres = " ".join(rf"WHEN {unit} RLIKE r'\A(?:{spelling})\z' THEN {size}D" for spelling, size in UNITS_M.items())
     initials = f"regexp_replace({heading}, 'orth|outh|ast|est|due|[ -]', '')"
@@ -46,9 +55,10 @@ def _with_offset(mentions: DataFrame) -> DataFrame:
     lead_in = rf"regexp_extract(lower(project_location), r'(?s)\A.*?{_OFFSET}', 0)"
     return mentions.selectExpr(
         "*",
-        f"try_cast(replace({number}, ',') AS double) * CASE {metres} END AS distance_m",
+        f"{_amount(number)} * CASE {metres} END AS distance_m",
         f"(nullif({point}, 0) - 1) * {360 / len(COMPASS)}D AS bearing",
         f"word_position > regexp_count({lead_in}, r'{_WORD}') AS after_offset",
+        f"word_position > nullif(array_position({text.words('project_location')}, 'between'), 0) AS after_between",
     )
 
 
@@ -69,14 +79,15 @@ def _with_spot(mentions: DataFrame, places: Lookup, centres: Lookup) -> DataFram
 
 
 def _one_point_per_record(mentions: DataFrame) -> DataFrame:
-    in_reading_order = "OVER (PARTITION BY record_ord ORDER BY after_offset DESC, word_position)"
+    leading = "IF(distance_m IS NULL, after_between, after_offset)"
+    in_reading_order = f"OVER (PARTITION BY record_ord ORDER BY {leading} DESC, word_position)"
     main_mentions = mentions.selectExpr(
         "*",
         f"row_number() {in_reading_order} AS mention",
-        f"lead(struct(place_name, spot)) {in_reading_order} AS second",
+        f"lead(struct(place_name, spot, after_between)) {in_reading_order} AS second",
     ).where("mention = 1")
     method = f"""CASE WHEN distance_m IS NOT NULL AND after_offset THEN IF(bearing IS NULL, 'distance', 'offset')
-        WHEN second IS NOT NULL THEN 'between'
+        WHEN after_between AND second.after_between THEN 'between'
         WHEN arrays_overlap({text.words("project_location")}, array{tuple(NEARNESS)}) THEN 'near' END"""
     reached = sphere.travel("spot", "bearing", "distance_m")
     halfway = """struct((spot.latitude + second.spot.latitude) / 2D AS latitude,

@@ -102,8 +102,8 @@ def test_a_single_stage_equals_its_part_of_the_cascade(spark, awkward_tables, jo
 
 def test_records_from_json_files_keep_their_other_columns(spark, awkward_tables, tmp_path):
     (tmp_path / "records.json").write_text(
-        """[{"RECORD_ORD": 1, "AUTHORIZATION_ID": 1, "PROJECT_LOCATION": "Hope", "PROJECT_ID": 70},
-            {"RECORD_ORD": 2, "AUTHORIZATION_ID": 2, "PROJECT_LOCATION": "Kamlops", "PROJECT_ID": 80}]"""
+        """[{"AUTHORIZATION_ID": 1, "PROJECT_LOCATION": "Hope", "PROJECT_ID": 70},
+            {"AUTHORIZATION_ID": 2, "PROJECT_LOCATION": "Kamlops", "PROJECT_ID": 80}]"""
     )
     geocoder = Geocoder(*(read_table(spark, awkward_tables.folder, name) for name in ("place_names", "parcels")))
     exact, fuzzy, parcel = geocoder.geocode_json(spark, str(tmp_path))
@@ -236,6 +236,11 @@ def test_described_locations_lie_where_the_text_says(spark, tmp_path):
         "Tall Peak",
         "Tall Peak Cerek",
         "5 km west of Nowhere",
+        ".5 km north of Tall Peak",
+        "1/2 mile east of Tall Peak",
+        "Camp, 2 1/4 km east of Tall Peak",
+        "12 km to the north of Tall Peak",
+        "Near Tall Peak, office in Hope Lake",
         None,
     ]
     tables = make_tables(
@@ -251,10 +256,15 @@ def test_described_locations_lie_where_the_text_says(spark, tmp_path):
         ("distance", "Tall Peak", 7000.0, None),
         ("between", "Hope Lake", None, None),
         ("near", "Tall Peak", None, None),
+        ("offset", "Tall Peak", 500.0, 0.0),
+        ("offset", "Tall Peak", 804.672, 90.0),
+        ("offset", "Tall Peak", 2250.0, 90.0),
+        ("offset", "Tall Peak", 12000.0, 0.0),
+        ("near", "Tall Peak", None, None),
     ]
     positions = [(row.latitude, row.longitude) for row in rows]
     assert positions[0] == pytest.approx((50.089932, -120.0))
     assert (
         positions[1] < (50.0, -120.0) and geometry.great_circle(*positions[1], 50.0, -120.0) == pytest.approx(4023.36)
     )
-    assert positions[3:] == [(50.2, -120.4), pytest.approx((50.1, -120.2)), (50.2, -120.4)]
+    assert positions[3:6] == [(50.2, -120.4), pytest.approx((50.1, -120.2)), (50.2, -120.4)]
