@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from landloom.functions import albers, shapes
 from landloom.functions.sqltext import compute
 from landloom.functions.union import ground, union
+from landloom.operators.components import with_component
+from landloom.operators.lookup import Lookup
 from landloom.operators.ordered import OrderedGroups
+from landloom.operators.overlay import contact_links
 from landloom.workspace import materialize
 
 SHAPES_PER_MERGE = 64
@@ -25,33 +28,47 @@ def repair(polygons: DataFrame) -> DataFrame:
     return _with_polygon_shape(polygons.withColumn("members", ground("shape.members")))
 
 
+def _merged(pieces: DataFrame, groups: list[str], summed: list[str]) -> DataFrame:
+    """The union of each group's ``members``. A polygon that is alone never leaves the JVM."""
+    gathered = pieces.groupBy(*groups).agg(
+        F.collect_list("members").alias("_gathered"), *[F.sum(column).alias(column) for column in summed]
+    )
+    merged = union("CASE WHEN size(_gathered) > 1 THEN sort_array(_gathered) END")
+    return gathered.select(*groups, *summed, F.coalesce(merged, F.expr("_gathered[0]")).alias("members"))
+
+
+def _merged_by_cluster(polygons: DataFrame, key: str, order: str, summed: list[str], per_merge: int) -> DataFrame:
+    """Merge each cluster of touching polygons as a tree, neighbours first, and put a key's clusters side by side."""
+    named = polygons.withColumn("shape_id", F.to_json(F.struct(key, order)))
+    pieces = materialize(
+        with_component(named, "shape_id", contact_links(named)).selectExpr(
+            key, "component", order, *summed, "shape.members", f"floor(shape.min_y / {_BAND_M}D) AS _band", "shape.min_x"
+        )
+    )
+    cluster = [key, "component"]
+    largest = pieces.groupBy(*cluster).count().agg(F.max("count")).first()[0]
+    pieces = OrderedGroups.of(pieces, cluster, ["_band", "min_x", order]).with_running("_slot", "sum", "1").result()
+    while largest > 1:
+        pieces = _merged(pieces.withColumn("_slot", F.expr(f"_slot DIV {per_merge}")), [*cluster, "_slot"], summed)
+        largest = math.ceil(largest / per_merge)
+    totals = [F.sum(column).alias(column) for column in summed]
+    return pieces.groupBy(key).agg(*totals, F.expr("sort_array(flatten(collect_list(members))) AS members"))
+
+
 def dissolve(
     polygons: DataFrame, key: str, order: str, summed: list[str], per_merge: int = SHAPES_PER_MERGE
 ) -> DataFrame:
     """One row per ``key``, with the union of its valid polygons as ``shape`` and the totals of ``summed``.
 
-    A key with many polygons is merged as a tree: neighbours first, ``per_merge`` at a time and in
-    parallel, so that overlaps have melted away before the pieces meet. ``order`` tells a key's rows
-    apart. A polygon that is alone never leaves the JVM.
+    A key with over ``per_merge`` polygons is split into clusters that don't touch each other. These are merged
+    in parallel, ``per_merge`` pieces at a time, and need no redrawing when they are put together. ``order``
+    tells a key's rows apart.
     """
-    pieces = materialize(
-        polygons.selectExpr(
-            key, order, *summed, "shape.members", f"floor(shape.min_y / {_BAND_M}D) AS _band", "shape.min_x"
-        )
-    )
-    largest = pieces.groupBy(key).count().agg(F.max("count")).first()[0] or 1
-    if largest > per_merge:
-        numbered = OrderedGroups.of(pieces, [key], ["_band", "min_x", order]).with_running("_slot", "sum", "1")
-        pieces = numbered.result()
-    else:
-        pieces = pieces.selectExpr("*", "0L AS _slot")
-
-    while True:
-        gathered = pieces.groupBy(key, F.expr(f"_slot DIV {per_merge} AS _slot")).agg(
-            F.collect_list("members").alias("_gathered"), *[F.sum(column).alias(column) for column in summed]
-        )
-        merged = union("CASE WHEN size(_gathered) > 1 THEN sort_array(_gathered) END")
-        pieces = gathered.withColumn("members", F.coalesce(merged, F.expr("_gathered[0]")))
-        largest = math.ceil(largest / per_merge)
-        if largest == 1:
-            return _with_polygon_shape(pieces.select(key, *summed, "members"))
+    polygons = materialize(polygons.select(key, order, *summed, "shape"))
+    crowded = Lookup.of(polygons.groupBy(key).count().where(f"count > {per_merge}").select(key))
+    few = crowded.join(polygons, key, "anti", null_safe=True)
+    footprints = _merged(few.select(key, *summed, "shape.members"), [key], summed)
+    if crowded.size_bytes:
+        many = crowded.join(polygons, key, "semi", null_safe=True)
+        footprints = materialize(footprints.unionByName(_merged_by_cluster(many, key, order, summed, per_merge)))
+    return _with_polygon_shape(footprints)

@@ -54,6 +54,17 @@ def test_identical_rows_of_a_hot_key_are_spread_over_tasks(spark, as_if_large):
     assert sum(sizes) == 32_000 and max(sizes) <= 32_000 / 3
 
 
+@pytest.mark.parametrize("hot_side", ["facts", "table"])
+def test_a_hot_key_in_one_partition_of_either_side_is_spread(spark, as_if_large, hot_side):
+    many = spark.range(32_000, numPartitions=1).selectExpr("7L AS key", "id AS row")
+    few = spark.range(100).selectExpr("id AS key", "id AS _key0")
+    facts, table = (many, few) if hot_side == "facts" else (few, many)
+    joined = Lookup.of(table).join(facts, "key", "left").selectExpr("row", "_key0", "spark_partition_id()").collect()
+    assert sorted(row[0] for row in joined if row[1] == 7) == list(range(32_000))
+    assert len(joined) == 32_000 + 99 * (hot_side == "table")
+    assert max(map(len, grouped(joined, lambda row: row[2]).values())) <= 32_000 / 3
+
+
 def test_only_a_table_within_the_size_limit_is_broadcast(spark, configure):
     lookup = Lookup.of(spark.range(100).selectExpr("id", "array(named_struct('text', repeat('x', 1000))) AS payload"))
     assert 100_000 < lookup.size_bytes < 120_000
@@ -211,6 +222,20 @@ def test_a_key_with_many_polygons_is_dissolved_as_a_tree(spark, jts):
     assert jts.area_between(footprint, jts.union(texts)) < 1e-4
 
 
+def test_separate_clusters_of_a_key_are_dissolved_apart(spark, jts):
+    def square(x, y, side=3):
+        return f"({x} {y}, {x + side} {y}, {x + side} {y + side}, {x} {y + side}, {x} {y})"
+
+    texts = [f"POLYGON ({square(10 * cluster + shift, shift)})" for cluster in range(20) for shift in (0, 2, 5)]
+    texts += [f"POLYGON ({square(0, 50, 20)}, {square(5, 55, 10)})", f"POLYGON ({square(8, 58)})"]
+    rows = [(1, number, 1, text) for number, text in enumerate(texts)] + [(2, 0, 1, texts[0])]
+    polygons = features.polygons(spark.createDataFrame(rows, "key int, number int, copies int, geometry string"))
+    merged = dissolve(polygons, "key", "number", ["copies"], per_merge=4)
+    many, one = sorted(merged.selectExpr("key", "copies", wkt.write("shape.kind", "shape.members")).collect())
+    assert (many.copies, one.copies) == (len(texts), 1) and jts.is_valid_polygon(many[2])
+    assert jts.area_between(many[2], jts.union(texts)) < 1e-4
+
+
 def test_reconciliation_counts_copies_and_tells_null_from_empty(spark):
     source = spark.createDataFrame(
         [("g", "a", None)] * 3 + [("g", "", "b"), (None, "x", "y")], "kind string, one string, other string"
