@@ -18,11 +18,11 @@ from landloom.llm.toxicity import ToxicityModel
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are more likely toxic than not, going by those that the folder's labels mark.
+    """Drop the documents that are more likely toxic than not, going by the folder's labelled documents.
 
     Repeated rows share their verdict. Null and empty texts resemble no example, and stay as clean ones do.
     """
-    return ToxicityModel.fit(docs, training_labels(spark, sf_dir)).keep_clean(docs)
+    return ToxicityModel.fit(read_table(spark, sf_dir, "documents"), training_labels(spark, sf_dir)).keep_clean(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

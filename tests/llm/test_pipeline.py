@@ -37,7 +37,8 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     assert set(mixed) <= set(masked) and 1.35 < len(mixed) / len(masked) < 1.65
     tokens = corpus_tokenizer().tokens.to_pylist()
     assert sorted(row.doc_id for row in encoded) == sorted(row.doc_id for row in mixed)
-    assert all(b"".join(tokens[own] for own in row.token_ids).decode() == final_texts[row.doc_id] for row in encoded)
+    for row in encoded:
+        assert b"".join(tokens[own] for own in row.token_ids).decode() == (final_texts[row.doc_id] or "")
 
 
 def test_an_empty_corpus_goes_through(spark, tmp_path):
