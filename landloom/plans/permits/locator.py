@@ -164,7 +164,7 @@ def update_located_permits(
     """
     if located.has(batch):
         return
-    reshaped = Lookup.of(new_harvest_shapes.select("hva_skey").distinct())
+    reshaped = Lookup.of(new_harvest_shapes.select("hva_skey").dropna().distinct())
     pending = materialize(reshaped.join(permits, "hva_skey", "semi").unionByName(new_permits))
     used = Lookup.of(pending.selectExpr("hva_skey", f"{text.guid_hex('road_section_guid')} AS guid").distinct())
     relocated = locate_permits(
