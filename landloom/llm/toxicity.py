@@ -36,6 +36,8 @@ _MIN_RATE_RATIO = 4
 _ANY_WORD_WEIGHT = 2.0
 _LEAST_DISTANCE = 0.02
 _SIGNIFICANCE_LEVELS = (32.0, 24.0, 18.0, 14.0, 10.0, 6.0, 2.5)
+# The strictest level is taken whose loss is within this factor of the least; smaller gains are mostly noise.
+_LOSS_TOLERANCE = 1.1
 _CALIBRATION_ROWS = 4000
 _BATCH_BYTES = 1 << 22
 _VERDICT = "score double, evidence array<struct<example_hash long, toxic int, similarity double>>, terms array<string>"
@@ -139,6 +141,13 @@ def _candidate_terms(sample: DataFrame, max_terms: int) -> tuple[pa.Array, np.nd
     return pa.array([row.term for row in found], pa.string()), np.reshape([row.g for row in found], (-1, _FOLDS + 1))
 
 
+def _levels_to_try(significance: np.ndarray, max_terms: int) -> list[float]:
+    """The levels that some term reaches. Below the weakest term of a full list, folds would learn from each other."""
+    floor = significance.max(axis=1).min() if len(significance) == max_terms else 0
+    reached = [level for level in _SIGNIFICANCE_LEVELS if level > floor and (significance[:, -1] >= level).any()]
+    return reached or [max(floor, _SIGNIFICANCE_LEVELS[-1])]
+
+
 def _inverse_frequencies(texts: DataFrame, vocabulary: pa.Array) -> np.ndarray:
     """The smoothed IDF of each term over the whole corpus, followed by the weight of the word count."""
 
@@ -233,8 +242,9 @@ class ToxicityModel:
             curve = Calibration.fit(votes, marks[: len(votes)], prior, usual=Calibration(np.array([-2.0, 8.0]), -3.0))
             return curve.log_loss(votes, marks[: len(votes)], prior), idf_by_fold[:, -1], curve
 
-        reached = [level for level in _SIGNIFICANCE_LEVELS if (significance[:, -1] >= level).any()]
-        _, chosen_idf, curve = min(map(trial, reached or _SIGNIFICANCE_LEVELS[:1]), key=lambda tried: tried[0])
+        trials = [*map(trial, _levels_to_try(significance, max_terms))]
+        good_enough = _LOSS_TOLERANCE * min(loss for loss, *_ in trials)
+        _, chosen_idf, curve = next(tried for tried in trials if tried[0] <= good_enough)
         index = BlockMaxIndex.of(unit_vectors(counts, chosen_idf), len(chosen_idf))
         return cls(vocabulary, chosen_idf, index, hashes, marks, k, curve)
 
