@@ -8,7 +8,7 @@ whole corpus, so the suffixes are dealt out such that equal windows meet:
 2. An anchor that occurs once is in no repeated window, so its piece is never cut out of the text.
 3. The other pieces are shuffled by anchor. Each task sorts their suffixes, a block at a time, and a window
    is repeated if it has its whole length in common with a neighbour in that order.
-4. A frequent anchor is spread over several blocks. Their distinct pieces go round again under longer
+4. A frequent anchor is spread over several blocks. Their distinct windows go on under longer
    anchors, which part them. At worst the anchor is the whole window, and a block passes on one piece.
 
 Hashes only decide where bytes go. Whether two windows are equal is decided by their bytes.
@@ -30,7 +30,6 @@ from landloom.llm.batches import (
     cut_bytes,
     lists_of,
     numbered,
-    offsets_of,
     owners,
     ranges,
     run_starts,
@@ -45,6 +44,8 @@ from landloom.llm.words import GOLDEN, scrambled
 _PIECE_WINDOWS = 1 << 10
 _BLOCK_BYTES = 1 << 19
 _SCAN_BYTES = 1 << 16
+# Each turn divides the part of a window that its anchor leaves uncovered by this, and so cuts a piece about as often.
+_NARROWING = 6
 
 # A row stands for the windows of text ``key`` from ``start`` on. It has a piece while they are undecided.
 _OUTCOMES = "key binary, start int, windows int, anchor long, occurrences int, piece binary"
@@ -140,51 +141,78 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from held
 
 
-def _repeated_windows(block: pa.RecordBatch, window: int) -> pa.RecordBatch:
-    """The stretches of windows that occur twice in a block. Equal pieces are sorted once and counted."""
-    numbers, distinct = numbered(block["piece"])
-    data, offsets = bytes_of(distinct)
-    starts_window = np.zeros(len(data), dtype=bool)
-    starts_window[ranges(offsets[:-1], np.diff(offsets) - window + 1)] = True
-
-    suffixes = sort_suffixes(data, window, starts_window)
-    like_next = common_prefixes(data, suffixes, window) == window
-    repeated = starts_window & np.repeat(np.bincount(numbers) > 1, np.diff(offsets))
-    repeated[suffixes[:-1][like_next]] = repeated[suffixes[1:][like_next]] = True
-
-    edges = np.union1d(run_starts(repeated), offsets)
-    firsts, lengths = edges[:-1][repeated[edges[:-1]]], np.diff(edges)[repeated[edges[:-1]]]
-    by_piece = np.searchsorted(firsts, offsets)
-    counts = np.diff(by_piece)[numbers]
-    row, stretch = owners(counts), ranges(by_piece[numbers], counts)
-    start = block["start"].to_numpy()[row] + firsts[stretch] - offsets[numbers[row]]
-    found = {"key": block["key"].take(row), "start": np.int32(start), "windows": np.int32(lengths[stretch])}
-    return pa.record_batch(found | {name: pa.nulls(len(row), kind) for name, kind in _DECIDED.items()})
-
-
-def _refiled(block: pa.RecordBatch, window: int, anchor_bytes: int) -> pa.RecordBatch:
-    """One copy of each piece whose equals may be in other blocks, cut anew by longer anchors."""
-    spread = block.filter(pc.greater(block["parts"], 1))
-    spread = spread.take(np.unique(numbered(spread["piece"])[0], return_index=True)[1])
-    data, offsets = bytes_of(spread["piece"])
-    runs = Runs.of(data, offsets, window, anchor_bytes)
-    return pa.record_batch(
-        {
-            "key": spread["key"].take(runs.text),
-            "start": spread["start"].to_numpy()[runs.text] + runs.start,
-            "windows": runs.windows,
-            "anchor": runs.anchor,
-            "occurrences": runs.occurrences,
-            "piece": cut_bytes(data, offsets[runs.text] + runs.start, runs.windows + window - 1),
-        }
-    )
+def _stretches(marked: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first place and the length of each run of marks within a piece."""
+    edges = np.union1d(run_starts(marked), offsets)
+    return edges[:-1][marked[edges[:-1]]], np.diff(edges)[marked[edges[:-1]]]
+
+
+@dataclass(frozen=True)
+class _SortedBlock:
+    """The distinct pieces of a block, end to end, and what their suffix array says of the window at each place.
+
+    Attributes:
+        numbers: For each row of the block, which of the distinct pieces it has.
+        first_of_its_kind: Marks exactly one of all equal windows.
+    """
+
+    rows: pa.RecordBatch
+    numbers: np.ndarray
+    data: np.ndarray
+    offsets: np.ndarray
+    repeated: np.ndarray
+    first_of_its_kind: np.ndarray
+
+    @classmethod
+    def of(cls, rows: pa.RecordBatch, window: int) -> "_SortedBlock":
+        numbers, distinct = numbered(rows["piece"])
+        data, offsets = bytes_of(distinct)
+        starts = np.zeros(len(data), dtype=bool)
+        starts[ranges(offsets[:-1], np.diff(offsets) - window + 1)] = True
+
+        suffixes = sort_suffixes(data, window, starts)
+        like_next = common_prefixes(data, suffixes, window) == window
+        repeated = starts & np.repeat(np.bincount(numbers) > 1, np.diff(offsets))
+        repeated[suffixes[:-1][like_next]] = repeated[suffixes[1:][like_next]] = True
+        starts[suffixes[1:][like_next]] = False
+        return cls(rows, numbers, data, offsets, repeated, starts)
+
+    def repeats(self) -> pa.RecordBatch:
+        """The stretches of windows that occur twice in the block."""
+        firsts, lengths = _stretches(self.repeated, self.offsets)
+        by_piece = np.searchsorted(firsts, self.offsets)
+        counts = np.diff(by_piece)[self.numbers]
+        row, stretch = owners(counts), ranges(by_piece[self.numbers], counts)
+        start = self.rows["start"].to_numpy()[row] + firsts[stretch] - self.offsets[self.numbers[row]]
+        found = {"key": self.rows["key"].take(row), "start": np.int32(start), "windows": np.int32(lengths[stretch])}
+        return pa.record_batch(found | {name: pa.nulls(len(row), kind) for name, kind in _DECIDED.items()})
+
+    def refiled(self, window: int, anchor_bytes: int) -> pa.RecordBatch:
+        """One copy of each window whose equals may be in other blocks, in new pieces under longer anchors."""
+        origins = self.rows.drop_columns("piece").take(np.unique(self.numbers, return_index=True)[1])
+        spread = np.repeat(origins["parts"].to_numpy() > 1, np.diff(self.offsets))
+        firsts, lengths = _stretches(self.first_of_its_kind & spread, self.offsets)
+        runs = Runs.of(*bytes_of(cut_bytes(self.data, firsts, lengths + window - 1)), window, anchor_bytes)
+        places = firsts[runs.text] + runs.start
+        piece = np.searchsorted(self.offsets, places, side="right") - 1
+        return pa.record_batch(
+            {
+                "key": origins["key"].take(piece),
+                "start": np.int32(origins["start"].to_numpy()[piece] + places - self.offsets[piece]),
+                "windows": runs.windows,
+                "anchor": runs.anchor,
+                "occurrences": runs.occurrences,
+                "piece": cut_bytes(self.data, places, runs.windows + window - 1),
+            }
+        )
 
 
 def _compare(pieces: DataFrame, window: int, next_anchor_bytes: int, turn: int) -> DataFrame:
     def by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in filter(len, _blocks(batches)):
-            yield _repeated_windows(block, window)
-            yield _refiled(block, window, next_anchor_bytes)
+        for rows in filter(len, _blocks(batches)):
+            block = _SortedBlock.of(rows, window)
+            yield block.repeats()
+            yield block.refiled(window, next_anchor_bytes)
 
     part = F.pmod(F.xxhash64("key", "start", F.lit(turn)), "parts")
     dealt = pieces.repartition("anchor", part).sortWithinPartitions("anchor")
@@ -209,11 +237,13 @@ def _covered_spans(stretches: DataFrame, window: int) -> DataFrame:
 
 def _repeated_spans(texts: DataFrame, window: int, group_pieces: int) -> DataFrame:
     """The ``key`` and ``spans`` of each text that has a repeated window."""
-    runs = staged(_anchors(texts, window, anchor_bytes=max(window // 5, 1)), "anchors")
+    anchor_bytes = max(window // 5, 1)
+    runs = staged(_anchors(texts, window, anchor_bytes), "anchors")
     pieces = _cut_pieces(texts, _with_parts(runs, group_pieces), window)
     found = []
     while True:
-        outcomes = _compare(pieces, window, window if found else window - window // 4, turn=len(found))
+        anchor_bytes = window - (window - anchor_bytes) // _NARROWING
+        outcomes = _compare(pieces, window, anchor_bytes, turn=len(found))
         found.append(outcomes.where("anchor IS NULL"))
         undecided = outcomes.where("anchor IS NOT NULL")
         if undecided.isEmpty():
