@@ -2,7 +2,7 @@
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from landloom.jobs import JOBS
@@ -10,12 +10,12 @@ from landloom.session import build_session
 from landloom.sources.stored import output_table
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="landloom", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="show the jobs and what each is for")
     run = commands.add_parser("run", help="run one job")
-    run.add_argument("job", choices=JOBS, metavar="JOB")
+    run.add_argument("job", choices=jobs, metavar="JOB")
     run.add_argument("data_dir", help="the folder with the input tables, as <table>.parquet")
     run.add_argument(
         "--output-dir", help="where to store the job's tables and result; without it the first rows are shown"
@@ -25,15 +25,15 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
     """List the jobs, or run the one that the arguments name."""
-    options = _parser().parse_args(arguments)
+    options = _parser(jobs).parse_args(arguments)
     if options.command == "list":
-        for name, job in JOBS.items():
+        for name, job in jobs.items():
             print(f"{name:30} {inspect.getdoc(job).splitlines()[0]}")
         return
 
-    job, spark = JOBS[options.job], build_session(options.master)
+    job, spark = jobs[options.job], build_session(options.master)
     accepted = inspect.signature(job).parameters
     result = job(spark, **{name: value for name, value in vars(options).items() if name in accepted and value})
     if options.output_dir:

@@ -65,10 +65,11 @@ def _jaro_batch(first: pd.Series, second: pd.Series) -> pd.Series:
 
 
 def jaro_distance(first: str, second: str) -> Column:
-    """The :func:`jaro` distance of two text columns, ignoring case. Spark has no such function."""
+    """The :func:`jaro` distance of two text columns, ignoring case. Only texts that differ go to Python."""
     # Marked non-deterministic only so that a filter on the distance doesn't compute it again.
     score = F.pandas_udf(_jaro_batch, DoubleType()).asNondeterministic()
-    return score(F.lower(first), F.lower(second))
+    a, b = F.lower(first), F.lower(second)
+    return F.when(a == b, 0.0).otherwise(score(F.when(a != b, a), F.when(a != b, b)))
 
 
 def _composed_batch(texts: pd.Series) -> pd.Series:

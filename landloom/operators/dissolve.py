@@ -40,12 +40,9 @@ def _merged(pieces: DataFrame, groups: list[str], summed: list[str]) -> DataFram
 def _merged_by_cluster(polygons: DataFrame, key: str, order: str, summed: list[str], per_merge: int) -> DataFrame:
     """Merge each cluster of touching polygons as a tree, neighbours first, and put a key's clusters side by side."""
     named = polygons.withColumn("shape_id", F.to_json(F.struct(key, order)))
-    pieces = materialize(
-        with_component(named, "shape_id", contact_links(named)).selectExpr(
-            key, "component", order, *summed, "shape.members", f"floor(shape.min_y / {_BAND_M}D) AS _band", "shape.min_x"
-        )
-    )
-    cluster = [key, "component"]
+    cluster, band = [key, "component"], f"floor(shape.min_y / {_BAND_M}D) AS _band"
+    clustered = with_component(named, "shape_id", contact_links(named))
+    pieces = materialize(clustered.selectExpr(*cluster, order, *summed, "shape.members", band, "shape.min_x"))
     largest = pieces.groupBy(*cluster).count().agg(F.max("count")).first()[0]
     pieces = OrderedGroups.of(pieces, cluster, ["_band", "min_x", order]).with_running("_slot", "sum", "1").result()
     while largest > 1:

@@ -25,7 +25,8 @@ BEARING_SPREAD = 0.4
 
 _NUMBER = r"(?:\d+ )?\d+/\d+|\d{1,3}(?:,\d{3})+(?:\.\d+)?|(?:\d+|(?<![\p{L}.]))\.\d+|\d+"
 _HEADING = r"[a-z]*(?:[ -][a-z]+){0,2}?"
-_OFFSET = rf"(?<![\d/])(?<!\d[.,])({_NUMBER})\s*({'|'.join(UNITS_M)})\b\.?\s*(?:to the\s)?({_HEADING})\s*\b(?:of|from)\s"
+_DISTANCE = rf"(?<![\d/])(?<!\d[.,])({_NUMBER})\s*({'|'.join(UNITS_M)})\b\.?"
+_OFFSET = rf"{_DISTANCE}\s*(?:to the\s)?({_HEADING})\s*\b(?:of|from)\s"
 _WORD = r"[\p{L}\p{M}\p{Nd}]+"
 
 

@@ -80,7 +80,8 @@ def location_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: _place_patterns(spark, data_dir),
         lambda: materialize(dated.groupBy(*groups, "hva_skey", "road_section_guid", "location").count()),
     )
-    placed = places.matches(alike.select("location").distinct(), "location").where("isnotnull(average_lat + average_lon)")
+    matched = places.matches(alike.select("location").distinct(), "location")
+    placed = matched.where("average_lat IS NOT NULL AND average_lon IS NOT NULL")
     names = Lookup.of(placed.selectExpr("location", "true AS has_name").distinct())
     harvest = keys.narrowed("hva_skey", "has_point", "defers_to_road")
     roads = keys.narrowed("guid", "has_point AS road_has_point")

@@ -48,13 +48,16 @@ def follow_audit_log(log: DataFrame, table_days: StoredTable, statuses: StoredTa
         rows = materialize(rows)
         table_days.upsert(rows, [*_NIGHT, "table_name"], ["good"], batch)
         nights = Lookup.of(rows.select(*_NIGHT).distinct())
-        statuses.substitute(nights.rows, _outcomes(nights.join(table_days.read(), _NIGHT, "semi", null_safe=True)), batch)
+        known = nights.join(table_days.read(), _NIGHT, "semi", null_safe=True)
+        statuses.substitute(nights.rows, _outcomes(known), batch)
 
     statuses.create(_outcomes(reports).schema)
     return feed.start(reports, store)
 
 
-def count_changes_by_day(changes: DataFrame, tallies: StoredTable, late_rows: StoredTable, feed: Feed) -> StreamingQuery:
+def count_changes_by_day(
+    changes: DataFrame, tallies: StoredTable, late_rows: StoredTable, feed: Feed
+) -> StreamingQuery:
     """Note each change once in ``tallies``, which :func:`daily_changes` reads, and copy late ones to ``late_rows``.
 
     Changes may come in any order and at any delay. A redelivered one keeps its first ``extracted_at``,

@@ -79,7 +79,9 @@ def test_most_declared_regions_are_predicted(spark, tables):
     assert fmean(row.predicted_region == row.known_region for row in rows if row.known_region) >= 0.7
 
 
-@pytest.mark.parametrize("job, answer", [(applications.predict_rejection, 0.5), (applications.predict_decision_days, 0)])
+@pytest.mark.parametrize(
+    "job, answer", [(applications.predict_rejection, 0.5), (applications.predict_decision_days, 0)]
+)
 def test_without_training_rows_everyone_gets_the_same_answer(spark, tmp_path, job, answer):
     tables = make_tables(tmp_path, permits=[{"received_date": CUTOFF}] * 2)
     assert [row[-1] for row in job(spark, tables.folder).collect()] == [answer] * 2
@@ -96,7 +98,8 @@ def test_every_one_of_5000_offices_reaches_the_models(spark, tmp_path):
         for number in range(5000)
     ]
     rows = read_table(spark, make_tables(tmp_path, permits=permits).folder, "permits")
-    for train, high in ((applications.train_rejection, "risk > 0.5"), (applications.train_decision_days, "predicted_days > 99")):
+    trainers = {applications.train_rejection: "risk > 0.5", applications.train_decision_days: "predicted_days > 99"}
+    for train, high in trainers.items():
         assert train(rows).transform(rows).where(f"({high}) = (rejected_date IS NOT NULL)").count() == 5000
 
 

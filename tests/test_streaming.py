@@ -89,7 +89,8 @@ def test_a_batch_upsert_resumes_and_takes_in_a_quarter_that_grew(spark, tmp_path
 def test_another_delivery_of_the_same_size_is_merged(spark, tmp_path):
     deliveries = [[change(1, 1, NOON), change(2, 2, NOON)], [change(3, 1, NOON + DAY), change(4, 3, NOON)]]
     for run, changes in enumerate(deliveries):
-        replica = incremental_upsert(spark, make_tables(tmp_path / str(run), tenure_changes=changes).folder, str(tmp_path))
+        tables = make_tables(tmp_path / str(run), tenure_changes=changes)
+        replica = incremental_upsert(spark, tables.folder, str(tmp_path))
     assert_rows(replica.select("hva_skey", "change_id"), [(1, 3), (2, 2), (3, 4)])
 
 

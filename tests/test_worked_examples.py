@@ -89,7 +89,8 @@ def test_days_without_rows_neither_break_nor_lengthen_a_streak(spark, tmp_path):
 
 
 def test_runs_are_missed_from_an_applications_first_day(spark, tmp_path):
-    listed = [control("app", name) for name in ("a", "b", "b", None)] + [control("new", "c"), control("app", "d", active="y")]
+    listed = [control("app", name) for name in ("a", "b", "b", None)]
+    listed += [control("new", "c"), control("app", "d", active="y")]
     tables = make_tables(tmp_path, replication_audit=AUDIT, replication_control=listed)
     assert_rows(
         audit_reports.audit_missing_runs(spark, tables.folder, day(3)).drop("application_name"),
@@ -98,10 +99,11 @@ def test_runs_are_missed_from_an_applications_first_day(spark, tmp_path):
 
 
 def test_a_plan_orders_ties_by_name_and_warns_of_shared_targets(spark, tmp_path):
-    listed = [control("app", "b", 9), control("app", "B", 9, custom="y", query="Q"), control("app", None), control(None, "x")]
-    listed += [control("app", "a", 10, target=None, custom="Y", query="Q")] * 2
+    listed = [control("app", "b", 9), control("app", "B", 9, custom="y", query="Q"), control("app", None)]
+    listed += [control("app", "a", 10, target=None, custom="Y", query="Q")] * 2 + [control(None, "x")]
+    tables = make_tables(tmp_path, replication_control=listed)
     assert_rows(
-        nightly.replication_plan(spark, make_tables(tmp_path, replication_control=listed).folder).drop("application_name"),
+        nightly.replication_plan(spark, tables.folder).drop("application_name"),
         [
             (1, "src.B", "copy.B", "SELECT * FROM src.B", True),
             (2, "src.b", "copy.b", "SELECT * FROM src.b", True),
@@ -118,7 +120,8 @@ def application(name, received, decided=None, **others):
 def test_a_backlog_carries_old_applications_through_quiet_months(spark, tmp_path):
     rows = [application("old", date(2018, 12, 22), date(2019, 3, 31)), application("bad", day(2), day(1))]
     rows += [application("open", date(2019, 1, 31))] * 2 + [application("undated", None, day(1))]
-    months = sorted(row[1:] for row in workload.permit_backlog_monthly(spark, make_tables(tmp_path, permits=rows).folder).collect())
+    backlog = workload.permit_backlog_monthly(spark, make_tables(tmp_path, permits=rows).folder)
+    months = sorted(row[1:] for row in backlog.collect())
     assert len(months) == 72
     assert [month[1:] for month in months[:3]] == [(1, 0, 2, 20.0), (0, 0, 2, 48.0), (0, 1, 1, 59.0)]
 
@@ -150,8 +153,9 @@ def test_a_project_takes_its_latest_name(spark, tmp_path):
         named = {"source_system_acronym": system, "project_name": title, "update_date": updated}
         return application(name, updated, decided, project_id=1, **named)
 
-    rows = [row("p", day(8), "RDW", "b", day(2)), row("p", None, "AZN", "C", day(2)), row("q", day(9), "AZN", None, day(3))]
-    rows += [row(None, None, None, "A", None), {"project_id": 2}, {"permit_id": "r"}]
+    rows = [row("p", day(8), "RDW", "b", day(2)), row("p", None, "AZN", "C", day(2))]
+    rows += [row("q", day(9), "AZN", None, day(3)), row(None, None, None, "A", None)]
+    rows += [{"project_id": 2}, {"permit_id": "r"}]
     assert_rows(
         workload.project_overview(spark, make_tables(tmp_path, permits=rows).folder),
         [(1, "C", 2, "AZN,RDW", 1, day(2), day(9)), (2, None, 0, "", 0, None, None)],
@@ -183,7 +187,8 @@ def test_namesakes_along_a_meridian(spark, tmp_path):
         place_names=[(number, *place) for number, place in enumerate(places)],
         permits=[{"location": text} for text in ("TWIN", "TWIN", "Twin ")],
     )
-    assert_rows(gazetteer.ambiguous_place_names(spark, tables.folder), [("Twin", 3, 5 * DEGREE_M, DEGREE_M, 3 * DEGREE_M, 2)])
+    found = gazetteer.ambiguous_place_names(spark, tables.folder)
+    assert_rows(found, [("Twin", 3, 5 * DEGREE_M, DEGREE_M, 3 * DEGREE_M, 2)])
 
 
 def test_a_places_first_row_counts_even_with_nulls(spark, tmp_path):
@@ -196,6 +201,5 @@ def test_a_places_first_row_counts_even_with_nulls(spark, tmp_path):
 
 def test_a_parcels_first_row_counts_even_without_a_shape(spark, tmp_path):
     parcels = [(9, 1, "POINT (1 1)"), (8, 1, "POINT (1 1)"), (7, 1, "point (1 1)"), (2, 1, None), (3, None, "?")]
-    assert_rows(
-        gazetteer.parcel_first(spark, make_tables(tmp_path, parcels=parcels).folder), [(1, 2, None, 4, 2), (None, 3, "?", 1, 1)]
-    )
+    firsts = gazetteer.parcel_first(spark, make_tables(tmp_path, parcels=parcels).folder)
+    assert_rows(firsts, [(1, 2, None, 4, 2), (None, 3, "?", 1, 1)])
