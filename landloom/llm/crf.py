@@ -18,6 +18,7 @@ from landloom.llm.words import Words, scrambled, sequence_hashes
 CONTEXT = (-2, -1, 0, 1, 2)
 SURROUNDING_MARKS = ".,;:!?\"'"
 
+_LONGEST_CHAIN = 1 << 11
 _LENGTH_STEPS = (2, 3, 4, 6, 12, 16, 24)
 _LONGEST_SHAPE = 8
 _LONGEST_NUMBER = 12
@@ -74,11 +75,12 @@ class Chains:
 
     @classmethod
     def of(cls, words: Words) -> "Chains":
-        """Take each text of ``words`` as a sequence."""
-        lengths = words.per_text()
+        """Take each text of ``words`` as a sequence. A very long one is several, whose words still see each other."""
+        firsts = run_starts(words.text, ranges(0, words.per_text()) // _LONGEST_CHAIN)
+        lengths = np.diff(firsts, append=len(words.text))
         longest_first = np.argsort(-lengths, kind="stable")
         running = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
-        word = offsets_of(lengths)[longest_first[ranges(0, running)]] + owners(running)
+        word = firsts[longest_first[ranges(0, running)]] + owners(running)
 
         reach = max(map(abs, CONTEXT))
         spaced = np.arange(len(word)) + reach * (words.text + 1)

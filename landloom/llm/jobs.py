@@ -50,7 +50,8 @@ PAGE_ARCHIVE_SQL = """
                        THEN nullif(max(page_id) OVER (PARTITION BY payload_digest), page_id) END AS refers_to
         FROM hashed
     )
-    SELECT page_id, payload_bytes, payload_digest, if(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to
+    SELECT page_id, payload_bytes, payload_digest,
+           if(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to
     FROM referred"""
 
 
@@ -141,3 +142,20 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = with_fields(read_table(spark, data_dir, "documents"), F.struct(tagger.spans("text").alias("found")))
     digest = F.sha2(listed(matched), 256).alias("base_sha256")
     return docs.select("doc_id", *map(count, PATTERNS), digest, listed(F.col("found")).alias("spans"))
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        document_languages,
+        document_quality,
+        source_mix,
+        page_archive,
+        document_toxicity,
+        nearest_embeddings,
+        near_duplicates,
+        repeated_passages,
+        token_round_trip,
+        personal_data,
+    )
+}

@@ -81,7 +81,8 @@ def plan_mix(
     rate = F.coalesce(F.try_divide(target, source_size), F.lit(0.0))
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), id_column, text), 11) / float(1 << 53)
     copies = (F.floor(rate) + (draw < rate - F.floor(rate)).cast("int")).cast("int")
-    plan = F.struct(size.alias("size"), source_size.alias("source_size"), target.alias("target"), copies.alias("copies"))
+    fields = {"size": size, "source_size": source_size, "target": target, "copies": copies}
+    plan = F.struct(*(value.alias(field) for field, value in fields.items()))
     return by_source.join(docs, source, null_safe=True).withColumn(into, plan).drop(name)
 
 

@@ -63,7 +63,9 @@ class Pattern:
 
 
 PATTERNS = {
-    "email": Pattern(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", "@", guard=r"(?:\G|(?<![A-Za-z0-9._%+-]))"),
+    "email": Pattern(
+        r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", "@", guard=r"(?:\G|(?<![A-Za-z0-9._%+-]))"
+    ),
     "ip": Pattern(r"[0-9]+(?:\.[0-9]+){3}", r"\.[0-9]+\.[0-9]", _is_ip_address, guard="(?<![0-9])"),
     "card": Pattern(r"[0-9](?:[\x20-]?[0-9])+", r"[0-9][\x20-]?[0-9]", _is_card_number),
     "phone": Pattern(r"\+[0-9][\x20().0-9-]+[0-9]", r"\+[0-9]", lambda match: 10 <= len(_digits(match)) <= 15),
@@ -97,6 +99,15 @@ class _Lines:
         return list(regex.finditer(WORD_PATTERN, self.texts[line].as_py()))
 
 
+def _word_labels(lines: _Lines, spans_by_row: list[list], kinds: list[str]) -> Iterator[int]:
+    """For each word, the kind of the first span that it overlaps, counted from 1; else 0."""
+    for line, (row, offset) in enumerate(zip(lines.row, lines.start)):
+        for word in lines.words(line):
+            start, end = offset + word.start(), offset + word.end()
+            overlapping = (span for span in spans_by_row[row] if span.start < end and start < span.end)
+            yield next((kinds.index(span.kind) + 1 for span in overlapping), 0)
+
+
 def _masked(text: str, spans: list[Span]) -> str:
     pieces, done = [], 0
     for span in spans:
@@ -130,13 +141,10 @@ class PiiTagger:
         """
         rows = labelled.where("text IS NOT NULL").orderBy(F.xxhash64("text")).limit(max_rows).collect()
         kinds = sorted({span.kind for row in rows for span in row.spans or []})
-        lines, labels = _Lines.of(pa.array([row.text for row in rows], pa.string())), []
-        for line, (row, start) in enumerate(zip(lines.row, lines.start)):
-            for word in lines.words(line):
-                spans = (s for s in rows[row].spans or [] if s.start < start + word.end() and start + word.start() < s.end)
-                labels.append(next((kinds.index(span.kind) + 1 for span in spans), 0))
+        lines = _Lines.of(pa.array([row.text for row in rows], pa.string()))
+        labels = np.fromiter(_word_labels(lines, [row.spans or [] for row in rows], kinds), int)
         cues = {word: group for group, words in enumerate(cue_words.values()) for word in words}
-        return cls(kinds, ShapeCrf.fit(Words.of(lines.texts), np.array(labels, int), len(kinds) + 1, cues, ridge, steps))
+        return cls(kinds, ShapeCrf.fit(Words.of(lines.texts), labels, len(kinds) + 1, cues, ridge, steps))
 
     def _tagged_spans(self, texts: pa.Array) -> Iterator[tuple[int, Span]]:
         """Each run of words with one label, without the punctuation around it."""
@@ -179,7 +187,7 @@ class PiiTagger:
         return batch_function(find_spans, returns, _BATCH_BYTES)(text)
 
     def masked(self, text: Column | str) -> Column:
-        """The text with each span, or run of overlapping spans, replaced by a mark like ``<EMAIL>``. Null stays null."""
+        """The text with a mark like ``<EMAIL>`` for each span or run of overlapping spans. Null stays null."""
 
         def mask_spans(texts: pa.Array) -> pa.Array:
             found = zip(texts.to_pylist(), self._spans_by_row(texts))

@@ -18,7 +18,7 @@ CUE_WORDS = {
     "phone": ("tel", "phone", "telephone", "mobile", "fax", "call", "telefon", "téléphone", "teléfono"),
     "identity": ("ssn", "passport", "licence", "license"),
     "secret": ("password", "passwd", "passwort", "secret", "token", "api_key", "apikey", "access_key"),
-    "reference": ("order", "invoice", "isbn", "page", "version", "commit", "chapter", "item"),
+    "catalogue": ("order", "invoice", "isbn", "page", "version", "commit", "chapter", "item"),
 }
 
 # In a form, {group} is a cue word, {Group} the same with a capital, and [kind|...] a labelled span.
@@ -47,7 +47,7 @@ HARMLESS_FORMS = (
     *("#", "##", "###", "####", "#####", "#########", "## ^~", "### ^~ ^~", "#,###", "##.##", "##:##", "(####)"),
     *("####-##-##", "##/##/####", "####-####", "###-###", "#.#.#", "###.##.###.###", "################", "^^###"),
     *("#### #### #### ####", "####-####-####-####", "~.##@~#.~.~", "~://~.~/~/####", "%", "~: ~", "* ~", "-", "<~>"),
-    *("{reference} ###-####", "{Reference} #######", "{reference} %", "{reference} ^^#######", "{title} ~"),
+    *("{catalogue} ###-####", "{Catalogue} #######", "{catalogue} %", "{catalogue} ^^#######", "{title} ~"),
     *("{street}", "{Street} ~", "{phone} ~", "{identity} ~", "{Identity} ^~", "{secret} ~", "{Secret}: ~ ~"),
 )
 # The share of harmless forms that come in a row, as in a table or a heading.

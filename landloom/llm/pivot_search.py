@@ -223,7 +223,8 @@ class PivotIndex:
             step, lists = _BATCH_NUMBERS // len(ring_shard) + 1, []
             for rows in (slice(at, at + step) for at in range(0, len(vectors), step)):
                 bounds = rings.bounds(_matrix(vectors[rows], pivots.shape[1]), pivots)
-                wanted = np.maximum.reduceat(bounds, firsts, 1) >= floors[rows].fill_null(_UNREACHED).to_numpy()[:, None]
+                needed = floors[rows].fill_null(_UNREACHED).to_numpy()
+                wanted = np.maximum.reduceat(bounds, firsts, axis=1) >= needed[:, None]
                 lists.append(lists_of(ring_shard[firsts][np.nonzero(wanted)[1]], wanted.sum(axis=1)))
             return pa.concat_arrays(lists)
 

@@ -24,7 +24,8 @@ def test_the_kernel_counts_shared_ngrams_once():
         return {data[at : at + n] for n in range(1, 5) for at in range(len(data) - n + 1)}
 
     landmarks, texts = ["Banana bread", "año 2000", "\x00\x00a"], ["bandana banana", "Ñandú", *ODD_TEXTS]
-    expected = [[len(grams(a) & grams(b)) / (len(grams(a)) * len(grams(b)) or 1) ** 0.5 for b in landmarks] for a in texts]
+    sets, landmark_sets = ([*map(grams, side)] for side in (texts, landmarks))
+    expected = [[len(a & b) / (len(a) * len(b) or 1) ** 0.5 for b in landmark_sets] for a in sets]
     assert Landmarks.of(pa.array(landmarks)).kernel(pa.array(texts)) == pytest.approx(np.array(expected))
 
 

@@ -34,8 +34,9 @@ PLAIN_RULES = {
 
 
 def plain_spans(text):
-    rules = PLAIN_RULES.items()
-    found = [(kind, *match.span()) for kind, (form, ok) in rules for match in re.finditer(form, text or "") if ok(match[0])]
+    found = []
+    for kind, (form, passes) in PLAIN_RULES.items():
+        found += [(kind, *match.span()) for match in re.finditer(form, text or "") if passes(match[0])]
     return sorted(found, key=lambda span: span[1])
 
 
@@ -60,8 +61,9 @@ def test_viterbi_and_forward_backward_equal_all_paths():
 
 def test_pattern_spans_equal_plain_searches(tagger, table):
     draw = random.Random(0)
-    bits = ["a", "_", "@", ".", "-", " ", "+", "1", "256", "007", "é😀", "٣", "\n", "b@c.d", "1.2.3", "4111 1111 1111 1111"]
-    texts = ["".join(draw.choices([*bits, "+1 (555) 555-0100"], k=draw.randrange(14))) for _ in range(3000)]
+    bits = ["a", "_", "@", ".", "-", " ", "+", "1", "256", "007", "é😀", "٣", "\n", "b@c.d", "1.2.3"]
+    bits += ["4111 1111 1111 1111", "+1 (555) 555-0100"]
+    texts = ["".join(draw.choices(bits, k=draw.randrange(14))) for _ in range(3000)]
     for text, spans in table(texts).select("text", tagger.spans("text")).collect():
         assert [span[:3] for span in spans if span.by_pattern] == plain_spans(text)
 
@@ -75,13 +77,15 @@ def test_unseen_sentences_are_tagged(spark, tagger):
 
 def test_masking_replaces_personal_data_and_nothing_else(tagger, table):
     expected = {
-        "😀 first\nAsk Dr. Élodie Brandt, or write to e.b@example.org.": "😀 first\nAsk Dr. <NAME>, or write to <EMAIL>.",
+        "😀 first\nAsk Dr. Élodie Brandt, or mail e.b@example.org.": "😀 first\nAsk Dr. <NAME>, or mail <EMAIL>.",
         "They live at 221 Maple Street and use 10.0.0.1": "They live at <ADDRESS> and use <IP>",
         "dial +1 (555) 555-0100 or (555) 555-0199 today": "dial <PHONE> or <LOCAL_PHONE> today",
         "with password=9f8e7d6c5b4a39281706 for 000-12-3456": "with <SECRET> for <ID_NUMBER>",
         "to 1.2.3.4@example.org": "to <EMAIL>",
     }
-    clean = [*ODD_TEXTS, "On 2024-05-17 New York had 1,200 visitors. The road is long.", "a" * 300_000 + " @", prose(0, 30_000)]
+    clean = [*ODD_TEXTS, "On 2024-05-17 New York had 1,200 visitors. The road is long."]
+    clean += ["a" * 300_000 + " @", prose(0, 30_000)]
+    expected[f"{prose(0, 4095)} Mrs. Brandt"] = f"{prose(0, 4095)} Mrs. <NAME>"
     expected |= {text: text for text in [*clean, "A Heading In Capitals " * 50, "9" * 300_000 + " 0.0.0." + "9" * 5000]}
     assert dict(table(list(expected)).select("text", tagger.masked("text")).collect()) == expected
 

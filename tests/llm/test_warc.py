@@ -66,20 +66,23 @@ def test_filters_are_pushed_down_and_keep_their_meaning(spark, tmp_path):
     assert len(list(tmp_path.iterdir())) > 4
     read = read_warc(spark, str(tmp_path), records.columns)
     pushed = "record_type IN ('resource', 'x') AND target_uri LIKE '%/1%' AND `Crawl-Depth` > '0'"
-    for condition in (pushed, "true", "target_uri != 'http://example.org/1' AND length(payload) < 9", "target_uri IS NULL"):
+    partly_pushed = "target_uri != 'http://example.org/1' AND length(payload) < 9"
+    for condition in (pushed, "true", partly_pushed, "target_uri IS NULL"):
         assert Counter(read.where(condition).collect()) == Counter(records.where(condition).collect())
     assert "Filter " not in read.where(pushed)._jdf.queryExecution().executedPlan().toString()
 
 
 def test_large_copies_revisit_the_largest_id(spark, tmp_path):
     large, small = "é" * 500, "e" * 999
-    rows = [(3, "a\r\nb", large), (9, None, large), (9, "c", large), (None, "d", large), (4, "e", small), (5, "f", small)]
+    rows = [(3, "a\r\nb", large), (9, None, large), (9, "c", large), (None, "d", large)]
+    rows += [(4, "e", small), (5, "f", small)]
     rows += [(100 + at, "g", text) for at, text in enumerate([*ODD_TEXTS, prose(0, 300_000)])]
     archive_pages(with_clashing_columns(spark.createDataFrame(rows, PAGES)), str(tmp_path))
 
     def expected(page_id, html):
         payload, revisit = (html or "").encode(), html == large and page_id != 9
-        return page_id, len(payload), hashlib.sha1(payload).hexdigest(), *(("revisit", 9) if revisit else ("response", None))
+        kind = ("revisit", 9) if revisit else ("response", None)
+        return page_id, len(payload), hashlib.sha1(payload).hexdigest(), *kind
 
     listed = archived_pages(spark, str(tmp_path)).drop("url").collect()
     assert Counter(map(tuple, listed)) == Counter(expected(page_id, html) for page_id, _, html in rows)
@@ -94,4 +97,5 @@ def test_no_pages_make_an_empty_archive(spark, tmp_path):
 
 def test_the_sample_equals_its_statement(spark, data_dir, duck):
     duck.execute(f"CREATE OR REPLACE VIEW pages AS FROM '{data_dir}/pages.parquet'")
-    assert Counter(map(tuple, page_archive(spark, data_dir).collect())) == Counter(duck.sql(PAGE_ARCHIVE_SQL).fetchall())
+    expected = duck.sql(PAGE_ARCHIVE_SQL).fetchall()
+    assert Counter(map(tuple, page_archive(spark, data_dir).collect())) == Counter(expected)
