@@ -2,11 +2,14 @@
 
 1. Copies of a text become one *node*. Its MinHash signature is cut into bands, and the nodes that agree on
    a band share a *bucket*. Bands and their rows are chosen for a target recall at the threshold.
-2. Each node that shares a bucket moves into one *cell*: a part, of bounded size, of its largest bucket.
-   Near copies share most of their buckets, so they end up in few cells.
+2. Each node that shares a bucket takes the most typical node of its largest bucket as its *home*, which near
+   copies mostly agree on. A home's nodes are cut into *cells* of bounded size.
 3. Two cells that meet in a bucket, or a cell with itself, make a *tile*. A task verifies a tile on the full
    n-gram sets with matrix products. Two nodes are in one tile only, however many bands they share.
 4. A tile gives each node's number of links and a spanning forest of them, never the pairs themselves.
+
+Where a home has several cells, its nodes are first compared with its own text. The Jaccard distance is a metric,
+so the nodes very near that text, its *core*, are all linked to each other and need no tiles among themselves.
 """
 
 from collections.abc import Iterator
@@ -17,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landloom.llm.batches import batch_function, lists_of, run_starts, unused_name
+from landloom.llm.batches import batch_function, lists_of, numbered, run_starts, slices, unused_name
 from landloom.llm.staging import staged
 from landloom.llm.words import Words, scrambled
 from landloom.operators.components import with_component
@@ -80,6 +83,16 @@ def similarities(texts: pa.Array, left: slice, right: slice, n: int) -> np.ndarr
     return common / (sizes[left, None] + sizes[right] - common)
 
 
+def _similarities_to(texts: pa.Array, centres: pa.Array, n: int) -> pa.Array:
+    """The similarity of each text with the centre beside it. Texts that share a centre are compared together."""
+    found, (numbers, distinct) = np.zeros(len(texts)), numbered(centres)
+    for number in range(len(distinct)):
+        rows = np.flatnonzero(numbers == number)
+        groups = (pa.concat_arrays([distinct[number : number + 1], some]) for some in slices([texts.take(rows)]))
+        found[rows] = np.concatenate([similarities(group, slice(1), slice(1, None), n)[0] for group in groups])
+    return pa.array(found)
+
+
 def _forest(linked: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """For the nodes of both sides of a tile, the lowest node that its links lead to."""
     nothing = np.iinfo(np.int64).max
@@ -138,15 +151,19 @@ class JaccardJoin:
         - ``n_links``: how many other documents it is linked to, copies included.
         """
         signed = self._signed(docs, id_column, text)
-        return signed.join(self._linked_texts(signed, docs, text).hint("shuffle_hash"), "key", "left").select(
+        linked = self._linked_texts(signed, docs, text, core_similarity=(1 + self.threshold) / 2)
+        return signed.join(linked.hint("shuffle_hash"), "key", "left").select(
             F.col("id").alias(id_column),
             F.coalesce("class_id", "id").alias("class_id"),
             F.coalesce("n_links", F.lit(0)).alias("n_links"),
         )
 
     def deduplicate(self, docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
-        """Keep one row of each class, unchanged: one with the lowest id."""
-        linked = self._linked_texts(self._signed(docs, id_column, text), docs, text)
+        """Keep one row of each class, unchanged: one with the lowest id.
+
+        Links aren't counted here, so a core may take in every text that is linked to its centre.
+        """
+        linked = self._linked_texts(self._signed(docs, id_column, text), docs, text, core_similarity=self.threshold)
         key, found = unused_name(docs, "key"), unused_name(docs, "linked")
         verdicts = linked.select(F.col("key").alias(key), F.struct("class_id", "leads", "copies").alias(found))
         joined = docs.withColumn(key, _text_key(text)).join(verdicts.hint("shuffle_hash"), key, "left")
@@ -162,15 +179,14 @@ class JaccardJoin:
         described = docs.select(id_column, _text_key(text), F.octet_length(text), buckets(text))
         return staged(described.toDF("id", "key", "bytes", "buckets"), "signatures")
 
-    def _linked_texts(self, signed: DataFrame, docs: DataFrame, text: str) -> DataFrame:
+    def _linked_texts(self, signed: DataFrame, docs: DataFrame, text: str, core_similarity: float) -> DataFrame:
         """For each text with a copy or a link: ``key``, ``copies``, ``n_links``, ``class_id`` and if it ``leads``."""
         alike = [F.first(name).alias(name) for name in ("bytes", "buckets")]
         distinct = signed.where("size(buckets) > 0").groupBy("key")
         nodes = distinct.agg(F.min("id").alias("id"), F.count("*").alias("copies"), *alike)
-        # Sorting makes a task that is run again number its nodes alike.
-        nodes = staged(nodes.sortWithinPartitions("key").withColumn("node", F.monotonically_increasing_id()), "nodes")
-        placed = self._place_in_cells(nodes)
-        verified = self._verify(_tiles(placed), _filled_cells(placed, docs, text))
+        nodes = staged(nodes.withColumn("node", F.monotonically_increasing_id()), "nodes")
+        placed = self._place_in_cells(_at_home(nodes, docs, text), core_similarity)
+        verified = staged(self._verify(placed).unionByName(_links_in_cores(placed)), "links")
 
         link_counts = verified.groupBy("node").agg(F.sum("links").alias("links"))
         counted = nodes.join(link_counts, "node", "left").selectExpr(
@@ -180,53 +196,81 @@ class JaccardJoin:
         members = staged(with_component(counted.where("n_links > 0"), "node", forest), "linked-nodes")
         leaders = members.groupBy("component").agg(F.expr("min(struct(id IS NULL, id, key)) AS leader"))
         led = members.join(staged(leaders, "leaders").hint("shuffle_hash"), "component")
-        return staged(led.selectExpr("key", "copies", "n_links", "leader.id AS class_id", "key = leader.key AS leads"), "classes")
-
-    def _place_in_cells(self, nodes: DataFrame) -> DataFrame:
-        """Give each node that shares a bucket its ``cell``, and keep only its shared ``buckets``."""
-        memberships = nodes.select("node", F.explode("buckets").alias("bucket"))
-        sizes = staged(memberships.groupBy("bucket").count().where("count > 1"), "bucket-sizes")
-        at_home = (
-            memberships.join(sizes.hint("shuffle_hash"), "bucket")
-            .groupBy("node")
-            .agg(F.expr("max(struct(count, bucket)).bucket AS home"), F.collect_list("bucket").alias("buckets"))
-        )
-        at_home = staged(at_home.join(nodes.select("node", "key", "copies", "bytes"), "node"), "homes")
-        parts = f"ceil(greatest(count(*) / {self.cell_nodes}, sum(bytes) / {self.cell_bytes})) AS parts"
-        homes = staged(at_home.groupBy("home").agg(F.expr(parts)).where("parts > 1"), "parted-homes")
-        cell = F.expr("xxhash64(home, pmod(xxhash64(key), coalesce(parts, 1)))")
-        placed = at_home.join(homes, "home", "left").select("node", "key", "copies", "buckets", cell.alias("cell"))
-        return staged(placed, "cells")
-
-    def _verify(self, tiles: DataFrame, cells: DataFrame) -> DataFrame:
+        classed = led.selectExpr("key", "copies", "n_links", "leader.id AS class_id", "key = leader.key AS leads")
+        return staged(classed, "classes")
+
+    def _place_in_cells(self, housed: DataFrame, core_similarity: float) -> DataFrame:
+        """Add each node's ``cell``, and its home once more as ``core`` if it is in that home's core."""
+        n, size = self.n, f"greatest(count(*) / {self.cell_nodes}, sum(bytes) / {self.cell_bytes})"
+        parts = F.expr(f"ceil({size}) AS parts")
+        crowded = staged(housed.groupBy("home").agg(parts).where("parts > 1").selectExpr("home AS node"), "centres")
+        if crowded.isEmpty():
+            return housed.selectExpr("*", "home AS cell", "bigint(NULL) AS core")
+
+        centres = staged(housed.join(crowded, "node").selectExpr("node AS home", "text AS centre"), "centre-texts")
+        similarity = F.arrow_udf(lambda texts, own: _similarities_to(texts, own, n), "double")("text", "centre")
+        near = housed.join(centres, "home").select("node", F.when(similarity >= core_similarity, F.col("home")))
+        sorted_out = housed.join(staged(near.toDF("node", "core"), "cores"), "node", "left")
+        sorted_out = sorted_out.withColumn("group", F.xxhash64("home", F.isnull("core")))
+        groups = staged(sorted_out.groupBy("group").agg(parts).where("parts > 1"), "parted-groups")
+        cell = F.expr("xxhash64(group, pmod(xxhash64(key), coalesce(parts, 1)))")
+        return staged(sorted_out.join(groups, "group", "left").withColumn("cell", cell), "placed-nodes")
+
+    def _verify(self, placed: DataFrame) -> DataFrame:
         n, threshold = self.n, self.threshold
 
         def by_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                found = [_verify_tile(first.values, second.values, n, threshold) for first, second in zip(*batch.columns)]
+                found = [_verify_tile(a.values, b.values, n, threshold) for a, b in zip(*batch.columns)]
                 yield pa.record_batch(list(np.vstack(found).T), ["node", "links", "root"])
 
+        members = F.collect_list(F.struct("node", "copies", "text")).alias("members")
+        cells = staged(placed.groupBy("cell", "core").agg(members), "cells")
         # Tiles are dealt out evenly, since one cell may meet very many others.
         between = (
-            tiles.join(cells.toDF("a", "first"), "a")
-            .join(cells.toDF("b", "second"), "b")
+            _tiles(placed)
+            .join(cells.selectExpr("cell AS a", "members AS first"), "a")
+            .join(cells.selectExpr("cell AS b", "members AS second"), "b")
             .repartition("a", "b")
             .select("first", "second")
         )
-        within = cells.selectExpr("members AS first", "NULL AS second")
-        return staged(between.union(within).mapInArrow(by_tile, "node long, links long, root long"), "links")
+        within = cells.where("core IS NULL").selectExpr("members AS first", "NULL AS second")
+        return between.union(within).mapInArrow(by_tile, "node long, links long, root long")
+
+
+def _at_home(nodes: DataFrame, docs: DataFrame, text: str) -> DataFrame:
+    """The nodes that share ``buckets``, with ``text`` and ``home``. A node is typical if its buckets are large."""
+    memberships = nodes.select("node", F.explode("buckets").alias("bucket"))
+    sizes = staged(memberships.groupBy("bucket").count().where("count > 1"), "bucket-sizes")
+    sharing = (
+        memberships.join(sizes.hint("shuffle_hash"), "bucket")
+        .groupBy("node")
+        .agg(
+            F.expr("max(struct(count, bucket)).bucket AS largest"),
+            F.sum("count").alias("neighbours"),
+            F.collect_list("bucket").alias("buckets"),
+        )
+    )
+    sharing = staged(sharing.join(nodes.select("node", "key", "copies", "bytes"), "node"), "sharing-nodes")
+    typical = F.expr("max_by(node, struct(neighbours, copies, key)) AS home")
+    centres = sharing.withColumn("largest", F.explode("buckets")).groupBy("largest").agg(typical)
+    homes = staged(sharing.join(staged(centres, "bucket-centres"), "largest").drop("largest", "neighbours"), "homes")
+    texts = docs.select(_text_key(text).alias("key"), F.col(text).alias("text"))
+    return staged(texts.join(homes.hint("shuffle_hash"), "key").distinct(), "housed-nodes")
 
 
 def _tiles(placed: DataFrame) -> DataFrame:
-    """The pairs of different cells, ``a`` and ``b``, that meet in a bucket."""
-    visits = staged(placed.select(F.explode("buckets").alias("bucket"), "cell").distinct(), "bucket-cells")
-    met = visits.toDF("bucket", "a").join(visits.toDF("bucket", "b"), "bucket").where("a < b")
-    return staged(met.select("a", "b").distinct(), "tiles")
-
-
-def _filled_cells(placed: DataFrame, docs: DataFrame, text: str) -> DataFrame:
-    """One row for each ``cell``, with the texts of its ``members``."""
-    texts = docs.select(_text_key(text).alias("key"), F.col(text).alias("text"))
-    joined = texts.join(placed.drop("buckets").hint("shuffle_hash"), "key")
-    members = F.collect_set(F.struct("node", "copies", "text")).alias("members")
-    return staged(joined.groupBy("cell").agg(members), "cell-texts")
+    """The pairs of different cells, ``a`` and ``b``, that meet in a bucket. A core meets others as one party."""
+    visits = placed.selectExpr("explode(buckets) AS bucket", "cell", "coalesce(core, cell) AS party").distinct()
+    visits = staged(visits, "bucket-cells")
+    others = staged(visits.selectExpr("bucket", "party AS other").distinct(), "bucket-parties")
+    met = visits.toDF("bucket", "a", "party").join(others, "bucket").where("party < other")
+    pairs = met.join(visits.toDF("bucket", "b", "other"), ["bucket", "other"])
+    return staged(pairs.select("a", "b").distinct(), "tiles")
+
+
+def _links_in_cores(placed: DataFrame) -> DataFrame:
+    """What the tiles within each core would have given."""
+    members = placed.where("core IS NOT NULL").select("core", "node", "copies")
+    totals = members.groupBy("core").agg(F.sum("copies").alias("total"), F.min("node").alias("root"))
+    return members.join(staged(totals, "core-totals"), "core").selectExpr("node", "total - copies AS links", "root")

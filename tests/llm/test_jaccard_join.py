@@ -5,21 +5,28 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from landloom.llm import jaccard_join
 from landloom.llm.jaccard_join import Banding, JaccardJoin
 from landloom.llm.jobs import near_duplicates
 from tests.llm.texts import ODD_TEXTS, prose, with_clashing_columns, words_of
 
 
+def grams_of(text):
+    words = words_of(text)
+    return {tuple(words[at : at + 5]) for at in range(max(len(words) - 4, bool(words)))}
+
+
+def alike(first, second):
+    return 5 * len(first & second) >= 4 * len(first | second)
+
+
 def plain_classes(ids, texts):
-    sets = [{tuple(words[at : at + 5]) for at in range(max(len(words) - 4, bool(words)))} for words in map(words_of, texts)]
+    sets = [*map(grams_of, texts)]
     holders = defaultdict(set)
     for row, grams in enumerate(sets):
         for gram in grams:
             holders[gram].add(row)
-    links = [
-        {other for other in set().union(*map(holders.get, own)) if 5 * len(own & sets[other]) >= 4 * len(own | sets[other])}
-        for own in sets
-    ]
+    links = [{other for other in set().union(*map(holders.get, own)) if alike(own, sets[other])} for own in sets]
     for row, own_id in enumerate(ids):
         reached = {row}
         while (wider := reached.union(*(links[other] for other in reached))) != reached:
@@ -46,12 +53,27 @@ def test_classes_and_links_equal_all_pairs_when_groups_span_cells(table, as_if_l
     texts = [edited(prose(0, 120), seed, seed % 4) for seed in range(150)]
     texts += [" ".join(words[at : at + 104]) for at in range(0, 290, 10)]
     texts += [" ".join(prose(2, 60).split()[:length]) for length in (54, 44, 35)]
-    texts += [*ODD_TEXTS, *ODD_TEXTS, "one two", " one\ntwo", "two one", prose(3, 100_000), edited(prose(3, 100_000), 0, 9)]
+    texts += [*ODD_TEXTS, *ODD_TEXTS, "one two", " one\ntwo", "two one"]
+    texts += [prose(3, 100_000), edited(prose(3, 100_000), 0, 9)]
     ids = random.Random(0).choices(range(-50, 1000), k=len(texts))
     found = JaccardJoin(cell_nodes=16).classes(table(texts, ids)).collect()
     assert Counter(map(tuple, found)) == Counter(plain_classes(ids, texts))
 
 
+def test_a_large_group_of_near_copies_needs_no_tiles_among_themselves(table, monkeypatch):
+    made, tiles = [], jaccard_join._tiles
+    monkeypatch.setattr(jaccard_join, "_tiles", lambda placed: made.append(tiles(placed)) or made[-1])
+    texts = [edited(prose(0, 400), seed, 1) for seed in range(400)]
+    found = JaccardJoin(cell_nodes=16).classes(table(texts)).collect()
+    assert {row[1:] for row in found} == {(0, 399)} and made[0].count() < 100
+
+
+def test_dropping_near_copies_follows_chains_out_of_a_core(table):
+    texts = [edited(prose(group, 120), seed, seed % 5) for group in (0, 1) for seed in range(80)]
+    kept = JaccardJoin(cell_nodes=16).deduplicate(table(texts)).collect()
+    assert sorted(row.doc_id for row in kept) == sorted({row[1] for row in plain_classes(range(160), texts)})
+
+
 def test_one_whole_row_of_each_class_stays(table):
     first, second = prose(0, 100), prose(1, 100)
     texts = [first, first, first, edited(first, 0, 1), second, second, prose(2, 100), None, ""]
