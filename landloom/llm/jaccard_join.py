@@ -122,6 +122,11 @@ def _text_key(text: str) -> Column:
     return F.unhex(F.substring(F.sha2(text, 256), 1, 32))
 
 
+def _row_key(id_column: str, text: str) -> Column:
+    """Texts are joined by their key and id together, which spreads the copies of one text over all tasks."""
+    return F.struct(_text_key(text).alias("key"), F.col(id_column).alias("id"))
+
+
 @dataclass(frozen=True)
 class JaccardJoin:
     """Links the documents whose sets of ``n`` consecutive words have a Jaccard similarity of ``threshold`` or more.
@@ -151,7 +156,7 @@ class JaccardJoin:
         - ``n_links``: how many other documents it is linked to, copies included.
         """
         signed = self._signed(docs, id_column, text)
-        linked = self._linked_texts(signed, docs, text, core_similarity=(1 + self.threshold) / 2)
+        linked = self._linked_texts(signed, docs.select(_row_key(id_column, text), text), (1 + self.threshold) / 2)
         return signed.join(linked.hint("shuffle_hash"), "key", "left").select(
             F.col("id").alias(id_column),
             F.coalesce("class_id", "id").alias("class_id"),
@@ -163,15 +168,18 @@ class JaccardJoin:
 
         Links aren't counted here, so a core may take in every text that is linked to its centre.
         """
-        linked = self._linked_texts(self._signed(docs, id_column, text), docs, text, core_similarity=self.threshold)
-        key, found = unused_name(docs, "key"), unused_name(docs, "linked")
-        verdicts = linked.select(F.col("key").alias(key), F.struct("class_id", "leads", "copies").alias(found))
-        joined = docs.withColumn(key, _text_key(text)).join(verdicts.hint("shuffle_hash"), key, "left")
-        leads = F.col(found)["leads"] & F.col(found)["class_id"].eqNullSafe(F.col(id_column))
-        single = joined.where(F.isnull(found) | leads & (F.col(found)["copies"] == 1))
-        # The leading id itself may be repeated. Dropping those rows begins before the shuffle, in every task.
-        copied = joined.where(leads & (F.col(found)["copies"] > 1)).dropDuplicates([key])
-        return single.unionByName(copied).drop(key, found)
+        signed, row_key, name = self._signed(docs, id_column, text), _row_key(id_column, text), unused_name(docs, "row")
+        linked = self._linked_texts(signed, docs.select(row_key, text), core_similarity=self.threshold)
+        judged = signed.groupBy("key", "id").count().join(linked.hint("shuffle_hash"), "key")
+        judged = judged.selectExpr(f"struct(key, id) AS {name}", "leads AND id <=> class_id AS stays", "count")
+        surplus = staged(judged.where("NOT stays OR count > 1"), "surplus-rows")
+
+        keyed = docs.withColumn(name, row_key)
+        kept = keyed.join(surplus.select(name).hint("shuffle_hash"), name, "anti")
+        if not (repeated_leaders := surplus.where("stays").select(name)).isEmpty():
+            # Dropping the repeats begins in each task, before they are shuffled.
+            kept = kept.unionByName(keyed.dropDuplicates([name]).join(repeated_leaders, name, "semi"))
+        return kept.drop(name)
 
     def _signed(self, docs: DataFrame, id_column: str, text: str) -> DataFrame:
         banding, n = Banding.for_recall(self.threshold, self.recall, self.max_hashes), self.n
@@ -179,13 +187,13 @@ class JaccardJoin:
         described = docs.select(id_column, _text_key(text), F.octet_length(text), buckets(text))
         return staged(described.toDF("id", "key", "bytes", "buckets"), "signatures")
 
-    def _linked_texts(self, signed: DataFrame, docs: DataFrame, text: str, core_similarity: float) -> DataFrame:
+    def _linked_texts(self, signed: DataFrame, texts: DataFrame, core_similarity: float) -> DataFrame:
         """For each text with a copy or a link: ``key``, ``copies``, ``n_links``, ``class_id`` and if it ``leads``."""
         alike = [F.first(name).alias(name) for name in ("bytes", "buckets")]
         distinct = signed.where("size(buckets) > 0").groupBy("key")
         nodes = distinct.agg(F.min("id").alias("id"), F.count("*").alias("copies"), *alike)
         nodes = staged(nodes.withColumn("node", F.monotonically_increasing_id()), "nodes")
-        placed = self._place_in_cells(_at_home(nodes, docs, text), core_similarity)
+        placed = self._place_in_cells(_at_home(nodes, texts), core_similarity)
         verified = staged(self._verify(placed).unionByName(_links_in_cores(placed)), "links")
 
         link_counts = verified.groupBy("node").agg(F.sum("links").alias("links"))
@@ -238,7 +246,7 @@ class JaccardJoin:
         return between.union(within).mapInArrow(by_tile, "node long, links long, root long")
 
 
-def _at_home(nodes: DataFrame, docs: DataFrame, text: str) -> DataFrame:
+def _at_home(nodes: DataFrame, texts: DataFrame) -> DataFrame:
     """The nodes that share ``buckets``, with ``text`` and ``home``. A node is typical if its buckets are large."""
     memberships = nodes.select("node", F.explode("buckets").alias("bucket"))
     sizes = staged(memberships.groupBy("bucket").count().where("count > 1"), "bucket-sizes")
@@ -251,12 +259,12 @@ def _at_home(nodes: DataFrame, docs: DataFrame, text: str) -> DataFrame:
             F.collect_list("bucket").alias("buckets"),
         )
     )
-    sharing = staged(sharing.join(nodes.select("node", "key", "copies", "bytes"), "node"), "sharing-nodes")
+    sharing = staged(sharing.join(nodes.drop("buckets"), "node"), "sharing-nodes")
     typical = F.expr("max_by(node, struct(neighbours, copies, key)) AS home")
     centres = sharing.withColumn("largest", F.explode("buckets")).groupBy("largest").agg(typical)
     homes = staged(sharing.join(staged(centres, "bucket-centres"), "largest").drop("largest", "neighbours"), "homes")
-    texts = docs.select(_text_key(text).alias("key"), F.col(text).alias("text"))
-    return staged(texts.join(homes.hint("shuffle_hash"), "key").distinct(), "housed-nodes")
+    first_rows = homes.withColumn("row", F.struct("key", "id")).hint("shuffle_hash")
+    return staged(texts.toDF("row", "text").join(first_rows, "row").drop("row", "id").distinct(), "housed-nodes")
 
 
 def _tiles(placed: DataFrame) -> DataFrame:

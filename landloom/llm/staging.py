@@ -7,17 +7,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from landloom.workspace import new_folder
 
-_DROP_FINISHED_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Free a step's shuffle files when it ends, and split a skewed join even if that costs the step another shuffle.
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
 
 
 @contextmanager
-def _dropping_finished_shuffles(spark: SparkSession) -> Iterator[None]:
-    before = spark.conf.get(_DROP_FINISHED_SHUFFLES)
-    spark.conf.set(_DROP_FINISHED_SHUFFLES, "true")
+def _step_settings(spark: SparkSession) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in _STEP_SETTINGS}
     try:
+        for name, value in _STEP_SETTINGS.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.set(_DROP_FINISHED_SHUFFLES, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def staged(rows: DataFrame, purpose: str) -> DataFrame:
@@ -28,6 +34,6 @@ def staged(rows: DataFrame, purpose: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = new_folder(spark, purpose)
-    with _dropping_finished_shuffles(spark):
+    with _step_settings(spark):
         rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
