@@ -74,7 +74,7 @@ def archived_pages(spark: SparkSession, path: str) -> DataFrame:
     common = ["record_type", "target_uri", PAGE_HEADER, ORIGINAL_PAGE_HEADER]
 
     def listed(record_type: str, columns: list[str], size: Column, digest: Column) -> DataFrame:
-        return read_warc(spark, path, [*common, *columns]).where(F.col("record_type") == record_type).select(
+        return read_warc(spark, path, [*common, *columns], where=F.col("record_type") == record_type).select(
             F.col(PAGE_HEADER).cast("long").alias("page_id"),
             size.cast("long").alias("payload_bytes"),
             digest.alias("payload_digest"),

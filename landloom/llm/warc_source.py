@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import datasource as source
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -207,27 +207,36 @@ class WarcDataSource(source.DataSource):
 
 
 def register(spark: SparkSession) -> None:
-    """Make ``format("warc")`` available in a session, and let Python sources take filters."""
+    """Make ``format("warc")`` available in a session, and let Python sources take filters.
+
+    Spark keeps only the last filters that were pushed into a loaded Python source, so a table from ``load``
+    must be filtered in one way only. One from ``read_warc`` may be used freely.
+    """
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcDataSource)
 
 
-def read_warc(spark: SparkSession, path: str, columns: Sequence[str] = (*HEADER_COLUMNS, *OTHER_COLUMNS)) -> DataFrame:
+def read_warc(
+    spark: SparkSession,
+    path: str,
+    columns: Sequence[str] = (*HEADER_COLUMNS, *OTHER_COLUMNS),
+    where: Column | str = "true",
+) -> DataFrame:
     """Read a file, or all ``.warc`` and ``.warc.gz`` files under a folder, as one row per record.
 
-    Filters on header columns are applied while scanning. A block is read only for records that pass them, and
-    only if ``payload`` or ``http_header`` is among the columns. A damaged file is an error that names it.
-    Spark keeps one set of pushed filters for each call, so call this again for each branch of a union or join.
+    A damaged file is an error that names it.
 
     Args:
         columns: Any of ``HEADER_COLUMNS`` and ``OTHER_COLUMNS``. Any other name stands for the header of that name.
+            Blocks are read only if ``payload`` or ``http_header`` is among them.
+        where: A condition on those columns. Its tests of headers are pushed into the scan, which then steps
+            over the blocks of the records that fail them.
     """
     register(spark)
     partition_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    reader = spark.read.format("warc").schema(_schema(list(dict.fromkeys([*columns, "content_length"]))))
-    # With a filter that always holds, every action pushes its own filters instead of inheriting the last one's.
-    records = reader.load(path, partitionBytes=partition_bytes).where(F.col("content_length") >= 0)
-    return records.select(*(f"`{column}`" for column in columns))
+    records = spark.read.format("warc").schema(_schema(columns)).load(path, partitionBytes=partition_bytes)
+    # No later filter is moved past one that asks for its partition, so every use pushes the same filters.
+    return records.where(where).where(F.spark_partition_id() >= 0)
 
 
 def write_warc(records: DataFrame, path: str, level: int = 3, file_bytes: int = 1 << 27) -> None:

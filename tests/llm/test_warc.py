@@ -3,7 +3,9 @@
 import gzip
 import hashlib
 import io
+import re
 from collections import Counter
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -64,12 +66,17 @@ def test_filters_are_pushed_down_and_keep_their_meaning(spark, tmp_path):
     write_warc(records, str(tmp_path), level=0, file_bytes=1000)
     (tmp_path / "_draft-of-a-lost-task.warc").write_bytes(RECORDS[0])
     assert len(list(tmp_path.iterdir())) > 4
-    read = read_warc(spark, str(tmp_path), records.columns)
+    read = partial(read_warc, spark, str(tmp_path), records.columns)
     pushed = "record_type IN ('resource', 'x') AND target_uri LIKE '%/1%' AND `Crawl-Depth` > '0'"
     partly_pushed = "target_uri != 'http://example.org/1' AND length(payload) < 9"
     for condition in (pushed, "true", partly_pushed, "target_uri IS NULL"):
-        assert Counter(read.where(condition).collect()) == Counter(records.where(condition).collect())
-    assert "Filter " not in read.where(pushed)._jdf.queryExecution().executedPlan().toString()
+        assert Counter(read(where=condition).collect()) == Counter(records.where(condition).collect())
+    left_to_spark = re.findall("Filter .*", read(where=pushed)._jdf.queryExecution().executedPlan().toString())
+    assert not re.search("record_type|target_uri|Crawl", "".join(left_to_spark))
+
+    whole = read()
+    branches = whole.where("record_type = 'resource'").union(whole.where("record_type = 'metadata'"))
+    assert Counter(branches.collect()) == Counter(records.collect())
 
 
 def test_large_copies_revisit_the_largest_id(spark, tmp_path):
