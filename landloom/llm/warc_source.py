@@ -214,6 +214,8 @@ def register(spark: SparkSession) -> None:
     """
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcDataSource)
+    # Spark looks for the format in the calling thread's active session, and a new thread has none.
+    spark._jsparkSession.setActiveSession(spark._jsparkSession)
 
 
 def read_warc(

@@ -5,6 +5,7 @@ import hashlib
 import io
 import re
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
 import pytest
@@ -102,6 +103,15 @@ def test_no_pages_make_an_empty_archive(spark, tmp_path):
     assert archived_pages(spark, str(tmp_path / "new")).collect() == []
 
 
+def test_archives_are_written_and_read_from_any_thread(spark, tmp_path):
+    def round_trip():
+        archive_pages(spark.sql("SELECT 1L AS page_id, 'a' AS url, 'b' AS html"), str(tmp_path))
+        return archived_pages(spark, str(tmp_path)).count()
+
+    with ThreadPoolExecutor() as threads:
+        assert threads.submit(round_trip).result() == 1
+
+
 def test_the_sample_equals_its_statement(spark, data_dir, duck):
     duck.execute(f"CREATE OR REPLACE VIEW pages AS FROM '{data_dir}/pages.parquet'")
     expected = duck.sql(PAGE_ARCHIVE_SQL).fetchall()
