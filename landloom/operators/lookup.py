@@ -21,7 +21,7 @@ _SALTS_PER_PARTITION = 4
 _SLOT_BYTES = 8
 # Splitting the table's own rows of a key copies the other side's, which pays only for pieces of some size.
 _LEAST_TABLE_PIECE = 1000
-_SHUFFLING_STEP = re.compile(r"^[\s:+-]*(Join|Aggregate|Deduplicate|Distinct|Window|Repartition|Sort)", re.MULTILINE)
+_REORDERING = re.compile(r"(?m)^[\s:+-]*(Join|Aggregate|Deduplicate|Distinct|Window|Repartition|Sort)|JDBCRelation")
 
 
 def _stored_bytes(value: str, data_type: DataType, depth: int = 0) -> int | str:
@@ -49,8 +49,8 @@ def row_bytes(rows: DataFrame) -> str:
 
 
 def _is_plain_scan(rows: DataFrame) -> bool:
-    """Whether rows come from storage without a shuffle, so that reading them again is cheap and keeps their order."""
-    return not _SHUFFLING_STEP.search(rows._jdf.queryExecution().analyzed().toString())
+    """Whether rows come from files without a shuffle, so that reading them again is cheap and keeps their order."""
+    return not _REORDERING.search(rows._jdf.queryExecution().analyzed().toString())
 
 
 def _key_hash(keys: list[str]) -> str:
@@ -68,6 +68,16 @@ def _frequent_keys(rows: DataFrame, keys: list[str], weight: str = "1", least_pi
     return {key: count for key, count in wanted.items() if count > 1}
 
 
+def _counted_table(table: DataFrame, keys: list[str], how: str, has_condition: bool) -> tuple[DataFrame, dict]:
+    """A lookup's rows, and those of its own frequent keys that this kind of join lets it split."""
+    if has_condition and how != "inner":
+        return table, {}
+    frequent = _frequent_keys(table, keys, least_piece=_LEAST_TABLE_PIECE)
+    if frequent and how in ("semi", "anti"):
+        return table.select(*keys).distinct(), {}
+    return table, frequent
+
+
 @dataclass(frozen=True)
 class _Salt:
     """Splits one side's frequent keys into pieces, and copies the other side's rows of those keys for each piece."""
@@ -159,20 +169,11 @@ class Lookup:
         if self.is_broadcast:
             return facts.join(F.broadcast(table), F.expr(" AND ".join(tests)), how).drop(*table_keys)
 
-        if self.fact_counts is None:
-            facts = facts if _is_plain_scan(facts) else materialize(facts)
-            of_facts = _Salt(f"{own}_fact_piece", _frequent_keys(facts, probes))
-        else:
-            of_facts = _Salt(f"{own}_fact_piece", _frequent_keys(self.fact_counts, probes, "count"))
-        of_table = _Salt(f"{own}_table_piece", {})
-        if how == "inner" or not where:
-            matchable = table if null_safe else table.where(" AND ".join(f"{key} IS NOT NULL" for key in table_keys))
-            frequent = _frequent_keys(matchable, table_keys, least_piece=_LEAST_TABLE_PIECE)
-            if how in ("inner", "left"):
-                of_table = replace(of_table, frequent=frequent)
-            elif frequent:
-                table = table.select(*table_keys).distinct()
-
+        if not null_safe:
+            table = table.where(" AND ".join(f"{key} IS NOT NULL" for key in table_keys))
+        facts, frequent_in_facts = self._counted_facts(facts, probes)
+        table, frequent_in_table = _counted_table(table, table_keys, how, has_condition=bool(where))
+        of_facts, of_table = _Salt(f"{own}_facts", frequent_in_facts), _Salt(f"{own}_table", frequent_in_table)
         facts = of_table.copy(of_facts.split(facts, probes), probes)
         table = of_facts.copy(of_table.split(table, table_keys), table_keys)
         tests += [f"{salt.name} = {salt.name}_copy" for salt in (of_facts, of_table) if salt.frequent]
@@ -181,3 +182,10 @@ class Lookup:
             # A frequent key of the table has matches, so a copy that met an empty piece is no unmatched row.
             joined = joined.where(f"{of_table.name} IS NOT NULL OR {of_table.pieces(probes)} = 1")
         return joined.drop(*(column for column in joined.columns if column.startswith(own)))
+
+    def _counted_facts(self, facts: DataFrame, probes: list[str]) -> tuple[DataFrame, dict]:
+        """The other side and its frequent keys. Counting them never repeats an earlier shuffle."""
+        if self.fact_counts is not None:
+            return facts, _frequent_keys(self.fact_counts, probes, "count")
+        facts = facts if _is_plain_scan(facts) else materialize(facts)
+        return facts, _frequent_keys(facts, probes)
