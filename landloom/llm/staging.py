@@ -7,11 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from landloom.workspace import new_folder
 
-# Free a step's shuffle files when it ends, and split a skewed join even if that costs the step another shuffle.
+# Free a step's shuffle files when it ends, split a skewed join even if that costs the step another shuffle,
+# and hand long texts to Python a few at a time.
 _STEP_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
+# A task holds a whole row group in memory while it writes or reads one.
+_ROW_GROUP_BYTES = 1 << 24
 
 
 @contextmanager
@@ -35,5 +39,5 @@ def staged(rows: DataFrame, purpose: str) -> DataFrame:
     spark = rows.sparkSession
     path = new_folder(spark, purpose)
     with _step_settings(spark):
-        rows.write.parquet(path, compression="zstd")
+        rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
