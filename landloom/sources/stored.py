@@ -172,9 +172,10 @@ class StoredTable:
         hiding = {at: layer.hidden_keys for at, layer in enumerate(layers) if at and layer.hidden_keys}
         if not hiding:
             return self._scan(schema, folders)
-        rows, hidden = self._numbered(schema, dict(enumerate(folders))), self._numbered(_narrowed(schema, keys), hiding)
-        later = _same(keys) & F.expr("a._layer < b._layer")
-        return rows.alias("a").join(hidden.alias("b"), later, "anti").drop("_layer")
+        older = self._numbered(schema, dict(enumerate(folders[: max(hiding)]))).alias("a")
+        hidden = self._numbered(_narrowed(schema, keys), hiding).alias("b")
+        visible = older.join(hidden, _same(keys) & F.expr("a._layer < b._layer"), "anti").drop("_layer")
+        return visible.unionByName(self._scan(schema, folders[max(hiding) :]))
 
     def _numbered(self, schema: StructType, folders: dict[int, str]) -> DataFrame:
         scans = (self._scan(schema, [folder]).withColumn("_layer", F.lit(at)) for at, folder in folders.items())
