@@ -183,9 +183,9 @@ class StoredTable:
 
     def _scan(self, schema: StructType, folders: list[str]) -> DataFrame:
         if not folders:
-            # The limit tells the optimizer that there are no rows, so that it plans no join against the nulls.
+            # The filter tells the optimizer that there are no rows, so that it plans no join against the nulls.
             nulls = [f"CAST(NULL AS {column.dataType.simpleString()}) AS {quoted(column.name)}" for column in schema]
-            return self.spark.range(0).selectExpr(*nulls).limit(0)
+            return self.spark.range(0).selectExpr(*nulls).where("false")
         files = self.spark.read.schema(schema).format(self._format).load([f"{self.path}/{name}" for name in folders])
         return files if files.columns == schema.names else files.select(*map(quoted, schema.names))
 
