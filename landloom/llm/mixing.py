@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landloom.llm.batches import unused_name
+from landloom.llm.staging import staged
 from landloom.llm.words import word_count
 from landloom.operators.lookup import Lookup
 from landloom.operators.ordered import OrderedGroups
@@ -42,6 +43,21 @@ def source_targets(sources: DataFrame, weights: Weights, total_share: float, max
     return weighted.withColumn("target", F.least(F.col("weight") * level, cap))
 
 
+def _copies(rate: str, row_hash: str, draw: int | str) -> str:
+    """A formula for the whole part of a rate, plus one with the probability of its fraction."""
+    uniform = f"shiftrightunsigned(xxhash64({row_hash}, int({draw})), 11) / {1 << 53}D"
+    return f"int(floor({rate}) + int({uniform} < {rate} - floor({rate})))"
+
+
+def _with_draw(targets: DataFrame, sizes: DataFrame, draws: int, tolerance: float) -> DataFrame:
+    """Add each source's ``rate`` and ``draw``: the first that lands within the tolerance, or else the nearest."""
+    rated = targets.selectExpr("*", "coalesce(try_divide(target, source_size), 0D) AS rate")
+    taken = ", ".join(f"sum(size * {_copies('rate', 'row_hash', draw)})" for draw in range(1, draws + 1))
+    misses = f"transform(array({taken}), taken -> greatest(abs(taken - target), {tolerance}D * target)) AS misses"
+    tried = Lookup.of(rated).join(sizes, "source", null_safe=True).groupBy(rated.columns).agg(F.expr(misses))
+    return tried.selectExpr(*rated.columns, "array_position(misses, array_min(misses)) AS draw")
+
+
 def plan_mix(
     docs: DataFrame,
     weights: Weights,
@@ -53,6 +69,8 @@ def plan_mix(
     id_column: str = "doc_id",
     size: Column | None = None,
     into: str = "mix",
+    draws: int = 32,
+    tolerance: float = 0.01,
 ) -> DataFrame:
     """Add, or replace, the struct ``into`` with each row's ``size``, ``source_size``, ``target`` and ``copies``.
 
@@ -61,29 +79,36 @@ def plan_mix(
     text, so reruns and retried tasks agree, and so do repeated rows. Null is a source like any other.
     A null text has size 0, and a source of size 0 gives no copies.
 
+    A few long documents can throw a small source far off its target, so a source that misses it is drawn
+    again under another seed (Fuller, "Some design properties of a rejective sampling procedure", 2009). All
+    seeds are tried in one pass over the sizes and hashes, without the texts.
+
     Args:
         weights: A weight for each source, 0 for those not named; or weights that are dealt to the
             sources again and again, in the order of their names with null last.
         total_share: The size of the mix as a multiple of the corpus.
         max_repeats: A target stops at this multiple of its source's size; the others share the excess by weight.
         size: The tokens of a document; its words unless given.
+        draws: How many seeds a source may try. With 1, the documents' draws are wholly independent.
+        tolerance: By what share of its target a source may miss it without trying the next seed.
     """
     values = list(weights.values() if isinstance(weights, Mapping) else weights)
     if not values or min(*values, total_share, max_repeats) < 0:
         raise ValueError("A mix needs weights, and neither they nor its limits may be negative")
+    if draws < 1:
+        raise ValueError("A mix needs at least one draw")
     size = word_count(text) if size is None else F.coalesce(size.cast("long"), F.lit(0))
-    sources = docs.groupBy(F.col(source).alias("source")).agg(F.sum(size).alias("source_size"))
-    targets = source_targets(sources, weights, total_share, max_repeats)
-
-    name = unused_name(docs, "source_plan")
-    by_source = Lookup.of(targets.select(F.col("source").alias(source), F.struct("source_size", "target").alias(name)))
-    source_size, target = F.col(name)["source_size"], F.col(name)["target"]
-    rate = F.coalesce(F.try_divide(target, source_size), F.lit(0.0))
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), id_column, text), 11) / float(1 << 53)
-    copies = (F.floor(rate) + (draw < rate - F.floor(rate)).cast("int")).cast("int")
-    fields = {"size": size, "source_size": source_size, "target": target, "copies": copies}
-    plan = F.struct(*(value.alias(field) for field, value in fields.items()))
-    return by_source.join(docs, source, null_safe=True).withColumn(into, plan).drop(name)
+    seeded = F.xxhash64(F.lit(seed), id_column, text)
+    sizes = staged(docs.select(source, size, seeded).toDF("source", "size", "row_hash"), "document-sizes")
+    sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
+    drawn = _with_draw(source_targets(sources, weights, total_share, max_repeats), sizes, draws, tolerance)
+
+    shared, row_hash = unused_name(docs, "source_plan"), unused_name(docs, "row_hash")
+    by_source = Lookup.of(drawn.selectExpr("source", "struct(source_size, target, rate, draw)").toDF(source, shared))
+    copies = F.expr(_copies(f"{shared}.rate", row_hash, f"{shared}.draw"))
+    plan = F.struct(size.alias("size"), f"{shared}.source_size", f"{shared}.target", copies.alias("copies"))
+    planned = by_source.join(docs, source, null_safe=True).withColumn(row_hash, seeded).withColumn(into, plan)
+    return planned.drop(shared, row_hash)
 
 
 def mix_sources(docs: DataFrame, weights: Weights, **options) -> DataFrame:
