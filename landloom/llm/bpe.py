@@ -82,9 +82,13 @@ class Tokenizer:
             np.array([*pairs.values(), _NO_RANK]),
         )
 
-    def encode(self, text: Column | str) -> Column:
-        """The ids of a whole text, without special tokens; an empty array for a null or empty text."""
-        return batch_function(self.encode_batch, "array<int>", _BATCH_BYTES)(text)
+    def encode(self, text: Column | str, verify: bool = False) -> Column:
+        """The ids of a whole text, without special tokens; an empty array for a null or empty text.
+
+        What the split pattern doesn't match gets no ids. With ``verify`` the ids are decoded again in the same
+        task, and it is an error if they don't give the text back.
+        """
+        return batch_function(self._encode_verified if verify else self.encode_batch, "array<int>", _BATCH_BYTES)(text)
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes that some ids stand for; empty for a null array. A null or unknown id is an error."""
@@ -105,6 +109,12 @@ class Tokenizer:
             raise ValueError("An id is null or not in the vocabulary")
         return pc.binary_join(lists_of(tokens, pc.list_value_length(ids).fill_null(0).to_numpy()), b"")
 
+    def _encode_verified(self, texts: pa.Array) -> pa.ListArray:
+        ids = self.encode_batch(texts)
+        if not self.decode_batch(ids).equals(texts.cast(pa.binary()).fill_null(b"")):
+            raise ValueError("Some ids don't decode to their text; the split pattern must match every character")
+        return ids
+
     def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
         """A piece that is a token stays whole. The others are merged, those with trees of one size together."""
         whole = pc.index_in(pieces, self.tokens)

@@ -9,6 +9,7 @@ import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
 
 from landloom.llm.bpe import SPLIT_PATTERN, Tokenizer
 from landloom.llm.jobs import token_round_trip
@@ -67,3 +68,11 @@ def test_the_digests_of_the_sample(spark, data_dir, sample, expected_ids):
         ids = expected_ids(doc["text"])
         digested = struct.pack(f"<{len(ids)}I", *ids), (doc["text"] or "").encode()
         assert found[doc["doc_id"]][1:] == (len(ids), *(hashlib.sha256(data).hexdigest() for data in digested))
+
+
+def test_verifying_finds_text_that_the_pattern_skips(table):
+    ranks = {bytes([byte]): byte for byte in range(256)}
+    encoded = table(ODD_TEXTS).select(Tokenizer.of(ranks).encode("text", verify=True)).collect()
+    assert [bytes(ids) for (ids,) in encoded] == [(text or "").encode() for text in ODD_TEXTS]
+    with pytest.raises(PythonException, match="don't decode to their text"):
+        table(["two words"]).select(Tokenizer.of(ranks, r"\w+").encode("text", verify=True)).collect()
