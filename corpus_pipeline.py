@@ -42,8 +42,11 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each row's text by ``token_ids`` and ``n_tokens``. A null or empty text has no tokens."""
-    encoded = with_fields(docs, F.struct(corpus_tokenizer().encode("text").alias("token_ids")))
+    """Replace each row's text by ``token_ids`` and ``n_tokens``, once the ids have been decoded back to that text.
+
+    A null or empty text has no tokens.
+    """
+    encoded = with_fields(docs, F.struct(corpus_tokenizer().encode("text", verify=True).alias("token_ids")))
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long")).drop("text")
 
 
