@@ -48,17 +48,26 @@ def _amount(number: str) -> str:
 
 
 def _with_offset(mentions: DataFrame) -> DataFrame:
-    """Add the stated ``distance_m`` and ``bearing``, and if the mention is ``after_offset`` or ``after_between``."""
-    number, unit, heading = (f"regexp_extract(lower(project_location), r'{_OFFSET}', {group})" for group in (1, 2, 3))
+    """Add the ``distance_m`` and ``bearing`` last stated before a mention, and if it comes ``after_between``.
+
+    ``words_apart`` counts the words between that statement and the mention.
+    """
+    phrase_ends = let(
+        f"transform(_parts, (_part, _at) -> regexp_count(array_join(slice(_parts, 1, _at + 1), ''), r'{_WORD}'))",
+        _parts=rf"regexp_extract_all(lower(project_location), r'(?s)\G.*?{_OFFSET}', 0)",
+    )
+    number, unit, heading = (
+        f"get(regexp_extract_all(lower(project_location), r'{_OFFSET}', {group}), size(earlier_ends) - 1)"
+        for group in (1, 2, 3)
+    )
     metres = " ".join(rf"WHEN {unit} RLIKE r'\A(?:{spelling})\z' THEN {size}D" for spelling, size in UNITS_M.items())
     initials = f"regexp_replace({heading}, 'orth|outh|ast|est|due|[ -]', '')"
     point = f"array_position(array{tuple(COMPASS)}, {initials})"
-    lead_in = rf"regexp_extract(lower(project_location), r'(?s)\A.*?{_OFFSET}', 0)"
-    return mentions.selectExpr(
-        "*",
+    return compute(mentions, earlier_ends=f"filter({phrase_ends}, _end -> _end < word_position)").selectExpr(
+        *mentions.columns,
         f"{_amount(number)} * CASE {metres} END AS distance_m",
         f"(nullif({point}, 0) - 1) * {360 / len(COMPASS)}D AS bearing",
-        f"word_position > regexp_count({lead_in}, r'{_WORD}') AS after_offset",
+        "word_position - array_max(earlier_ends) - 1 AS words_apart",
         f"word_position > nullif(array_position({text.words('project_location')}, 'between'), 0) AS after_between",
     )
 
@@ -80,22 +89,23 @@ def _with_spot(mentions: DataFrame, places: Lookup, centres: Lookup) -> DataFram
 
 
 def _one_point_per_record(mentions: DataFrame) -> DataFrame:
-    leading = "IF(distance_m IS NULL, after_between, after_offset)"
-    in_reading_order = f"OVER (PARTITION BY record_ord ORDER BY {leading} DESC, word_position)"
+    doubt = f"distance_m * IF(bearing IS NULL, 1D, {BEARING_SPREAD}D)"
+    vagueness = f"IF(distance_m IS NULL, NULL, struct(words_apart > 1, {doubt}, word_position))"
+    surest_first = f"OVER (PARTITION BY record_ord ORDER BY {vagueness} NULLS LAST, after_between DESC, word_position)"
     main_mentions = mentions.selectExpr(
         "*",
-        f"row_number() {in_reading_order} AS mention",
-        f"lead(struct(place_name, spot, after_between)) {in_reading_order} AS second",
+        f"row_number() {surest_first} AS mention",
+        f"lead(struct(place_name, spot, after_between)) {surest_first} AS second",
     ).where("mention = 1")
-    method = f"""CASE WHEN distance_m IS NOT NULL AND after_offset THEN IF(bearing IS NULL, 'distance', 'offset')
+    method = f"""CASE WHEN distance_m IS NOT NULL THEN IF(bearing IS NULL, 'distance', 'offset')
         WHEN after_between AND second.after_between THEN 'between'
         WHEN arrays_overlap({text.words("project_location")}, array{tuple(NEARNESS)}) THEN 'near' END"""
     reached = sphere.travel("spot", "bearing", "distance_m")
     halfway = """struct((spot.latitude + second.spot.latitude) / 2D AS latitude,
         (spot.longitude + second.spot.longitude) / 2D AS longitude)"""
     placed = f"CASE method WHEN 'offset' THEN {reached} WHEN 'between' THEN {halfway} ELSE spot END"
-    uncertainty = f"""CASE method WHEN 'offset' THEN {BEARING_SPREAD}D * distance_m WHEN 'distance' THEN distance_m
-        WHEN 'between' THEN {sphere.great_circle("spot", "second.spot")} / 2D ELSE {NEAR_M}D END"""
+    uncertainty = f"""CASE method WHEN 'near' THEN {NEAR_M}D
+        WHEN 'between' THEN {sphere.great_circle("spot", "second.spot")} / 2D ELSE {doubt} END"""
     described = compute(main_mentions, method=method, placed=placed).where("method IS NOT NULL")
     return described.selectExpr(
         "record_ord",
@@ -118,7 +128,8 @@ def place_descriptions(records: DataFrame, place_names: DataFrame) -> DataFrame:
     ``method`` says how the point was found: 'offset' (a distance and bearing from ``place_name``),
     'distance' (a distance without a usable bearing, such as upstream: the place itself), 'between'
     (halfway to ``second_place_name``) or 'near'. ``uncertainty_m`` is a rough radius of doubt. Among
-    namesakes, the one closest to the record's declared region is taken.
+    namesakes, the one closest to the record's declared region is taken. Of several stated distances, those
+    that a known place follows at once come first, and of them the one that leaves the least doubt.
     """
     places = place_names.dropna().selectExpr(
         "src_ord", "geographical_name AS place_name", "struct(latitude, longitude) AS spot"

@@ -268,3 +268,21 @@ def test_described_locations_lie_where_the_text_says(spark, tmp_path):
         positions[1] < (50.0, -120.0) and geometry.great_circle(*positions[1], 50.0, -120.0) == pytest.approx(4023.36)
     )
     assert positions[3:6] == [(50.2, -120.4), pytest.approx((50.1, -120.2)), (50.2, -120.4)]
+
+
+def test_each_stated_distance_goes_with_its_own_place(spark, tmp_path):
+    expected = {
+        "5 km west of Nowhere and 3 km north of Tall Peak": ("Tall Peak", 3000.0, 0.0),
+        "40 km east of Hope Lake, 2 km south of Tall Peak": ("Tall Peak", 2000.0, 180.0),
+        "2 km south of Tall Peak,\n40 km east of Hope Lake": ("Tall Peak", 2000.0, 180.0),
+        "9 km east of Hope Lake, 200 m from the old road to Tall Peak": ("Hope Lake", 9000.0, 90.0),
+        "9 km east of Hope Lake, 8 km north of Nowhere, 200 m from the Tall Peak": ("Tall Peak", 200.0, None),
+        "Near Hope Lake, 5 km west of Nowhere": ("Hope Lake", None, None),
+    }
+    tables = make_tables(
+        tmp_path,
+        place_names=[(1, "Hope Lake", 50.0, -120.0), (2, "Tall Peak", 50.2, -120.4)],
+        authorizations=[(number, number, text, None, None, "South") for number, text in enumerate(expected)],
+    )
+    rows = geocode_described_locations(spark, tables.folder).collect()
+    assert {row.project_location: (row.place_name, row.distance_m, row.bearing_degrees) for row in rows} == expected
