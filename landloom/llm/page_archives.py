@@ -1,5 +1,6 @@
 """Archiving web pages as WARC records, with each large payload stored only once."""
 
+from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from landloom.llm.staging import staged
 from landloom.llm.warc_source import read_warc, write_warc
+from landloom.operators.lookup import Lookup
 
 # The profile that the standard gives to a revisit with an unchanged payload.
 IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -21,6 +23,14 @@ def _record_id(page_id: str) -> Column:
     return F.regexp_replace(name, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
 
 
+def _originals(hashed: DataFrame, min_revisit_bytes: int) -> Lookup:
+    """The ``original`` page of each large payload with copies. Joins split any frequent payload, a small one too."""
+    original = F.max(F.when(F.length("payload") >= min_revisit_bytes, F.col("page")))
+    counted = hashed.groupBy("digest").agg(original.alias("original"), F.count("*").alias("count"))
+    repeated = staged(counted.where("count > 1"), "repeated-payloads")
+    return replace(Lookup.of(repeated.where("original IS NOT NULL").drop("count")), fact_counts=repeated)
+
+
 def page_records(
     pages: DataFrame,
     captured_at: datetime,
@@ -37,14 +47,10 @@ def page_records(
     """
     payload = F.coalesce(F.col(html), F.lit("")).cast("binary")
     hashed = pages.select(id_column, url, payload, F.sha1(payload)).toDF("page", "url", "payload", "digest")
-    large = hashed.where(F.length("payload") >= min_revisit_bytes)
-    counted = large.groupBy("digest").agg(F.max("page").alias("original"), F.count("*").alias("copies"))
-    originals = staged(counted.where("copies > 1").drop("copies"), "repeated-payloads")
-
     revisits = F.isnotnull("original") & ~F.col("original").eqNullSafe(F.col("page"))
     length = F.length("payload").cast("string")
     status = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "
-    return hashed.join(originals, "digest", "left").select(
+    return _originals(hashed, min_revisit_bytes).join(hashed, "digest", "left").select(
         F.when(revisits, "revisit").otherwise("response").alias("record_type"),
         _record_id("page").alias("record_id"),
         F.lit(f"{captured_at.astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}").alias("date"),

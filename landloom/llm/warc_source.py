@@ -7,6 +7,7 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -38,6 +39,8 @@ _REQUIRED = ("record_type", "record_id", "date")
 _BATCH_BYTES = 1 << 22
 _BATCH_ROWS = 1 << 10
 _OPENING_COST = 1 << 16
+# An object store renames a file by copying it, which takes too long for one file after the other.
+_RENAMES_AT_ONCE = 32
 _COMPARISONS = {
     source.EqualTo: operator.eq,
     source.GreaterThan: operator.gt,
@@ -182,8 +185,9 @@ class WarcWriter(source.DataSourceArrowWriter):
     def commit(self, messages: list[_Drafts]) -> None:
         store, root = _store(self.path)
         store.create_dir(root)
-        for name in (name for drafts in messages for name in drafts.names):
-            store.move(f"{root}/_{name}", f"{root}/{name}")
+        names = (name for drafts in messages for name in drafts.names)
+        with ThreadPoolExecutor(_RENAMES_AT_ONCE) as threads:
+            list(threads.map(lambda name: store.move(f"{root}/_{name}", f"{root}/{name}"), names))
 
 
 class WarcDataSource(source.DataSource):

@@ -6,13 +6,14 @@ import io
 import re
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
+from datetime import UTC, datetime
 from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
 from landloom.llm.jobs import PAGE_ARCHIVE_SQL, page_archive
-from landloom.llm.page_archives import archive_pages, archived_pages
+from landloom.llm.page_archives import archive_pages, archived_pages, page_records
 from landloom.llm.warc_records import gzip_member, record_bytes, scan_records
 from landloom.llm.warc_source import read_warc, write_warc
 from tests.llm.texts import ODD_TEXTS, prose, with_clashing_columns
@@ -80,7 +81,7 @@ def test_filters_are_pushed_down_and_keep_their_meaning(spark, tmp_path):
     assert Counter(branches.collect()) == Counter(records.collect())
 
 
-def test_large_copies_revisit_the_largest_id(spark, tmp_path):
+def test_large_copies_revisit_the_largest_id(spark, tmp_path, either_size):
     large, small = "é" * 500, "e" * 999
     rows = [(3, "a\r\nb", large), (9, None, large), (9, "c", large), (None, "d", large)]
     rows += [(4, "e", small), (5, "f", small)]
@@ -98,6 +99,15 @@ def test_large_copies_revisit_the_largest_id(spark, tmp_path):
     assert len(ids[0]) == 1 and ids[0][0] in ids[1]
 
 
+def test_frequent_payloads_are_spread_over_tasks(spark, as_if_large):
+    html = "CASE id % 3 WHEN 0 THEN repeat('x', 1000) WHEN 1 THEN string(id) END AS html"
+    pages = spark.range(0, 3000, numPartitions=1).selectExpr("id AS page_id", "string(id % 3) AS url", html)
+    records = page_records(pages, datetime.now(UTC)).select("target_uri", "record_type", F.spark_partition_id())
+    per_task = Counter(map(tuple, records.collect()))
+    assert per_task.total() == 3000 and max(per_task.values()) < 500
+    assert sum(count for (_, record_type, _), count in per_task.items() if record_type == "revisit") == 999
+
+
 def test_no_pages_make_an_empty_archive(spark, tmp_path):
     archive_pages(spark.createDataFrame([], PAGES), str(tmp_path / "new"))
     assert archived_pages(spark, str(tmp_path / "new")).collect() == []
