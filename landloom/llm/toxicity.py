@@ -4,6 +4,9 @@ An insult is a word or two in a text that is otherwise like any other, so over a
 merely share its topic. The vectors therefore span the terms that toxic examples use significantly more than
 clean ones (Yang and Pedersen, "A comparative study on feature selection in text categorization", 1997).
 One more term counts every word, so that a stray match in a long text looks unlike a text full of them.
+
+A strict choice of terms misses rare insults, and a lenient one drowns clear ones in chance terms. So neighbours
+are found under each of a few choices, and the calibration learns how far to trust the votes of each.
 """
 
 from collections.abc import Iterator
@@ -35,9 +38,9 @@ _FOLDS = 5
 _MIN_RATE_RATIO = 4
 _ANY_WORD_WEIGHT = 2.0
 _LEAST_DISTANCE = 0.02
-_SIGNIFICANCE_LEVELS = (32.0, 24.0, 18.0, 14.0, 10.0, 6.0, 2.5)
-# The strictest level is taken whose loss is within this factor of the least; smaller gains are mostly noise.
-_LOSS_TOLERANCE = 1.1
+_SIGNIFICANCE_LEVELS = (24.0, 12.0, 6.0)
+# What a term must reach when the examples are too few for any of those levels.
+_LEAST_SIGNIFICANCE = 2.5
 _CALIBRATION_ROWS = 4000
 _BATCH_BYTES = 1 << 22
 _VERDICT = "score double, evidence array<struct<example_hash long, toxic int, similarity double>>, terms array<string>"
@@ -133,7 +136,7 @@ def _candidate_terms(sample: DataFrame, max_terms: int) -> tuple[pa.Array, np.nd
         .groupBy("term")
         .agg(*(F.sum(name).alias(name) for name in counts))
         .select("term", F.array([F.expr(_significance_sql(sizes, fold)) for fold in range(_FOLDS + 1)]).alias("g"))
-        .where(F.array_max("g") >= min(_SIGNIFICANCE_LEVELS))
+        .where(F.array_max("g") >= _LEAST_SIGNIFICANCE)
         .orderBy(F.array_max("g").desc(), "term")
         .limit(max_terms)
         .collect()
@@ -141,11 +144,11 @@ def _candidate_terms(sample: DataFrame, max_terms: int) -> tuple[pa.Array, np.nd
     return pa.array([row.term for row in found], pa.string()), np.reshape([row.g for row in found], (-1, _FOLDS + 1))
 
 
-def _levels_to_try(significance: np.ndarray, max_terms: int) -> list[float]:
+def _usable_levels(significance: np.ndarray, max_terms: int) -> list[float]:
     """The levels that some term reaches. Below the weakest term of a full list, folds would learn from each other."""
     floor = significance.max(axis=1).min() if len(significance) == max_terms else 0
     reached = [level for level in _SIGNIFICANCE_LEVELS if level > floor and (significance[:, -1] >= level).any()]
-    return reached or [max(floor, _SIGNIFICANCE_LEVELS[-1])]
+    return reached or [max(floor, _LEAST_SIGNIFICANCE)]
 
 
 def _inverse_frequencies(texts: DataFrame, vocabulary: pa.Array) -> np.ndarray:
@@ -197,11 +200,15 @@ def _unseen_votes(counts: SparseRows, labels: np.ndarray, folds: np.ndarray, idf
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """An index of labelled examples, and the curve that turns their votes into a probability."""
+    """Indexes of labelled examples, and the curve that turns their votes into a probability.
+
+    Attributes:
+        idf: A row for each index, the strictest first, with 0 for the terms that it leaves out.
+    """
 
     vocabulary: pa.Array
     idf: np.ndarray
-    index: BlockMaxIndex
+    indexes: list[BlockMaxIndex]
     example_hashes: np.ndarray
     labels: np.ndarray
     k: int
@@ -221,8 +228,8 @@ class ToxicityModel:
     ) -> "ToxicityModel":
         """Learn from the documents that ``labels`` marks as toxic (1) or clean (0).
 
-        Document frequencies are counted over all of ``docs``. Cross-validation chooses how significant a
-        term must be, and calibrates the votes. Without examples of both labels, no text has a neighbour.
+        Document frequencies are counted over all of ``docs``. The votes are calibrated by cross-validation,
+        which covers the choice of terms too. Without examples of both labels, no text has a neighbour.
 
         Args:
             per_class: How many examples of each label are indexed, at most.
@@ -236,30 +243,31 @@ class ToxicityModel:
         examples, counts = _collect_examples(sample, vocabulary)
         hashes, marks = examples["draw"].to_numpy(), examples["label"].to_numpy()
 
-        def trial(level: float) -> tuple[float, np.ndarray, Calibration]:
-            idf_by_fold = idf[:, None] * np.vstack([significance >= level, np.ones(_FOLDS + 1)])
-            votes = _unseen_votes(counts, marks, hashes % _FOLDS, idf_by_fold, k)
-            curve = Calibration.fit(votes, marks[: len(votes)], prior, usual=Calibration(np.array([-2.0, 8.0]), -3.0))
-            return curve.log_loss(votes, marks[: len(votes)], prior), idf_by_fold[:, -1], curve
-
-        trials = [*map(trial, _levels_to_try(significance, max_terms))]
-        good_enough = _LOSS_TOLERANCE * min(loss for loss, *_ in trials)
-        _, chosen_idf, curve = next(tried for tried in trials if tried[0] <= good_enough)
-        index = BlockMaxIndex.of(unit_vectors(counts, chosen_idf), len(chosen_idf))
-        return cls(vocabulary, chosen_idf, index, hashes, marks, k, curve)
+        levels = _usable_levels(significance, max_terms)
+        by_fold = np.array([idf[:, None] * np.vstack([significance >= level, np.ones(_FOLDS + 1)]) for level in levels])
+        votes = np.hstack([_unseen_votes(counts, marks, hashes % _FOLDS, own, k) for own in by_fold])
+        usual = Calibration(np.tile([-2.0, 8.0], len(levels)) / len(levels), -3.0)
+        curve = Calibration.fit(votes, marks[: len(votes)], prior, usual)
+        indexes = [BlockMaxIndex.of(unit_vectors(counts, own), len(own)) for own in by_fold[:, :, -1]]
+        return cls(vocabulary, by_fold[:, :, -1], indexes, hashes, marks, k, curve)
 
     def _score_batch(self, texts: pa.Array) -> pa.StructArray:
-        vectors = unit_vectors(term_counts(texts, self.vocabulary), self.idf)
-        rows, similarity = self.index.nearest(vectors, self.k)
+        counts, labels = term_counts(texts, self.vocabulary), np.append(self.labels, -1)
+        hits = [index.nearest(unit_vectors(counts, idf), self.k) for index, idf in zip(self.indexes, self.idf)]
+        votes = np.hstack([_votes(labels[rows], similarity) for rows, similarity in hits])
+
+        strictest = np.argmax([rows[:, 0] >= 0 for rows, _ in hits], axis=0)
+        rows, similarity = (np.array(by_index)[strictest, np.arange(len(texts))] for by_index in zip(*hits))
         found = rows[rows >= 0]
         evidence = struct_of(
             example_hash=self.example_hashes[found], toxic=self.labels[found], similarity=similarity[rows >= 0]
         )
-        terms = self.vocabulary.take(vectors.term[vectors.term < len(self.vocabulary)])
+        shown = (self.idf[strictest[counts.row], counts.term] > 0) & (counts.term < len(self.vocabulary))
+        terms = self.vocabulary.take(counts.term[shown])
         return struct_of(
-            score=self.calibration.probability(_votes(np.append(self.labels, -1)[rows], similarity)),
+            score=self.calibration.probability(votes),
             evidence=lists_of(evidence, (rows >= 0).sum(axis=1)),
-            terms=lists_of(terms, np.maximum(np.diff(vectors.offsets) - 1, 0)),
+            terms=lists_of(terms, np.bincount(counts.row[shown], minlength=len(texts))),
         )
 
     def verdict(self, text: Column | str) -> Column:
@@ -272,9 +280,10 @@ class ToxicityModel:
         - ``score``: the probability that the text is toxic.
         - ``evidence``: the nearest examples, best first, ties to the lower hash. Each has the ``xxhash64`` of
           its text as ``example_hash``, its label as ``toxic``, and its cosine as ``similarity``.
-        - ``terms``: the terms of the vocabulary that the text has.
+        - ``terms``: the text's terms by which they were found.
 
-        A text without such terms, a null or empty one too, has no evidence and scores as such examples did.
+        The last two come from the strictest choice of terms that gives the text a neighbour. A text without any
+        chosen term, a null or empty one too, has no evidence and scores as such examples did.
         """
         return with_fields(docs, self.verdict(text))
 

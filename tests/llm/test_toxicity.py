@@ -68,6 +68,16 @@ def test_one_insult_in_a_text_is_found_with_evidence(spark, table):
     assert model.keep_clean(asked).collect() == [row for row, own in zip(asked.collect(), scored) if own.score < 0.5]
 
 
+def test_a_rare_insult_counts_beside_a_common_one(spark, table):
+    endings = [" grobnik"] * 60 + [" snarfle"] * 3 + [""] * 240
+    docs = table([remark(seed, False) + ending for seed, ending in enumerate(endings)])
+    labels = spark.createDataFrame([(at, int(bool(ending))) for at, ending in enumerate(endings)], LABELS)
+    asked = table([remark(1000, False) + ending for ending in ("", " snarfle", " snarfle grobnik")])
+    clean, rare, both = ToxicityModel.fit(docs, labels).score(asked).collect()
+    assert 3 * clean.score < rare.score < both.score and clean.score < 0.5 <= both.score
+    assert "snarfle" in rare.terms and rare.evidence[0].toxic and "grobnik" in both.terms
+
+
 @pytest.mark.parametrize("labels", [[], [(0, 1), (1, 1)], [(0, 0), (1, 0)]])
 def test_without_both_labels_no_text_has_evidence(spark, table, labels):
     docs = table(["one text", "another", None])
