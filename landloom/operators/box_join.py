Pair shapes by their boxes before moving outlines in harvest_overlaps

Symptom: harvest_overlaps wrote and read 656 MB of shuffle for 0.02 GB of shapes.
Evidence: 563 MB went into the grid self-join, which put 75,845 distinct shapes, outline included, into 1,308,464 cell rows and compared every pair both ways round.
Fix: The self-join compares each pair once, on box, owner and row number alone, and then sends an outline only to the cells where it has a rival. Nothing new is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 893 -> 692 s, shuffle 8.43 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 204 -> 204 MB; at 6 GB of input CPU 7496 -> 6468 s, shuffle 50.59 -> 17.92 GB, spill 0.00 -> 0.00 GB, read 3.37 -> 3.37 GB, longest task 42 -> 43 s, peak JVM execution memory of a task 621 -> 252 MB; with hot keys, at 1 GB of input CPU 910 -> 661 s, shuffle 8.43 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 204 -> 204 MB.

@@ -20,6 +20,7 @@ _OWN_CELLS, _COARSER_CELLS = 9, 4
 _HALF_EXTENT = "greatest(box.max_x / 2D - box.min_x / 2D, box.max_y / 2D - box.min_y / 2D, 1D)"
 _OWN_LEVEL = f"int(ceil(log({_LEVEL_STEP}D, {_HALF_EXTENT})))"
 _CELL = ["_level", "_column", "_row"]
+_LANE = [*_CELL, "_lane"]
 
 
 class BoxLayer:
@@ -36,7 +37,7 @@ def _step(coordinate: str) -> str:
     return f"floor({coordinate} / pow({_LEVEL_STEP}D, _level))"
 
 
-def _on_grid(layer: BoxLayer, side: str, other: BoxLayer) -> DataFrame:
+def _on_grid(rows: DataFrame, side: str, other: BoxLayer) -> DataFrame:
     """Each row in its cells: as a host at its own level, and as a visitor at the other side's coarser ones.
 
     Visitors never meet each other. Between boxes of equal level, side 'a' is the host.
@@ -47,7 +48,7 @@ def _on_grid(layer: BoxLayer, side: str, other: BoxLayer) -> DataFrame:
     stays = f"""array_append(transform({visited}, _to -> named_struct('_host', '{other_side}', '_level', _to)),
         named_struct('_host', '{side}', '_level', {_OWN_LEVEL}))"""
     return (
-        layer.rows.selectExpr(f"struct(*) AS {side}", f"inline({stays})")
+        rows.selectExpr(f"struct(*) AS {side}", f"inline({stays})")
         .selectExpr("*", f"explode(sequence({_step(f'{side}.box.min_x')}, {_step(f'{side}.box.max_x')})) AS _column")
         .selectExpr("*", f"explode(sequence({_step(f'{side}.box.min_y')}, {_step(f'{side}.box.max_y')})) AS _row")
     )
@@ -61,7 +62,7 @@ def _pairs(a_cells: DataFrame, b_cells: Lookup, keys: list[str], where: str) ->
     once = f"""_column = {_step("greatest(a.box.min_x, b.box.min_x)")}
         AND _row = {_step("greatest(a.box.min_y, b.box.min_y)")}"""
     condition = f"{shapes.boxes_meet('a.box', 'b.box')} AND {once} AND ({where})"
-    return b_cells.join(a_cells, ["_host", *keys], where=condition).select("a", "b")
+    return b_cells.join(a_cells, keys, where=condition)
 
 
 def box_join(a: BoxLayer, b: BoxLayer, where: str = "true") -> DataFrame:
@@ -72,7 +73,8 @@ def box_join(a: BoxLayer, b: BoxLayer, where: str = "true") -> DataFrame:
     thousands. A pair is kept only in the cell with the lower left corner of its overlap, which
     makes a pass to remove repeats unnecessary. ``b`` should be the smaller layer.
     """
-    return _pairs(_on_grid(a, "a", b), Lookup(_on_grid(b, "b", a), _gridded_bytes(b, a)), _CELL, where)
+    b_cells = Lookup(_on_grid(b.rows, "b", a), _gridded_bytes(b, a))
+    return _pairs(_on_grid(a.rows, "a", b), b_cells, ["_host", *_CELL], where).select("a", "b")
 
 
 class SelfJoin(NamedTuple):
@@ -82,29 +84,54 @@ class SelfJoin(NamedTuple):
     followers: DataFrame
 
 
-def box_self_join(layer: BoxLayer, key: str, where: str, follows: Callable[[str, str], str]) -> SelfJoin:
+def _in_lanes(
+    rows: DataFrame, cells: DataFrame, key: str, follows: Callable[[str, str], str]
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The visitors and the hosts of ``cells``, in lanes that keep a crowd's followers apart, and those followers."""
+    crowds = cells.groupBy(*_CELL).agg(F.expr("count(*) AS _crowd"), F.expr(f"min(a.{key}) AS {key}"))
+    crowded = Lookup.of(crowds.where(f"_crowd > {CROWD}").drop("_crowd"))
+    if not crowded.size_bytes:
+        visitors = cells.selectExpr("*", "false AS _lane")
+        return visitors, visitors.where("_host = 'a'"), cells.where("false").selectExpr("a", "a AS b")
+
+    leaders = Lookup.of(crowded.join(rows.selectExpr(key, "struct(*) AS leader"), key).drop(key))
+    followed = f"IF(leader IS NOT NULL AND ({follows('a', 'leader')}), leader, NULL) AS leader"
+    cells = materialize(
+        leaders.join(cells, _CELL, "left").selectExpr(*cells.columns, "leader IS NOT NULL AS _crowded", followed)
+    )
+    # Hosts that follow have a lane of their own, which only the visitors that don't follow enter.
+    lanes = "IF(_crowded AND leader IS NULL, array(false, true), array(false))"
+    visitors = cells.selectExpr("a", "_host", *_CELL, f"explode({lanes}) AS _lane")
+    hosts = cells.where("_host = 'a'").selectExpr("a", *_CELL, "leader IS NOT NULL AS _lane")
+    return visitors, hosts, cells.where("leader IS NOT NULL").selectExpr("a", "leader AS b")
+
+
+def box_self_join(
+    layer: BoxLayer, key: str, where: str, follows: Callable[[str, str], str], bulky: tuple[str, ...] = ()
+) -> SelfJoin:
     """:func:`box_join` of a layer with itself, without pairing up a stack of features on one spot.
 
+    Each pair comes once, either way round, so ``where`` must be symmetric. A row also meets itself.
+
     In a crowded cell, the row of lowest unique ``key`` leads. Rows that fit the formula
     ``follows(row, leader)`` are never paired with each other there, so the caller must have no need
     of such pairs.
+
+    ``bulky`` names large columns that neither formula reads. The rows meet without them first, and
+    then take them only to the cells where they have a partner. The followers come without them.
     """
-    a_cells, b_cells = (_on_grid(layer, side, layer) for side in "ab")
-    crowds = a_cells.groupBy(*_CELL).agg(F.expr("count(*) AS _crowd"), F.expr(f"min(a.{key}) AS {key}"))
-    crowded = Lookup.of(crowds.where(f"_crowd > {CROWD}").drop("_crowd"))
-    if not crowded.size_bytes:
-        pairs = box_join(layer, layer, where)
-        return SelfJoin(pairs, a_cells.where("false").selectExpr("a", "a AS b"))
 
-    leaders = Lookup.of(crowded.join(layer.rows.selectExpr(key, "struct(*) AS leader"), key).drop(key))
-    a_cells, b_cells = (
-        materialize(leaders.join(cells, _CELL, "left", where=follows(side, "leader")))
-        for side, cells in (("a", a_cells), ("b", b_cells))
-    )
-    # Followers on one side meet only the other side's non-followers.
-    a_lanes = a_cells.selectExpr("*", "explode(IF(leader IS NULL, array(false, true), array(false))) AS _lane")
-    b_lanes = Lookup(
-        b_cells.selectExpr("*", "leader IS NOT NULL AS _lane").drop("leader"), _gridded_bytes(layer, layer)
-    )
-    pairs = _pairs(a_lanes.drop("leader"), b_lanes, [*_CELL, "_lane"], where)
-    return SelfJoin(pairs, a_cells.where("leader IS NOT NULL").selectExpr("a", "leader AS b"))
+    def meetings(visitors: DataFrame, hosts: DataFrame) -> DataFrame:
+        hosting = Lookup(hosts.selectExpr("a AS b", *_LANE), _gridded_bytes(layer, layer))
+        # Two rows of one level visit each other, and only one of those visits counts.
+        return _pairs(visitors, hosting, _LANE, f"(_host = 'b' OR a.{key} <= b.{key}) AND ({where})")
+
+    rows = materialize(layer.rows.drop(*bulky)) if bulky else layer.rows
+    visitors, hosts, followers = _in_lanes(rows, _on_grid(rows, "a", layer), key, follows)
+    if bulky:
+        both_ends = f"stack(2, a.{key}, _host, false, b.{key}, 'a', true) AS ({key}, _host, _hosting)"
+        # Stored first, so that no task holds both the join's sorted rows and the table of distinct ones.
+        stays = materialize(meetings(visitors, hosts).selectExpr(both_ends, *_LANE)).distinct()
+        whole = materialize(stays.join(layer.rows.selectExpr(key, "struct(*) AS a").hint("merge"), key))
+        visitors, hosts = whole.where("NOT _hosting"), whole.where("_hosting")
+    return SelfJoin(meetings(visitors, hosts).select("a", "b"), followers)

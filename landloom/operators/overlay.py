@@ -50,7 +50,7 @@ def contact_links(rows: DataFrame) -> DataFrame:
 
     Two shapes that both meet a third are connected through it, so a stack needs no more than that.
     """
-    found = box_self_join(_layer(rows), "shape_id", f"a.shape_id < b.shape_id AND {_intersect('a', 'b')}", _intersect)
+    found = box_self_join(_layer(rows), "shape_id", f"a.shape_id != b.shape_id AND {_intersect('a', 'b')}", _intersect)
     return found.pairs.selectExpr(*_IDS).unionByName(found.followers.selectExpr(*_IDS))
 
 
@@ -64,7 +64,10 @@ def contested_overlaps(polygons: DataFrame, owner: str) -> DataFrame:
     def same_owner(a: str, b: str) -> str:
         return f"({a}.{owner} = {b}.{owner})"
 
-    layer = _layer(polygons, owner, members=shapes.oriented("shape.members"))
-    contested = f"a.shape_id <= b.shape_id AND {same_owner('a', 'b')} IS NOT TRUE"
-    pairs = box_self_join(layer, "shape_id", contested, same_owner).pairs
+    # On the grid, a row's number stands in for its much longer shape_id.
+    layer = _layer(polygons, owner, "monotonically_increasing_id() AS row_no", members=shapes.oriented("shape.members"))
+    contested = f"{same_owner('a', 'b')} IS NOT TRUE"
+    pairs = box_self_join(layer, "row_no", contested, same_owner, bulky=("shape_id", "outline")).pairs
+    # The area's last digits depend on which shape comes first, so that must not depend on the numbering.
+    pairs = pairs.selectExpr("IF(a.shape_id <= b.shape_id, a, b) AS a", "IF(a.shape_id <= b.shape_id, b, a) AS b")
     return compute(pairs, overlap_m2=outlines.common_area("a.outline", "b.outline")).selectExpr(*_IDS, "overlap_m2")

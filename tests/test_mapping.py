@@ -320,6 +320,15 @@ def test_harvest_overlaps(spark, world, jts):
     assert_rows(claims.harvest_overlaps(spark, world.folder), expected, AREA_TOLERANCE)
 
 
+def test_overlaps_skip_rows_without_a_key_or_a_shape_and_keep_repeated_ids(spark, tmp_path):
+    large, small = "POLYGON ((0 0, 900 0, 900 900, 0 900, 0 0))", "POLYGON ((5 5, 9 5, 9 9, 5 9, 5 5))"
+    rows = [(1, 7, large), (1, 7, large), (1, 8, small), (2, 9, small), (3, None, large)]
+    rows += [(4, 6, text) for text in ODD_TEXTS]
+    shapes = [dict(zip(("src_ord", "hva_skey", "geometry"), row)) for row in rows]
+    expected = [(1, 1, 7, 8, 16.0), (1, 2, 7, 9, 16.0)] * 2 + [(1, 2, 8, 9, 16.0)]
+    assert_rows(claims.harvest_overlaps(spark, make_tables(tmp_path, harvest_shapes=shapes).folder), expected)
+
+
 def test_harvest_parcel_conflicts(spark, world, jts):
     parcels = [row for row in firsts(world.parcels, lambda row: row.pid).values() if geometry.is_usable(row.shape)]
     expected = [

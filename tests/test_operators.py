@@ -8,7 +8,7 @@ import pytest
 
 from landloom.functions import wkt
 from landloom.operators import features, overlay
-from landloom.operators.box_join import BoxLayer, box_join
+from landloom.operators.box_join import BoxLayer, box_join, box_self_join
 from landloom.operators.comparison import diff_by_key, profile_columns, reconcile
 from landloom.operators.components import with_component
 from landloom.operators.density import density_clusters
@@ -21,6 +21,7 @@ from landloom.operators.pattern_join import PatternIndex
 from landloom.operators.phrase_join import find_mentions
 from tests.support import geometry, lattice, matching
 from tests.support.compare import assert_rows, components, grouped
+from tests.support.plans import shuffled
 
 
 def random_texts(random, alphabet, count, longest):
@@ -151,6 +152,39 @@ def test_boxes_of_any_size_meet_exactly_once(spark, either_size):
     assert_rows(joined.select("a.id", "b.id"), expected)
 
 
+@pytest.mark.parametrize("crowd", [5, 1000])
+def test_boxes_of_one_layer_meet_exactly_once_and_keep_their_bulky_columns(spark, monkeypatch, crowd):
+    monkeypatch.setattr("landloom.operators.box_join.CROWD", crowd)
+    random, rows = Random(5), []
+    for number in range(200):
+        x, y, side = random.randint(-600, 600), random.randint(-600, 600), random.choice([0, 1, 16, 64, 300, 10**9])
+        box = tuple(map(float, (x, y, x + side, y + side)))
+        rows.append((number, random.choice([None, 1, 1, 2]), f"note {number:03}", box))
+    schema = "id int, owner int, note string, box struct<min_x: double, min_y: double, max_x: double, max_y: double>"
+    layer = BoxLayer(spark.createDataFrame(rows, schema))
+    found = box_self_join(
+        layer, "id", "(a.owner = b.owner) IS NOT TRUE", lambda a, b: f"{a}.owner = {b}.owner", bulky=("note",)
+    )
+    expected = [
+        (a_note, b_note)
+        for i, a_owner, a_note, a in rows
+        for _, b_owner, b_note, b in rows[i:]
+        if (a_owner is None or a_owner != b_owner) and all(a[k] <= b[k + 2] and b[k] <= a[k + 2] for k in (0, 1))
+    ]
+    assert_rows(found.pairs.selectExpr("least(a.note, b.note)", "greatest(a.note, b.note)"), expected)
+
+
+def test_only_outlines_with_a_rival_nearby_are_sent_to_the_grid(spark, as_if_large):
+    def square(x):
+        return f"POLYGON (({x} 1, {x + 10} 1, {x + 10} 11, {x} 11, {x} 1))"
+
+    rows = [(number, square(1000 * number)) for number in range(300)] + [(300, square(6))]
+    layer = overlay.distinct_shapes(spark.createDataFrame(rows, "owner int, geometry string"), "min(owner) AS owner")
+    overlaps = overlay.contested_overlaps(features.polygons(layer), "owner").select("overlap_m2")
+    assert shuffled(overlaps, "shuffleRecordsWritten") == 2
+    assert_rows(overlaps, [(40.0,)])
+
+
 def test_a_stack_of_near_copies_is_linked_without_pairing_them_all(spark):
     stack = spark.range(3000).selectExpr("concat('POLYGON ((0 0, 300 0, ', id / 100, ' 300, 0 0))') AS geometry")
     polygons = features.polygons(overlay.distinct_shapes(stack))
