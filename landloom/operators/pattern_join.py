@@ -1,5 +1,7 @@
 """A case-insensitive LIKE join, done with equi-joins."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 
 from landloom.functions.sqltext import let, literal, quoted
@@ -8,6 +10,12 @@ from landloom.workspace import materialize_with
 
 _ANCHOR_LENGTH = 3
 
+# A text's start and its end each fall into one of this many slots. A name with wildcards is copied into
+# every pair of slots that its anchor allows. Beyond so many copies, it pays to try each distinct text only once.
+_SLOTS = 16
+_MOST_COPIES = 16 * _SLOTS**2
+_COPIES = f"CASE left(_anchor, 1) WHEN '=' THEN 0 WHEN '~' THEN {_SLOTS**2} ELSE {_SLOTS} END"
+
 
 def _like_pattern(name: str) -> str:
     """The name as Spark's LIKE takes it, which refuses a backslash before anything but ``%``, ``_`` or another."""
@@ -31,6 +39,15 @@ def _anchor(name: str) -> str:
     return rf"IF({name} RLIKE r'[%_\\]', {of_symbols}, '=' || {name})"
 
 
+def _slot(letters: str) -> str:
+    return f"pmod(hash({letters}), {_SLOTS})"
+
+
+def _allowed_slots(kind: str) -> str:
+    """The slot of an anchor of this kind, or all slots for one that says nothing about that end of the text."""
+    return f"IF(startswith(_anchor, '{kind}'), array({_slot('substr(_anchor, 2)')}), sequence(0, {_SLOTS - 1}))"
+
+
 class PatternIndex:
     """Names read as patterns that a whole text must match, ignoring case.
 
@@ -51,10 +68,35 @@ class PatternIndex:
         filed, seen = materialize_with(
             filed,
             size_bytes=f"coalesce(sum({row_bytes(filed)}), 0L)",
+            copies=f"coalesce(sum({_COPIES}), 0L)",
+            copied_bytes=f"coalesce(sum({_COPIES} * {row_bytes(filed)}), 0L)",
             inner_anchors="collect_set(IF(startswith(_anchor, '~'), _anchor, NULL))",
         )
         self._filed = Lookup(filed, seen["size_bytes"])
         self._inner_anchors = sorted(seen["inner_anchors"])
+        self._copies, self._copied_bytes = seen["copies"], seen["copied_bytes"]
+
+    @cached_property
+    def _plain_texts(self) -> Lookup:
+        """All matches of the texts that spell a name without wildcards, found once for any number of joins."""
+        texts = self._filed.rows.where("startswith(_anchor, '=')").selectExpr("substr(_anchor, 2) AS _spelt")
+        found = self.lookup_for(texts, "_spelt")
+        return Lookup(found.rows.selectExpr("_spelt", "struct(* EXCEPT (_spelt)) AS _plain"), found.size_bytes)
+
+    @cached_property
+    def _wildcards(self) -> Lookup:
+        """The names with wildcards, by the slots of the ``_start`` and the ``_end`` of the texts they may match."""
+        slotted = (
+            self._filed.rows.where("NOT startswith(_anchor, '=')")
+            .selectExpr("*", f"explode({_allowed_slots('^')}) AS _start")
+            .selectExpr("*", f"explode({_allowed_slots('$')}) AS _end")
+        )
+        return Lookup(slotted, self._copied_bytes)
+
+    @property
+    def _joins_in_one_pass(self) -> bool:
+        is_small = self._copies <= _MOST_COPIES and self._filed.is_broadcast
+        return is_small and self._wildcards.is_broadcast and self._plain_texts.is_broadcast
 
     def matches(self, texts: DataFrame, text: str) -> DataFrame:
         """Pair each row with every name that column ``text`` matches. Texts should be distinct."""
@@ -71,6 +113,22 @@ class PatternIndex:
         """The matches of just these rows' texts, by text, so that wide rows need only one plain join."""
         return Lookup.per_key(rows, [text], lambda distinct: self.matches(distinct, text))
 
+    def joiner_for(self, rows: DataFrame, text: str) -> "PatternIndex | Lookup":
+        """Something whose ``join`` gives these rows, or any made from them, their matches.
+
+        A small index with few wildcards does that itself, and the rows are not read beforehand.
+        """
+        return self if self._joins_in_one_pass else self.lookup_for(rows, text)
+
     def join(self, rows: DataFrame, text: str, how: str = "left") -> DataFrame:
         """Pair each row with every name that its text matches; a 'left' join keeps the others once."""
-        return self.lookup_for(rows, text).join(rows, text, how)
+        if how != "left" or not self._joins_in_one_pass:
+            return self.lookup_for(rows, text).join(rows, text, how)
+        lowered = rows.selectExpr("*", f"lower({quoted(text)}) AS _lowered")
+        found = self._wildcards.join(
+            self._plain_texts.join(lowered, {"_spelt": "_lowered"}, "left"),
+            {"_start": _slot(f"left(_lowered, {_ANCHOR_LENGTH})"), "_end": _slot(f"right(_lowered, {_ANCHOR_LENGTH})")},
+            "left",
+            where="_plain IS NULL AND contains(_lowered, substr(_anchor, 2)) AND _lowered LIKE _pattern",
+        )
+        return found.selectExpr("*", "coalesce(_plain, _entry) AS _name").select(*map(quoted, rows.columns), "_name.*")

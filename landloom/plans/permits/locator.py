@@ -124,7 +124,7 @@ class PermitLocator:
         shaped, places = side_by_side(
             permits.sparkSession,
             lambda: self._shapes.attach_with_district(permits),
-            lambda: self._places.lookup_for(permits, "location"),
+            lambda: self._places.joiner_for(permits, "location"),
         )
         return places.join(shaped, "location", "left").selectExpr("*", *AREAS, *COORDINATES)
 

@@ -104,6 +104,22 @@ def test_patterns_match_as_regular_expressions_would(spark):
     assert_rows(index.join(column(spark, "text", [*texts, None]), "text", "inner"), expected)
 
 
+@pytest.mark.parametrize("wildcard_names", [0, 8, 400])
+def test_a_left_pattern_join_keeps_repeated_null_and_unmatched_texts(spark, wildcard_names):
+    random = Random(2)
+    names = random_texts(random, "aAb\\é", 40, 4) + random_texts(random, "aAb%_\\\né", wildcard_names, 6)
+    names = sorted({*names, "aab", "AAB", "ΟΔΟΣ", "İa"} | ({"aab%", "%aab", "a_b"} if wildcard_names else set()))
+    texts = [*random_texts(random, "aAbb%_\\\nÉ🌲", 1500, 7), *names, "aabaab", "οδος", "", "", None, None]
+    patterns = {name: matching.as_regex(name) for name in names}
+
+    def names_of(text):
+        return [name for name in names if text is not None and patterns[name].fullmatch(text.lower())]
+
+    expected = [(text, name) for text in texts for name in names_of(text) or [None]]
+    index = PatternIndex(column(spark, "name", [*names, None]), "name")
+    assert_rows(index.join(column(spark, "text", texts), "text"), expected)
+
+
 @pytest.mark.parametrize("limit", ["0", "0.05", "0.2"])
 def test_the_fuzzy_join_equals_scoring_all_pairs(spark, limit):
     random = Random(2)

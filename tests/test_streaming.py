@@ -165,6 +165,21 @@ def test_arriving_permits_are_located_once_each(spark, bench):
     )
 
 
+def test_each_batch_of_permits_is_read_once(spark, bench):
+    tables = make_tables(bench.folder / "in", place_names=[(1, "Hope", 49.0, -121.0), (2, "Hop%", 50.0, -122.0)])
+    locator, located = PermitLocator(**read_map_tables(spark, tables.folder)), bench.table("located")
+    permits = [{"location": text} for text in ("HOPE", "Hope", "Hopper", "", None)]
+    for number in range(2):
+        write_rows(bench.inbox / f"{number}.parquet", "permits", permits)
+        arrivals = watch_table(spark, str(bench.inbox), "permits")
+        query = locating.locate_arriving_permits(arrivals, locator, located, bench.feed)
+        query.awaitTermination()
+        assert sum(progress.numInputRows for progress in query.recentProgress) == len(permits)
+    expected = [(text, latitude) for text in ("HOPE", "Hope") for latitude in (49.0, 50.0)]
+    expected += [("Hopper", 50.0), ("", None), (None, None)]
+    assert_rows(located.read().select("location", "latitude"), expected * 2)
+
+
 def test_better_records_withdraw_weaker_matches(spark, bench):
     tables = make_tables(bench.folder / "in", place_names=[(1, "Kamloops", 50.5, -120.5)])
     geocoder = Geocoder(read_table(spark, tables.folder, "place_names"), read_table(spark, tables.folder, "parcels"))
