@@ -42,11 +42,14 @@ def permit_map_pins(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     traced = locator.PermitLocator(**read_map_tables(spark, data_dir)).trace(_identified_permits(spark, data_dir))
     grade = "CASE WHEN chosen.usable THEN 0 WHEN latitude IS NOT NULL AND longitude IS NOT NULL THEN 1 ELSE 2 END"
-    ties = ("harvest.src_ord", "road.src_ord", "district.boundary_ord", "geographical_name", "nr_region")
+    # If the shape gives both point and region, every name leads to the same pin and needn't be shuffled.
+    settled = "chosen.latitude IS NOT NULL AND chosen.longitude IS NOT NULL AND district.nr_region IS NOT NULL"
+    name = f"IF({settled}, NULL, geographical_name)"
+    ties = ("harvest.src_ord", "road.src_ord", "district.boundary_ord", "name", "nr_region")
     nulls_last = ", ".join(f"{tie} IS NULL, {tie}" for tie in ties)
-    pin = f"min_by(struct(grade, nr_region, nr_district, latitude, longitude), struct(grade, {nulls_last}))"
+    pin = f"min(struct(grade, {nulls_last}, nr_district, latitude, longitude))"
     return (
-        traced.selectExpr("*", f"{grade} AS grade")
+        traced.selectExpr("*", f"{grade} AS grade", f"{name} AS name")
         .groupBy("permit_id")
         .agg(F.expr(f"{pin} AS pin"), F.expr("count(*) AS candidate_rows"))
         .selectExpr(

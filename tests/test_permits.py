@@ -12,6 +12,7 @@ from landloom.sources.datasets import read_table
 from landloom.sources.stored import Batch, StoredTable
 from tests.support import geometry, matching
 from tests.support.compare import assert_rows, components, grouped
+from tests.support.plans import shuffled
 from tests.support.tables import make_tables
 
 
@@ -166,6 +167,38 @@ def test_permit_map_pins(spark, world, jts):
     assert_rows(dashboard.permit_map_pins(spark, world.folder), expected)
 
 
+def pin_tables(folder, permits, names):
+    """Key 1 has a shape in a district, key 2 one outside all districts, and key 3 an EMPTY one."""
+    texts = {1: "POINT (1000000 0)", 2: square(999000, -1000, 2000), 3: "POLYGON EMPTY"}
+    return make_tables(
+        folder,
+        permits=[dict(zip(("permit_id", "hva_skey", "location", "ats_region_name"), row)) for row in permits],
+        harvest_shapes=[{"src_ord": key, "hva_skey": key, "geometry": text} for key, text in texts.items()],
+        boundaries=[(1, "district", "West", "A", square(999900, -100, 200))],
+        place_names=[(number, name, 50.0 + number, -120.0) for number, name in enumerate(names)],
+    )
+
+
+def test_names_decide_a_pin_only_where_the_shape_leaves_something_open(spark, tmp_path):
+    sections = [("Alder", "North"), ("Alder", "North"), ("Alder", None), ("Birch", "East"), (None, "East")]
+    permits = [(f"P{key}", key, *section) for key in (1, 2, 3, None) for section in sections]
+    permits += [(None, 1, "Alder", "East"), ("", None, "", None)]
+    expected = [
+        ("P1", "shape", "West", "A", 45.0, -126.0, 5),
+        ("P2", "shape", "North", None, 45.0, -126.0, 5),
+        ("P3", "name", "North", None, 51.0, -120.0, 5),
+        ("PNone", "name", "North", None, 51.0, -120.0, 5),
+        ("", "none", None, None, None, None, 1),
+    ]
+    assert_rows(dashboard.permit_map_pins(spark, pin_tables(tmp_path, permits, ["Birch", "Alder"]).folder), expected)
+
+
+def test_names_that_cannot_change_a_pin_are_not_shuffled(spark, tmp_path):
+    name = "Long" * 500
+    tables = pin_tables(tmp_path, [(f"P{number}", 1, name, None) for number in range(50)], [name])
+    assert 0 < shuffled(dashboard.permit_map_pins(spark, tables.folder), "dataSize") < 50 * len(name)
+
+
 def test_location_coverage(spark, world, jts):
     def system_and_year(rows):
         return rows[0].permit.source_system_acronym, rows[0].permit.received_date and rows[0].permit.received_date.year
