@@ -7,9 +7,12 @@ from landloom.functions.sqltext import compute
 from landloom.workspace import spread_if_small
 
 
-def with_shape(features: DataFrame, text: str = "geometry") -> DataFrame:
-    """Add ``shape``, read from a WKT column; it is null if the text is null or unreadable."""
-    return compute(spread_if_small(features), shape=wkt.parse(text))
+def with_shape(features: DataFrame, text: str = "geometry", spread: bool = True) -> DataFrame:
+    """Add ``shape``, read from a WKT column; it is null if the text is null or unreadable.
+
+    Small tables are first dealt out to all cores. Turn ``spread`` off for rows that already are.
+    """
+    return compute(spread_if_small(features) if spread else features, shape=wkt.parse(text))
 
 
 def usable(features: DataFrame, text: str = "geometry") -> DataFrame:

@@ -20,7 +20,7 @@ from landloom.operators.pattern_join import PatternIndex
 from landloom.plans.geocoding.gazetteer import summarize_places
 from landloom.plans.mapping.boundaries import index_boundaries
 from landloom.sources.stored import Batch, StoredTable
-from landloom.workspace import materialize, side_by_side
+from landloom.workspace import materialize, side_by_side, spread_if_uneven
 
 LOCATION_COLUMNS = ["nr_region", "nr_district", "latitude", "longitude"]
 
@@ -47,7 +47,7 @@ def keyed_shapes(harvest_shapes: DataFrame, road_shapes: DataFrame) -> DataFrame
     roads = road_shapes.where("road_section_guid IS NOT NULL").selectExpr(
         "lower(road_section_guid) AS guid", "src_ord", "geometry"
     )
-    both = features.with_shape(harvest.unionByName(roads, allowMissingColumns=True))
+    both = features.with_shape(spread_if_uneven(harvest.unionByName(roads, allowMissingColumns=True)), spread=False)
     return both.selectExpr(
         "hva_skey", "guid", "src_ord", "shape", "shape.kind", f"{shapes.is_usable('shape')} AS usable"
     )

@@ -7,13 +7,13 @@ from datetime import date
 import pytest
 
 from landloom.plans.permits import dashboard, estimates, locations, quality, workload
-from landloom.plans.permits.locator import locate_permits, update_located_permits
+from landloom.plans.permits.locator import keyed_shapes, locate_permits, update_located_permits
 from landloom.sources.datasets import read_table
 from landloom.sources.stored import Batch, StoredTable
 from tests.support import geometry, matching
 from tests.support.compare import assert_rows, components, grouped
 from tests.support.plans import shuffled
-from tests.support.tables import make_tables
+from tests.support.tables import make_tables, write_rows
 
 
 def square(x, y, side):
@@ -118,6 +118,23 @@ def test_permit_shapes(spark, world):
     assert_rows(locations.permit_shapes(spark, world.folder), expected)
 
 
+@pytest.mark.parametrize("first_file_rows, is_shuffled", [(0, False), (20_000, True)])
+def test_shape_texts_are_shuffled_only_if_one_file_holds_many_of_them(
+    spark, tmp_path, monkeypatch, first_file_rows, is_shuffled
+):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 4)
+    harvest = read_table(spark, make_tables(tmp_path / "empty").folder, "harvest_shapes")
+    folder = tmp_path / "road_shapes.parquet"
+    folder.mkdir()
+    odd = [(1, "ab", "POINT (1 1)"), (1, "ab", "POINT (1 1)"), (2, None, "POINT (1 1)"), (3, "cd", None), (4, "", "")]
+    many = [(5 + number, "ef", f"POINT ({number} 0)") for number in range(first_file_rows)]
+    for number, rows in enumerate([odd + many, odd, odd, odd]):
+        write_rows(folder / f"{number}.parquet", "road_shapes", rows)
+    shapes = keyed_shapes(harvest, read_table(spark, str(tmp_path), "road_shapes")).select("src_ord", "usable")
+    assert (shuffled(shapes, "shuffleRecordsWritten") > 0) == is_shuffled
+    assert_rows(shapes, [(1, True), (1, True), (3, False), (4, False)] * 4 + [(row[0], True) for row in many])
+
+
 def test_permit_place_names(spark, tables):
     names_of = matching.name_matcher(tables)
     expected = [
