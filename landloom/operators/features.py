Shuffle shape texts once instead of twice in harvest_overlaps

Symptom: harvest_overlaps still wrote and read 177 MB of shuffle for 0.02 GB of shapes.
Evidence: 34 MB was shape text dealt out to 6 tasks right after the merging of copies had dealt it out to 9.
Fix: The merged shapes are parsed in the tasks that merge them. Tables above 32 MiB a core already were.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 893 -> 692 s, shuffle 8.43 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 204 -> 204 MB; at 6 GB of input CPU 7496 -> 6468 s, shuffle 50.59 -> 17.92 GB, spill 0.00 -> 0.00 GB, read 3.37 -> 3.37 GB, longest task 42 -> 43 s, peak JVM execution memory of a task 621 -> 252 MB; with hot keys, at 1 GB of input CPU 910 -> 661 s, shuffle 8.43 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 204 -> 204 MB.

@@ -15,14 +15,14 @@ def with_shape(features: DataFrame, text: str = "geometry", spread: bool = True)
     return compute(spread_if_small(features) if spread else features, shape=wkt.parse(text))
 
 
-def usable(features: DataFrame, text: str = "geometry") -> DataFrame:
+def usable(features: DataFrame, text: str = "geometry", spread: bool = True) -> DataFrame:
     """Add ``shape`` and keep the features whose text is readable and not EMPTY."""
-    return with_shape(features.where(f"{text} IS NOT NULL"), text).where(shapes.is_usable("shape"))
+    return with_shape(features.where(f"{text} IS NOT NULL"), text, spread).where(shapes.is_usable("shape"))
 
 
-def polygons(features: DataFrame, text: str = "geometry") -> DataFrame:
+def polygons(features: DataFrame, text: str = "geometry", spread: bool = True) -> DataFrame:
     """Add ``shape`` and keep the usable polygons and multipolygons."""
-    return usable(features, text).where(shapes.is_polygon("shape"))
+    return usable(features, text, spread).where(shapes.is_polygon("shape"))
 
 
 def lines(features: DataFrame, text: str = "geometry") -> DataFrame:
@@ -52,6 +52,6 @@ def with_broken_rule(polygon_features: DataFrame) -> DataFrame:
     ).drop("_only_stars", "_runs", "_contacts")
 
 
-def valid_polygons(features: DataFrame, text: str = "geometry") -> DataFrame:
+def valid_polygons(features: DataFrame, text: str = "geometry", spread: bool = True) -> DataFrame:
     """Add ``shape`` and keep the polygons and multipolygons that are valid."""
-    return with_broken_rule(polygons(features, text)).where("broken_rule IS NULL").drop("broken_rule")
+    return with_broken_rule(polygons(features, text, spread)).where("broken_rule IS NULL").drop("broken_rule")

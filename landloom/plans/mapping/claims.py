@@ -19,7 +19,8 @@ def harvest_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the pairs of valid polygons in which two different harvest authorities claim the same ground."""
     held = read_table(spark, data_dir, "harvest_shapes").where("hva_skey IS NOT NULL")
     sole_holder = "IF(min(hva_skey) = max(hva_skey), min(hva_skey), NULL) AS sole_holder"
-    polygons = features.valid_polygons(distinct_shapes(held, sole_holder))
+    # Merging the copies of a shape has already dealt the texts out.
+    polygons = features.valid_polygons(distinct_shapes(held, sole_holder), spread=False)
     contested = overlay.contested_overlaps(polygons, "sole_holder").where(f"overlap_m2 > {LEAST_AREA_M2}D")
     claim_rows = held.selectExpr(f"{SHAPE_ID} AS shape_id", "hva_skey", "struct(src_ord, hva_skey) AS claim")
     overlaps, claims, holders = side_by_side(

@@ -13,6 +13,7 @@ from landloom.sources.datasets import read_table
 from tests.support import geometry, lattice
 from tests.support.compare import assert_rows, components, grouped
 from tests.support.matching import firsts, layer
+from tests.support.plans import shuffled
 from tests.support.tables import make_tables
 
 AREA_TOLERANCE = 1e-4
@@ -329,6 +330,18 @@ def test_overlaps_skip_rows_without_a_key_or_a_shape_and_keep_repeated_ids(spark
     assert_rows(claims.harvest_overlaps(spark, make_tables(tmp_path, harvest_shapes=shapes).folder), expected)
 
 
+def test_overlaps_shuffle_the_shape_texts_once(spark, tables, monkeypatch):
+    find, layers = claims.overlay.contested_overlaps, []
+
+    def watched(polygons, owner):
+        layers.append(polygons)
+        return find(polygons, owner)
+
+    monkeypatch.setattr(claims.overlay, "contested_overlaps", watched)
+    claims.harvest_overlaps(spark, tables.folder)
+    assert 0 < shuffled(layers[0].select("shape_id"), "shuffleRecordsWritten") <= len(tables.harvest_shapes)
+
+
 def test_harvest_parcel_conflicts(spark, world, jts):
     parcels = [row for row in firsts(world.parcels, lambda row: row.pid).values() if geometry.is_usable(row.shape)]
     expected = [
